@@ -1,0 +1,9 @@
+WITH marks AS (
+    SELECT run_no, max(max(order_id)) OVER (ORDER BY run_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS highest
+    FROM arrived_fact GROUP BY run_no
+),
+first_runs AS (SELECT order_id, min(run_no) AS first_run FROM arrived_fact GROUP BY ALL)
+SELECT run_no, order_id, coalesce(highest, 0) AS mark, count(*) AS missed_rows, first_run < run_no AS seen_before
+FROM arrived_fact JOIN marks USING (run_no) JOIN first_runs USING (order_id)
+WHERE run_no > 0 AND order_id <= coalesce(highest, 0)
+GROUP BY ALL
