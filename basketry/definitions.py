@@ -4,11 +4,14 @@ Each package keeps them in its `sql` folder, one file per job. They document the
 compare the Spark jobs with them.
 """
 
+from collections.abc import Callable
 from importlib.resources import files
 
 
-def sql_definition(package: str, name: str) -> str:
-    """The statement for one job, made self-contained by putting the shared views in front of it."""
-    shared_views = files("basketry.models").joinpath("sql", "shared_views.sql").read_text(encoding="utf-8")
-    statement = files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    return f"{shared_views}SELECT * FROM (\n{statement})"
+def sql_definition(job: Callable) -> str | None:
+    """A job's statement with the shared views in front of it, or None if SQL cannot state its result."""
+    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    if not statement.is_file():
+        return None
+    shared_views = files("basketry.models") / "sql" / "shared_views.sql"
+    return f"{shared_views.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from basketry.sources import files
 
@@ -35,3 +35,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Materialize the rows, and take the named aggregates of them on the way, without a second job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return stored, observation.get
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal materialized rows out to all cores if they lie in too few files, ahead of costly work per row."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if len(stored.inputFiles()) < cores else stored
