@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from basketry.functions.labels import is_clock_hour, is_weekend, time_of_day_bucket
 from basketry.models.expectations import REORDER_FLAGS
 from basketry.models.marts import date_dimension
-from basketry.models.sales import Sales
-from basketry.operators.joins import attach
+from basketry.models.sales import Sales, unpack_baskets
 from basketry.operators.ordering import plan_ordering
 from basketry.sources.scratch import materialize
 
@@ -26,13 +25,13 @@ def time_of_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = Sales(spark, data_dir)
     orders = _orders_with_clock_hour(sales, "user_id")
     demand = (
-        orders.join(sales.basket_sizes(), "order_id", "left")
+        sales.with_basket(orders, keep_empty=True)
         .groupBy(*TIME_SLOT)
         .agg(
             F.count("*").alias("n_orders"),
             F.count_distinct("user_id").alias("n_users"),
-            F.count("n_products").alias("baskets"),
-            F.sum("n_products").alias("purchases"),
+            F.count("products").alias("baskets"),
+            F.sum(F.array_size("products")).alias("purchases"),
         )
     )
     week = date_dimension(orders, all_days=True).select(*TIME_SLOT).join(demand, TIME_SLOT, "left").fillna(0)
@@ -43,7 +42,7 @@ def department_mix_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFra
     """Show how each department's share of purchases shifts with the time of day and the weekend."""
     sales = Sales(spark, data_dir)
     period = ["is_weekend", "time_of_day_bucket"]
-    purchases = attach(sales.purchases(), _orders_with_clock_hour(sales), "order_id")
+    purchases = unpack_baskets(sales.with_basket(_orders_with_clock_hour(sales)))
     mix = materialize(
         sales.with_product(purchases, "department_id")
         .groupBy(
@@ -111,8 +110,9 @@ def cart_aisle_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = Sales(spark, data_dir)
     # A cart holds each catalog product at most once here, which bounds the window.
     cart = Window.partitionBy("order_id").orderBy("position", "product_id")
+    items = sales.lines.groupBy("order_id", "product_id").agg(F.min("add_to_cart_order").alias("position"))
     moves = (
-        sales.with_product(sales.purchases(), "aisle_id")
+        sales.with_product(items, "aisle_id")
         .select(F.col("aisle_id").alias("from_aisle_id"), F.lead("aisle_id").over(cart).alias("to_aisle_id"))
         .where(F.col("to_aisle_id").isNotNull())
         .groupBy("from_aisle_id", "to_aisle_id")
@@ -126,7 +126,7 @@ def consecutive_basket_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each basket carries over from the same user's basket before it."""
     sales = Sales(spark, data_dir)
     baskets = sales.timeline.scan(
-        sales.baskets().join(sales.orders("user_id", "order_number"), "order_id"),
+        sales.with_basket(sales.orders("user_id", "order_number")),
         previous={"previous_order_id": F.col("order_id"), "previous_products": F.col("products")},
     )
     kept = F.size(F.array_intersect("products", "previous_products")).cast("bigint")

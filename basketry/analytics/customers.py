@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.labels import customer_segment
 from basketry.functions.numbers import or_zero
-from basketry.models.sales import ORDER_SEQUENCE, Sales
+from basketry.models.sales import Sales, unpack_baskets
 from basketry.operators.frames import top_per_group
 from basketry.operators.joins import attach
 from basketry.operators.ordering import histogram_median
@@ -24,8 +24,10 @@ def segment_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     users = orders.groupBy("user_id").agg(
         customer_segment(F.count("*")).alias("customer_segment"), F.min("order_id").alias("first_order_id")
     )
+    sizes = {"n_products": F.array_size("products"), "n_reordered": F.array_size("reorders")}
+    sized_orders = sales.with_basket(orders, keep_empty=True).withColumns(sizes)
     by_gap = materialize(
-        attach(orders.join(sales.basket_sizes(), "order_id", "left"), users, "user_id")
+        attach(sized_orders, users, "user_id")
         .groupBy("customer_segment", gap)
         .agg(
             F.count_if(F.col("order_id") == F.col("first_order_id")).alias("users"),
@@ -75,12 +77,11 @@ def retention_by_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def _numbered_purchases(sales: Sales) -> DataFrame:
     """Each purchase with its user, its basket's `basket_no` and the user's number of `baskets`."""
     baskets = sales.timeline.scan(
-        sales.baskets().join(sales.orders("user_id", "order_number"), "order_id"),
+        sales.with_basket(sales.orders("user_id", "order_number")),
         place="basket_no",
         totals={"baskets": F.lit(1)},
     )
-    product = F.explode("products").alias("product_id")
-    return baskets.select("user_id", *ORDER_SEQUENCE, "basket_no", "baskets", product)
+    return unpack_baskets(baskets)
 
 
 def user_staples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.models.sales import Sales
+from basketry.models.sales import Sales, gather_baskets, unpack_baskets
 from basketry.operators.frames import top_per_group
 from basketry.operators.joins import attach
 from basketry.operators.ordering import histogram_median, plan_ordering
@@ -15,19 +15,19 @@ BEST_SELLERS_PER_AISLE = 5
 ABC_CLASSES = {"A": 80, "B": 95}
 LONG_TAIL_CLASS = "C"
 
-# The level of a cube row, by its grouping id over department and aisle.
-CUBE_LEVELS = ("department_aisle", "department", "aisle", "total")
+CUBE_IDS = ("department_id", "aisle_id")
 
 
 def _orders_per_product(sales: Sales) -> DataFrame:
-    return sales.purchases().groupBy("product_id").agg(F.count("*").alias("n_orders"))
+    purchases = unpack_baskets(gather_baskets(sales.lines))
+    return purchases.groupBy("product_id").agg(F.count("*").alias("n_orders"))
 
 
 def product_repeat_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the catalog by returning buyers, with each product's buyers and reorder share."""
     sales = Sales(spark, data_dir)
     sold = (
-        sales.with_order(sales.purchases(), "user_id")
+        sales.purchases("user_id")
         .groupBy("product_id", "user_id")
         .agg(F.count("*").alias("purchases"), F.count_if("is_reorder").alias("reorders"))
         .groupBy("product_id")
@@ -70,17 +70,41 @@ def top_products_per_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total purchases, orders and buyers by department, by aisle, by both, and overall."""
+    """Total purchases, orders and buyers by department, by aisle, by both, and overall.
+
+    An order belongs to one user, so the two distinct counts nest: purchases add up to orders where they
+    lie, orders to users, and users to groups. That takes a third of the rows of two separate counts.
+    """
     sales = Sales(spark, data_dir)
-    purchases = sales.with_product(sales.with_order(sales.purchases(), "user_id"), "department_id", "aisle_id")
-    cube = purchases.cube("department_id", "aisle_id").agg(
-        F.get(F.lit(list(CUBE_LEVELS)), F.grouping_id().cast("int")).alias("level"),
-        F.count("*").alias("purchases"),
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count_distinct("user_id").alias("buyers"),
-        (F.count_if("is_reorder") / F.count("*")).alias("reorder_share"),
+    department, aisle, unused = F.col("department_id"), F.col("aisle_id"), F.lit(None).cast("bigint")
+    groups = (
+        F.struct(in_department.alias("department_id"), in_aisle.alias("aisle_id"))
+        for in_department in (department, unused)
+        for in_aisle in (aisle, unused)
+    )
+    level = (
+        F.when(department.isNotNull() & aisle.isNotNull(), "department_aisle")
+        .when(department.isNotNull(), "department")
+        .when(aisle.isNotNull(), "aisle")
+        .otherwise("total")
+    )
+    purchases, reorders = F.sum("purchases"), F.sum("reorders")
+    return (
+        sales.with_product(sales.purchases("user_id"), *CUBE_IDS)
+        .select("order_id", "user_id", "is_reorder", F.inline(F.array(*groups)))
+        .groupBy(*CUBE_IDS, "user_id", "order_id")
+        .agg(F.count("*").alias("purchases"), F.count_if("is_reorder").alias("reorders"))
+        .groupBy(*CUBE_IDS, "user_id")
+        .agg(purchases.alias("purchases"), reorders.alias("reorders"), F.count("*").alias("n_orders"))
+        .groupBy(*CUBE_IDS)
+        .agg(
+            purchases.alias("purchases"),
+            F.sum("n_orders").alias("n_orders"),
+            F.count("*").alias("buyers"),
+            (reorders / purchases).alias("reorder_share"),
+        )
+        .select(level.alias("level"), "*")
     )
-    return cube.select("level", "department_id", "aisle_id", "purchases", "n_orders", "buyers", "reorder_share")
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +134,7 @@ def product_repurchase_interval(spark: SparkSession, data_dir: str) -> DataFrame
         running={"day": F.coalesce("days_since_prior_order", F.lit(0.0))},
     ).select("order_id", "user_id", "order_number", "day")
     purchases = sales.timeline.scan(
-        attach(sales.purchases(), dated_orders, "order_id"),
+        unpack_baskets(sales.with_basket(dated_orders)),
         within=["product_id"],
         previous={"previous_day": F.col("day")},
     )

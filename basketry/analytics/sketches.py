@@ -61,8 +61,8 @@ def approx_cumulative_reach(spark: SparkSession, data_dir: str, warehouse_dir: s
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of basket size and of the days between orders, for each weekday."""
     sales = Sales(spark, data_dir)
-    orders = sales.orders("order_dow", "days_since_prior_order").join(sales.basket_sizes(), "order_id", "left")
-    measures = [F.col("n_products").alias("basket_size"), F.col("days_since_prior_order").alias("gap_days")]
+    orders = sales.with_basket(sales.orders("order_dow", "days_since_prior_order"), keep_empty=True)
+    measures = [F.array_size("products").alias("basket_size"), F.col("days_since_prior_order").alias("gap_days")]
     fractions = [percentile / 100 for percentile in PERCENTILES]
     summaries = (
         orders.unpivot("order_dow", measures, "measure", "value")

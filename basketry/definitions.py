@@ -1,14 +1,36 @@
-"""Plain SQL statements of what the jobs return, in DuckDB's dialect.
+"""Finding the library's jobs, and the plain SQL that defines what they return.
 
-Each package keeps them in its `sql` folder, one file per job. They document the results, and the tests
-compare the Spark jobs with them.
+A job is a public function of (spark, data_dir) that returns a DataFrame. Its SQL definition, in DuckDB's
+dialect, is the file of its name in its package's `sql` folder. The tests compare the two.
 """
 
+import inspect
 from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from pkgutil import walk_packages
 
+from pyspark.sql import DataFrame
 
-def sql_definition(job: Callable) -> str | None:
+import basketry
+
+Job = Callable[..., DataFrame]
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job by name."""
+    modules = (import_module(found.name) for found in walk_packages(basketry.__path__, "basketry."))
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+
+
+def sql_definition(job: Job) -> str | None:
     """A job's statement with the shared views in front of it, or None if SQL cannot state its result."""
     statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
     if not statement.is_file():

@@ -3,6 +3,8 @@
 Models, predictions and quality reports are stored in the warehouse at `warehouse_dir`, or a scratch one.
 """
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from basketry.functions.numbers import or_zero
 from basketry.learning import targets as task
 from basketry.learning.evaluation import areas_under_roc, report_quality
 from basketry.learning.linear import LinearModel
-from basketry.models.sales import Sales
+from basketry.models.sales import Sales, gather_baskets, unpack_baskets
 from basketry.operators.frames import stack_tagged
 from basketry.operators.joins import attach
+from basketry.operators.steps import side_by_side
 from basketry.sources.scratch import materialize
 from basketry.sources.warehouse import Warehouse
 
@@ -29,13 +32,13 @@ PRODUCT_PRIOR = 10
 def candidate_histories(sales: Sales, targets: DataFrame) -> DataFrame:
     """One row per user and product bought before the target: totals of the pair, user and product."""
     orders = task.earlier_orders(sales, targets).select("order_id", "user_id", "age")
-    lines = sales.read("raw_order_products_prior").select("order_id", "product_id")
+    baskets = gather_baskets(sales.read("raw_order_products_prior"))
 
     def remembered(prefix: str) -> list[Column]:
         return [F.sum(F.pow(keep, F.col("age") - 1)).alias(f"{prefix}_{name}") for name, keep in MEMORIES.items()]
 
     pairs = materialize(
-        attach(lines.distinct(), orders, "order_id")
+        unpack_baskets(baskets.join(orders.hint("merge"), "order_id"))
         .groupBy("user_id", "product_id")
         .agg(
             F.count("*").alias("bought"),
@@ -52,6 +55,7 @@ def candidate_histories(sales: Sales, targets: DataFrame) -> DataFrame:
         .join(pairs.groupBy("user_id").agg(*volume).toDF("user_id", "variety", "user_purchases"), "user_id")
         .join(targets, "user_id")
     )
+    users, products = side_by_side(pairs.sparkSession, (partial(materialize, rows) for rows in (users, products)))
     candidates = attach(attach(pairs, users, "user_id"), products, "product_id")
     return task.with_label(sales, candidates).withColumn("role", task.basket_role())
 

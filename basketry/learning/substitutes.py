@@ -41,11 +41,11 @@ def _companion_profiles(lines: DataFrame) -> DataFrame:
         .join(contexts, "product_id", "left")
         .where(~F.col("context").eqNullSafe(F.col("own_context")))
         .groupBy("product_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("context", "count"))).alias("met"), F.sum("count").alias("all"))
-    )
-    information = F.transform(
-        usual_shares, lambda usual, context: F.greatest(F.log(F.col("met")[context] / F.col("all") / usual), F.lit(0.0))
+        .agg(F.collect_list(F.struct("context", "count")).alias("met"), F.sum("count").alias("meetings"))
     )
+    never_met = F.array_except(F.sequence(F.lit(0), F.lit(len(best_sellers) - 1)), "met.context")
+    counts = F.sort_array(F.concat("met", F.transform(never_met, lambda context: F.struct(context.alias("context"), F.lit(0).alias("count")))))["count"]
+    information = F.zip_with(counts, usual_shares, lambda count, usual: F.log(F.greatest(count / F.col("meetings") / usual, F.lit(1.0))))
     return companions.select("product_id", information.alias("profile"))
 
 

@@ -16,7 +16,10 @@ SEED = 42
 
 def with_cluster(rows: DataFrame, k: int, max_passes: int) -> DataFrame:
     """Replace the `features` vector of each row with its k-means `cluster_id`."""
-    if rows.isEmpty():
+    # Spark's k-means fails on fewer than two distinct points. Both looks stop at their first row.
+    points = rows.select(F.xxhash64("features").alias("point"))
+    first = points.first()
+    if first is None or points.where(F.col("point") != first.point).isEmpty():
         clustered = rows.withColumn("cluster_id", F.lit(0))
     else:
         means = KMeans(k=k, maxIter=max_passes, tol=1e-3, seed=SEED, predictionCol="cluster_id")
@@ -36,7 +39,7 @@ def user_taste_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str |
     counts = F.map_from_entries(F.collect_list(F.struct("department_id", "count")))
     shares = F.transform(department_ids, lambda key: or_zero(F.col("counts")[key]) / F.col("purchases"))
     profiles = materialize(
-        sales.with_product(sales.with_order(sales.purchases(), "user_id"), "department_id")
+        sales.with_product(sales.purchases("user_id"), "department_id")
         .groupBy("user_id", "department_id")
         .count()
         .groupBy("user_id")

@@ -45,7 +45,7 @@ def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of users who buy largely the same products, such as the accounts of one household.
 
-    The figures of a reported pair are exact. A pair just at the threshold is missed one time in fifty.
+    The figures of a reported pair are exact. A pair just at the threshold is missed one time in a hundred.
     """
     sales = Sales(spark, data_dir)
     bought = sales.with_order(sales.lines, "user_id").groupBy("user_id").agg(F.collect_set("product_id"))

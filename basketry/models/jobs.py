@@ -44,16 +44,15 @@ def dim_user(spark: SparkSession, data_dir: str, warehouse_dir: str | None = Non
 
 def fact_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the fact table: every order line with its user, order number and time slot."""
-    return Warehouse(spark, warehouse_dir).store(marts.FACT, _fact_rows(Dataset(spark, data_dir)))
+    read = Dataset(spark, data_dir).read
+    fact = marts.clustered_fact(staging.stage_lines(read), staging.stage_orders(read))
+    return Warehouse(spark, warehouse_dir).store(marts.FACT, fact)
 
 
 def fct_user_product_features(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the feature mart: how often, how recently and how early each user buys each product."""
-    features = marts.user_product_features(_fact_rows(Dataset(spark, data_dir)))
-    return Warehouse(spark, warehouse_dir).store(marts.FEATURES, features)
-
-
-def _fact_rows(dataset: Dataset) -> DataFrame:
-    return marts.order_fact(staging.stage_lines(dataset.read), staging.stage_orders(dataset.read))
+    read = Dataset(spark, data_dir).read
+    fact = marts.order_fact(staging.stage_lines(read), staging.stage_orders(read))
+    return Warehouse(spark, warehouse_dir).store(marts.FEATURES, marts.user_product_features(fact))

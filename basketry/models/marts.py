@@ -111,6 +111,11 @@ def order_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(slotted, "order_id").withColumn("order_product_key", key).select(*FACT_COLUMNS)
 
 
+def clustered_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The fact as it is stored. A merge join leaves each file sorted by order, which compresses well."""
+    return order_fact(lines, orders.hint("merge"))
+
+
 def feature_totals(fact: DataFrame, grain: tuple[str, ...] = USER_PRODUCT) -> DataFrame:
     """The exact counts, sums and extremes behind the features. Unlike the rounded means, they add up."""
     return fact.groupBy(*grain).agg(

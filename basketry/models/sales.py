@@ -14,11 +14,30 @@ from basketry.sources.dataset import Dataset
 ORDER_SEQUENCE = ("order_number", "order_id")
 
 
+def gather_baskets(lines: DataFrame) -> DataFrame:
+    """One row per order id among the lines, with the sets of its `products` and of its `reorders`.
+
+    The sets are formed before the shuffle and cannot outgrow the assortment, however many lines an order
+    has. That one shuffle both removes repeats and lines the baskets up with their orders.
+    """
+    product = F.col("product_id")
+    return lines.groupBy("order_id").agg(
+        F.collect_set(product).alias("products"),
+        F.collect_set(F.when(F.col("reordered") == 1, product)).alias("reorders"),
+    )
+
+
+def unpack_baskets(baskets: DataFrame) -> DataFrame:
+    """One purchase per basket and product, with the basket's other columns and whether it `is_reorder`."""
+    purchases = baskets.withColumn("product_id", F.explode("products"))
+    is_reorder = F.array_contains("reorders", F.col("product_id"))
+    return purchases.withColumn("is_reorder", is_reorder).drop("products", "reorders")
+
+
 class Sales:
-    """Orders, purchases and baskets from the raw tables in a data folder or warehouse.
+    """Orders, baskets and purchases from the raw tables in a data folder or warehouse.
 
-    Raw rows that share an order, product or aisle id are copies of each other, so a projection followed
-    by `distinct` leaves one row per id.
+    Raw rows that share an order, product or aisle id are copies of each other, so any one stands for all.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -36,7 +55,7 @@ class Sales:
 
     def orders(self, *columns: str) -> DataFrame:
         """One row per order: its id and the named columns."""
-        return self.read("raw_orders").select("order_id", *columns).distinct()
+        return self.read("raw_orders").select("order_id", *columns).dropDuplicates(["order_id"])
 
     def products(self, *columns: str) -> DataFrame:
         """One row per catalog product: its id and the named columns."""
@@ -48,24 +67,14 @@ class Sales:
 
     def with_product(self, rows: DataFrame, *columns: str, keep_unknown: bool = False) -> DataFrame:
         """Add catalog columns of each row's product. Unknown products get nulls, or are left out."""
-        return attach(rows, self.products(*columns), "product_id", "left" if keep_unknown else "inner")
-
-    def purchases(self) -> DataFrame:
-        """One row per order and product, with its earliest cart `position` and whether it `is_reorder`."""
-        return self.lines.groupBy("order_id", "product_id").agg(
-            F.min("add_to_cart_order").alias("position"),
-            F.bool_or(F.col("reordered") == 1).alias("is_reorder"),
-        )
-
-    def baskets(self) -> DataFrame:
-        """One row per order id among the lines, with the set of its `products`.
-
-        Sets are formed before the shuffle and cannot outgrow the assortment, however many lines an
-        order has.
-        """
-        return self.lines.groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
-
-    def basket_sizes(self) -> DataFrame:
-        """One row per order id among the lines, with its numbers of products and of reordered ones."""
-        per_order = self.purchases().groupBy("order_id")
-        return per_order.agg(F.count("*").alias("n_products"), F.count_if("is_reorder").alias("n_reordered"))
+        return attach(rows, self.products(*columns), "product_id", keep_unknown)
+
+    def with_basket(self, orders: DataFrame, keep_empty: bool = False) -> DataFrame:
+        """Add `products` and `reorders` to one row per order. Orders without lines get nulls, or go."""
+        # Both sides are already partitioned by order and grow with the data: nothing to broadcast.
+        baskets = gather_baskets(self.lines).hint("merge")
+        return orders.join(baskets, "order_id", "left" if keep_empty else "inner")
+
+    def purchases(self, *order_columns: str) -> DataFrame:
+        """One row per known order and product in it, with `is_reorder` and the named order columns."""
+        return unpack_baskets(self.with_basket(self.orders(*order_columns)))

@@ -188,34 +188,36 @@ class CheckReport:
 def run_checks(models: Models, checks: Sequence[Check]) -> CheckReport:
     """Count the failures of every check, in one Spark job.
 
-    All row checks of a model share a scan. All checks on one key share a shuffle of pre-aggregated
-    counts, which needs no join and is indifferent to hot keys.
+    The value checks of a model share a scan. Its null checks share another, which Parquet's statistics
+    mostly answer without reading rows. All checks on one key share a shuffle of pre-aggregated counts,
+    which needs no join and is indifferent to hot keys.
     """
-    by_model, by_owner = defaultdict(dict), defaultdict(dict)
+    scans, shuffles = defaultdict(dict), defaultdict(dict)
     for number, check in enumerate(checks):
-        group = by_model[check.model] if isinstance(check, RowCheck) else by_owner[check.owner]
-        group[number] = check
-    found = [_key_failures(models, owner, group) for owner, group in by_owner.items()]
-    if by_model:
-        found.append(_row_failures(models, by_model))
+        if isinstance(check, RowCheck):
+            scans[check.model, isinstance(check, NotNull)][number] = check
+        else:
+            shuffles[check.owner][number] = check
+    found = [_key_failures(models, owner, group) for owner, group in shuffles.items()]
+    if scans:
+        found.append(_row_failures(stack(_offences(models[model], group) for (model, _), group in scans.items())))
     counts = dict(stack(found).groupBy("number").sum("failures").collect()) if found else {}
     return CheckReport([(check, counts.get(number, 0)) for number, check in enumerate(checks)])
 
 
-def _row_failures(models: Models, by_model: Mapping[str, Mapping[int, RowCheck]]) -> DataFrame:
-    """(number, failures) rows. An offence with a `value` counts once per value, any other once per row."""
+def _offences(rows: DataFrame, checks: Mapping[int, RowCheck]) -> DataFrame:
+    """One (number, value) row per row and check that it offends. Only listed-value checks give a value."""
+    no_value = F.lit(None).cast("string")
+    conditions, cells = [], []
+    for number, check in checks.items():
+        conditions.append(check.offends())
+        value = F.col(check.column).cast("string") if isinstance(check, AcceptedValues) else no_value
+        cells += [F.when(conditions[-1], number), value]
+    return rows.where(reduce(or_, conditions)).select(F.stack(F.lit(len(checks)), *cells).alias("number", "value"))
 
-    def offence(number: int, check: RowCheck) -> Column:
-        value = F.col(check.column) if isinstance(check, AcceptedValues) else F.lit(None)
-        described = F.struct(F.lit(number).alias("number"), value.cast("string").alias("value"))
-        return F.when(check.offends(), described)
 
-    offences = stack(
-        models[model]
-        .where(reduce(or_, (check.offends() for check in checks.values())))
-        .select(F.inline(F.array(*(offence(number, check) for number, check in checks.items()))))
-        for model, checks in by_model.items()
-    )
+def _row_failures(offences: DataFrame) -> DataFrame:
+    """(number, failures) rows. An offence with a value counts once per value, any other once per row."""
     counted = offences.where(F.col("number").isNotNull()).groupBy("number", "value").count()
     failures = F.when(F.col("value").isNull(), F.col("count")).otherwise(1)
     return counted.select("number", failures.alias("failures"))
@@ -237,5 +239,6 @@ def _key_failures(models: Models, owner: tuple, checks: Mapping[int, KeyCheck])
         number: check.failures(F.col(key[0]), rows_in[check.model, check.key_columns], rows_in[owner])
         for number, check in checks.items()
     }
-    listed = (F.struct(F.lit(number).alias("number"), n.alias("failures")) for number, n in failures.items())
-    return counted.where(reduce(or_, (n > 0 for n in failures.values()))).select(F.inline(F.array(*listed)))
+    cells = (cell for number, n in failures.items() for cell in (F.lit(number), n))
+    failing = counted.where(reduce(or_, (n > 0 for n in failures.values())))
+    return failing.select(F.stack(F.lit(len(checks)), *cells).alias("number", "failures"))

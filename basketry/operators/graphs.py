@@ -9,9 +9,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.joins import attach
+from basketry.operators.joins import attach, broadcast_if_few
 from basketry.operators.ordering import plan_ordering
-from basketry.operators.pairs import TILE, Baskets
+from basketry.operators.pairs import Baskets, is_wide
 from basketry.sources.scratch import materialize, materialize_measured
 
 STAR_PASSES_PER_JOB = 2
@@ -68,7 +68,7 @@ class CoPurchaseGraph:
             baskets.rows.where(width > 1)
             .withColumn("node", F.explode("products"))
             .groupBy("node")
-            .agg(F.sum(width - 1).alias("strength"), F.count_if(width > TILE).alias("n_hubs")),
+            .agg(F.sum(width - 1).alias("strength"), F.count_if(is_wide()).alias("n_hubs")),
             size=F.count("*"),
         )
         self.size = seen["size"]
@@ -98,7 +98,7 @@ class CoPurchaseGraph:
         horizon = math.log(restart, damping) + 1 / (1 - damping)
         # A loop at each node carries its own figures through the step, and cancels its share in its hubs.
         loops = self.nodes.select("node", F.col("node").alias("neighbour"), (-F.col("n_hubs")).alias("baskets"))
-        arcs = both_directions(self.edges).unionByName(loops)
+        arcs = loops.union(self.edges).union(self.edges.select("product_b", "product_a", "baskets"))
         scores = self.nodes.withColumn("score", F.lit(1 / size))
         while True:
             for _ in range(WALK_STEPS_PER_JOB):
@@ -110,6 +110,7 @@ class CoPurchaseGraph:
     def _walk(self, arcs: DataFrame, scores: DataFrame, damping: float, restart: float) -> DataFrame:
         """One step of the power iteration."""
         outflow, is_loop = F.col("score") / F.col("strength"), F.col("node") == F.col("neighbour")
+        scores = broadcast_if_few(scores, self.size)
         flows = attach(arcs, scores, "node").select(
             F.col("neighbour").alias("node"),
             (F.col("baskets") * outflow).alias("flow"),

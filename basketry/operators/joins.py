@@ -3,14 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 1_000_000
 
-def attach(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a per-key aggregate onto many rows in a form that lets Spark split a hot integer key.
+
+def attach(rows: DataFrame, per_key: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:
+    """Add the columns of `per_key`, which has one row per integer key, to the many `rows` of each key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and nothing downstream counts on the join's partitioning. An aggregate on the join key,
     before or after the join, silently rules that out. Recomputing the key on both ends of the join
-    makes the planner drop those shortcuts. It costs nothing when `per_key` is small enough to broadcast.
+    makes the planner drop those shortcuts.
+
+    The join is an outer one even when unmatched rows are dropped, which leaves `per_key` as the only
+    side that Spark may broadcast, if it finds it small enough.
     """
-    recomputed = F.col(key) + 0
-    return rows.join(per_key.withColumn(key, recomputed), key, how).withColumn(key, recomputed)
+    own, found = F.col(key), F.col("_found")
+    lookup = per_key.withColumn("_found", own.bitwiseOR(0)).drop(key)
+    joined = rows.join(lookup, own == found, "left")
+    kept = joined if keep_unmatched else joined.where(own.eqNullSafe(found))
+    return kept.withColumn(key, own.bitwiseOR(0)).drop("_found")
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their known number is small, and leave them to a shuffle if not."""
+    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows

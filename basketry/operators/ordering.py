@@ -98,7 +98,8 @@ class Ordering:
         return (
             windowed(sliced, one_slice)
             .join(summaries.select(*one_slice, carry.alias("_carried")), one_slice, "left")
-            .select(*rows.columns, *(value.alias(name) for name, value in corrected.items()))
+            .withColumns(corrected)
+            .select(*rows.columns, *additive, *totals, *previous, *first)
         )
 
     def _is_cut(self) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
 from basketry.operators.joins import attach
-from basketry.sources.scratch import materialize_measured, spread
+from basketry.sources.scratch import materialize, materialize_measured, spread
 
 # A basket with more products than this is wide, and is handled in tiles of this many products a side.
 TILE = 256
@@ -32,9 +32,9 @@ class Baskets:
         """Gather lines into baskets, without the products that are on fewer than `min_count` lines."""
         if min_count > 1:
             common = lines.groupBy("product_id").count().where(F.col("count") >= min_count)
-            lines = attach(lines, common, "product_id", "left_semi")
+            lines = lines.join(materialize(common), "product_id", "left_semi")
         gathered = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        rows, seen = materialize_measured(gathered, wide=F.count_if(_is_wide()))
+        rows, seen = materialize_measured(gathered, wide=F.count_if(is_wide()))
         return cls(rows, seen["wide"])
 
     def members(self) -> DataFrame:
@@ -43,9 +43,9 @@ class Baskets:
     def split_off_bulk(self, at_most: int) -> tuple["Baskets", "Baskets"]:
         """Separate up to `at_most` of the widest baskets: (all others, those bulk baskets)."""
         if at_most >= self.wide:
-            is_bulk, n_bulk = _is_wide(), self.wide
+            is_bulk, n_bulk = is_wide(), self.wide
         else:
-            widths = self.rows.where(_is_wide()).select("order_id", F.size("products").alias("width"))
+            widths = self.rows.where(is_wide()).select("order_id", F.size("products").alias("width"))
             widest = [row.order_id for row in widths.orderBy(F.desc("width")).take(at_most)]
             is_bulk, n_bulk = F.col("order_id").isin(widest), at_most
         return Baskets(self.rows.where(~is_bulk), self.wide - n_bulk), Baskets(self.rows.where(is_bulk), n_bulk)
@@ -53,9 +53,9 @@ class Baskets:
     def pair_counts(self) -> DataFrame:
         """The number of `baskets` shared by each `product_a` and greater `product_b` that share any."""
         products = F.col("products")
-        tiles = spread(self.rows).where(~_is_wide()).select(products.alias("left"), products.alias("right"))
+        tiles = spread(self.rows).where(~is_wide()).select(products.alias("left"), products.alias("right"))
         if self.wide:
-            tiles = tiles.unionByName(_tiles(self.rows.where(_is_wide())))
+            tiles = tiles.unionByName(_tiles(self.rows.where(is_wide())))
         return (
             tiles.select(F.explode("left").alias("product_a"), "right")
             .select("product_a", F.explode("right").alias("product_b"))
@@ -65,7 +65,7 @@ class Baskets:
         )
 
 
-def _is_wide() -> Column:
+def is_wide() -> Column:
     return F.size("products") > TILE
 
 
@@ -96,14 +96,15 @@ def frequent_pairs(lines: DataFrame, min_count: int) -> DataFrame:
     if bulk.wide:
         bulk_orders = bulk.members().groupBy("product_id").agg(F.collect_list("order_id"))
         shared = or_zero(F.array_size(F.array_intersect("bulk_a", "bulk_b")))
-        pairs = _with_both(pairs, bulk_orders, "bulk", "left").withColumn("baskets", F.col("baskets") + shared)
+        pairs = _with_both(pairs, bulk_orders, "bulk").withColumn("baskets", F.col("baskets") + shared)
     own_counts = baskets.members().groupBy("product_id").count()
-    frequent = _with_both(pairs.where(F.col("baskets") >= min_count), own_counts, "baskets", "inner")
+    frequent = _with_both(pairs.where(F.col("baskets") >= min_count), own_counts, "baskets")
     return frequent.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b")
 
 
-def _with_both(pairs: DataFrame, per_product: DataFrame, name: str, how: str) -> DataFrame:
+def _with_both(pairs: DataFrame, per_product: DataFrame, name: str) -> DataFrame:
     """Add a (product, value) frame's value for both products of each pair, as `<name>_a` and `<name>_b`."""
     for side in "ab":
-        pairs = attach(pairs, per_product.toDF(f"product_{side}", f"{name}_{side}"), f"product_{side}", how)
+        values = per_product.toDF(f"product_{side}", f"{name}_{side}")
+        pairs = attach(pairs, values, f"product_{side}", keep_unmatched=True)
     return pairs

@@ -5,7 +5,9 @@ aggregation with counts combined before the shuffle. No task holds the transacti
 memory, as it would in FP-growth or PrefixSpan, so a product that is in most baskets does no harm.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.frames import stack
@@ -14,6 +16,16 @@ from basketry.operators.pairs import Baskets
 from basketry.sources.scratch import materialize, materialize_measured, spread
 
 
+class Support(NamedTuple):
+    """How common a pattern must be: `at_least` so many occurrences, and in `one_in` so many cases."""
+
+    at_least: int
+    one_in: int
+
+    def min_count(self, cases: int) -> int:
+        return max(self.at_least, (cases + self.one_in - 1) // self.one_in)
+
+
 def frequent_sets(lines: DataFrame, min_count: int) -> DataFrame:
     """Every set, as ascending `product_ids`, that at least `min_count` baskets hold, with its `baskets`."""
     # One row per basket and frequent set in it, with the basket's greater products that may extend the set.
@@ -55,28 +67,29 @@ def rules_from_sets(itemsets: DataFrame, n_baskets: int, min_confidence: float)
     )
 
 
-def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
-    """Sequences of two or three `product_ids` that at least `min_users` users bought in rising orders.
+def frequent_sequences(purchases: DataFrame, support: Support) -> DataFrame:
+    """Sequences of two or three `product_ids` bought in rising orders, with `n_users` and `support`.
 
     `purchases` has user_id, product_id and order_number. A user follows (a, b) if their first a precedes
     their last b, and (a, b, c) if their first b after an a precedes their last c. So a history of any
     length shrinks to one (first, last) span per frequent product, and is never held in one place.
     """
+    spans = materialize(
+        purchases.groupBy("user_id", "product_id").agg(
+            F.min("order_number").alias("first"), F.max("order_number").alias("last")
+        )
+    )
+    all_users = spans.select("user_id").distinct().count()
 
     def frequent(followers: DataFrame, *steps: str) -> DataFrame:
         counted = followers.groupBy(*steps).agg(F.count("*").alias("n_users"))
-        return counted.where(F.col("n_users") >= min_users)
+        return counted.where(F.col("n_users") >= support.min_count(all_users))
 
-    def spans_as(step: str):
+    def spans_as(step: str) -> Column:
         return F.inline("spans").alias(step, f"first_{step}", f"last_{step}")
 
-    spans = materialize(
-        purchases.groupBy("user_id", "product_id").agg(
-            F.min("order_number").alias("first"), F.max("order_number").alias("last")
-        )
-    )
     users = materialize(
-        attach(spans, frequent(spans, "product_id"), "product_id", "left_semi")
+        spans.join(materialize(frequent(spans, "product_id")), "product_id", "left_semi")
         .groupBy("user_id")
         .agg(F.collect_list(F.struct("product_id", "first", "last")).alias("spans"))
     )
@@ -88,7 +101,7 @@ def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
 
     middles = purchases.withColumnRenamed("product_id", "b").join(pairs.select("b").distinct(), "b", "left_semi")
     after_a = (
-        attach(middles.distinct(), users, "user_id")
+        attach(middles, users, "user_id")
         .select("user_id", "b", "order_number", spans_as("a"))
         .where(F.col("first_a") < F.col("order_number"))
     )
@@ -99,6 +112,7 @@ def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
         .where(F.col("earliest_b") < F.col("last_c"))
     )
     triples = frequent(with_frequent_pair(with_frequent_pair(before_c, "b", "c"), "a", "c"), "a", "b", "c")
-    return stack(
+    sequences = stack(
         found.select(F.array(*found.columns[:-1]).alias("product_ids"), "n_users") for found in (pairs, triples)
     )
+    return sequences.withColumn("support", F.col("n_users") / all_users)

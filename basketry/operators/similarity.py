@@ -14,7 +14,7 @@ from basketry.operators.joins import attach
 from basketry.sources.scratch import materialize, materialize_measured, spread
 
 # The chance of missing a pair that only just qualifies. More similar pairs are missed far less often.
-MISS_PROBABILITY = 0.02
+MISS_PROBABILITY = 0.01
 
 # Members that decide a bucket. Among very many sets, one more keeps chance meetings rare.
 SKETCH_SIZE = 4

@@ -32,7 +32,7 @@ def build_marts(
 ) -> dict[str, DataFrame]:
     """Store the five marts and return them. The dimensions are written while the fact loads."""
     dimensions = marts.dimensions(staged)
-    fact = marts.order_fact(staged["stg_order_products"], staged["stg_orders"])
+    fact = marts.clustered_fact(staged["stg_order_products"], staged["stg_orders"])
     side_by_side(
         warehouse.spark,
         [

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.models.marts import FEATURES
-from basketry.models.sales import Sales
+from basketry.models.sales import Sales, unpack_baskets
 from basketry.models.staging import LINE_TABLES, stage_lines
 from basketry.operators.frames import row_counts, stack
 from basketry.operators.joins import attach
@@ -113,9 +113,9 @@ def sample_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the default sample with the full data by department mix and catalog coverage."""
     sales = Sales(spark, data_dir)
     drawn = draw_users(sales.read("raw_orders")).withColumn("drawn", F.lit(True))
-    orders = attach(sales.orders("user_id"), drawn, "user_id", "left")
+    orders = attach(sales.orders("user_id"), drawn, "user_id", keep_unmatched=True)
     per_product = (
-        attach(sales.purchases(), orders, "order_id")
+        unpack_baskets(sales.with_basket(orders))
         .groupBy("product_id")
         .agg(F.count("*").alias("in_full"), F.count("drawn").alias("in_sample"))
     )

@@ -1,6 +1,7 @@
 """Audits of rules that the source documents but the declared checks do not cover."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from basketry.functions.labels import is_clock_hour
 from basketry.functions.numbers import or_zero
 from basketry.models.sales import Sales
 from basketry.models.staging import LINE_TABLES
-from basketry.operators.frames import stack
+from basketry.operators.frames import local_frame, stack
 from basketry.operators.joins import attach
 from basketry.sources.dataset import Dataset
 
@@ -110,7 +111,7 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     lines_per_split = [F.count_if(F.col("source_eval_set") == split).alias(split) for split in LINE_TABLES]
     scopes = {"prior": F.col("prior"), "train": F.col("train"), "all": F.col("prior") + F.col("train")}
 
-    def per_scope(rows: DataFrame, measures) -> DataFrame:
+    def per_scope(rows: DataFrame, measures: Callable[[Column], list[Column]]) -> DataFrame:
         totals = (F.struct(F.lit(scope).alias("scope"), *measures(n)) for scope, n in scopes.items())
         return rows.agg(F.array(*totals).alias("scopes")).select(F.inline("scopes"))
 
@@ -140,31 +141,46 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.groupBy("scope").agg(*(or_zero(F.sum(name)).alias(name) for name in RECONCILED))
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values and extremes of every column, from one scan.
+def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Nulls, exact distinct values and extremes of every column of some tables.
 
-    The extremes of a text column are its shortest and longest length.
+    All columns of one type share a histogram of values, from which every figure follows. The extremes of
+    a text column are its shortest and longest length.
     """
-
-    def profile(name: str, data_type: str) -> Column:
-        size = F.length(name) if data_type == "string" else F.col(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            F.min(size).cast("double").alias("min_value"),
-            F.max(size).cast("double").alias("max_value"),
+    columns = [(table, name, data_type) for table, rows in tables.items() for name, data_type in rows.dtypes]
+    cells = defaultdict(lambda: defaultdict(list))
+    for number, (table, name, data_type) in enumerate(columns):
+        cells[data_type][table] += [F.lit(number), F.col(name)]
+
+    def profile(data_type: str) -> DataFrame:
+        value, count = F.col("value"), F.col("count")
+        size = F.length(value) if data_type == "string" else value
+        values = stack(
+            tables[table].select(F.stack(F.lit(len(pairs) // 2), *pairs).alias("number", "value"))
+            for table, pairs in cells[data_type].items()
+        )
+        return (
+            values.groupBy("number", value)
+            .count()
+            .groupBy("number")
+            .agg(
+                F.sum(count).alias("row_count"),
+                F.sum(F.when(value.isNull(), count)).alias("null_count"),
+                F.count(value).alias("distinct_count"),
+                F.min(size).cast("double").alias("min_value"),
+                F.max(size).cast("double").alias("max_value"),
+            )
         )
 
-    profiles = F.array(*(profile(name, data_type) for name, data_type in rows.dtypes))
-    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    named = local_frame(
+        spark,
+        [(number, *column) for number, column in enumerate(columns)],
+        "number int, table_name string, column_name string, data_type string",
+    )
+    profiles = named.join(stack(map(profile, cells)), "number", "left").drop("number")
+    return profiles.fillna(0, ["row_count", "null_count", "distinct_count"])
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw tables for the catalog."""
-    return stack(
-        profile_columns(rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in Dataset(spark, data_dir).raw_tables().items()
-    )
+    return profile_columns(spark, Dataset(spark, data_dir).raw_tables())

@@ -11,6 +11,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A line takes about four bytes in Parquet, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    # The jobs are chains of short, similar queries, which these three make cheaper to plan and compile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

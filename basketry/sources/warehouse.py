@@ -7,16 +7,23 @@ place or deleted. A table has one writer at a time.
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketry.sources import files
 from basketry.sources.scratch import scratch_folder
 
 
+def file_name() -> Column:
+    """The name of the file that a row just read from a table lies in. Spark makes these names unique."""
+    return F.col("_metadata.file_name")
+
+
 class MissingTableError(LookupError):
     """A table was read before anything was stored in it."""
 
@@ -27,6 +34,7 @@ class Version:
 
     number: int = 0
     parts: list[str] = field(default_factory=list)
+    rewritten_files: list[str] = field(default_factory=list)
     schema: dict | None = None
     last_batch: int | None = None
 
@@ -67,7 +75,8 @@ class Table:
         if not version.number:
             raise MissingTableError(f"no table at {self.folder}")
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*map(self._part_folder, version.parts))
+        rows = reader.parquet(*map(self._part_folder, version.parts))
+        return rows.where(~file_name().isin(version.rewritten_files)) if version.rewritten_files else rows
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows without showing them to readers."""
@@ -75,13 +84,20 @@ class Table:
         rows.write.parquet(self._part_folder(draft.part))
         return draft
 
-    def publish(self, draft: Draft, *, append: bool = False, batch: int | None = None) -> None:
-        """Show a draft in place of the stored rows, or beside them. Fails if another write came first."""
+    def publish(
+        self, draft: Draft, *, append: bool = False, rewrites: Sequence[str] = (), batch: int | None = None
+    ) -> None:
+        """Show a draft in place of the stored rows, or beside them. Fails if another write came first.
+
+        An appended draft can take the place of some stored files, named in `rewrites`.
+        """
         base = draft.base
+        kept = base if append else Version()
         version = Version(
             number=base.number + 1,
-            parts=[*base.parts, draft.part] if append else [draft.part],
-            schema=base.schema if append and base.schema else draft.schema.jsonValue(),
+            parts=[*kept.parts, draft.part],
+            rewritten_files=[*kept.rewritten_files, *rewrites],
+            schema=kept.schema or draft.schema.jsonValue(),
             last_batch=base.last_batch if batch is None else batch,
         )
         path = f"{self.folder}/versions/{version.number:010d}.json"

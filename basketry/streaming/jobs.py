@@ -1,9 +1,11 @@
 """What all streaming jobs share: how they start, stop and resume."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.sources.warehouse import Table
@@ -18,9 +20,26 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults just long enough for a starting query to copy the session's settings."""
+    with _STARTING:
+        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STREAM_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -45,16 +64,8 @@ class StreamJob:
             .foreachBatch(self.store_batch)
             .trigger(**trigger)
         )
-        # A query copies the session's settings as it starts, so they can be put back at once.
-        settings = self.rows.sparkSession.conf
-        unset = [name for name in STREAM_DEFAULTS if settings.get(name, None) is None]
-        for name in unset:
-            settings.set(name, STREAM_DEFAULTS[name])
-        try:
+        with _stream_defaults(self.rows.sparkSession):
             return writer.start()
-        finally:
-            for name in unset:
-                settings.unset(name)
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""

@@ -7,7 +7,7 @@ through one of them, into a scratch warehouse, and returns what the job has stor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.models.arrivals import FIRST_RUN
+from basketry.models.arrivals import Arrivals
 from basketry.models.expectations import REORDER_FLAGS
 from basketry.models.staging import stage_lines
 from basketry.operators.frames import greatest_per_key
@@ -113,7 +113,7 @@ def demand_job(lines: DataFrame, products: DataFrame, warehouse: Warehouse) -> S
 def checks_job(lines: DataFrame, orders: DataFrame, products: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Check lines as they arrive: offenders go to `faulty_lines`, counts to `line_check_counts`.
 
-    `orders` lists each order id with the `delivery_no` that brought it, repeats allowed.
+    `orders` lists each order id with the `run_no` of the delivery that brought it, repeats allowed.
     """
     offenders, counts = warehouse.table("faulty_lines"), warehouse.table("line_check_counts")
     catalog = products.select("product_id", F.lit(True).alias("in_catalog")).distinct()
@@ -127,10 +127,11 @@ def checks_job(lines: DataFrame, orders: DataFrame, products: DataFrame, warehou
     def store_batch(rows: DataFrame, batch: int) -> None:
         # Narrowing the orders to those of the batch spares shuffling their whole history each time.
         relevant = orders.join(rows, "order_id", "left_semi")
-        known = relevant.groupBy("order_id").agg(F.min("delivery_no").alias("known_since"))
+        known = relevant.groupBy("order_id").agg(F.min("run_no").alias("known_since"))
         known_in_time = F.col("known_since") <= F.col("delivery_no")
+        with_order = attach(rows, known, "order_id", keep_unmatched=True)
         judged = materialize(
-            attach(attach(rows, known, "order_id", "left"), catalog, "product_id", "left").select(
+            attach(with_order, catalog, "product_id", keep_unmatched=True).select(
                 *rows.columns,
                 (~F.col("reordered").isin(*REORDER_FLAGS)).alias("bad_flag"),
                 F.col("in_catalog").isNull().alias("unknown_product"),
@@ -180,7 +181,6 @@ def stream_line_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count bad flags, unknown products and unknown orders in each delivery, before any build sees it."""
     dataset = Dataset(spark, data_dir)
     replay = DeliveryReplay(dataset)
-    landed = dataset.read("raw_orders").select("order_id", F.lit(FIRST_RUN).alias("delivery_no"))
-    orders = landed.unionByName(dataset.read("delivered_orders").select(*landed.columns))
-    job = checks_job(replay.stream("delivered_lines"), orders, dataset.read("raw_products"), Warehouse(spark))
+    orders, products = Arrivals(dataset).orders, dataset.read("raw_products")
+    job = checks_job(replay.stream("delivered_lines"), orders, products, Warehouse(spark))
     return replay.feed(job)
