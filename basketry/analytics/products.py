@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.models.sales import Sales, gather_baskets, unpack_baskets
-from basketry.operators.frames import top_per_group
+from basketry.operators.frames import stack_padded, top_per_group
 from basketry.operators.joins import attach
 from basketry.operators.ordering import histogram_median, plan_ordering
 from basketry.sources.scratch import materialize
@@ -69,41 +69,45 @@ def top_products_per_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _count_per_cube_group(holders: DataFrame, name: str) -> DataFrame:
+    """Count holders, each with its set of (department, aisle) `shelves`, once per cube group that they touch."""
+    unused = F.array(F.lit(None).cast("bigint"))
+    departments, aisles = (F.col("shelves")[id_column] for id_column in CUBE_IDS)
+    levels = [(departments, aisles), (F.array_distinct(departments), unused), (unused, F.array_distinct(aisles))]
+    # Zipping pads the shorter array with nulls, which is how a cube marks an id that its level does not use.
+    groups = (F.arrays_zip(a.alias(CUBE_IDS[0]), b.alias(CUBE_IDS[1])) for a, b in (*levels, (unused, unused)))
+    return holders.select(F.inline(F.concat(*groups))).groupBy(*CUBE_IDS).agg(F.count("*").alias(name))
+
+
 def catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total purchases, orders and buyers by department, by aisle, by both, and overall.
 
-    An order belongs to one user, so the two distinct counts nest: purchases add up to orders where they
-    lie, orders to users, and users to groups. That takes a third of the rows of two separate counts.
+    Spark's own cube would copy each purchase twelve times for the two distinct counts. Here purchases are
+    added up per product first, and each order and user is reduced to the set of shelves that it touches,
+    which the catalog bounds.
     """
     sales = Sales(spark, data_dir)
-    department, aisle, unused = F.col("department_id"), F.col("aisle_id"), F.lit(None).cast("bigint")
-    groups = (
-        F.struct(in_department.alias("department_id"), in_aisle.alias("aisle_id"))
-        for in_department in (department, unused)
-        for in_aisle in (aisle, unused)
+    sold = sales.purchases().groupBy("product_id").agg(F.count("*"), F.count_if("is_reorder"))
+    volumes = (
+        sales.with_product(sold.toDF("product_id", "purchases", "reorders"), *CUBE_IDS)
+        .cube(*CUBE_IDS)
+        .agg(F.sum("purchases").alias("purchases"), F.sum("reorders").alias("reorders"))
     )
-    level = (
-        F.when(department.isNotNull() & aisle.isNotNull(), "department_aisle")
-        .when(department.isNotNull(), "department")
-        .when(aisle.isNotNull(), "aisle")
-        .otherwise("total")
+    orders = (
+        sales.with_product(sales.lines, *CUBE_IDS)
+        .groupBy("order_id")
+        .agg(F.collect_set(F.struct(*CUBE_IDS)).alias("shelves"))
+        .join(sales.orders("user_id").hint("merge"), "order_id")
     )
-    purchases, reorders = F.sum("purchases"), F.sum("reorders")
-    return (
-        sales.with_product(sales.purchases("user_id"), *CUBE_IDS)
-        .select("order_id", "user_id", "is_reorder", F.inline(F.array(*groups)))
-        .groupBy(*CUBE_IDS, "user_id", "order_id")
-        .agg(F.count("*").alias("purchases"), F.count_if("is_reorder").alias("reorders"))
-        .groupBy(*CUBE_IDS, "user_id")
-        .agg(purchases.alias("purchases"), reorders.alias("reorders"), F.count("*").alias("n_orders"))
-        .groupBy(*CUBE_IDS)
-        .agg(
-            purchases.alias("purchases"),
-            F.sum("n_orders").alias("n_orders"),
-            F.count("*").alias("buyers"),
-            (reorders / purchases).alias("reorder_share"),
-        )
-        .select(level.alias("level"), "*")
+    visits = orders.select("user_id", F.explode("shelves").alias("shelf"))
+    users = visits.groupBy("user_id").agg(F.collect_set("shelf").alias("shelves"))
+
+    measures = stack_padded(volumes, _count_per_cube_group(orders, "n_orders"), _count_per_cube_group(users, "buyers"))
+    used = (F.when(F.col(id_column).isNotNull(), id_column.removesuffix("_id")) for id_column in CUBE_IDS)
+    level = F.coalesce(F.nullif(F.concat_ws("_", *used), F.lit("")), F.lit("total"))
+    return measures.groupBy(level.alias("level"), *CUBE_IDS).agg(
+        *(F.sum(name).alias(name) for name in ("purchases", "n_orders", "buyers")),
+        (F.sum("reorders") / F.sum("purchases")).alias("reorder_share"),
     )
 
 

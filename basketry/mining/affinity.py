@@ -4,12 +4,25 @@ A basket is the set of products of one order id in both line tables, whether or
 products are known.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.models.sales import Sales
-from basketry.operators.pairs import frequent_pairs
-from basketry.operators.patterns import Support, frequent_sequences, frequent_sets, rules_from_sets
+from basketry.operators.pairs import frequent_pairs, without_rare_products
+from basketry.operators.patterns import frequent_sequences, frequent_sets, rules_from_sets
+
+
+class Support(NamedTuple):
+    """How common a pattern must be: `at_least` so many occurrences, and in `one_in` so many cases."""
+
+    at_least: int
+    one_in: int
+
+    def min_count(self, cases: int) -> int:
+        return max(self.at_least, (cases + self.one_in - 1) // self.one_in)
+
 
 PAIR_SUPPORT = Support(at_least=5, one_in=10_000)
 HEAVY_PAIR_SUPPORT = Support(at_least=1, one_in=200)
@@ -74,4 +87,9 @@ def association_rules(
 
 def purchase_sequences(spark: SparkSession, data_dir: str, support: Support = SEQUENCE_SUPPORT) -> DataFrame:
     """Find sequences of two or three products that many users buy in later and later orders."""
-    return frequent_sequences(Sales(spark, data_dir).purchases("user_id", "order_number"), support)
+    sales = Sales(spark, data_dir)
+    filled_orders = sales.read("raw_orders").join(sales.lines.select("order_id").distinct(), "order_id", "left_semi")
+    n_users = filled_orders.select("user_id").distinct().count()
+    min_users = support.min_count(n_users)
+    purchases = sales.with_order(without_rare_products(sales.lines, min_users), "user_id", "order_number")
+    return frequent_sequences(purchases, min_users).withColumn("support", F.col("n_users") / n_users)

@@ -15,6 +15,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def stack_padded(*frames: DataFrame) -> DataFrame:
+    """All rows of frames with different columns; a column that a frame lacks is null in its rows."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
 def stack_tagged(frames: Mapping[str, DataFrame], tag_column: str) -> DataFrame:
     """Stack frames, with a last column that names the frame each row came from."""
     return stack(rows.withColumn(tag_column, F.lit(tag)) for tag, rows in frames.items())
@@ -31,8 +36,14 @@ def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows in each table, counted in one job."""
     if not tables:
         return {}
-    tagged = stack_tagged({name: rows.select() for name, rows in tables.items()}, "name")
-    return {**dict.fromkeys(tables, 0), **dict(tagged.groupBy("name").count().collect())}
+    numbered = stack(rows.select(F.lit(number).alias("number")) for number, rows in enumerate(tables.values()))
+    counts = dict(numbered.groupBy("number").count().collect())
+    return {name: counts.get(number, 0) for number, name in enumerate(tables)}
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row. A plain one is computed again in each filter that uses it."""
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.frames import stack_padded
 from basketry.operators.joins import attach, broadcast_if_few
 from basketry.operators.ordering import plan_ordering
 from basketry.operators.pairs import Baskets, is_wide
@@ -84,7 +85,7 @@ class CoPurchaseGraph:
         )
         hub_words = attach(self.hubs.toDF("hub", "neighbour"), bits, "neighbour").groupBy("hub", "word")
         through_hubs = attach(self.hubs, hub_words.agg(F.bit_or("bits").alias("bits")), "hub")
-        words = attach(arcs, bits, "neighbour").unionByName(through_hubs, allowMissingColumns=True)
+        words = stack_padded(attach(arcs, bits, "neighbour"), through_hubs)
         united = words.groupBy("node", "word").agg(F.bit_or("bits").alias("bits"), F.max("hub").alias("hub"))
         counts_itself = F.max("hub").isNotNull().cast("int")
         return united.groupBy("node").agg((F.sum(F.bit_count("bits")) - counts_itself).alias("neighbours"))
@@ -119,7 +120,7 @@ class CoPurchaseGraph:
         )
         if self.hubs is not None:
             pooled = attach(self.hubs, scores, "node").groupBy("hub").agg(F.sum(outflow).alias("flow"))
-            flows = flows.unionByName(attach(self.hubs, pooled, "hub").drop("hub"), allowMissingColumns=True)
+            flows = stack_padded(flows, attach(self.hubs, pooled, "hub").drop("hub"))
         return flows.groupBy("node").agg(
             F.max("strength").alias("strength"),
             F.max("previous").alias("previous"),

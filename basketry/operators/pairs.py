@@ -28,11 +28,7 @@ class Baskets:
     wide: int
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, min_count: int = 1) -> "Baskets":
-        """Gather lines into baskets, without the products that are on fewer than `min_count` lines."""
-        if min_count > 1:
-            common = lines.groupBy("product_id").count().where(F.col("count") >= min_count)
-            lines = lines.join(materialize(common), "product_id", "left_semi")
+    def from_lines(cls, lines: DataFrame) -> "Baskets":
         gathered = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
         rows, seen = materialize_measured(gathered, wide=F.count_if(is_wide()))
         return cls(rows, seen["wide"])
@@ -83,13 +79,19 @@ def _tiles(baskets: DataFrame) -> DataFrame:
     )
 
 
+def without_rare_products(lines: DataFrame, min_count: int) -> DataFrame:
+    """Leave out the products on fewer than `min_count` lines, which no pattern that common can contain."""
+    common = lines.groupBy("product_id").count().where(F.col("count") >= min_count)
+    return lines.join(materialize(common), "product_id", "left_semi")
+
+
 def frequent_pairs(lines: DataFrame, min_count: int) -> DataFrame:
     """Every pair that shares at least `min_count` baskets.
 
     The columns are product_a, the greater product_b, their shared `baskets`, and each product's own
     number of baskets in `baskets_a` and `baskets_b`.
     """
-    baskets = Baskets.from_lines(lines, min_count)
+    baskets = Baskets.from_lines(without_rare_products(lines, min_count))
     # With fewer bulk baskets than the threshold, every frequent pair also occurs outside them.
     ordinary, bulk = baskets.split_off_bulk(min(min_count - 1, MAX_BULK_BASKETS))
     pairs = ordinary.pair_counts().where(F.col("baskets") + bulk.wide >= min_count)

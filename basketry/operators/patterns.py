@@ -5,31 +5,23 @@ aggregation with counts combined before the shuffle. No task holds the transacti
 memory, as it would in FP-growth or PrefixSpan, so a product that is in most baskets does no harm.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.frames import stack
 from basketry.operators.joins import attach
-from basketry.operators.pairs import Baskets
+from basketry.operators.pairs import Baskets, without_rare_products
 from basketry.sources.scratch import materialize, materialize_measured, spread
 
-
-class Support(NamedTuple):
-    """How common a pattern must be: `at_least` so many occurrences, and in `one_in` so many cases."""
-
-    at_least: int
-    one_in: int
-
-    def min_count(self, cases: int) -> int:
-        return max(self.at_least, (cases + self.one_in - 1) // self.one_in)
+# A stretch covers two to the power of this many order numbers.
+STRETCH_BITS = 14
 
 
 def frequent_sets(lines: DataFrame, min_count: int) -> DataFrame:
     """Every set, as ascending `product_ids`, that at least `min_count` baskets hold, with its `baskets`."""
+    baskets = Baskets.from_lines(without_rare_products(lines, min_count))
     # One row per basket and frequent set in it, with the basket's greater products that may extend the set.
-    occurrences = spread(Baskets.from_lines(lines, min_count).rows).select(
+    occurrences = spread(baskets.rows).select(
         F.array().cast("array<bigint>").alias("product_ids"), F.col("products").alias("extensions")
     )
     levels = []
@@ -67,27 +59,24 @@ def rules_from_sets(itemsets: DataFrame, n_baskets: int, min_confidence: float)
     )
 
 
-def frequent_sequences(purchases: DataFrame, support: Support) -> DataFrame:
-    """Sequences of two or three `product_ids` bought in rising orders, with `n_users` and `support`.
+def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
+    """Sequences of two or three `product_ids` that at least `min_users` users bought in rising orders.
 
     `purchases` has user_id, product_id and order_number. A user follows (a, b) if their first a precedes
-    their last b, and (a, b, c) if their first b after an a precedes their last c. So a history of any
-    length shrinks to one (first, last) span per frequent product, and is never held in one place.
+    their last b, and (a, b, c) if their first b after an a precedes their last c. So a and c only need one
+    (first, last) span per user and frequent product, and the orders with b can be taken in stretches of
+    bounded length. A history is never held in one place, however long it is.
     """
-    spans = materialize(
-        purchases.groupBy("user_id", "product_id").agg(
-            F.min("order_number").alias("first"), F.max("order_number").alias("last")
-        )
-    )
-    all_users = spans.select("user_id").distinct().count()
 
     def frequent(followers: DataFrame, *steps: str) -> DataFrame:
         counted = followers.groupBy(*steps).agg(F.count("*").alias("n_users"))
-        return counted.where(F.col("n_users") >= support.min_count(all_users))
+        return counted.where(F.col("n_users") >= min_users)
 
     def spans_as(step: str) -> Column:
         return F.inline("spans").alias(step, f"first_{step}", f"last_{step}")
 
+    stretches = materialize(_stretches(purchases))
+    spans = stretches.where(F.col("before").isNull())
     users = materialize(
         spans.join(materialize(frequent(spans, "product_id")), "product_id", "left_semi")
         .groupBy("user_id")
@@ -96,23 +85,47 @@ def frequent_sequences(purchases: DataFrame, support: Support) -> DataFrame:
     in_turn = spread(users).select("spans", spans_as("a")).select("a", "first_a", spans_as("b"))
     pairs = materialize(frequent(in_turn.where(F.col("first_a") < F.col("last_b")), "a", "b"))
 
-    def with_frequent_pair(rows: DataFrame, *steps: str) -> DataFrame:
-        return rows.join(pairs.select("a", "b").toDF(*steps), list(steps), "left_semi")
-
-    middles = purchases.withColumnRenamed("product_id", "b").join(pairs.select("b").distinct(), "b", "left_semi")
-    after_a = (
-        attach(middles, users, "user_id")
-        .select("user_id", "b", "order_number", spans_as("a"))
-        .where(F.col("first_a") < F.col("order_number"))
+    # The products that may end a triple are those that often follow both of its first two.
+    successors = pairs.groupBy("a").agg(F.collect_list("b"))
+    openings = (
+        pairs.join(successors.toDF("a", "after_a"), "a")
+        .join(successors.toDF("b", "after_b"), "b")
+        .select("a", "b", F.array_intersect("after_a", "after_b").alias("endings"))
     )
-    reached = with_frequent_pair(after_a, "a", "b").groupBy("user_id", "a", "b")
-    before_c = (
-        attach(reached.agg(F.min("order_number").alias("earliest_b")), users, "user_id")
-        .select("a", "b", "earliest_b", spans_as("c"))
-        .where(F.col("earliest_b") < F.col("last_c"))
+    first_a = F.col("first_a")
+    holds_earliest_b = (first_a < F.array_max("numbers")) & ~(first_a < F.col("before")).eqNullSafe(True)
+    earliest_b = F.array_min(F.filter("numbers", lambda number: number > first_a))
+    followed = (
+        attach(stretches.withColumnRenamed("product_id", "b"), users, "user_id")
+        .select("b", "numbers", "before", "spans", spans_as("a"))
+        .where(holds_earliest_b)
+        .join(materialize(openings), ["a", "b"])
+        .select("a", "b", "endings", "spans", earliest_b.alias("earliest_b"))
+        .select("a", "b", "endings", "earliest_b", spans_as("c"))
+        .where((F.col("earliest_b") < F.col("last_c")) & F.array_contains("endings", F.col("c")))
     )
-    triples = frequent(with_frequent_pair(with_frequent_pair(before_c, "b", "c"), "a", "c"), "a", "b", "c")
-    sequences = stack(
-        found.select(F.array(*found.columns[:-1]).alias("product_ids"), "n_users") for found in (pairs, triples)
+    return stack(
+        found.select(F.array(*found.columns[:-1]).alias("product_ids"), "n_users")
+        for found in (pairs, frequent(followed, "a", "b", "c"))
+    )
+
+
+def _stretches(purchases: DataFrame) -> DataFrame:
+    """The order `numbers` per user, product and stretch of orders.
+
+    Each row also has the last number `before` its stretch, and the `first` and `last` of all stretches.
+    """
+    number = F.col("order_number")
+    in_turn = Window.partitionBy("user_id", "product_id").orderBy("stretch")
+    throughout = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        purchases.groupBy("user_id", "product_id", F.shiftright(number, STRETCH_BITS).alias("stretch"))
+        .agg(F.collect_set(number).alias("numbers"))
+        .withColumns(
+            {
+                "before": F.lag(F.array_max("numbers")).over(in_turn),
+                "first": F.min(F.array_min("numbers")).over(throughout),
+                "last": F.max(F.array_max("numbers")).over(throughout),
+            }
+        )
     )
-    return sequences.withColumn("support", F.col("n_users") / all_users)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
-from basketry.operators.frames import local_frame, row_counts, stack, stack_tagged
+from basketry.operators.frames import local_frame, row_counts, stack, stack_tagged, with_costly_column
 from basketry.operators.steps import side_by_side
 from basketry.sources import csv_files
 from basketry.sources.archive import archived_records, unpack
+from basketry.sources.csv_records import Field, field_at, inferred_type, record_fault, split_fields
 from basketry.sources.dataset import Dataset
-from basketry.sources.schemas import RAW_TABLES, TEXT
+from basketry.sources.schemas import RAW_TABLES
 from basketry.sources.scratch import scratch_folder
 from basketry.sources.warehouse import Warehouse
 
@@ -58,15 +59,16 @@ def scratch_export(spark: SparkSession, data_dir: str) -> str:
 def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw tables and read them back: each row's id, most fragile text and gap."""
     read_back = read_export(spark, scratch_export(spark, data_dir))
-    return stack(
-        read_back[raw.name].select(
-            F.lit(raw.name).alias("table_name"),
-            F.col(raw.id_column).alias("id"),
-            F.expr(FRAGILE_TEXT.get(raw.name, "null")).cast("string").alias("text_value"),
-            F.expr("days_since_prior_order" if raw.name == "raw_orders" else "null").cast("double").alias("gap"),
+    columns = {
+        raw.name: (
+            f"{raw.id_column} AS id",
+            f"string({FRAGILE_TEXT.get(raw.name, 'null')}) AS text_value",
+            f"double({'days_since_prior_order' if raw.name == 'raw_orders' else 'null'}) AS gap",
         )
         for raw in RAW_TABLES
-    )
+    }
+    rows = stack_tagged({name: table.selectExpr(*columns[name]) for name, table in read_back.items()}, "table_name")
+    return rows.select("table_name", "id", "text_value", "gap")
 
 
 def scan_archived_files(dataset: Dataset, file_name: str) -> tuple[DataFrame, list[str]]:
@@ -78,7 +80,7 @@ def scan_archived_files(dataset: Dataset, file_name: str) -> tuple[DataFrame, li
     readable, refused = {}, []
     for file in unpack(dataset, scratch_folder(spark, "exports"), [file_name]):
         try:
-            readable[file.folder] = csv_files.read_records(spark, file.path).typed(schema)
+            readable[file.folder] = csv_files.open_csv(spark, file.path).typed(schema)
         except csv_files.MalformedFileError:
             refused.append(file.folder)
     bad_records = row_counts({folder: rows.where("fault is not null") for folder, rows in readable.items()})
@@ -104,18 +106,18 @@ def csv_scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every archived file from all its records, in one job."""
     unpacked = unpack(Dataset(spark, data_dir), scratch_folder(spark, "exports"))
-    scans = [csv_files.read_records(spark, file.path) for file in unpacked]
+    scans = [csv_files.open_csv(spark, file.path) for file in unpacked]
     columns = local_frame(
         spark,
         [
             (file_no, file.folder, file.file_name, index, name, TYPE_OVERRIDES.get(name))
             for file_no, (file, scan) in enumerate(zip(unpacked, scans))
-            for index, name in enumerate(scan.header)
+            for index, name in enumerate(scan.fields)
         ],
         "file_no int, folder string, file_name string, index int, column_name string, override string",
     )
     values = [
-        scan.aligned().select(F.lit(file_no), F.posexplode(F.array(*scan.fields())))
+        scan.aligned().select(F.lit(file_no), F.posexplode(F.array(*scan.fields.values())))
         for file_no, scan in enumerate(scans)
     ]
     no_values = local_frame(spark, [], "file_no int, index int, text string")
@@ -124,7 +126,7 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
         stack([no_values, *(rows.toDF(*no_values.columns) for rows in values)])
         .groupBy("file_no", "index")
         .agg(
-            csv_files.inferred_type(text).alias("inferred_type"),
+            inferred_type(text).alias("inferred_type"),
             F.count(text).alias("filled_values"),
             F.count_if(text.isNull()).alias("empty_values"),
         )
@@ -134,7 +136,7 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name",
         (F.col("index") + 1).cast("bigint").alias("column_no"),
         "column_name",
-        F.coalesce("override", "inferred_type", F.lit(TEXT.simpleString())).alias("inferred_type"),
+        F.coalesce("override", "inferred_type", F.lit("string")).alias("inferred_type"),
         or_zero("filled_values").alias("filled_values"),
         or_zero("empty_values").alias("empty_values"),
     )
@@ -146,14 +148,22 @@ def csv_bad_records(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     The records are judged where they lie, in one scan, each by the header of its own file.
     """
     dataset = Dataset(spark, data_dir)
-    known_files = dataset.read("source_files").where(F.col("file_name").isin(*FILE_SCHEMAS))
-    fault = F.lit(None).cast("struct<reason: string, column_name: string>")
-    for file_name, header_line in known_files.select("file_name", "header_line").distinct().collect():
-        header, schema = csv_files.header_names(header_line), FILE_SCHEMAS[file_name]
-        has_layout = (F.col("file_name") == file_name) & (F.col("header_line") == header_line)
-        record = csv_files.parse_record(F.col("body"), header, schema)
-        fault = F.when(has_layout, record["fault"]).otherwise(fault)
-    judged = archived_records(dataset).join(known_files, "file_id").withColumn("fault", fault)
+    declared = local_frame(
+        spark,
+        [(raw.file_name, {column.name: column.dataType.simpleString() for column in raw.schema}) for raw in RAW_TABLES],
+        "file_name string, declared map<string, string>",
+    )
+    layouts = (
+        dataset.read("source_files")
+        .join(declared, "file_name")
+        .withColumn("names", split_fields(F.lower("header_line")))
+        .withColumn("types", F.transform("names", lambda name: F.col("declared")[name]))
+    )
+    widest = layouts.agg(or_zero(F.max(F.size("names")))).first()[0]
+    records = with_costly_column(archived_records(dataset), "fields", split_fields(F.col("body")))
+    fields = (Field(field_at("fields", at), F.get("names", at), F.get("types", at)) for at in range(widest))
+    fault = record_fault(F.size("fields") != F.size("names"), fields)
+    judged = with_costly_column(records.join(layouts, "file_id"), "fault", fault)
     bad_records = judged.where(F.col("fault").isNotNull()).select(
         "record_id", "folder", "file_name", "fault.reason", "fault.column_name", "body"
     )

@@ -10,7 +10,7 @@ from basketry.functions.labels import is_clock_hour
 from basketry.functions.numbers import or_zero
 from basketry.models.sales import Sales
 from basketry.models.staging import LINE_TABLES
-from basketry.operators.frames import local_frame, stack
+from basketry.operators.frames import local_frame, stack, stack_padded
 from basketry.operators.joins import attach
 from basketry.sources.dataset import Dataset
 
@@ -58,11 +58,19 @@ def basket_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders whose lines contradict their split or cart positions, or would get no time slot."""
     sales = Sales(spark, data_dir)
     in_train, position = F.col("source_eval_set") == "train", F.col("add_to_cart_order")
-    numbered_in_full = (F.min(position) == 1) & (F.max(position) == F.count("*"))
-    baskets = sales.lines.groupBy("order_id").agg(
-        F.count("*").alias("n_lines"),
+    # Positions are ticked off in bitmaps of 64, which counts the distinct ones without shuffling every line.
+    bitmaps = sales.lines.groupBy("order_id", F.shiftright(position, 6)).agg(
+        F.count("*").alias("lines"),
         F.count_if(in_train).alias("train_lines"),
-        (numbered_in_full & (F.count_distinct(position) == F.count("*"))).alias("well_numbered"),
+        F.min(position).alias("lowest"),
+        F.max(position).alias("highest"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(add_to_cart_order & 63))"))).alias("positions"),
+    )
+    size = F.sum("lines")
+    baskets = bitmaps.groupBy("order_id").agg(
+        size.alias("n_lines"),
+        F.sum("train_lines").alias("train_lines"),
+        ((F.min("lowest") == 1) & (F.max("highest") == size) & (F.sum("positions") == size)).alias("well_numbered"),
     )
     prior, train = (sales.read(name).select("order_id", "product_id") for name in LINE_TABLES.values())
     doubled = prior.join(train.distinct(), ["order_id", "product_id"], "left_semi")
@@ -137,7 +145,7 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if((lines > 0) & user.isNotNull() & product.isNotNull()).alias("n_user_products"),
         ],
     )
-    measured = by_order.unionByName(by_key, allowMissingColumns=True)
+    measured = stack_padded(by_order, by_key)
     return measured.groupBy("scope").agg(*(or_zero(F.sum(name)).alias(name) for name in RECONCILED))
 
 

@@ -6,171 +6,100 @@ Fields bind to columns by header name, whatever its case. Only an empty field is
 
 import csv
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from basketry.functions.numbers import parse_decimal, parse_integer
 from basketry.sources import files
-from basketry.sources.schemas import BIGINT, DOUBLE, TEXT
+from basketry.sources.csv_records import Field, has_open_quote, inferred_type, record_fault
+from basketry.sources.schemas import TEXT
 
 # Holds the text of a record whose field count differs from the header's, and null otherwise.
 MISFIT = "_misfit"
 
 # Quotes are doubled inside quoted fields, a backslash is an ordinary character and spaces are data.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-PARSING = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISFIT, "columnPruning": "false"}
+DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Files up to this size gain nothing from being split between tasks.
-SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
-
-# Text in which every quoted field is closed again.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
-COMPLETE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
-# Inferred types, from the narrowest to the widest.
-INFERRED_TYPES = ("bigint", "double", "string")
+# Up to so many parts of up to this size are read one to a task, without looking for places to cut them.
+SMALL_PARTS = 1000
+SMALL_PART_BYTES = 32 * 1024 * 1024
 
 
 class MalformedFileError(ValueError):
     """A CSV file cannot be read as the table that it is declared to be."""
 
 
-def header_names(header_line: str) -> tuple[str, ...]:
-    """The column names of a header line, folded to lower case."""
-    return tuple(name.lower() for name in next(csv.reader([header_line]), ()))
-
-
-def text_schema(header: Sequence[str]) -> StructType:
-    return StructType([StructField(name, TEXT) for name in (*header, MISFIT)])
-
-
-def unbound_columns(header: Sequence[str], schema: StructType) -> list[str]:
-    """The declared columns that the header does not name exactly once."""
-    return [name for name in schema.names if header.count(name) != 1]
-
-
-def _has_open_quote(text: Column) -> Column:
-    return text.contains('"') & ~text.rlike(COMPLETE_RECORD)
-
-
-def _fault(reason: Column, column_name: str | None) -> Column:
-    found = F.struct(reason.alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
-    return F.when(reason.isNotNull(), found)
-
-
-def _field_fault(text: Column, data_type: DataType) -> Column:
-    if data_type == BIGINT:
-        return F.when(text.isNull(), "empty_integer").when(parse_integer(text).isNull(), "bad_integer")
-    return F.when(text.isNotNull() & parse_decimal(text).isNull(), "bad_number")
-
-
-def record_fault(record: Column, header: Sequence[str], schema: StructType) -> Column:
-    """Why a parsed record does not fit the schema, as (reason, column_name); null if it fits.
-
-    A wrong field count comes first; after that, the leftmost faulty field decides.
-    """
-    numeric = {field.name: field.dataType for field in schema if field.dataType in (BIGINT, DOUBLE)}
-    return F.coalesce(
-        _fault(F.when(record[MISFIT].isNotNull(), "field_count"), None),
-        *(_fault(_field_fault(record[name], numeric[name]), name) for name in header if name in numeric),
-    )
-
-
-def _typed_fields(record: Column, header: Sequence[str], schema: StructType) -> list[Column]:
-    values = (record[field.name].try_cast(field.dataType).alias(field.name) for field in schema)
-    return [*values, record_fault(record, header, schema).alias("fault")]
-
-
-def parse_record(body: Column, header: Sequence[str], schema: StructType) -> Column:
-    """The text of one record as a struct of the declared columns and its `fault`."""
-    if unbound := unbound_columns(header, schema):
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return F.struct(*nulls, _fault(F.lit("bad_header"), unbound[0]).alias("fault"))
-
-    def judge(record: Column) -> Column:
-        left_open = F.when(_has_open_quote(body), body)
-        checked = record.withField(MISFIT, F.coalesce(record[MISFIT], left_open))
-        return F.struct(*_typed_fields(checked, header, schema))
-
-    # Binding the record to a lambda variable has it parsed once, instead of once per field.
-    record = F.from_csv(body, F.lit(text_schema(header).toDDL()), PARSING)
-    return F.transform(F.array(record), judge)[0]
-
-
-def inferred_type(text: Column) -> Column:
-    """Aggregate: the narrowest type that fits every non-empty value; string if there is none."""
-    width = (
-        F.when(parse_integer(text).isNotNull(), 0)
-        .when(parse_decimal(text).isNotNull(), 1)
-        .when(text.isNotNull(), 2)
-    )
-    return F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), F.max(width)), F.lit("string"))
-
-
 @dataclass(frozen=True)
-class CsvRecords:
-    """The records of a file. `rows` has one column, `record`, a struct of their text fields."""
+class CsvFile:
+    """The records of a file as `rows` of text, with the column of each header name in `fields`."""
 
-    header: tuple[str, ...]
-    rows: DataFrame
     path: str
-
-    def fields(self) -> list[Column]:
-        return [F.col("record")[name] for name in self.header]
+    rows: DataFrame
+    fields: dict[str, Column]
 
     def aligned(self) -> DataFrame:
         """The rows whose record has as many fields as the header."""
-        return self.rows.where(F.col("record")[MISFIT].isNull())
+        return self.rows.where(F.col(MISFIT).isNull())
 
     def typed(self, schema: StructType) -> DataFrame:
         """Every record in the declared columns, followed by its `fault`."""
-        if unbound := unbound_columns(self.header, schema):
-            raise MalformedFileError(f"{self.path}: the header lacks {', '.join(unbound)}")
-        return self.rows.select(*_typed_fields(F.col("record"), self.header, schema))
+        types = {column.name: column.dataType.simpleString() for column in schema}
+        if missing := [name for name in types if name not in self.fields]:
+            raise MalformedFileError(f"{self.path}: the header lacks {', '.join(missing)}")
+        numeric = [name for name in self.fields if types.get(name, "string") != "string"]
+        checked = (Field(self.fields[name], F.lit(name), F.lit(types[name])) for name in numeric)
+        return self.rows.select(
+            *(self.fields[name].try_cast(type_name).alias(name) for name, type_name in types.items()),
+            record_fault(F.col(MISFIT).isNotNull(), checked).alias("fault"),
+        )
 
 
-def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The column names of a CSV file; none if it is empty."""
-    first_file = next(files.data_files(spark, path), None)
-    return header_names(files.first_line(spark, first_file[0])) if first_file else ()
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file, folded to lower case; none if it is empty."""
+    for first_part, _ in files.data_files(spark, path):
+        return next(csv.reader([files.first_line(spark, first_part).lower()]))
+    return []
 
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is large enough to share between tasks, and cutting at line ends is safe.
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is large enough to share between tasks, and cutting it at line ends is safe.
 
     It is not if a quoted field runs over a line end, or if a line holds only white space, which
     Spark's line-by-line parser would pass over instead of reporting.
     """
-    if all(size <= SPLIT_ABOVE_BYTES for _, size in files.data_files(spark, path)):
+    sizes = [size for _, size in islice(files.data_files(spark, path), SMALL_PARTS + 1)]
+    if len(sizes) <= SMALL_PARTS and max(sizes) <= SMALL_PART_BYTES:
         return False
     line = F.col("value")
-    unsafe = _has_open_quote(line) | line.rlike(r"\A[\x00-\x20]+\z")
-    return spark.read.text(path, recursiveFileLookup=True).where(unsafe).isEmpty()
+    only_white_space = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
+    return spark.read.text(path, recursiveFileLookup=True).where(has_open_quote(line) | only_white_space).isEmpty()
 
 
-def read_records(spark: SparkSession, path: str) -> CsvRecords:
+def open_csv(spark: SparkSession, path: str) -> CsvFile:
     """Read a CSV file as text. A part with another header than the rest fails the read."""
     header = read_header(spark, path)
     if not header or not all(header) or len(set(header)) < len(header):
         raise MalformedFileError(f"{path}: the header is missing, or has an empty or repeated name")
-    fields = (
-        spark.read.schema(text_schema(header))
-        .options(**PARSING, header=True, enforceSchema=False, recursiveFileLookup=True)
-        .csv(path, multiLine=not _can_split(spark, path))
+    # With pruning, the parser would skip unused fields and not notice a wrong field count.
+    rows = (
+        spark.read.schema(StructType([StructField(name, TEXT) for name in (*header, MISFIT)]))
+        .options(**DIALECT, columnNameOfCorruptRecord=MISFIT, columnPruning=False, enforceSchema=False)
+        .csv(path, multiLine=not _should_split(spark, path), recursiveFileLookup=True)
     )
-    return CsvRecords(header, fields.select(F.struct("*").alias("record")), path)
+    columns = [f"field_{index}" for index in range(len(header))]
+    return CsvFile(path, rows.toDF(*columns, MISFIT), dict(zip(header, map(F.col, columns))))
 
 
 def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file with declared types. A bad record fails whichever job evaluates the rows."""
-    message = F.concat_ws(" ", F.lit(f"bad record in {path}:"), "fault.reason", "fault.column_name")
+    message = F.concat(F.lit(f"bad record in {path}: "), F.col("fault").cast("string"))
     checked = F.assert_true(F.col("fault").isNull(), message).isNull()
-    return read_records(spark, path).typed(schema).where(checked).select(*schema.names)
+    return open_csv(spark, path).typed(schema).where(checked).drop("fault")
 
 
 def read_inferred(spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None) -> DataFrame:
@@ -178,12 +107,10 @@ def read_inferred(spark: SparkSession, path: str, overrides: Mapping[str, str] |
 
     Records whose field count differs from the header's cannot be bound to columns and are left out.
     """
-    records = read_records(spark, path)
-    inferred = records.aligned().agg(*map(inferred_type, records.fields())).first()
-    types = {**dict(zip(records.header, inferred)), **(overrides or {})}
-    return records.aligned().select(
-        *(text.cast(types[name]).alias(name) for name, text in zip(records.header, records.fields()))
-    )
+    file = open_csv(spark, path)
+    inferred = file.aligned().agg(*map(inferred_type, file.fields.values())).first()
+    types = {**dict(zip(file.fields, inferred)), **(overrides or {})}
+    return file.aligned().select(*(text.cast(types[name]).alias(name) for name, text in file.fields.items()))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -196,7 +123,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     parent, name = posixpath.split(path.rstrip("/"))
     run = uuid4().hex
     unfinished = posixpath.join(parent, f"_writing-{run}")
-    rows.write.options(**DIALECT, header=True, emptyValue="").csv(unfinished)
+    rows.write.options(**DIALECT, emptyValue="").csv(unfinished)
     if files.exists(spark, path):
         files.move(spark, path, posixpath.join(parent, "_replaced", run, name))
     files.move(spark, unfinished, path)

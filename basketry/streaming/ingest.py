@@ -1,15 +1,15 @@
 """Landing order-line CSV files as they arrive, with bad records set aside instead of failing the file."""
 
-from collections import defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.models.staging import LINE_TABLES
-from basketry.operators.frames import local_frame
-from basketry.sources import csv_files
+from basketry.operators.frames import local_frame, with_costly_column
 from basketry.sources.archive import unpack
+from basketry.sources.csv_files import read_header
+from basketry.sources.csv_records import Field, field_at, record_fault, split_fields
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import LINE, RAW_TABLES
 from basketry.sources.scratch import materialize, scratch_folder
@@ -23,25 +23,30 @@ LINE_FILES = {
 FILES_PER_BATCH = 1000
 
 
+def _describe_file(spark: SparkSession, file: str) -> tuple:
+    """A file's URI, export folder, split and header."""
+    path = unquote(file)
+    segments = path.split("/")
+    name_at = max(index for index, segment in enumerate(segments) if segment in LINE_FILES)
+    return file, segments[name_at - 1], LINE_FILES[segments[name_at]], read_header(spark, path)
+
+
 def _parse_records(records: DataFrame) -> DataFrame:
     """Bind each (`file`, `body`) row by the header of its own file: the line's columns and its `fault`."""
     spark = records.sparkSession
-    layouts, described = defaultdict(lambda: len(layouts)), []
-    for (file,) in records.select("file").distinct().collect():
-        path = unquote(file)
-        segments = path.split("/")
-        name_at = max(index for index, segment in enumerate(segments) if segment in LINE_FILES)
-        layout = layouts[csv_files.read_header(spark, path)]
-        described.append((file, segments[name_at - 1], LINE_FILES[segments[name_at]], layout))
-    origins = local_frame(spark, described, "file string, folder string, source_eval_set string, layout int")
-    parsed = F.coalesce(
-        *(
-            F.when(F.col("layout") == layout, csv_files.parse_record(F.col("body"), header, LINE))
-            for header, layout in (layouts or {tuple(LINE.names): 0}).items()
-        )
-    )
-    return records.join(origins, "file").withColumn("parsed", parsed).select(
-        "folder", "parsed.*", "source_eval_set", "file", "body"
+    origins = local_frame(
+        spark,
+        [_describe_file(spark, file) for (file,) in records.select("file").distinct().collect()],
+        "file string, folder string, source_eval_set string, header array<string>",
+    ).withColumns({name: F.array_position("header", name).cast("int") - 1 for name in LINE.names})
+    texts = {name: field_at("fields", F.col(name)) for name in LINE.names}
+    fields = (Field(text, F.lit(name), F.lit("bigint")) for name, text in texts.items())
+    return (
+        with_costly_column(records, "fields", split_fields(F.col("body")))
+        .join(origins, "file")
+        .withColumn("fault", record_fault(F.size("fields") != F.size("header"), fields))
+        .withColumns({name: text.try_cast("bigint") for name, text in texts.items()})
+        .drop("fields", "header")
     )
 
 

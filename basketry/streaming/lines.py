@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry.models.arrivals import Arrivals
 from basketry.models.expectations import REORDER_FLAGS
 from basketry.models.staging import stage_lines
-from basketry.operators.frames import greatest_per_key
+from basketry.operators.frames import greatest_per_key, stack_padded
 from basketry.operators.joins import attach
 from basketry.operators.upserts import KeyedTable
 from basketry.sources.dataset import Dataset
@@ -80,9 +80,7 @@ def match_job(lines: DataFrame, orders: DataFrame, warehouse: Warehouse, salts:
         "left",
     )
     outcomes = outcomes.drop("matched_id", "salt", "order_salt")
-    events = outcomes.withColumn("is_outcome", F.lit(True)).unionByName(
-        arriving.withColumn("is_outcome", F.lit(False)), allowMissingColumns=True
-    )
+    events = stack_padded(outcomes.withColumn("is_outcome", F.lit(True)), arriving.withColumn("is_outcome", F.lit(False)))
 
     def store_batch(rows: DataFrame, batch: int) -> None:
         rows = materialize(rows)

@@ -29,7 +29,7 @@ def csv_file(tmp_path):
 
 @pytest.fixture
 def split_small_files(monkeypatch, configure):
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "SMALL_PART_BYTES", 0)
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
 
 

@@ -7,7 +7,7 @@ from basketry.analytics import baskets, customers, products
 from basketry.definitions import sql_definition
 from basketry.mining import affinity
 from basketry.models.arrivals import Arrivals
-from basketry.operators import ordering, pairs
+from basketry.operators import ordering, pairs, patterns
 from basketry.operators.frames import top_per_group
 from basketry.operators.joins import attach
 from basketry.quality import audits
@@ -86,6 +86,7 @@ def test_the_high_water_mark_reaches_every_scan(spark, clean_dir, configure):
         products.product_abc_classes,
         products.product_repurchase_interval,
         affinity.product_pair_affinity,
+        affinity.purchase_sequences,
     ],
     ids=lambda job: job.__name__,
 )
@@ -93,4 +94,5 @@ def test_jobs_stay_exact_when_every_sizeable_group_is_split(spark, odd_dir, monk
     monkeypatch.setattr(ordering, "SLICE_ROWS", 5)
     monkeypatch.setattr(ordering, "SAMPLES_PER_SLICE", 3)
     monkeypatch.setattr(pairs, "TILE", 3)
+    monkeypatch.setattr(patterns, "STRETCH_BITS", 1)
     assert_same_table(job(spark, odd_dir).toArrow(), run_sql(odd_dir, sql_definition(job)))

@@ -152,5 +152,5 @@ def test_csv_files_land_once_and_bad_records_are_set_aside(tmp_path, warehouse):
     assert rows_of(warehouse.read("quarantined_lines").select("folder", file_name, "reason", "body")) == [
         ("day 1", "prior.csv", "bad_integer", LINE_HEADER),
         ("day 2", "train.csv", "field_count", "7,8"),
-        ("day 3", "train.csv", "bad_header", "1,1"),
+        ("day 3", "train.csv", "empty_integer", "1,1"),
     ]
