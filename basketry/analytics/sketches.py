@@ -45,10 +45,14 @@ def approx_cumulative_reach(spark: SparkSession, data_dir: str, warehouse_dir: s
     arrivals = Arrivals(Dataset(spark, data_dir))
     lines = arrivals.lines.withColumnRenamed("run_no", "line_run")
     orders = arrivals.orders.select("order_id", "user_id", F.col("run_no").alias("order_run")).distinct()
-    pairings = lines.join(orders, "order_id").withColumn("run_no", F.greatest("line_run", "order_run"))
-    if table.exists():
-        last_run = table.read().agg(F.coalesce(F.max("run_no"), F.lit(-1))).first()[0]
-        pairings = pairings.where(F.col("run_no") > last_run)
+    last_run = table.read().agg(F.max("run_no")).first()[0] if table.exists() else None
+    new_line, new_order = (F.col(run) > (-1 if last_run is None else last_run) for run in ("line_run", "order_run"))
+    pairings = (
+        lines.where(new_line)
+        .join(orders, "order_id")
+        .unionByName(lines.where(~new_line).join(orders.where(new_order), "order_id"))
+        .withColumn("run_no", F.greatest("line_run", "order_run"))
+    )
     table.append(
         Sales(spark, data_dir)
         .with_product(pairings, "aisle_id")

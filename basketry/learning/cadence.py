@@ -32,7 +32,7 @@ def gap_histories(sales: Sales) -> DataFrame:
     for name, keep in MEMORIES.items():
         weight = F.pow(keep, F.col("age") - 1)
         totals += [F.sum(weight).alias(f"{name}_gaps"), F.sum(weight * _within_range(gap)).alias(f"{name}_days")]
-    earlier = task.earlier_orders(sales, targets, "days_since_prior_order").where(gap.isNotNull())
+    earlier = task.aged_orders(sales, targets, "days_since_prior_order").where(gap.isNotNull())
     return targets.join(earlier.groupBy("user_id").agg(*totals), "user_id", "left").fillna(0.0)
 
 

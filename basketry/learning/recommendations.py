@@ -10,14 +10,14 @@ import math
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
 from basketry.learning.evaluation import report_quality
 from basketry.learning.tastes import with_cluster
 from basketry.models.sales import Sales
-from basketry.operators.frames import local_frame, stack_tagged
+from basketry.operators.frames import stack_tagged
 from basketry.operators.joins import attach
 from basketry.sources.scratch import materialize_measured
 from basketry.sources.warehouse import Warehouse
@@ -52,21 +52,17 @@ def cluster_users(histories: DataFrame, n_users: int) -> DataFrame:
 def score_products(users: DataFrame, n_users: int) -> DataFrame:
     """Every product's `score` in every cluster, and its `popularity`, the share of all users who own it."""
     sizes = dict(users.groupBy("cluster_id").count().collect())
-    if not sizes:
-        return local_frame(users.sparkSession, [], "product_id bigint, popularity double, cluster_id bigint, score double")
-    popularity = F.count("*") / n_users
-    scores = (
-        F.struct(
-            F.lit(cluster).cast("bigint").alias("cluster_id"),
-            ((F.count_if(F.col("cluster_id") == cluster) + PRIOR_USERS * popularity) / (size + PRIOR_USERS)).alias("score"),
-        )
-        for cluster, size in sizes.items()
-    )
+    popularity = F.try_divide(F.count("*"), F.lit(n_users))
+
+    def score(cluster: int) -> Column:
+        buyers = F.count_if(F.col("cluster_id") == cluster)
+        return (buyers + PRIOR_USERS * popularity) / (sizes.get(cluster, 0) + PRIOR_USERS)
+
     return (
         users.select("cluster_id", F.explode("owned").alias("product_id"))
         .groupBy("product_id")
-        .agg(popularity.alias("popularity"), F.array(*scores).alias("scores"))
-        .select("product_id", "popularity", F.inline("scores"))
+        .agg(popularity.alias("popularity"), F.array(*map(score, range(CLUSTERS))).alias("scores"))
+        .select("product_id", "popularity", F.posexplode("scores").alias("cluster_id", "score"))
     )
 
 
@@ -86,6 +82,25 @@ def recommend(users: DataFrame, scores: DataFrame, by: str = "score") -> DataFra
     )
 
 
+def _compare(sales: Sales, model: DataFrame, baseline: DataFrame) -> dict[str, list[int]]:
+    """The hits among the train lines, and the number of distinct products, of two sets of recommendations."""
+    key = ["user_id", "product_id"]
+    bought_next = sales.with_order(sales.read("raw_order_products_train"), "user_id").select(*key).distinct()
+    rivals = {"model": model, "baseline": baseline}
+    per_product = (
+        stack_tagged(rivals, "rival")
+        .join(bought_next.withColumn("hit", F.lit(True)), key, "left")
+        .groupBy("rival", "product_id")
+        .agg(F.count("hit").alias("hits"))
+    )
+    hits = [F.when(F.col("rival") == rival, F.col("hits")) for rival in rivals]
+    totals = per_product.agg(
+        F.array(*(or_zero(F.sum(own)) for own in hits)).alias("hits"),
+        F.array(*map(F.count, hits)).alias("distinct_products"),
+    )
+    return totals.first().asDict()
+
+
 def product_recommendations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Recommend ten new products to every user with a history of prior lines.
 
@@ -100,12 +115,6 @@ def product_recommendations(spark: SparkSession, data_dir: str, warehouse_dir: s
     users = warehouse.store("recommender_users", cluster_users(histories, seen["users"]))
     scores = warehouse.store("recommender_scores", score_products(users, seen["users"]))
     recommendations = warehouse.store("product_recommendations", recommend(users, scores))
-
-    rivals = stack_tagged({"model": recommendations, "baseline": recommend(users, scores, "popularity")}, "by")
-    bought_next = sales.with_order(sales.read("raw_order_products_train"), "user_id")
-    hits = bought_next.select("user_id", "product_id", F.lit(1).alias("hit")).distinct()
-    judged = rivals.join(hits, ["user_id", "product_id"], "left").groupBy("by")
-    results = {by: figures for by, *figures in judged.agg(or_zero(F.sum("hit")), F.count_distinct("product_id")).collect()}
-    compared = zip(*(results.get(by, (0, 0)) for by in ("model", "baseline")))
-    report_quality(warehouse, "product_recommendations", dict(zip(("hits", "distinct_products"), compared)))
+    quality = _compare(sales, recommendations, baseline=recommend(users, scores, by="popularity"))
+    report_quality(warehouse, "product_recommendations", quality)
     return recommendations

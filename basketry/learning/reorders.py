@@ -31,7 +31,7 @@ PRODUCT_PRIOR = 10
 
 def candidate_histories(sales: Sales, targets: DataFrame) -> DataFrame:
     """One row per user and product bought before the target: totals of the pair, user and product."""
-    orders = task.earlier_orders(sales, targets).select("order_id", "user_id", "age")
+    orders = task.aged_orders(sales, targets)
     baskets = gather_baskets(sales.read("raw_order_products_prior"))
 
     def remembered(prefix: str) -> list[Column]:

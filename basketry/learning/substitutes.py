@@ -21,32 +21,45 @@ DIMENSIONS = 16
 SUBSTITUTES = 5
 
 
-def _companion_profiles(lines: DataFrame) -> DataFrame:
-    """Each product's `profile`: how much likelier than usual each context product is to be beside it."""
-    best_sellers = lines.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").take(CONTEXT_PRODUCTS)
-    all_sales = sum(count for _, count in best_sellers)
-    usual_shares = F.lit([count / all_sales for _, count in best_sellers]).cast("array<double>")
-    numbered = [(product_id, index) for index, (product_id, _) in enumerate(best_sellers)]
-    contexts = F.broadcast(local_frame(lines.sparkSession, numbered, "product_id bigint, own_context int"))
+def _meetings(lines: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The `count` of baskets in which each product meets each `context` product other than itself.
 
-    # A product meets at most CONTEXT_PRODUCTS companions, so the work is linear in a basket's width.
-    companions = (
+    A product meets at most CONTEXT_PRODUCTS companions, so the work is linear in a basket's width.
+    """
+    return (
         lines.join(contexts, "product_id", "left")
         .groupBy("order_id")
-        .agg(F.collect_set("product_id").alias("products"), F.collect_set("own_context").alias("contexts"))
+        .agg(F.collect_set("product_id").alias("products"), F.collect_set("context").alias("contexts"))
         .select(F.explode("products").alias("product_id"), "contexts")
         .select("product_id", F.explode("contexts").alias("context"))
         .groupBy("product_id", "context")
         .count()
-        .join(contexts, "product_id", "left")
-        .where(~F.col("context").eqNullSafe(F.col("own_context")))
+        .join(contexts, ["product_id", "context"], "left_anti")
+    )
+
+
+def _companion_profiles(lines: DataFrame) -> DataFrame:
+    """Each product's `profile`: how much likelier than usual each context product is to be beside it."""
+    best_sellers = lines.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").take(CONTEXT_PRODUCTS)
+    all_sales = sum(count for _, count in best_sellers)
+    usual_shares = F.lit([count / all_sales for _, count in best_sellers]).cast("array<double>")
+    numbered = enumerate(product_id for product_id, _ in best_sellers)
+    contexts = F.broadcast(local_frame(lines.sparkSession, numbered, "context int, product_id bigint"))
+
+    def never_met(context: Column) -> Column:
+        return F.struct(context.alias("context"), F.lit(0).alias("count"))
+
+    def information(count: Column, usual_share: Column) -> Column:
+        return F.log(F.greatest(count / F.col("meetings") / usual_share, F.lit(1.0)))
+
+    strangers = F.array_except(F.sequence(F.lit(0), F.lit(len(best_sellers) - 1)), "met.context")
+    counts = F.sort_array(F.concat("met", F.transform(strangers, never_met)))["count"]
+    return (
+        _meetings(lines, contexts)
         .groupBy("product_id")
         .agg(F.collect_list(F.struct("context", "count")).alias("met"), F.sum("count").alias("meetings"))
+        .select("product_id", F.zip_with(counts, usual_shares, information).alias("profile"))
     )
-    never_met = F.array_except(F.sequence(F.lit(0), F.lit(len(best_sellers) - 1)), "met.context")
-    counts = F.sort_array(F.concat("met", F.transform(never_met, lambda context: F.struct(context.alias("context"), F.lit(0).alias("count")))))["count"]
-    information = F.zip_with(counts, usual_shares, lambda count, usual: F.log(F.greatest(count / F.col("meetings") / usual, F.lit(1.0))))
-    return companions.select("product_id", information.alias("profile"))
 
 
 def learn_product_vectors(lines: DataFrame) -> DataFrame:
@@ -74,7 +87,9 @@ def product_substitutes(spark: SparkSession, data_dir: str, warehouse_dir: str |
     vectors = Warehouse(spark, warehouse_dir).store("product_vectors", learn_product_vectors(sales.lines))
     shelved = sales.with_product(vectors, "aisle_id").select("aisle_id", "product_id", "vector")
     nearest = nearest_by_cosine(shelved.toDF("group", "id", "vector"), SUBSTITUTES)
-    named = sales.with_product(nearest.toDF("product_id", "substitute_id", "similarity", "place"), "product_name", "aisle_id")
-    return named.join(sales.products("product_name").toDF("substitute_id", "substitute_name"), "substitute_id").select(
-        "product_id", "place", "substitute_id", "similarity", "aisle_id", "product_name", "substitute_name"
+    return (
+        nearest.toDF("product_id", "substitute_id", "similarity", "place")
+        .join(sales.products("product_name", "aisle_id"), "product_id")
+        .join(sales.products("product_name").toDF("substitute_id", "substitute_name"), "substitute_id")
+        .select("product_id", "place", "substitute_id", "similarity", "aisle_id", "product_name", "substitute_name")
     )

@@ -31,10 +31,17 @@ def target_orders(sales: Sales) -> DataFrame:
 
 
 def earlier_orders(sales: Sales, targets: DataFrame, *columns: str) -> DataFrame:
-    """The orders before each target, with the target's columns and their `age` in orders, from 1."""
+    """The orders before each target, with the named columns and those of the target."""
     orders = attach(sales.orders("user_id", "order_number", *columns), targets, "user_id")
-    before = orders.where(F.col("order_number") < F.col("target_number"))
-    return before.withColumn("age", F.col("target_number") - F.col("order_number"))
+    return orders.where(F.col("order_number") < F.col("target_number"))
+
+
+def aged_orders(sales: Sales, targets: DataFrame, *columns: str) -> DataFrame:
+    """The orders before each target, with their `age` in order numbers: 1 for the latest of them."""
+    orders = earlier_orders(sales, targets, *columns)
+    orders = materialize(orders.select("order_id", "user_id", "order_number", *columns))
+    latest = orders.groupBy("user_id").agg(F.max("order_number").alias("latest"))
+    return attach(orders, latest, "user_id").withColumn("age", F.col("latest") - F.col("order_number") + 1)
 
 
 def with_label(sales: Sales, candidates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.models.expectations import ALL_CHECKS
 from basketry.models.marts import FACT, FEATURES
 from basketry.models.staging import LINE_TABLES
-from basketry.operators.frames import local_frame
+from basketry.operators.frames import local_frame, row_counts
 from basketry.sources.schemas import RAW_TABLES
 
 
@@ -76,19 +76,19 @@ COLUMNS = {
 
 
 def describe_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of the given warehouse tables, with its type, meaning, checks and lineage."""
+    """One row per column of the given warehouse tables: type, meaning, checks, and the table's size and lineage."""
 
     def checks_on(table: str, column: str) -> list[str]:
-        own_checks = (check for check in ALL_CHECKS if check.model == table)
-        return [check.name for check in own_checks if column in check.column.split(",")]
+        return [check.name for check in ALL_CHECKS if check.model == table and column in check.column.split(",")]
 
     return local_frame(
         spark,
         [
-            (table, *TABLES[table], number, column, data_type, COLUMNS[column], checks_on(table, column))
-            for table, rows in tables.items()
-            for number, (column, data_type) in enumerate(rows.dtypes, start=1)
+            (table, *TABLES[table], size, number, column, data_type, COLUMNS[column], checks_on(table, column))
+            for table, size in row_counts(tables).items()
+            for number, (column, data_type) in enumerate(tables[table].dtypes, start=1)
         ],
         "table_name string, layer string, kind string, table_description string, made_from array<string>, "
-        "column_no bigint, column_name string, data_type string, description string, checks array<string>",
+        "row_count bigint, column_no bigint, column_name string, data_type string, description string, "
+        "checks array<string>",
     )

@@ -6,7 +6,7 @@ Marts are stored in the warehouse at `warehouse_dir`, or in a scratch warehouse,
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.models import marts, staging
+from basketry.models import catalog, marts, staging
 from basketry.sources.dataset import Dataset
 from basketry.sources.warehouse import Warehouse
 
@@ -56,3 +56,10 @@ def fct_user_product_features(
     read = Dataset(spark, data_dir).read
     fact = marts.order_fact(staging.stage_lines(read), staging.stage_orders(read))
     return Warehouse(spark, warehouse_dir).store(marts.FEATURES, marts.user_product_features(fact))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the catalog that a daily run publishes once all checks pass, without building anything."""
+    raw = Dataset(spark, data_dir).raw_tables()
+    staged = staging.staging_models(raw.__getitem__)
+    return catalog.describe_tables(spark, {**raw, **staged, **marts.mart_models(staged)})

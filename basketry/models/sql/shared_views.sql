@@ -29,6 +29,11 @@ arrived_fact AS (
            greatest(l.run_no, o.run_no) AS run_no
     FROM arrived_lines l JOIN arrived_orders o USING (order_id)
 ),
+marks AS (
+    SELECT run_no, coalesce(max(max(order_id)) OVER earlier_runs, 0) AS mark FROM arrived_fact GROUP BY run_no
+    WINDOW earlier_runs AS (ORDER BY run_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+marked_fact AS (SELECT *, run_no > 0 AND order_id <= mark AS is_missed FROM arrived_fact JOIN marks USING (run_no)),
 
 -- The marts.
 fact AS (SELECT * EXCLUDE (run_no) FROM arrived_fact WHERE run_no = 0),
@@ -99,7 +104,7 @@ sampled_users AS (
     QUALIFY row_number() OVER (ORDER BY md5('42-' || user_id)) <= least(5000, ceil(count(*) OVER () / 2))
 ),
 
--- Archived CSV records, split into fields and judged against the declared types.
+-- Archived CSV records, split into fields and assessed against the declared types.
 csv_records AS (
     SELECT record_id, file_id, folder, file_name, body, string_split(lower(header_line), ',') AS header,
            [CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END

@@ -31,7 +31,7 @@ class Check(ABC):
 
 @dataclass(frozen=True)
 class RowCheck(Check):
-    """A check that can judge each row by itself."""
+    """A check that can assess each row by itself."""
 
     @abstractmethod
     def offends(self) -> Column:

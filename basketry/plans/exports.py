@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
@@ -12,7 +12,7 @@ from basketry.operators.frames import local_frame, row_counts, stack, stack_tagg
 from basketry.operators.steps import side_by_side
 from basketry.sources import csv_files
 from basketry.sources.archive import archived_records, unpack
-from basketry.sources.csv_records import Field, field_at, inferred_type, record_fault, split_fields
+from basketry.sources.csv_records import FIELD_FAULTS, field_at, inferred_type, record_fault, split_fields
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import RAW_TABLES
 from basketry.sources.scratch import scratch_folder
@@ -142,10 +142,17 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fault_at(position: int) -> tuple[Column, Column]:
+    """The fault and name of one of a record's `fields`, by the `types` and `names` of its file's columns."""
+    text, declared = field_at("fields", position), F.get("types", position)
+    reasons = (F.when(declared == type_name, fault(text)) for type_name, fault in FIELD_FAULTS.items())
+    return F.coalesce(*reasons), F.get("names", position)
+
+
 def csv_bad_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine every archived record that would fail ingestion, with the reason, so it can be repaired.
 
-    The records are judged where they lie, in one scan, each by the header of its own file.
+    The records are assessed where they lie, in one scan, each by the header of its own file.
     """
     dataset = Dataset(spark, data_dir)
     declared = local_frame(
@@ -161,10 +168,9 @@ def csv_bad_records(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     )
     widest = layouts.agg(or_zero(F.max(F.size("names")))).first()[0]
     records = with_costly_column(archived_records(dataset), "fields", split_fields(F.col("body")))
-    fields = (Field(field_at("fields", at), F.get("names", at), F.get("types", at)) for at in range(widest))
-    fault = record_fault(F.size("fields") != F.size("names"), fields)
-    judged = with_costly_column(records.join(layouts, "file_id"), "fault", fault)
-    bad_records = judged.where(F.col("fault").isNotNull()).select(
+    fault = record_fault(F.size("fields") != F.size("names"), map(_fault_at, range(widest)))
+    assessed = with_costly_column(records.join(layouts, "file_id"), "fault", fault)
+    bad_records = assessed.where(F.col("fault").isNotNull()).select(
         "record_id", "folder", "file_name", "fault.reason", "fault.column_name", "body"
     )
     return Warehouse(spark, warehouse_dir).store("quarantined_records", bad_records)

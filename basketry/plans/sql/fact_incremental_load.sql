@@ -1,6 +1 @@
-WITH marks AS (
-    SELECT run_no, max(max(order_id)) OVER (ORDER BY run_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
-    FROM arrived_fact GROUP BY run_no
-)
-SELECT * EXCLUDE (run_no, mark) FROM arrived_fact JOIN marks USING (run_no)
-WHERE run_no = 0 OR order_id > coalesce(mark, 0)
+SELECT * EXCLUDE (run_no, mark, is_missed) FROM marked_fact WHERE NOT is_missed

@@ -101,9 +101,9 @@ def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("order_number").alias("order_number"), F.lit(True).alias("is_first")
     )
     # With the order number in the join key, even a heavy user's favourite product is spread out.
-    judged = lines.join(first_purchases, ["user_id", "product_id", "order_number"], "left")
+    assessed = lines.join(first_purchases, ["user_id", "product_id", "order_number"], "left")
     return (
-        judged.withColumn("expected", F.col("is_first").isNull().cast("bigint"))
+        assessed.withColumn("expected", F.col("is_first").isNull().cast("bigint"))
         .where(F.col("reordered") != F.col("expected"))
         .select("order_id", "product_id", "source_eval_set", "user_id", "order_number", "reordered", "expected")
     )

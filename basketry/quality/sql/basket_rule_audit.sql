@@ -5,7 +5,7 @@ WITH contents AS (
            list(product_id) FILTER (source_eval_set = 'train') AS in_train
     FROM unique_orders LEFT JOIN lines USING (order_id) GROUP BY ALL
 ),
-judged AS (
+assessed AS (
     SELECT order_id, n_lines,
            eval_set IN ('prior', 'train') AND n_lines = 0 AS no_lines,
            eval_set = 'test' AND n_lines > 0 AS test_with_lines,
@@ -16,5 +16,5 @@ judged AS (
     FROM contents
 )
 SELECT order_id, rule, n_lines
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (order_id, n_lines)) INTO NAME rule VALUE broken)
+FROM (UNPIVOT assessed ON COLUMNS(* EXCLUDE (order_id, n_lines)) INTO NAME rule VALUE broken)
 WHERE broken

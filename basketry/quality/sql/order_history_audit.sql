@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT order_id, user_id, order_number,
            lag(order_id) OVER history IS NULL AND order_number <> 1 AS bad_start,
            order_number = lag(order_number) OVER history AS repeated_number,
@@ -10,5 +10,5 @@ WITH judged AS (
     FROM unique_orders WINDOW history AS (PARTITION BY user_id ORDER BY order_number, order_id)
 )
 SELECT order_id, rule, user_id, order_number
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (order_id, user_id, order_number)) INTO NAME rule VALUE broken)
+FROM (UNPIVOT assessed ON COLUMNS(* EXCLUDE (order_id, user_id, order_number)) INTO NAME rule VALUE broken)
 WHERE broken

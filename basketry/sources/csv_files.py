@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from basketry.sources import files
-from basketry.sources.csv_records import Field, has_open_quote, inferred_type, record_fault
+from basketry.sources.csv_records import FIELD_FAULTS, has_open_quote, inferred_type, record_fault
 from basketry.sources.schemas import TEXT
 
 # Holds the text of a record whose field count differs from the header's, and null otherwise.
@@ -51,11 +51,11 @@ class CsvFile:
         types = {column.name: column.dataType.simpleString() for column in schema}
         if missing := [name for name in types if name not in self.fields]:
             raise MalformedFileError(f"{self.path}: the header lacks {', '.join(missing)}")
-        numeric = [name for name in self.fields if types.get(name, "string") != "string"]
-        checked = (Field(self.fields[name], F.lit(name), F.lit(types[name])) for name in numeric)
+        numeric = {name: text for name, text in self.fields.items() if types.get(name) in FIELD_FAULTS}
+        faults = ((FIELD_FAULTS[types[name]](text), F.lit(name)) for name, text in numeric.items())
         return self.rows.select(
             *(self.fields[name].try_cast(type_name).alias(name) for name, type_name in types.items()),
-            record_fault(F.col(MISFIT).isNotNull(), checked).alias("fault"),
+            record_fault(F.col(MISFIT).isNotNull(), faults).alias("fault"),
         )
 
 

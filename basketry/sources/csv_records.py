@@ -1,7 +1,6 @@
 """Column expressions over CSV records: their fields, their faults, and the types that would fit them."""
 
 from collections.abc import Iterable
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,14 +14,6 @@ FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 INFERRED_TYPES = ("bigint", "double", "string")
 
 
-class Field(NamedTuple):
-    """A field's text, null if it is empty, with the name and declared type of its column."""
-
-    text: Column
-    name: Column
-    type_name: Column
-
-
 def has_open_quote(text: Column) -> Column:
     """Whether a quoted field in the text is not properly closed, as when a line ends inside it."""
     return text.contains('"') & ~text.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
@@ -48,20 +39,29 @@ def field_at(fields: str, index: Column | int) -> Column:
     return F.nullif(F.get(fields, index), F.lit(""))
 
 
-def record_fault(misfit: Column, fields: Iterable[Field]) -> Column:
-    """Why a record does not fit its declared columns, as (reason, column_name); null if it fits.
+def integer_fault(text: Column) -> Column:
+    return F.when(text.isNull(), "empty_integer").when(parse_integer(text).isNull(), "bad_integer")
 
-    A field count other than the header's (`misfit`) comes first; after that, the first faulty field decides.
-    """
 
-    def fault(reason: Column, name: Column) -> Column:
-        return F.when(reason.isNotNull(), F.struct(reason.alias("reason"), name.alias("column_name")))
+def number_fault(text: Column) -> Column:
+    return F.when(text.isNotNull() & parse_decimal(text).isNull(), "bad_number")
+
 
-    faults = [fault(F.when(misfit, "field_count"), F.lit(None).cast("string"))]
-    for text, name, type_name in fields:
-        no_integer = F.when(text.isNull(), "empty_integer").when(parse_integer(text).isNull(), "bad_integer")
-        no_number = F.when(text.isNotNull() & parse_decimal(text).isNull(), "bad_number")
-        faults.append(fault(F.when(type_name == "bigint", no_integer).when(type_name == "double", no_number), name))
+# What can be wrong with a field of each declared type. Any text is good text.
+FIELD_FAULTS = {"bigint": integer_fault, "double": number_fault}
+
+
+def record_fault(misfit: Column, field_faults: Iterable[tuple[Column, Column]]) -> Column:
+    """Why a record does not fit its declared columns, as (reason, column_name); null if it fits.
+
+    A field count other than the header's (`misfit`) comes first. After that, the first of the fields'
+    (reason, column name) pairs with a reason decides.
+    """
+    candidates = [(F.when(misfit, "field_count"), F.lit(None).cast("string")), *field_faults]
+    faults = (
+        F.when(reason.isNotNull(), F.struct(reason.alias("reason"), name.alias("column_name")))
+        for reason, name in candidates
+    )
     return F.coalesce(*faults)
 
 

@@ -1,7 +1,7 @@
 """Listings and small files on any file system that the session can reach: HDFS, object stores or local."""
 
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -91,10 +91,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new folder with a unique name, which goes away when the application ends."""
+def application_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new folder with a unique name, which is removed again when the application ends."""
     path = f"{parent}/{label}-{uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new folder with a unique name, and remove it again at the end of the block."""
+    path = f"{parent}/{label}-{uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

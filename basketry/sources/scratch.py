@@ -1,20 +1,27 @@
 """Working space in the cluster's shared folder, where intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from basketry.session import is_single_machine
 from basketry.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="basketry-"))
     return context.getCheckpointDir()
@@ -22,7 +29,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), label)
+    return files.application_folder(spark, shared_folder(spark), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard what is materialized inside the block at its end, so that a long-running job leaves nothing."""
+    with files.temporary_folder(spark, shared_folder(spark), "scope") as folder:
+        outer = _SCOPE_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,8 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and gives the planner the true size, so
     that it broadcasts the rows only if they are small.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    spark, scope = rows.sparkSession, _SCOPE_FOLDER.get()
+    folder = f"{scope}/{uuid4().hex}" if scope else scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -7,6 +7,7 @@ place or deleted. A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -57,13 +58,19 @@ class Table:
     folder: str
 
     def version(self) -> Version:
-        names = files.list_names(self.spark, f"{self.folder}/versions")
-        if not names:
-            return Version()
-        return Version(**json.loads(files.first_line(self.spark, f"{self.folder}/versions/{names[-1]}")))
+        """The latest version. Numbers have no gaps, so a few probes find it among any number of them."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        latest = bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
+        return Version(**json.loads(files.first_line(self.spark, self._version_file(latest)))) if latest else Version()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return files.exists(self.spark, self._version_file(1))
 
     def has_batch(self, batch: int) -> bool:
         """Whether a numbered batch, such as a delivery or a micro-batch, is already stored."""
@@ -100,8 +107,7 @@ class Table:
             schema=kept.schema or draft.schema.jsonValue(),
             last_batch=base.last_batch if batch is None else batch,
         )
-        path = f"{self.folder}/versions/{version.number:010d}.json"
-        files.create_file(self.spark, path, json.dumps(asdict(version)))
+        files.create_file(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Create the table or replace its rows and schema, and return what is now stored."""
@@ -129,6 +135,9 @@ class Table:
     def _part_folder(self, part: str) -> str:
         return f"{self.folder}/parts/{part}"
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:010d}.json"
+
 
 class Warehouse:
     """A folder of named tables. Without a folder, an empty warehouse is made in scratch space."""

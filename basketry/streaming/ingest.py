@@ -9,7 +9,7 @@ from basketry.models.staging import LINE_TABLES
 from basketry.operators.frames import local_frame, with_costly_column
 from basketry.sources.archive import unpack
 from basketry.sources.csv_files import read_header
-from basketry.sources.csv_records import Field, field_at, record_fault, split_fields
+from basketry.sources.csv_records import field_at, integer_fault, record_fault, split_fields
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import LINE, RAW_TABLES
 from basketry.sources.scratch import materialize, scratch_folder
@@ -40,11 +40,11 @@ def _parse_records(records: DataFrame) -> DataFrame:
         "file string, folder string, source_eval_set string, header array<string>",
     ).withColumns({name: F.array_position("header", name).cast("int") - 1 for name in LINE.names})
     texts = {name: field_at("fields", F.col(name)) for name in LINE.names}
-    fields = (Field(text, F.lit(name), F.lit("bigint")) for name, text in texts.items())
+    faults = ((integer_fault(text), F.lit(name)) for name, text in texts.items())
     return (
         with_costly_column(records, "fields", split_fields(F.col("body")))
         .join(origins, "file")
-        .withColumn("fault", record_fault(F.size("fields") != F.size("header"), fields))
+        .withColumn("fault", record_fault(F.size("fields") != F.size("header"), faults))
         .withColumns({name: text.try_cast("bigint") for name, text in texts.items()})
         .drop("fields", "header")
     )

@@ -4,14 +4,18 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from basketry.session import is_single_machine
+from basketry.sources.scratch import scratch_scope
 from basketry.sources.warehouse import Table
 
-# Rows may lag the newest one by seven days. Spark's watermark excludes its own bound, hence the second.
-ALLOWED_LATENESS = "7 days 1 second"
+# How far a row may lag the newest one. Spark's watermark excludes its own bound, hence the extra second.
+ALLOWED_LATENESS = timedelta(days=7)
+WATERMARK_DELAY = f"{ALLOWED_LATENESS.total_seconds() + 1:.0f} seconds"
 
 # Used unless the session sets them. A week of state belongs on disk rather than on the heap, and no
 # result here waits for the watermark, so a batch without data would be wasted.
@@ -30,10 +34,14 @@ _STARTING = threading.Lock()
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults just long enough for a starting query to copy the session's settings."""
+    defaults = dict(STREAM_DEFAULTS)
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and one machine would spend its time on Spark's usual 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STREAM_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:
@@ -61,7 +69,7 @@ class StreamJob:
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.table.folder}/checkpoint")
-            .foreachBatch(self.store_batch)
+            .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
         )
         with _stream_defaults(self.rows.sparkSession):
@@ -70,3 +78,7 @@ class StreamJob:
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
+
+    def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            self.store_batch(rows, batch)

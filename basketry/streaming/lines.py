@@ -18,7 +18,7 @@ from basketry.sources.schemas import LINE
 from basketry.sources.scratch import materialize
 from basketry.sources.warehouse import Warehouse
 from basketry.streaming.feeds import DeliveryReplay
-from basketry.streaming.jobs import ALLOWED_LATENESS, StreamJob
+from basketry.streaming.jobs import WATERMARK_DELAY, StreamJob
 
 LINE_KEY = ("order_id", "product_id")
 
@@ -34,7 +34,7 @@ LINE_FAULTS = ("bad_flag", "unknown_product", "unknown_order")
 def dedup_job(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each message to `unique_lines` once. Messages older than the watermark leave the state."""
     table = warehouse.table("unique_lines")
-    messages = lines.drop("delivery_no").withWatermark("sent_at", ALLOWED_LATENESS).dropDuplicates()
+    messages = lines.drop("delivery_no").withWatermark("sent_at", WATERMARK_DELAY).dropDuplicates()
     return StreamJob(messages, table, table.append, table.read)
 
 
@@ -72,15 +72,17 @@ def match_job(lines: DataFrame, orders: DataFrame, warehouse: Warehouse, salts:
         F.col("sent_at").alias("order_sent_at"),
         F.explode(F.lit(list(range(salts)))).alias("order_salt"),
     )
-    outcomes = salted_lines.withWatermark("line_sent_at", ALLOWED_LATENESS).join(
-        salted_orders.withWatermark("order_sent_at", ALLOWED_LATENESS),
+    outcomes = salted_lines.withWatermark("line_sent_at", WATERMARK_DELAY).join(
+        salted_orders.withWatermark("order_sent_at", WATERMARK_DELAY),
         (F.col("order_id") == F.col("matched_id"))
         & (F.col("salt") == F.col("order_salt"))
         & order_time.between(line_time - window, line_time + window),
         "left",
     )
-    outcomes = outcomes.drop("matched_id", "salt", "order_salt")
-    events = stack_padded(outcomes.withColumn("is_outcome", F.lit(True)), arriving.withColumn("is_outcome", F.lit(False)))
+    events = stack_padded(
+        outcomes.drop("matched_id", "salt", "order_salt").withColumn("is_outcome", F.lit(True)),
+        arriving.withColumn("is_outcome", F.lit(False)),
+    )
 
     def store_batch(rows: DataFrame, batch: int) -> None:
         rows = materialize(rows)
@@ -99,7 +101,7 @@ def demand_job(lines: DataFrame, products: DataFrame, warehouse: Warehouse) -> S
     """Keep line counts per hour and department in `hourly_demand`; late lines correct their hour."""
     demand = KeyedTable(warehouse.table("hourly_demand"), ["hour_start", "department_id"])
     counts = (
-        lines.withWatermark("sent_at", ALLOWED_LATENESS)
+        lines.withWatermark("sent_at", WATERMARK_DELAY)
         .join(products.select("product_id", "department_id").distinct(), "product_id")
         .groupBy(F.window("sent_at", "1 hour"), "department_id")
         .agg(F.count("*").alias("n_lines"), F.count_if(F.col("reordered") == 1).alias("n_reordered"))
@@ -128,7 +130,7 @@ def checks_job(lines: DataFrame, orders: DataFrame, products: DataFrame, warehou
         known = relevant.groupBy("order_id").agg(F.min("run_no").alias("known_since"))
         known_in_time = F.col("known_since") <= F.col("delivery_no")
         with_order = attach(rows, known, "order_id", keep_unmatched=True)
-        judged = materialize(
+        assessed = materialize(
             attach(with_order, catalog, "product_id", keep_unmatched=True).select(
                 *rows.columns,
                 (~F.col("reordered").isin(*REORDER_FLAGS)).alias("bad_flag"),
@@ -136,8 +138,8 @@ def checks_job(lines: DataFrame, orders: DataFrame, products: DataFrame, warehou
                 (~known_in_time.eqNullSafe(True)).alias("unknown_order"),
             )
         )
-        offenders.append(judged.where(is_bad), batch)
-        counts.append(judged.groupBy("delivery_no").agg(*(n.alias(name) for name, n in measures.items())), batch)
+        offenders.append(assessed.where(is_bad), batch)
+        counts.append(assessed.groupBy("delivery_no").agg(*(n.alias(name) for name, n in measures.items())), batch)
 
     def read() -> DataFrame:
         totals = counts.read().groupBy("delivery_no").agg(*(F.sum(name).alias(name) for name in measures))

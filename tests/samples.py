@@ -50,7 +50,12 @@ ORDER_HEADER = "order_id,user_id,eval_set,order_number,order_dow,order_hour_of_d
 LINE_HEADER = "order_id,product_id,add_to_cart_order,reordered"
 
 ARCHIVE = {
-    ("export_1", "orders.csv", ORDER_HEADER): ['1,1,prior,1,0,08,', '"2","1","","2","7"," 9","2.5"', "", "+3,1, x ,3,0,,.5"],
+    ("export_1", "orders.csv", ORDER_HEADER): [
+        "1,1,prior,1,0,08,",
+        '"2","1","","2","7"," 9","2.5"',
+        "",
+        "+3,1, x ,3,0,,.5",
+    ],
     ("export_1", "products.csv", "Product_ID,Department_ID,Aisle_ID,Product_Name"): [
         '1,2,3,"two\n\nlines, ""quoted"" \\"',
         "2,2,3,NA",
@@ -124,13 +129,13 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             arrival = rng.choice([delivery] * 4 + [1, 3, 5])
             delivered_lines.append((*line, rng.choice(["prior", "train"]), arrival, sent_at + lag))
 
-    names = [None, "", *AWKWARD_TEXT]
+    names = zip([*products, 50], [None, "", *AWKWARD_TEXT], strict=True)
     bodies = [(file_id, body) for file_id, records in enumerate(ARCHIVE.values()) for body in records]
     return {
         "raw_orders": repeated(orders),
         "raw_order_products_prior": repeated(prior),
         "raw_order_products_train": repeated(train),
-        "raw_products": repeated([(p, name, rng.randrange(4), rng.randrange(5)) for p, name in zip([*products, 50], names)]),
+        "raw_products": repeated([(*named, rng.randrange(4), rng.randrange(5)) for named in names]),
         "raw_aisles": [(0, "same"), (1, "same"), (1, "same"), (2, None), (9, "unused")],
         "raw_departments": [(0, None), (1, "one"), (1, "one"), (2, " "), (3, "null")],
         "delivered_orders": repeated(delivered_orders),

@@ -54,7 +54,7 @@ def test_reorder_probabilities_beat_counting(spark, medium_dir, warehouse):
 def test_holdout_labels_do_not_reach_the_reorder_model(spark, odd_dir, tmp_path):
     tables = odd_tables()
     held_out = {order[0] for order in tables["raw_orders"] if order[1] % 5 == 0}
-    tables["raw_order_products_train"] = [line for line in tables["raw_order_products_train"] if line[0] not in held_out]
+    tables["raw_order_products_train"] = [row for row in tables["raw_order_products_train"] if row[0] not in held_out]
     original, altered = (rows_of(reorder_prediction(spark, data)) for data in (odd_dir, write_tables(tmp_path, tables)))
     assert [row[3] for row in original] != [row[3] for row in altered]
     assert [row[4] for row in original] == pytest.approx([row[4] for row in altered], abs=1e-6)
@@ -72,7 +72,8 @@ def test_predicted_baskets_beat_repeating_the_last_one(spark, medium_dir, wareho
     actual = dict(sql_rows(medium_dir, "SELECT order_id, list(product_id) FROM raw_order_products_train GROUP BY ALL"))
     holdout = [(set(r.product_ids), set(actual.get(r.target_order_id, []))) for r in forecasts if r.role == "holdout"]
     f1 = np.mean([2 * len(a & b) / (len(a) + len(b)) if a or b else 1 for a, b in holdout])
-    baseline = np.mean([row[-1] for row in sql_rows(medium_dir, sql_definition(repeat_basket_baseline)) if row[0] % 5 == 0])
+    repeats = run_sql(medium_dir, sql_definition(repeat_basket_baseline)).to_pandas()
+    baseline = repeats[repeats.user_id % 5 == 0].f1.mean()
     assert f1 > baseline + 0.05
     assert quality(warehouse, next_basket_prediction)["holdout_f1"] == pytest.approx((f1, baseline))
 
@@ -87,7 +88,8 @@ def test_predicted_gaps_beat_the_mean(spark, medium_dir, warehouse):
 
 
 def test_a_gap_is_predicted_without_history_and_without_the_target(spark, tmp_path):
-    orders = [(user, user, "train", 1, 0, "08", gap) for user, gap in {1: 4.0, 2: 8.0, 5: 30.0, 10: -1.0, 3: None}.items()]
+    gaps = {1: 4.0, 2: 8.0, 5: 30.0, 10: -1.0, 3: None}
+    orders = [(user, user, "train", 1, 0, "08", gap) for user, gap in gaps.items()]
     users = next_order_gap_prediction(spark, write_tables(tmp_path, {"raw_orders": orders * 2}))
     assert dict(users.select("user_id", "predicted_days").collect()) == pytest.approx(dict.fromkeys([1, 2, 5, 10], 6))
 

@@ -72,7 +72,7 @@ def test_similar_sets_include_borderline_pairs_and_identical_copies(spark):
         sets[2 * index] = {0, *range(100 * index + 1, 100 * index + 10)}
         sets[2 * index + 1] = {0, *range(100 * index + 4, 100 * index + 14)}
     sets |= {1000 + copy: sets[4] for copy in range(5)}
-    rows = local_frame(spark, [(owner, list(members)) for owner, members in sets.items()], "id long, members array<long>")
+    rows = local_frame(spark, zip(sets, map(list, sets.values())), "id long, members array<long>")
     found = rows_of(similar_sets(rows, 10, 0.5))
     assert_finds_similar_pairs(found, sets)
     assert sum(jaccard == 1 for *_, jaccard in found) == 15
@@ -93,7 +93,8 @@ def test_nearest_neighbours_are_exact_across_blocks(spark):
     units = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
     expected = []
     for one, group in enumerate(groups):
-        ranked = sorted((-units[one] @ units[other], other) for other in range(120) if other != one and groups[other] == group)
+        others = (other for other in range(120) if other != one and groups[other] == group)
+        ranked = sorted((-units[one] @ units[other], other) for other in others)
         expected += [(one, other, place) for place, (_, other) in enumerate(ranked[:3], start=1)]
     vectors = local_frame(spark, zip(groups, range(120), points.tolist()), "group long, id long, vector array<double>")
     assert rows_of(nearest_by_cosine(vectors, 3, block_rows=16).drop("similarity")) == in_order(expected)

@@ -1,5 +1,6 @@
 """Warehouse tables, the ways of loading them, and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from basketry.operators.frames import local_frame
 from basketry.operators.loading import SchemaChangeError, load_above_mark, merge_by_key
 from basketry.operators.steps import with_retries
 from basketry.operators.upserts import KeyedTable
-from basketry.sources.scratch import materialize, shared_folder
+from basketry.sources.scratch import materialize, scratch_scope, shared_folder
 from basketry.sources.warehouse import MissingTableError, Table
 from tests.support import rows_of
 
@@ -38,6 +39,13 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, frame):
     assert len(table.unused_folders()) == 1
 
 
+def test_the_latest_of_any_number_of_versions_is_found(table, frame):
+    draft = table.draft(frame((1, 1)))
+    for number in range(1, 20):
+        table.publish(replace(draft, base=table.version()))
+        assert table.version().number == number
+
+
 def test_an_unpublished_write_neither_shows_nor_raises_the_mark(table, frame):
     table.replace(frame((1, 1)))
     table.draft(frame((9, 9)))
@@ -165,6 +173,15 @@ def test_intermediate_rows_lie_in_the_shared_folder(spark, frame):
     assert all(path.startswith(shared) for path in materialize(frame((1, 1))).inputFiles())
 
 
+def test_a_scope_discards_its_own_rows_and_no_others(spark, frame):
+    lasting = materialize(frame((1, 1)))
+    with scratch_scope(spark):
+        passing = [Path(uri.removeprefix("file:")) for uri in materialize(lasting).inputFiles()]
+        assert passing[0].exists()
+    assert not passing[0].exists()
+    assert rows_of(lasting) == [(1, 1)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
