@@ -1,11 +1,12 @@
 """Reproducible samples of keys."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.keys import surrogate_key
-from basketry.operators.ordering import plan_ordering
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import materialize_measured
 
 HASH_VALUES = 16**32
 
@@ -24,20 +25,20 @@ class KeyDraw:
         self._tickets = keys.withColumn("ticket", surrogate_key(F.lit(seed), F.col(key)))
 
     def take(self, n: int) -> DataFrame:
-        """Exactly n keys. Asking for more than there are is an error."""
+        """Exactly n keys. Asking for more than there are is an error.
+
+        Tickets are uniform, so a filter keeps slightly more than the n lowest without any sort. Only
+        the surplus, about the square root of n, is then ranked to find the exact cut.
+        """
         if not 0 <= n <= self.population:
             raise ValueError(f"cannot draw {n} of {self.population} distinct values of {self.key}")
-        shortlist = self._lowest_tickets(n)
-        numbered = plan_ordering(shortlist, None, ["ticket"]).scan(shortlist)
-        return numbered.where(F.col("place") <= n).select(self.key)
-
-    def _lowest_tickets(self, n: int) -> DataFrame:
-        """At least the n lowest tickets. They are uniform, so a filter finds them without a sort."""
-        expected = n + n // 10 + 100
-        while expected < self.population:
-            bound = f"{HASH_VALUES * expected // self.population:032x}"
-            shortlist = materialize(self._tickets.where(F.col("ticket") < bound))
-            if shortlist.count() >= n:
-                return shortlist
-            expected *= 2
-        return materialize(self._tickets)
+        ticket, margin = F.col("ticket"), 6 * math.isqrt(n) + 20
+        while True:
+            bound = min(HASH_VALUES - 1, HASH_VALUES * (n + margin) // max(self.population, 1))
+            shortlist, seen = materialize_measured(self._tickets.where(ticket <= f"{bound:032x}"), size=F.count("*"))
+            if seen["size"] >= n:
+                break
+            margin *= 2
+        if surplus := shortlist.orderBy(ticket.desc()).take(seen["size"] - n):
+            shortlist = shortlist.where(ticket < surplus[-1].ticket)
+        return shortlist.select(self.key)

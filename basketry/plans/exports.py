@@ -12,7 +12,7 @@ from basketry.operators.frames import local_frame, row_counts, stack, stack_tagg
 from basketry.operators.steps import side_by_side
 from basketry.sources import csv_files
 from basketry.sources.archive import archived_records, unpack
-from basketry.sources.csv_records import FIELD_FAULTS, field_at, inferred_type, record_fault, split_fields
+from basketry.sources.csv_records import FIELD_FAULTS, inferred_type, record_fault, split_fields
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import RAW_TABLES
 from basketry.sources.scratch import scratch_folder
@@ -142,11 +142,11 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fault_at(position: int) -> tuple[Column, Column]:
-    """The fault and name of one of a record's `fields`, by the `types` and `names` of its file's columns."""
-    text, declared = field_at("fields", position), F.get("types", position)
+def _assess_field(field: Column, position: Column) -> Column:
+    """A field's fault, if any, and its name, by the `types` and `names` of its file's columns."""
+    text, declared = F.when(field != "", field), F.get("types", position)
     reasons = (F.when(declared == type_name, fault(text)) for type_name, fault in FIELD_FAULTS.items())
-    return F.coalesce(*reasons), F.get("names", position)
+    return F.struct(F.coalesce(*reasons).alias("reason"), F.get("names", position).alias("name"))
 
 
 def csv_bad_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -166,11 +166,13 @@ def csv_bad_records(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
         .withColumn("names", split_fields(F.lower("header_line")))
         .withColumn("types", F.transform("names", lambda name: F.col("declared")[name]))
     )
-    widest = layouts.agg(or_zero(F.max(F.size("names")))).first()[0]
-    records = with_costly_column(archived_records(dataset), "fields", split_fields(F.col("body")))
-    fault = record_fault(F.size("fields") != F.size("names"), map(_fault_at, range(widest)))
-    assessed = with_costly_column(records.join(layouts, "file_id"), "fault", fault)
-    bad_records = assessed.where(F.col("fault").isNotNull()).select(
-        "record_id", "folder", "file_name", "fault.reason", "fault.column_name", "body"
+    records = archived_records(dataset).withColumn("fields", split_fields(F.col("body"))).join(layouts, "file_id")
+    faulty_fields = F.filter(F.transform("fields", _assess_field), lambda field: field["reason"].isNotNull())
+    fault = record_fault(F.size("fields") != F.size("names"), [(F.col("first.reason"), F.col("first.name"))])
+    bad_records = (
+        with_costly_column(records, "first", F.get(faulty_fields, 0))
+        .withColumn("fault", fault)
+        .where(F.col("fault").isNotNull())
+        .select("record_id", "folder", "file_name", "fault.reason", "fault.column_name", "body")
     )
     return Warehouse(spark, warehouse_dir).store("quarantined_records", bad_records)

@@ -34,11 +34,6 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def field_at(fields: str, index: Column | int) -> Column:
-    """A field of a split record, counted from 0; null if it is empty or missing."""
-    return F.nullif(F.get(fields, index), F.lit(""))
-
-
 def integer_fault(text: Column) -> Column:
     return F.when(text.isNull(), "empty_integer").when(parse_integer(text).isNull(), "bad_integer")
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.models.staging import LINE_TABLES
-from basketry.operators.frames import local_frame, with_costly_column
+from basketry.operators.frames import local_frame
 from basketry.sources.archive import unpack
 from basketry.sources.csv_files import read_header
-from basketry.sources.csv_records import field_at, integer_fault, record_fault, split_fields
+from basketry.sources.csv_records import integer_fault, record_fault, split_fields
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import LINE, RAW_TABLES
 from basketry.sources.scratch import materialize, scratch_folder
@@ -38,15 +38,20 @@ def _parse_records(records: DataFrame) -> DataFrame:
         spark,
         [_describe_file(spark, file) for (file,) in records.select("file").distinct().collect()],
         "file string, folder string, source_eval_set string, header array<string>",
-    ).withColumns({name: F.array_position("header", name).cast("int") - 1 for name in LINE.names})
-    texts = {name: field_at("fields", F.col(name)) for name in LINE.names}
-    faults = ((integer_fault(text), F.lit(name)) for name, text in texts.items())
+    ).withColumns({f"{name}_at": F.array_position("header", name).cast("int") - 1 for name in LINE.names})
+    texts = {name: F.nullif(F.get("fields", F.col(f"{name}_at")), F.lit("")) for name in LINE.names}
+    faults = ((integer_fault(F.col(name)), F.lit(name)) for name in LINE.names)
     return (
-        with_costly_column(records, "fields", split_fields(F.col("body")))
+        records.withColumn("fields", split_fields(F.col("body")))
         .join(origins, "file")
-        .withColumn("fault", record_fault(F.size("fields") != F.size("header"), faults))
-        .withColumns({name: text.try_cast("bigint") for name, text in texts.items()})
-        .drop("fields", "header")
+        .withColumns(texts)
+        .select(
+            *records.columns,
+            "folder",
+            "source_eval_set",
+            *(F.col(name).try_cast("bigint").alias(name) for name in LINE.names),
+            record_fault(F.size("fields") != F.size("header"), faults).alias("fault"),
+        )
     )
 
 
