@@ -1,6 +1,6 @@
 """The views that analyses start from, in which repeated rows count once."""
 
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ class Sales:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.read = Dataset(spark, data_dir).read
+        self.read = cache(Dataset(spark, data_dir).read)
 
     @cached_property
     def lines(self) -> DataFrame:

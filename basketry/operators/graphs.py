@@ -16,14 +16,17 @@ from basketry.operators.pairs import Baskets, is_wide
 from basketry.sources.scratch import materialize, materialize_measured
 
 STAR_PASSES_PER_JOB = 2
-WALK_STEPS_PER_JOB = 4
+
+# A step with hubs reads the scores twice, which doubles the plan, so fewer of those are chained.
+WALK_STEPS_PER_JOB = 5
+WALK_STEPS_WITH_HUBS = 2
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
-    """Each edge, given by the first two columns, as two (`node`, `neighbour`) rows with the other columns."""
-    one, other, *attributes = edges.columns
+    """Each edge, given by the first two columns, as two (`node`, `neighbour`) rows."""
+    one, other = edges.columns[:2]
     ends = (F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ((one, other), (other, one)))
-    return edges.select(F.inline(F.array(*ends)), *attributes)
+    return edges.select(F.inline(F.array(*ends)))
 
 
 def _neighbourhoods(arcs: DataFrame) -> DataFrame:
@@ -102,7 +105,7 @@ class CoPurchaseGraph:
         arcs = loops.union(self.edges).union(self.edges.select("product_b", "product_a", "baskets"))
         scores = self.nodes.withColumn("score", F.lit(1 / size))
         while True:
-            for _ in range(WALK_STEPS_PER_JOB):
+            for _ in range(WALK_STEPS_PER_JOB if self.hubs is None else WALK_STEPS_WITH_HUBS):
                 scores = self._walk(arcs, scores, damping, restart)
             scores, seen = materialize_measured(scores, change=F.max(F.abs(F.col("previous") / F.col("score") - 1)))
             if (seen["change"] or 0) * horizon <= tolerance:

@@ -2,7 +2,8 @@
 
 In each band, a set's bucket is decided by its few members with the lowest hashes (a bottom-k MinHash;
 Broder, 1997). Two sets meet only if they share all of those, so one product that nearly everybody buys
-cannot fill a bucket. Identical sets are hashed once, however many owners they have.
+cannot fill a bucket. Identical sets are hashed once, however many owners they have. A bucket that is
+crowded all the same is divided by its sets' rarest members, which loses no qualifying pair.
 """
 
 import math
@@ -20,6 +21,8 @@ MISS_PROBABILITY = 0.01
 SKETCH_SIZE = 4
 MANY_SETS = 1_000_000
 
+CROWDED_BUCKET = 200
+
 
 def bands_needed(sketch_size: int, min_shared: int, min_jaccard: float) -> int:
     """How many bands find the hardest qualifying pair: two of the smallest sets, just at the threshold."""
@@ -46,7 +49,8 @@ def similar_sets(sets: DataFrame, min_size: int, min_jaccard: float) -> DataFram
     )
     min_shared = math.ceil(2 * min_size * min_jaccard / (1 + min_jaccard))
     sketch_size = min(min_shared, SKETCH_SIZE + (seen["sets"] > MANY_SETS))
-    pairs = _bucket_mates(distinct, sketch_size, bands_needed(sketch_size, min_shared, min_jaccard), min_jaccard)
+    buckets = _buckets(distinct, sketch_size, bands_needed(sketch_size, min_shared, min_jaccard))
+    pairs = candidate_pairs(distinct, buckets, min_jaccard)
     if seen["repeated"]:
         pairs = pairs.union(distinct.where(F.col("copies") > 1).select("set", "set"))
 
@@ -62,19 +66,58 @@ def similar_sets(sets: DataFrame, min_size: int, min_jaccard: float) -> DataFram
     return _for_all_owners(verified, owners.join(distinct.select("digest", "set"), "digest").select("set", "id"))
 
 
-def _bucket_mates(distinct: DataFrame, sketch_size: int, bands: int, min_jaccard: float) -> DataFrame:
-    """The pairs (`set_a`, `set_b`) that share a bucket and whose sizes leave room to qualify."""
+def _buckets(sets: DataFrame, sketch_size: int, bands: int) -> DataFrame:
+    """One (`bucket`, `set`, `size`) row per set and band."""
     hashes = F.sort_array(F.transform("members", lambda member: F.xxhash64("band", member)))
-    buckets = (
-        spread(distinct.select("set", "members"))
+    return materialize(
+        spread(sets.select("set", "members"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .select(F.xxhash64(F.slice(hashes, 1, sketch_size)), "set", F.size("members"))
+        .select(F.xxhash64(F.slice(hashes, 1, sketch_size)).alias("bucket"), "set", F.size("members").alias("size"))
+    )
+
+
+def candidate_pairs(sets: DataFrame, buckets: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs (`set_a`, `set_b`) that share a bucket and that no cheap test rules out."""
+    is_crowded = F.col("count") > CROWDED_BUCKET
+    shared, seen = materialize_measured(
+        buckets.groupBy("bucket").count().where(F.col("count") > 1), crowded=F.count_if(is_crowded)
+    )
+    mates = attach(buckets, shared, "bucket")
+    entries = mates.where(~is_crowded).withColumn("may_be_smaller", F.lit(True))
+    if seen["crowded"]:
+        entries = entries.unionByName(_by_rare_member(mates.where(is_crowded), sets, min_jaccard))
+
+    entries = materialize(entries)
+    smaller, larger = (
+        rows.select("bucket", F.struct("size", "set").alias(side))
+        for rows, side in ((entries.where("may_be_smaller"), "a"), (entries, "b"))
+    )
+    comparable = (F.col("a") < F.col("b")) & (F.col("a.size") / F.col("b.size") >= min_jaccard)
+    pairs = smaller.join(larger, "bucket").where(comparable)
+    return pairs.select(F.least("a.set", "b.set"), F.greatest("a.set", "b.set")).toDF("set_a", "set_b").distinct()
+
+
+def _by_rare_member(crowd: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """Divide buckets by prefix filtering (Xiao et al., 2008).
+
+    With members sorted from the rarest, two sets that share k of them share one among the first
+    size - k + 1 of each. A qualifying pair shares at least min_jaccard of the larger set, and a
+    greater part of the smaller one, whose prefix can therefore be shorter.
+    """
+    members = sets.join(crowd, "set", "left_semi").select("set", F.explode("members").alias("member"))
+    by_rarity = (
+        attach(members, members.groupBy("member").count(), "member")
+        .groupBy("set")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "member")))["member"].alias("rarest_first"))
+    )
+    size, from_here = F.col("size"), F.col("size") - F.col("position")
+    return (
+        attach(crowd, by_rarity, "set")
+        .select(*crowd.columns, F.posexplode("rarest_first").alias("position", "member"))
+        .where(from_here / size >= min_jaccard)
+        .withColumn("bucket", F.xxhash64("bucket", "member"))
+        .select(*crowd.columns, (from_here / (2 * size - from_here) >= min_jaccard).alias("may_be_smaller"))
     )
-    # The planner would take the buckets for as small as the sets and broadcast them, hence the hint.
-    one, other = (buckets.toDF("bucket", f"set_{side}", f"size_{side}").hint("merge") for side in "ab")
-    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard
-    mates = one.join(other, "bucket").where((F.col("set_a") < F.col("set_b")) & comparable)
-    return mates.select("set_a", "set_b").distinct()
 
 
 def _for_all_owners(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:

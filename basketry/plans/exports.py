@@ -1,27 +1,16 @@
-"""CSV exports: writing the raw tables out, and inspecting archived exports before they are landed."""
+"""Writing the raw tables as a folder of CSV files, and reading such a folder."""
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from basketry.functions.numbers import or_zero
-from basketry.operators.frames import local_frame, row_counts, stack, stack_tagged, with_costly_column
+from basketry.operators.frames import stack_tagged
 from basketry.operators.steps import side_by_side
 from basketry.sources import csv_files
-from basketry.sources.archive import archived_records, unpack
-from basketry.sources.csv_records import FIELD_FAULTS, inferred_type, record_fault, split_fields
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import RAW_TABLES
 from basketry.sources.scratch import scratch_folder
-from basketry.sources.warehouse import Warehouse
-
-FILE_SCHEMAS = {table.file_name: table.schema for table in RAW_TABLES}
-
-# Inference would read the hour "08" as the number 8, and no later cast could bring the zero back.
-TYPE_OVERRIDES = {"order_hour_of_day": "string"}
 
 # The text column of each raw table that is most easily damaged on the way through CSV.
 FRAGILE_TEXT = {
@@ -31,8 +20,6 @@ FRAGILE_TEXT = {
     "raw_departments": "department",
 }
 
-log = logging.getLogger(__name__)
-
 
 def write_export(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write the six raw tables as the CSV files that ingestion expects, in place of earlier ones."""
@@ -44,9 +31,7 @@ def write_export(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
 
 def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The six CSV files of a folder with their declared types, by raw table name."""
-    return {
-        raw.name: csv_files.read_typed(spark, f"{folder}/{raw.file_name}", raw.schema) for raw in RAW_TABLES
-    }
+    return {raw.name: csv_files.read_typed(spark, f"{folder}/{raw.file_name}", raw.schema) for raw in RAW_TABLES}
 
 
 def scratch_export(spark: SparkSession, data_dir: str) -> str:
@@ -69,110 +54,3 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     rows = stack_tagged({name: table.selectExpr(*columns[name]) for name, table in read_back.items()}, "table_name")
     return rows.select("table_name", "id", "text_value", "gap")
-
-
-def scan_archived_files(dataset: Dataset, file_name: str) -> tuple[DataFrame, list[str]]:
-    """The typed records of all archived files of one name, and the folders whose file was refused.
-
-    One bad record is enough to refuse a file whole.
-    """
-    spark, schema = dataset.spark, FILE_SCHEMAS[file_name]
-    readable, refused = {}, []
-    for file in unpack(dataset, scratch_folder(spark, "exports"), [file_name]):
-        try:
-            readable[file.folder] = csv_files.open_csv(spark, file.path).typed(schema)
-        except csv_files.MalformedFileError:
-            refused.append(file.folder)
-    bad_records = row_counts({folder: rows.where("fault is not null") for folder, rows in readable.items()})
-    refused = sorted([*refused, *(folder for folder, count in bad_records.items() if count)])
-    for folder in refused:
-        log.warning("refused %s/%s", folder, file_name)
-
-    accepted = {folder: rows.select(*schema.names) for folder, rows in readable.items() if folder not in refused}
-    records = stack_tagged(accepted or {"": local_frame(spark, [], schema)}, "folder")
-    return records.select("folder", *schema.names), refused
-
-
-def csv_scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archived order files with declared types. The hour stays text, padding and all."""
-    return scan_archived_files(Dataset(spark, data_dir), "orders.csv")[0]
-
-
-def csv_scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archived product files, keeping the quotes, commas and line breaks in their names."""
-    return scan_archived_files(Dataset(spark, data_dir), "products.csv")[0]
-
-
-def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every column of every archived file from all its records, in one job."""
-    unpacked = unpack(Dataset(spark, data_dir), scratch_folder(spark, "exports"))
-    scans = [csv_files.open_csv(spark, file.path) for file in unpacked]
-    columns = local_frame(
-        spark,
-        [
-            (file_no, file.folder, file.file_name, index, name, TYPE_OVERRIDES.get(name))
-            for file_no, (file, scan) in enumerate(zip(unpacked, scans))
-            for index, name in enumerate(scan.fields)
-        ],
-        "file_no int, folder string, file_name string, index int, column_name string, override string",
-    )
-    values = [
-        scan.aligned().select(F.lit(file_no), F.posexplode(F.array(*scan.fields.values())))
-        for file_no, scan in enumerate(scans)
-    ]
-    no_values = local_frame(spark, [], "file_no int, index int, text string")
-    text = F.col("text")
-    profiles = (
-        stack([no_values, *(rows.toDF(*no_values.columns) for rows in values)])
-        .groupBy("file_no", "index")
-        .agg(
-            inferred_type(text).alias("inferred_type"),
-            F.count(text).alias("filled_values"),
-            F.count_if(text.isNull()).alias("empty_values"),
-        )
-    )
-    return columns.join(profiles, ["file_no", "index"], "left").select(
-        "folder",
-        "file_name",
-        (F.col("index") + 1).cast("bigint").alias("column_no"),
-        "column_name",
-        F.coalesce("override", "inferred_type", F.lit("string")).alias("inferred_type"),
-        or_zero("filled_values").alias("filled_values"),
-        or_zero("empty_values").alias("empty_values"),
-    )
-
-
-def _assess_field(field: Column, position: Column) -> Column:
-    """A field's fault, if any, and its name, by the `types` and `names` of its file's columns."""
-    text, declared = F.when(field != "", field), F.get("types", position)
-    reasons = (F.when(declared == type_name, fault(text)) for type_name, fault in FIELD_FAULTS.items())
-    return F.struct(F.coalesce(*reasons).alias("reason"), F.get("names", position).alias("name"))
-
-
-def csv_bad_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Quarantine every archived record that would fail ingestion, with the reason, so it can be repaired.
-
-    The records are assessed where they lie, in one scan, each by the header of its own file.
-    """
-    dataset = Dataset(spark, data_dir)
-    declared = local_frame(
-        spark,
-        [(raw.file_name, {column.name: column.dataType.simpleString() for column in raw.schema}) for raw in RAW_TABLES],
-        "file_name string, declared map<string, string>",
-    )
-    layouts = (
-        dataset.read("source_files")
-        .join(declared, "file_name")
-        .withColumn("names", split_fields(F.lower("header_line")))
-        .withColumn("types", F.transform("names", lambda name: F.col("declared")[name]))
-    )
-    records = archived_records(dataset).withColumn("fields", split_fields(F.col("body"))).join(layouts, "file_id")
-    faulty_fields = F.filter(F.transform("fields", _assess_field), lambda field: field["reason"].isNotNull())
-    fault = record_fault(F.size("fields") != F.size("names"), [(F.col("first.reason"), F.col("first.name"))])
-    bad_records = (
-        with_costly_column(records, "first", F.get(faulty_fields, 0))
-        .withColumn("fault", fault)
-        .where(F.col("fault").isNotNull())
-        .select("record_id", "folder", "file_name", "fault.reason", "fault.column_name", "body")
-    )
-    return Warehouse(spark, warehouse_dir).store("quarantined_records", bad_records)

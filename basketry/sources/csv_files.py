@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from basketry.sources import files
 from basketry.sources.csv_records import FIELD_FAULTS, has_open_quote, inferred_type, record_fault
@@ -97,20 +97,19 @@ def open_csv(spark: SparkSession, path: str) -> CsvFile:
 
 def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file with declared types. A bad record fails whichever job evaluates the rows."""
-    message = F.concat(F.lit(f"bad record in {path}: "), F.col("fault").cast("string"))
+    first = schema.names[0]
+    message = F.format_string("bad record in %s, at %s %s", F.lit(path), F.lit(first), F.col(f"`{first}`"))
     checked = F.assert_true(F.col("fault").isNull(), message).isNull()
     return open_csv(spark, path).typed(schema).where(checked).drop("fault")
 
 
 def read_inferred(spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a CSV file with types inferred from all of it, except for the columns in `overrides`.
-
-    Records whose field count differs from the header's cannot be bound to columns and are left out.
-    """
+    """Read a CSV file with types inferred from all of it, except for the columns in `overrides`."""
     file = open_csv(spark, path)
     inferred = file.aligned().agg(*map(inferred_type, file.fields.values())).first()
-    types = {**dict(zip(file.fields, inferred)), **(overrides or {})}
-    return file.aligned().select(*(text.cast(types[name]).alias(name) for name, text in file.fields.items()))
+    types = {name: (overrides or {}).get(name, type_name) for name, type_name in zip(file.fields, inferred)}
+    columns = [StructField(name, DataType.fromDDL(type_name)) for name, type_name in types.items()]
+    return read_typed(spark, path, StructType(columns))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from basketry.operators.frames import local_frame
-from basketry.plans.exports import read_export, scan_archived_files, scratch_export
+from basketry.plans.exports import read_export, scratch_export
+from basketry.plans.inspection import scan_archived_files
 from basketry.sources import csv_files
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import AISLE
@@ -110,6 +111,7 @@ def test_inference_reads_the_whole_file_and_obeys_overrides(spark, csv_file):
     rows = csv_files.read_inferred(spark, path, {"hour": "string"})
     assert dict(rows.dtypes) == {"id": "bigint", "hour": "string", "gap": "double", "note": "string", "blank": "string"}
     assert rows_of(rows.distinct()) == [(1, "08", 7.0, "1", None), (2, "09", 7.5, "x", None)]
+    assert csv_files.read_inferred(spark, csv_file("only.text\nx\n")).count() == 1
 
 
 def test_refused_archive_files_are_named(spark, odd_dir, caplog):

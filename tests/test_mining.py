@@ -8,11 +8,10 @@ import numpy as np
 import pytest
 
 from basketry.mining import networks
-from basketry.operators import pairs
+from basketry.operators import pairs, similarity
 from basketry.operators.frames import local_frame
 from basketry.operators.graphs import connected_components
 from basketry.operators.neighbours import nearest_by_cosine
-from basketry.operators.similarity import similar_sets
 from tests.support import in_order, rows_of, sql_rows
 
 
@@ -66,18 +65,32 @@ def assert_finds_similar_pairs(found: list[tuple], sets: dict[int, set]) -> None
     assert set(found) <= expected
 
 
-def test_similar_sets_include_borderline_pairs_and_identical_copies(spark):
+@pytest.mark.parametrize("crowded_above", [similarity.CROWDED_BUCKET, 1])
+def test_similar_sets_include_borderline_pairs_and_identical_copies(spark, monkeypatch, crowded_above):
+    monkeypatch.setattr(similarity, "CROWDED_BUCKET", crowded_above)
     sets = {-1: set(range(9)), -2: set(range(9)), -3: set(range(3000))}
     for index in range(100):
         sets[2 * index] = {0, *range(100 * index + 1, 100 * index + 10)}
         sets[2 * index + 1] = {0, *range(100 * index + 4, 100 * index + 14)}
     sets |= {1000 + copy: sets[4] for copy in range(5)}
     rows = local_frame(spark, zip(sets, map(list, sets.values())), "id long, members array<long>")
-    found = rows_of(similar_sets(rows, 10, 0.5))
+    found = rows_of(similarity.similar_sets(rows, 10, 0.5))
     assert_finds_similar_pairs(found, sets)
     assert sum(jaccard == 1 for *_, jaccard in found) == 15
 
 
+def test_a_crowded_bucket_keeps_its_similar_pairs_and_hardly_any_others(spark):
+    rng, staples = random.Random(3), range(6)
+    sets = [{*staples, *rng.sample(range(10, 10**6), rng.randint(6, 12))} for _ in range(600)]
+    sets += [{*rng.sample(sorted(members), rng.randint(8, 12)), *range(-rng.randint(2, 5), 0)} for members in sets[:60]]
+    similar = {(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 2 * len(x & y) >= len(x | y)}
+    rows = local_frame(spark, enumerate(map(list, sets)), "set long, members array<long>")
+    one_bucket = rows.selectExpr("0L AS bucket", "set", "size(members) AS size")
+    candidates = set(rows_of(similarity.candidate_pairs(rows, one_bucket, 0.5)))
+    assert similar <= candidates
+    assert 20 < len(similar) <= len(candidates) < len(sets) ** 2 / 200
+
+
 def test_similar_users_are_found(spark, medium_dir):
     sets = defaultdict(set)
     lines = "FROM raw_order_products_prior UNION FROM raw_order_products_train"
