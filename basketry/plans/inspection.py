@@ -20,6 +20,9 @@ FILE_SCHEMAS = {table.file_name: table.schema for table in RAW_TABLES}
 # Inference would read the hour "08" as the number 8, and no later cast could bring the zero back.
 TYPE_OVERRIDES = {"order_hour_of_day": "string"}
 
+# Most records are nothing but short runs of digits, which fit every type and need no closer look.
+PLAIN_NUMBERS = r"\A[0-9]{1,18}+(?:,[0-9]{1,18}+)*+\z"
+
 log = logging.getLogger(__name__)
 
 
@@ -120,9 +123,10 @@ def csv_bad_records(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     )
     records = archived_records(dataset).withColumn("fields", split_fields(F.col("body"))).join(layouts, "file_id")
     faulty_fields = F.filter(F.transform("fields", _assess_field), lambda field: field["reason"].isNotNull())
+    first_faulty = F.when(~F.col("body").rlike(PLAIN_NUMBERS), F.get(faulty_fields, 0))
     fault = record_fault(F.size("fields") != F.size("names"), [(F.col("first.reason"), F.col("first.name"))])
     bad_records = (
-        with_costly_column(records, "first", F.get(faulty_fields, 0))
+        with_costly_column(records, "first", first_faulty)
         .withColumn("fault", fault)
         .where(F.col("fault").isNotNull())
         .select("record_id", "folder", "file_name", "fault.reason", "fault.column_name", "body")

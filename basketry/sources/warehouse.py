@@ -91,6 +91,9 @@ class Table:
         rows.write.parquet(self._part_folder(draft.part))
         return draft
 
+    def read_draft(self, draft: Draft) -> DataFrame:
+        return self.spark.read.schema(draft.schema).parquet(self._part_folder(draft.part))
+
     def publish(
         self, draft: Draft, *, append: bool = False, rewrites: Sequence[str] = (), batch: int | None = None
     ) -> None:
