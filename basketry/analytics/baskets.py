@@ -21,7 +21,11 @@ def _orders_with_clock_hour(sales: Sales, *columns: str) -> DataFrame:
 
 
 def time_of_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show orders, shoppers and basket size for each of the week's 168 hours, quiet ones included."""
+    """Lay out the load over the week's 168 hours, for planning staff and delivery slots.
+
+    Empty slots appear with zeros, and orders with an impossible weekday or hour are left out. `baskets` are the
+    orders that have lines.
+    """
     sales = Sales(spark, data_dir)
     orders = _orders_with_clock_hour(sales, "user_id")
     demand = (
@@ -39,7 +43,11 @@ def time_of_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_mix_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each department's share of purchases shifts with the time of day and the weekend."""
+    """Tell which departments to promote when: their share of purchases in each part of the day.
+
+    Weekdays and weekends are kept apart. A `lift` above 1 means a greater share than the department has
+    overall.
+    """
     sales = Sales(spark, data_dir)
     period = ["is_weekend", "time_of_day_bucket"]
     purchases = unpack_baskets(sales.with_basket(_orders_with_clock_hour(sales)))
@@ -60,7 +68,11 @@ def department_mix_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every order: the size, variety, reorder share and first item of its basket."""
+    """Describe each order in one row, for analyses that do not need its single lines.
+
+    The row counts distinct products, reorders, aisles and departments, and names the product added first.
+    Orders without lines have zeros.
+    """
     sales = Sales(spark, data_dir)
     product = F.col("product_id")
     # Sets bounded by the assortment give all four distinct counts from a single shuffle.
@@ -87,7 +99,11 @@ def basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorder_rate_by_cart_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether the items added first are the habitual ones: the reorder rate by cart position."""
+    """Relate a line's place in the cart to its chance of being a reorder.
+
+    This is the evidence for using the mean cart position as a feature of habit. Lines with an invalid flag are
+    left out, and `cumulative_rate` covers all positions up to the row's.
+    """
     n_lines, n_reordered = F.col("n_lines"), F.col("n_reordered")
     positions = materialize(
         Sales(spark, data_dir)
@@ -106,7 +122,11 @@ def reorder_rate_by_cart_position(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def cart_aisle_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace how shoppers move from aisle to aisle while they fill a cart."""
+    """Model a cart as a walk through the aisles, to suggest where a shopper will look next.
+
+    Each catalog product counts once, at its first position. `probability` is the share of moves from one aisle
+    that lead to the other.
+    """
     sales = Sales(spark, data_dir)
     # A cart holds each catalog product at most once here, which bounds the window.
     cart = Window.partitionBy("order_id").orderBy("position", "product_id")
@@ -123,7 +143,11 @@ def cart_aisle_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consecutive_basket_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each basket carries over from the same user's basket before it."""
+    """Tell routine shops from fresh ones, by comparing each basket with the same user's previous one.
+
+    Products are counted as kept, added or dropped. Orders without lines are skipped, and a first basket has no
+    row.
+    """
     sales = Sales(spark, data_dir)
     baskets = sales.timeline.scan(
         sales.with_basket(sales.orders("user_id", "order_number")),

@@ -17,7 +17,10 @@ STAPLE_MIN_LOYALTY = 0.5
 
 
 def segment_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the customer segments by size, cadence, basket size and reliance on reorders."""
+    """Sum up how one-time, occasional, regular and frequent customers differ in their shopping.
+
+    Basket size is over the orders that have lines, and `median_gap` is exact.
+    """
     sales = Sales(spark, data_dir)
     gap = "days_since_prior_order"
     orders = sales.orders("user_id", gap)
@@ -49,7 +52,11 @@ def segment_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_by_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many users reach their second, third and later orders, and how long it takes them."""
+    """Draw the retention curve by order count, to see after which order customers drop off.
+
+    `seq` counts a user's orders from 1. `reach_share` is the part of all users who get there, and
+    `continue_share` the part of those who order again.
+    """
     sales = Sales(spark, data_dir)
     gap = F.coalesce("days_since_prior_order", F.lit(0.0))
     orders = sales.timeline.scan(
@@ -85,7 +92,7 @@ def _numbered_purchases(sales: Sales) -> DataFrame:
 
 
 def user_staples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each user's ten best staples for a buy-again list.
+    """Fill each customer's "buy again" shelf with up to ten products that they keep coming back to.
 
     A staple is in at least three of the user's baskets, and in at least half of those since its first.
     """
@@ -105,7 +112,11 @@ def user_staples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_product_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the features of each user and product with recency and streaks of consecutive baskets."""
+    """Tell live habits from lapsed ones, which the counts in the feature mart cannot.
+
+    For each user and product it gives the baskets since the last purchase, and the longest and the current run
+    of consecutive baskets with it.
+    """
     sales = Sales(spark, data_dir)
     purchases = sales.timeline.scan(_numbered_purchases(sales), within=["product_id"])
     # The number of baskets without the product so far stays the same throughout a streak.

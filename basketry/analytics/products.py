@@ -24,7 +24,10 @@ def _orders_per_product(sales: Sales) -> DataFrame:
 
 
 def product_repeat_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the catalog by returning buyers, with each product's buyers and reorder share."""
+    """Rank the catalog by how many customers come back for a product, to see what must never run out.
+
+    A repeat buyer has it in two or more orders. Unsold products appear with zeros, and ties share a rank.
+    """
     sales = Sales(spark, data_dir)
     sold = (
         sales.purchases("user_id")
@@ -56,7 +59,10 @@ def product_repeat_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five best-selling products of every aisle, with their share of its sales."""
+    """Pick the five products that deserve each aisle's best shelf space, by the orders that hold them.
+
+    `aisle_share` is the product's part of the aisle's total. Ties go to the smaller product id.
+    """
     sales = Sales(spark, data_dir)
     sold = materialize(sales.with_product(_orders_per_product(sales), "product_name", "aisle_id"))
     best = top_per_group(sold, ["aisle_id"], [F.desc("n_orders"), "product_id"], BEST_SELLERS_PER_AISLE)
@@ -80,8 +86,9 @@ def _count_per_cube_group(holders: DataFrame, name: str) -> DataFrame:
 
 
 def catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total purchases, orders and buyers by department, by aisle, by both, and overall.
+    """Precompute sales at every level of the catalog, since distinct orders and buyers do not add up.
 
+    `level` is department_aisle, department, aisle or total, and an id that it does not use is null.
     Spark's own cube would copy each purchase twelve times for the two distinct counts. Here purchases are
     added up per product first, and each order and user is reduced to the set of shelves that it touches,
     which the catalog bounds.
@@ -112,7 +119,10 @@ def catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the products by volume, and split them into the head, the middle and the long tail."""
+    """Class the products for stock planning: A makes the first 80% of sales, B the next 15%, C the rest.
+
+    Sales are the orders that hold a product. A product that straddles a boundary gets the better class.
+    """
     n_orders, through, everything = F.col("n_orders"), F.col("through"), F.col("everything")
     sold = materialize(_orders_per_product(Sales(spark, data_dir)).withColumn("standing", -n_orders))
     ranked = plan_ordering(sold, None, ["standing", "product_id"]).scan(
@@ -131,7 +141,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_repurchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the days until each product is bought again, from the gaps between a user's orders."""
+    """Estimate how long each product lasts, to time reminders: the days from one purchase to the next.
+
+    Orders have no date, so days are counted by adding up a user's gaps, with a missing gap as 0. The mean and
+    the median are exact.
+    """
     sales = Sales(spark, data_dir)
     dated_orders = sales.timeline.scan(
         sales.orders("user_id", "order_number", "days_since_prior_order"),

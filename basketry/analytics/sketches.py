@@ -18,7 +18,10 @@ QUANTILE_ACCURACY = 1000
 
 
 def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each product's distinct buyers without shuffling a row per user and product."""
+    """Count each product's lines exactly and its buyers roughly, for dashboards that refresh often.
+
+    Only one sketch per product and task is shuffled, instead of a row per user and product.
+    """
     sales = Sales(spark, data_dir)
     buyers = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_PRECISION))
     per_product = sales.with_order(sales.lines, "user_id").groupBy("product_id")
@@ -37,9 +40,9 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_cumulative_reach(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Track each aisle's distinct buyers across the daily runs.
+    """Follow how the audience of each aisle grows from one daily run to the next.
 
-    One sketch per aisle and run is stored, and only runs after the last stored one are sketched.
+    One sketch of buyers per aisle and run is stored, and only runs after the last stored one are sketched.
     """
     table = Warehouse(spark, warehouse_dir).table("aisle_buyer_sketches")
     arrivals = Arrivals(Dataset(spark, data_dir))
@@ -63,7 +66,10 @@ def approx_cumulative_reach(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of basket size and of the days between orders, for each weekday."""
+    """Give typical and extreme basket sizes and order gaps per weekday, without sorting the orders.
+
+    Each estimate is a value that occurs, within about a tenth of a percentile of the exact one.
+    """
     sales = Sales(spark, data_dir)
     orders = sales.with_basket(sales.orders("order_dow", "days_since_prior_order"), keep_empty=True)
     measures = [F.array_size("products").alias("basket_size"), F.col("days_since_prior_order").alias("gap_days")]

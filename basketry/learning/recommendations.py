@@ -102,10 +102,11 @@ def _compare(sales: Sales, model: DataFrame, baseline: DataFrame) -> dict[str, l
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Recommend ten new products to every user with a history of prior lines.
+    """Widen each customer's range with ten products that are new to them and common among their kind.
 
-    The model is stored as `recommender_users` and `recommender_scores`. Its hits among the train lines,
-    and its variety, are reported beside those of recommending the most popular products.
+    Only prior lines are learned from. The model is stored as `recommender_users` and `recommender_scores`. Its
+    hits among the train lines, and its variety, are reported beside those of recommending the most popular
+    products.
     """
     sales, warehouse = Sales(spark, data_dir), Warehouse(spark, warehouse_dir)
     history = sales.with_order(sales.read("raw_order_products_prior"), "user_id")

@@ -118,10 +118,10 @@ def _fit_and_score(sales: Sales, targets: DataFrame, warehouse: Warehouse) -> Da
 
 
 def reorder_prediction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Learn the probability that each product a user has bought returns in their target order.
+    """Score how likely each user is to buy each of their past products again in their target order.
 
-    On the holdout users, the ranking is measured against ranking by times bought, and the squared error
-    against always predicting the fit users' mean label.
+    On the holdout users, the ranking is measured against ranking by times bought, and the squared error against
+    always predicting the fit users' mean label.
     """
     sales, warehouse = Sales(spark, data_dir), Warehouse(spark, warehouse_dir)
     scored = _fit_and_score(sales, materialize(task.target_orders(sales)), warehouse)
@@ -136,7 +136,7 @@ def reorder_prediction(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def next_basket_prediction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Predict the set of products that each user will reorder in their target order.
+    """Pre-fill each user's next cart with the past products that they are likeliest to want again.
 
     The holdout users' mean F1 is reported beside that of repeating their last basket.
     """

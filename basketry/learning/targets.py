@@ -87,7 +87,11 @@ def last_baskets(sales: Sales, targets: DataFrame) -> DataFrame:
 
 
 def reorder_labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature mart as it stood before each user's target order, with the label and no leakage."""
+    """Make a training set for reorder models, which the stored feature mart cannot be: it has seen the answers.
+
+    The features come from the history before each user's target order. `label` says whether the target holds
+    the product, and is null where its lines are withheld.
+    """
     sales = Sales(spark, data_dir)
     history = attach(sales.read("raw_order_products_prior"), earlier_orders(sales, target_orders(sales)), "order_id")
     grain = (*marts.USER_PRODUCT, "target_order_id", "eval_set")
@@ -96,7 +100,10 @@ def reorder_labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_basket_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the simplest forecast, that users repeat their last basket, as the bar for learned models."""
+    """Measure how far "same as last time" gets as a forecast, so that a model's F1 can be put in context.
+
+    There is one row per user whose target's lines are known.
+    """
     sales = Sales(spark, data_dir)
     targets = materialize(target_orders(sales).where(F.col("eval_set") == "train"))
     return score_baskets(sales, last_baskets(sales, targets))

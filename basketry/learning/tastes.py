@@ -28,10 +28,10 @@ def with_cluster(rows: DataFrame, k: int, max_passes: int) -> DataFrame:
 
 
 def user_taste_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Segment users by each department's share of their purchases.
+    """Sort customers into eight tastes for marketing, by how their purchases divide over the departments.
 
-    The mean shares of each cluster are stored in `taste_profiles`, and a user's `distance` is measured
-    to those.
+    The mean shares of each cluster are stored in `taste_profiles`, and a user's `distance` is measured to
+    those.
     """
     sales = Sales(spark, data_dir)
     departments = sorted(row[0] for row in sales.read("raw_products").select("department_id").distinct().collect())

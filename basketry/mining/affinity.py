@@ -37,7 +37,11 @@ def _lines_and_basket_count(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str, support: Support = PAIR_SUPPORT) -> DataFrame:
-    """Find the pairs of products that are bought together, with their support, confidence and lift."""
+    """Score the pairs behind a "goes well with" suggestion.
+
+    `support` is the pair's share of all baskets, a confidence is its share of one product's baskets, and `lift`
+    compares it with what chance would give.
+    """
     lines, n_baskets = _lines_and_basket_count(spark, data_dir)
     together, with_a, with_b = F.col("baskets"), F.col("baskets_a"), F.col("baskets_b")
     return frequent_pairs(lines, support.min_count(n_baskets)).select(
@@ -52,7 +56,7 @@ def product_pair_affinity(spark: SparkSession, data_dir: str, support: Support =
 
 
 def approx_heavy_pairs(spark: SparkSession, data_dir: str, support: Support = HEAVY_PAIR_SUPPORT) -> DataFrame:
-    """Find the most common pairs without keeping a count for every pair.
+    """List the pairs at the very top, as a much cheaper job than the full affinity table.
 
     Both products of a pair that is in one basket of 200 are that common themselves, and there are at most
     200 times the mean number of lines per basket of those. So the number of counters does not grow with
@@ -64,7 +68,10 @@ def approx_heavy_pairs(spark: SparkSession, data_dir: str, support: Support = HE
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, support: Support = ITEMSET_SUPPORT) -> DataFrame:
-    """Find all sets of products, of any size, that are often bought together."""
+    """Propose bundles: every combination of products that enough baskets contain in full.
+
+    Single products are included, and there is no limit on the size of a set.
+    """
     lines, n_baskets = _lines_and_basket_count(spark, data_dir)
     return frequent_sets(lines, support.min_count(n_baskets)).select(
         "product_ids",
@@ -80,13 +87,20 @@ def association_rules(
     support: Support = ITEMSET_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Derive cross-sell rules: given these products in a cart, this one tends to be there too."""
+    """Find what a cart is probably missing, as rules from some products to one more.
+
+    `confidence` is the share of baskets with the antecedent that also hold the consequent, and `lift` compares
+    that with the consequent's share of all baskets.
+    """
     lines, n_baskets = _lines_and_basket_count(spark, data_dir)
     return rules_from_sets(frequent_sets(lines, support.min_count(n_baskets)), n_baskets, min_confidence)
 
 
 def purchase_sequences(spark: SparkSession, data_dir: str, support: Support = SEQUENCE_SUPPORT) -> DataFrame:
-    """Find sequences of two or three products that many users buy in later and later orders."""
+    """Find what customers go on to buy: common chains of two or three products over their orders.
+
+    Each step lies in a later order than the one before, with any orders in between, and a product may recur.
+    """
     sales = Sales(spark, data_dir)
     filled_orders = sales.read("raw_orders").join(sales.lines.select("order_id").distinct(), "order_id", "left_semi")
     n_users = filled_orders.select("user_id").distinct().count()

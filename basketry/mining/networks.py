@@ -22,7 +22,11 @@ SIMILAR_MIN_JACCARD = 0.5
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the products into families that strong co-purchase links, directly or through others."""
+    """Cluster the products that belong together, for shelving and promoting them as one.
+
+    A family is whatever strong links connect, and is named after its smallest product id. Products without a
+    link have no row.
+    """
     together = F.col("baskets")
     either = F.col("baskets_a") + F.col("baskets_b") - together
     pairs = frequent_pairs(Sales(spark, data_dir).lines, LINK_MIN_BASKETS)
@@ -36,14 +40,17 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the anchor products of the co-purchase network by weighted PageRank."""
+    """Find the products that hold baskets together, as the ones where a walk over shared baskets lingers.
+
+    The scores are weighted PageRank, sum to 1, and lie within 0.1% of the exact solution.
+    """
     graph = CoPurchaseGraph(Sales(spark, data_dir).lines)
     ranked = graph.degrees().join(graph.pagerank(DAMPING, SCORE_TOLERANCE), "node")
     return ranked.withColumnRenamed("node", "product_id")
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of users who buy largely the same products, such as the accounts of one household.
+    """Spot accounts that probably belong to one household, because most of their products are the same.
 
     The figures of a reported pair are exact. A pair just at the threshold is missed one time in a hundred.
     """

@@ -12,17 +12,26 @@ from basketry.sources.warehouse import Warehouse
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the orders as a view, with the padded hour turned into a number."""
+    """The orders view for SQL users, in which the hour is a number that can be compared and grouped.
+
+    Every row and split stays. An hour whose text spells no integer fails the query that reads it.
+    """
     return staging.staging_view(Dataset(spark, data_dir).read, "stg_orders")
 
 
 def stg_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage both line tables as one view, each row tagged with its origin."""
+    """The lines view for SQL users, which hides that the source keeps two line tables.
+
+    `source_eval_set` tells which table a row came from. Repeats and orphans stay.
+    """
     return staging.staging_view(Dataset(spark, data_dir).read, "stg_order_products")
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the time-of-week dimension: 24 labelled hours for each weekday that occurs."""
+    """Rebuild the table of weekday-hour slots, which stands in for a calendar since orders have no date.
+
+    Each weekday value in the orders gets all 24 hours, so that quiet hours can show in reports.
+    """
     orders = staging.stage_orders(Dataset(spark, data_dir).read)
     return Warehouse(spark, warehouse_dir).store("dim_date", marts.date_dimension(orders))
 
@@ -37,13 +46,20 @@ def dim_product(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def dim_user(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the user dimension: order count, history span, ordering cadence and segment."""
+    """Rebuild the table of customers, who exist in the source only through their orders.
+
+    An order counts once towards `total_orders` and the segment, whatever its split. The mean gap is over all
+    rows that have one.
+    """
     orders = staging.stage_orders(Dataset(spark, data_dir).read)
     return Warehouse(spark, warehouse_dir).store("dim_user", marts.user_dimension(orders))
 
 
 def fact_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the fact table: every order line with its user, order number and time slot."""
+    """Rebuild the centre of the star schema, where each line carries the details of its order.
+
+    A repeated order row repeats its lines. `date_key` is null for an hour outside 0 to 23.
+    """
     read = Dataset(spark, data_dir).read
     fact = marts.clustered_fact(staging.stage_lines(read), staging.stage_orders(read))
     return Warehouse(spark, warehouse_dir).store(marts.FACT, fact)
@@ -52,7 +68,11 @@ def fact_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def fct_user_product_features(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the feature mart: how often, how recently and how early each user buys each product."""
+    """Rebuild the table that tells how attached each user is to each product they have bought.
+
+    It is computed straight from lines and orders, so no stored fact is needed. The reorder flag is averaged as
+    supplied.
+    """
     read = Dataset(spark, data_dir).read
     fact = marts.order_fact(staging.stage_lines(read), staging.stage_orders(read))
     return Warehouse(spark, warehouse_dir).store(marts.FEATURES, marts.user_product_features(fact))

@@ -57,7 +57,10 @@ def build_models(
 def build_warehouse(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, full_refresh: bool = False
 ) -> DataFrame:
-    """Build all models from the raw tables in `data_dir`, and report each one's kind and row count."""
+    """Build all ten models in one go, and report what kind each is and how many rows it holds.
+
+    The raw tables are read from `data_dir`. Running it again on the same input changes nothing.
+    """
     models = build_models(Warehouse(spark, warehouse_dir), full_refresh, Dataset(spark, data_dir).read)
     return local_frame(
         spark,

@@ -42,7 +42,11 @@ def scratch_export(spark: SparkSession, data_dir: str) -> str:
 
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the raw tables and read them back: each row's id, most fragile text and gap."""
+    """Prove that an export loses nothing, by writing the raw tables as CSV and reading them back.
+
+    Each row read back gives its table, its id, and the values that CSV most easily damages: a text and the gap.
+    Empty text returns as null.
+    """
     read_back = read_export(spark, scratch_export(spark, data_dir))
     columns = {
         raw.name: (

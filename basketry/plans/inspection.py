@@ -49,17 +49,28 @@ def scan_archived_files(dataset: Dataset, file_name: str) -> tuple[DataFrame, li
 
 
 def csv_scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archived order files with declared types. The hour stays text, padding and all."""
+    """The archived orders as ingestion would see them, with the folder that each came from.
+
+    The hour stays text, padding and all. A file with a bad record is named in the log and gives no rows.
+    """
     return scan_archived_files(Dataset(spark, data_dir), "orders.csv")[0]
 
 
 def csv_scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archived product files, keeping the quotes, commas and line breaks in their names."""
+    """The archived products as ingestion would see them, with the folder that each came from.
+
+    Names keep every character, line breaks included. A file with a bad record is named in the log and gives no
+    rows.
+    """
     return scan_archived_files(Dataset(spark, data_dir), "products.csv")[0]
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every column of every archived file from all its records, in one job."""
+    """Suggest a type for each column of each archived file, to spot files that drift from their schema.
+
+    A type must fit all of a file's values. Records with the wrong number of fields are ignored. All files are
+    read in one job.
+    """
     unpacked = unpack(Dataset(spark, data_dir), scratch_folder(spark, "exports"))
     scans = [csv_files.open_csv(spark, file.path) for file in unpacked]
     columns = local_frame(
@@ -105,9 +116,10 @@ def _assess_field(field: Column, position: Column) -> Column:
 
 
 def csv_bad_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Quarantine every archived record that would fail ingestion, with the reason, so it can be repaired.
+    """Collect the archived records that block ingestion, so that the sender knows what to fix.
 
-    The records are assessed where they lie, in one scan, each by the header of its own file.
+    `reason` is field_count, empty_integer, bad_integer or bad_number, and `column_name` is the leftmost faulty
+    field. The records are assessed where they lie, in one scan, and stored in `quarantined_records`.
     """
     dataset = Dataset(spark, data_dir)
     declared = local_frame(

@@ -88,7 +88,10 @@ def sample_folder(
 
 
 def sample_referential(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample a CSV export of the raw tables, and count the rows per id in the files written."""
+    """Rehearse the sampler from CSV to CSV, and list the ids that end up in each sampled table.
+
+    The counts come from the written files. `sample_folder` is the entry point for a real export.
+    """
     output_dir = scratch_folder(spark, "sample")
     sample_folder(spark, scratch_export(spark, data_dir), output_dir)
     written = read_export(spark, output_dir)
@@ -100,9 +103,10 @@ def sample_referential(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_then_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The development loop: sample users, run the daily job on the sample, and return its feature mart.
+    """Try the whole build on a sample of users, for quick feedback while changing a model.
 
-    The build is a full refresh, because a new sample's orders do not lie above the last sample's.
+    The result is the sample's feature mart. The build is a full refresh, because a new sample's orders do not
+    lie above the last sample's.
     """
     sample_dir = scratch_folder(spark, "sample")
     write_export(spark, sample_tables(Dataset(spark, data_dir).raw_tables()), sample_dir)
@@ -110,7 +114,10 @@ def sample_then_build(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def sample_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the default sample with the full data by department mix and catalog coverage."""
+    """Tell whether findings on the default sample can be trusted to hold for all users.
+
+    For each department it sets the sample's purchases, products and share beside those of the full data.
+    """
     sales = Sales(spark, data_dir)
     drawn = draw_users(sales.read("raw_orders")).withColumn("drawn", F.lit(True))
     orders = attach(sales.orders("user_id"), drawn, "user_id", keep_unmatched=True)

@@ -34,7 +34,11 @@ def _broken_rules(rules: Mapping[str, Column]) -> Column:
 
 
 def order_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders that break their user's sequence, or the assumption that ids rise with time."""
+    """Find the orders that do not fit into their user's history, which sequence features depend on.
+
+    There is one row per order and broken `rule`. id_not_rising matters most, since the incremental load assumes
+    that later orders have higher ids.
+    """
     sales = Sales(spark, data_dir)
     number, gap = F.col("order_number"), F.col("days_since_prior_order")
     orders = sales.timeline.scan(
@@ -55,7 +59,10 @@ def order_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders whose lines contradict their split or cart positions, or would get no time slot."""
+    """Find the orders whose lines cannot be right, although each line passes the checks by itself.
+
+    There is one row per known order and broken `rule`, with its number of lines, repeats included.
+    """
     sales = Sales(spark, data_dir)
     in_train, position = F.col("source_eval_set") == "train", F.col("add_to_cart_order")
     # Positions are ticked off in bitmaps of 64, which counts the distinct ones without shuffling every line.
@@ -94,7 +101,11 @@ def basket_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lines whose reorder flag disagrees with what the user is known to have bought before."""
+    """Recompute the reorder flag from the history, and list the lines on which the source disagrees.
+
+    `expected` is 1 if the user has the product in an order with a smaller number. The reorder rate is only as
+    good as this flag.
+    """
     sales = Sales(spark, data_dir)
     lines = sales.with_order(sales.lines, "user_id", "order_number")
     first_purchases = lines.groupBy("user_id", "product_id").agg(
@@ -110,9 +121,10 @@ def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the line tables with the fact, per split and overall.
+    """Explain why the fact has another number of rows than the line tables, per split and overall.
 
-    fact_rows is raw_lines, less orphan_lines, plus the extra_rows that repeated orders add.
+    `fact_rows` is `raw_lines`, less the `orphan_lines` without an order, plus the `extra_rows` that repeated
+    orders add. The distinct counts are exact and describe the fact rows.
     """
     sales = Sales(spark, data_dir)
     orders = sales.read("raw_orders").groupBy("order_id", "user_id").agg(F.count("*").alias("copies"))
@@ -190,5 +202,5 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the raw tables for the catalog."""
+    """Give a first look at the raw data: how filled, how varied and how large each column's values are."""
     return profile_columns(spark, Dataset(spark, data_dir).raw_tables())

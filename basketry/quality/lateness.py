@@ -49,7 +49,11 @@ def missed_orders(arrivals: Arrivals) -> DataFrame:
 
 
 def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the orders whose fact rows the high-water mark passes over, to tell when a refresh is due."""
+    """List the orders for which the incrementally loaded fact lacks rows, and how many.
+
+    There is one row per order and run that brought such rows. `seen_before` tells additions to an order that
+    already had lines from orders that are late as a whole.
+    """
     return missed_orders(Arrivals(Dataset(spark, data_dir)))
 
 

@@ -54,7 +54,7 @@ def upsert_job(lines: DataFrame, landed_lines: DataFrame, warehouse: Warehouse)
 
 
 def match_job(lines: DataFrame, orders: DataFrame, warehouse: Warehouse, salts: int = MATCH_SALTS) -> StreamJob:
-    """Match lines with the order rows sent within an hour of them, whichever side arrives first.
+    """Join lines to the order rows sent within an hour of them, whichever arrives first.
 
     An outer join gives up on a line only when the watermark passes it, a week later. Until then the
     line is kept in `waiting_lines`; matches and lines given up on go to `settled_lines`. The two tables
@@ -149,13 +149,19 @@ def checks_job(lines: DataFrame, orders: DataFrame, products: DataFrame, warehou
 
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the lines that the source sent more than once, while keeping real amendments."""
+    """Turn the source's at-least-once feed of lines into one that has each message exactly once.
+
+    Rows are the same message if they differ in nothing but their delivery, so an amended line is a new one.
+    """
     replay = DeliveryReplay(Dataset(spark, data_dir))
     return replay.feed(dedup_job(replay.stream("delivered_lines"), Warehouse(spark)))
 
 
 def stream_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the current version of every line. An older version that comes late overwrites nothing."""
+    """Reduce the landed lines and all their delivered amendments to one up-to-date row per line.
+
+    The time of sending decides, not the time of arrival, so an old version that comes late overwrites nothing.
+    """
     dataset = Dataset(spark, data_dir)
     replay = DeliveryReplay(dataset)
     job = upsert_job(replay.stream("delivered_lines"), stage_lines(dataset.read), Warehouse(spark))
@@ -163,14 +169,20 @@ def stream_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the stream of lines with the stream of orders. A line without a match has a null order."""
+    """Give each delivered line its buyer, from the order rows sent within an hour of it.
+
+    A line appears once per matching order row, or once with a null order if there is none.
+    """
     replay = DeliveryReplay(Dataset(spark, data_dir))
     job = match_job(replay.stream("delivered_lines"), replay.stream("delivered_orders"), Warehouse(spark))
     return replay.feed(job)
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count incoming lines and reorders per UTC hour and department."""
+    """Feed a live demand board with the lines and reorders of each department per UTC hour of sending.
+
+    Lines of unknown products are left out. A late line is added to the hour in which it was sent.
+    """
     dataset = Dataset(spark, data_dir)
     replay = DeliveryReplay(dataset)
     job = demand_job(replay.stream("delivered_lines"), dataset.read("raw_products"), Warehouse(spark))
@@ -178,7 +190,10 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_line_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count bad flags, unknown products and unknown orders in each delivery, before any build sees it."""
+    """Catch a faulty delivery on arrival, by its bad flags, unknown products and unknown orders.
+
+    An order is known if it was landed, or came with the same or an earlier delivery.
+    """
     dataset = Dataset(spark, data_dir)
     replay = DeliveryReplay(dataset)
     orders, products = Arrivals(dataset).orders, dataset.read("raw_products")

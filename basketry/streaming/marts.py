@@ -37,7 +37,11 @@ def _arriving_lines_and_orders(dataset: Dataset) -> tuple[DataFrame, DataFrame]:
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append lines to the fact as their files arrive, with no high-water mark to lose the late ones."""
+    """Bring the live fact up to date with the line files that have arrived since the last call.
+
+    Progress is tracked by file rather than by order id, so a late line for an old order is stored like any
+    other.
+    """
     job = fact_job(*_arriving_lines_and_orders(Dataset(spark, data_dir)), Warehouse(spark, warehouse_dir))
     job.catch_up()
     return job.read()
@@ -46,14 +50,20 @@ def stream_fact_append(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def stream_user_product_features(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep the user-product features current as line files arrive, in any order."""
+    """Bring the live features up to date with the line files that have arrived since the last call.
+
+    The result equals a feature mart built at once, however the lines were divided over files.
+    """
     job = features_job(*_arriving_lines_and_orders(Dataset(spark, data_dir)), Warehouse(spark, warehouse_dir))
     job.catch_up()
     return job.read()
 
 
 def stream_dim_user(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep the user dimension and its segments current as order files arrive, in any order."""
+    """Bring the live user dimension up to date with the order files that have arrived since the last call.
+
+    An order that is sent again in a later file still counts once.
+    """
     job = users_job(table_stream(Dataset(spark, data_dir), "raw_orders"), Warehouse(spark, warehouse_dir))
     job.catch_up()
     return job.read()

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from basketry.sources.schemas import RAW_TABLES, SCHEMAS
 
@@ -58,8 +58,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns and rows, in any row order. Doubles may differ in their last digits."""
-    assert actual.column_names == expected.column_names
+    """The same columns, types and rows, in any row order. Doubles may differ in their last digits."""
+    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
     exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
     found, wanted = (
         in_order(row.values() for row in table.select(exact_first).to_pylist()) for table in (actual, expected)
