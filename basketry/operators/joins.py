@@ -24,6 +24,11 @@ def attach(rows: DataFrame, per_key: DataFrame, key: str, keep_unmatched: bool =
     return kept.withColumn(key, own.bitwiseOR(0)).drop("_found")
 
 
+def sharing_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs among `others`: a semi join that copes with a hot key on either side."""
+    return attach(rows, others.select(key).distinct(), key)
+
+
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known number is small, and leave them to a shuffle if not."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows

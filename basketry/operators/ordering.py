@@ -6,30 +6,45 @@ per slice, and one summary row per slice carries counts, sums and last values ac
 points only balance the work: the result is exact wherever they fall.
 """
 
-import json
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-SLICE_ROWS = 50_000
+# A group is cut once it fills MIN_SLICES slices. Slices grow beyond their usual size to stay within MAX_SLICES.
+SLICE_ROWS = 5_000
+MIN_SLICES = 4
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 8
 
 
+@dataclass(frozen=True)
+class Slicing:
+    """Which rows are in an oversized group, their `position` in it, and the positions at which to cut."""
+
+    is_oversized: Column
+    position: Column
+    cuts: list[float]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, which never falls along a group, and is 0 throughout a group of ordinary size."""
+        splits = [-math.inf, *self.cuts, math.inf]
+        buckets = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket", handleInvalid="keep")
+        return buckets.transform(rows.withColumn("_position", self.position)).select(
+            *rows.columns, F.when(self.is_oversized, F.col("_bucket").cast("int")).otherwise(0).alias("_slice")
+        )
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Rows grouped by `key` (all in one group if it is None) and sorted by the `order` columns."""
 
     key: str | None
     order: tuple[str, ...]
-    cuts: tuple[tuple, ...] = ()
-
-    @property
-    def _keys(self) -> list[str]:
-        return [self.key] if self.key else []
+    slicing: Slicing | None = None
 
     def scan(
         self,
@@ -50,7 +65,7 @@ class Ordering:
         columns and values must not be null, and the order columns must tell the rows of a group apart.
         """
         running, totals, previous, first = running or {}, totals or {}, previous or {}, first or {}
-        group = [*self._keys, *within]
+        group = [self.key, *within] if self.key else list(within)
 
         def windowed(frame: DataFrame, partition: Sequence[str]) -> DataFrame:
             ordered = Window.partitionBy(*partition).orderBy(*self.order)
@@ -65,14 +80,14 @@ class Ordering:
                 *(F.first(value).over(so_far).alias(name) for name, value in first.items()),
             )
 
-        if not self.cuts:
+        if self.slicing is None:
             return windowed(rows, group)
 
-        sliced = rows.withColumn("_slice", self._slice_number(rows))
+        sliced = self.slicing.apply(rows)
         one_slice = [*group, "_slice"]
         additive = {place: F.lit(1), **running}
         summaries = (
-            sliced.where(self._is_cut())
+            sliced.where(self.slicing.is_oversized)
             .groupBy(*one_slice)
             .agg(
                 *(F.sum(value).alias(name) for name, value in {**additive, **totals}.items()),
@@ -102,40 +117,34 @@ class Ordering:
             .select(*rows.columns, *additive, *totals, *previous, *first)
         )
 
-    def _is_cut(self) -> Column:
-        return F.col(self.key).isin(sorted({cut[0] for cut in self.cuts})) if self.key else F.lit(True)
-
-    def _slice_number(self, rows: DataFrame) -> Column:
-        """How many cut points lie at or before the row, found by binary search."""
-        names = [*self._keys, *self.order]
-        listed = json.dumps([dict(zip(names, cut)) for cut in self.cuts])
-        cuts = F.from_json(F.lit(listed), ArrayType(rows.select(*names).schema))
-        strides = [1 << power for power in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + stride) <= F.struct(*names)
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.when(self._is_cut(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
-
 
 def plan_ordering(rows: DataFrame, key: str | None, order: Sequence[str]) -> Ordering:
     """Measure the groups of `rows` and choose where to cut those that are too large for one task.
 
-    This evaluates `rows`, so they should be a scan or already materialized. What comes back from the
-    cluster is bounded by MAX_SLICES times SAMPLES_PER_SLICE keys, whatever the size of the input.
+    `order` is one numeric column, or an integer column and a numeric tie-breaker. This evaluates `rows`,
+    so they should be a scan or already materialized. What comes back from the cluster is bounded by
+    MAX_SLICES times SAMPLES_PER_SLICE numbers, whatever the size of the input.
     """
-    keys = [key] if key else []
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    oversized = sizes.where(F.col("_rows") > SLICE_ROWS).orderBy(F.desc("_rows")).take(MAX_SLICES)
+    ordering, size = Ordering(key, tuple(order)), F.col("_rows")
+    tie_breaker = F.col(order[-1]).cast("double")
+    groups = rows.groupBy(*([key] if key else [])).agg(
+        F.count("*").alias("_rows"), F.min(tie_breaker).alias("_low"), F.max(tie_breaker).alias("_high")
+    )
+    oversized = groups.where(size > MIN_SLICES * SLICE_ROWS).orderBy(size.desc()).take(MAX_SLICES)
     if not oversized:
-        return Ordering(key, tuple(order))
-    slice_rows = max(SLICE_ROWS, sum(group["_rows"] for group in oversized) // MAX_SLICES)
-    if key:
-        rows = rows.where(F.col(key).isin([group[key] for group in oversized if group["_rows"] > slice_rows]))
-    sample = rows.select(*keys, *order).sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0).collect()
-    cuts = sorted(map(tuple, sample))[SAMPLES_PER_SLICE // 2 :: SAMPLES_PER_SLICE]
-    return Ordering(key, tuple(order), tuple(cuts))
+        return ordering
+
+    is_oversized = F.col(key).isin([group[key] for group in oversized]) if key else F.lit(True)
+    position = F.col(order[0]).cast("double")
+    if len(order) > 1:
+        # The tie-breaker adds at most a half, so it never carries a row past the next integer.
+        low, high = min(group["_low"] for group in oversized), max(group["_high"] for group in oversized)
+        position += (tie_breaker - low) / (2 * (high - low) + 1)
+    slice_rows = max(SLICE_ROWS, sum(group["_rows"] for group in oversized) / MAX_SLICES)
+    sample = rows.where(is_oversized).select(position).sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+    positions = sorted(value for (value,) in sample.collect() if math.isfinite(value))
+    cuts = sorted(set(positions[SAMPLES_PER_SLICE // 2 :: SAMPLES_PER_SLICE]))
+    return replace(ordering, slicing=Slicing(is_oversized, position, cuts)) if cuts else ordering
 
 
 def histogram_median(histogram: DataFrame, key: str, value: str, weight: str) -> DataFrame:

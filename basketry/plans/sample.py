@@ -11,7 +11,7 @@ from basketry.models.marts import FEATURES
 from basketry.models.sales import Sales, unpack_baskets
 from basketry.models.staging import LINE_TABLES, stage_lines
 from basketry.operators.frames import row_counts, stack
-from basketry.operators.joins import attach
+from basketry.operators.joins import attach, sharing_key
 from basketry.operators.sampling import KeyDraw
 from basketry.plans.daily import run_daily
 from basketry.plans.exports import read_export, scratch_export, write_export
@@ -47,15 +47,13 @@ def sample_tables(
     """Draw users, then follow the foreign keys through the six raw tables with semi joins."""
     users = draw_users(tables["raw_orders"], n_users, seed)
     orders = materialize(tables["raw_orders"].join(users, "user_id", "left_semi"))
-    lines = materialize(stage_lines(tables.__getitem__).join(orders, "order_id", "left_semi"))
-    products = materialize(
-        tables["raw_products"].join(lines.select("product_id").distinct(), "product_id", "left_semi")
-    )
+    lines = materialize(sharing_key(stage_lines(tables.__getitem__), orders, "order_id"))
+    products = materialize(sharing_key(tables["raw_products"], lines, "product_id"))
     sample = {
         "raw_orders": orders,
         "raw_products": products,
-        "raw_aisles": tables["raw_aisles"].join(products, "aisle_id", "left_semi"),
-        "raw_departments": tables["raw_departments"].join(products, "department_id", "left_semi"),
+        "raw_aisles": sharing_key(tables["raw_aisles"], products, "aisle_id"),
+        "raw_departments": sharing_key(tables["raw_departments"], products, "department_id"),
         **{name: lines.where(F.col("source_eval_set") == split) for split, name in LINE_TABLES.items()},
     }
     return {raw.name: sample[raw.name].select(*raw.schema.names) for raw in RAW_TABLES}

@@ -5,6 +5,7 @@ Fields bind to columns by header name, whatever its case. Only an empty field is
 """
 
 import csv
+import logging
 import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from basketry.sources import files
-from basketry.sources.csv_records import FIELD_FAULTS, has_open_quote, inferred_type, record_fault
+from basketry.sources.csv_lines import lines_are_records, rejoin_records
+from basketry.sources.csv_records import FIELD_FAULTS, inferred_type, record_fault, split_fields
 from basketry.sources.schemas import TEXT
 
 # Holds the text of a record whose field count differs from the header's, and null otherwise.
@@ -29,6 +31,8 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 SMALL_PARTS = 1000
 SMALL_PART_BYTES = 32 * 1024 * 1024
 
+log = logging.getLogger(__name__)
+
 
 class MalformedFileError(ValueError):
     """A CSV file cannot be read as the table that it is declared to be."""
@@ -66,31 +70,46 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return []
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is large enough to share between tasks, and cutting it at line ends is safe.
-
-    It is not if a quoted field runs over a line end, or if a line holds only white space, which
-    Spark's line-by-line parser would pass over instead of reporting.
-    """
+def _is_small(spark: SparkSession, path: str) -> bool:
     sizes = [size for _, size in islice(files.data_files(spark, path), SMALL_PARTS + 1)]
-    if len(sizes) <= SMALL_PARTS and max(sizes) <= SMALL_PART_BYTES:
-        return False
-    line = F.col("value")
-    only_white_space = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
-    return spark.read.text(path, recursiveFileLookup=True).where(has_open_quote(line) | only_white_space).isEmpty()
+    return len(sizes) <= SMALL_PARTS and max(sizes) <= SMALL_PART_BYTES
+
+
+def _parse_file(spark: SparkSession, path: str, header: list[str], whole_parts: bool) -> DataFrame:
+    """Spark's own parser. With pruning, it would skip unused fields and not notice a wrong field count."""
+    return (
+        spark.read.schema(StructType([StructField(name, TEXT) for name in (*header, MISFIT)]))
+        .options(**DIALECT, columnNameOfCorruptRecord=MISFIT, columnPruning=False, enforceSchema=False)
+        .csv(path, multiLine=whole_parts, recursiveFileLookup=True)
+    )
+
+
+def _parse_records(records: DataFrame, header: list[str]) -> DataFrame:
+    """Split rejoined records. The header of a part stays in as a misfit if it differs from the first."""
+    record, fields, is_header = F.col("record"), F.col("fields"), F.col("is_header")
+    return (
+        records.where(~is_header | (split_fields(F.lower(record)) != F.lit(header)))
+        .withColumn("fields", split_fields(record))
+        .select(
+            *(F.nullif(F.get(fields, index), F.lit("")) for index in range(len(header))),
+            F.when(is_header | (F.size(fields) != len(header)), record),
+        )
+    )
 
 
 def open_csv(spark: SparkSession, path: str) -> CsvFile:
-    """Read a CSV file as text. A part with another header than the rest fails the read."""
+    """Read a CSV file as text, sharing it between tasks if it is large."""
     header = read_header(spark, path)
     if not header or not all(header) or len(set(header)) < len(header):
         raise MalformedFileError(f"{path}: the header is missing, or has an empty or repeated name")
-    # With pruning, the parser would skip unused fields and not notice a wrong field count.
-    rows = (
-        spark.read.schema(StructType([StructField(name, TEXT) for name in (*header, MISFIT)]))
-        .options(**DIALECT, columnNameOfCorruptRecord=MISFIT, columnPruning=False, enforceSchema=False)
-        .csv(path, multiLine=not _should_split(spark, path), recursiveFileLookup=True)
-    )
+    small = _is_small(spark, path)
+    if small or lines_are_records(spark, path):
+        rows = _parse_file(spark, path, header, whole_parts=small)
+    elif (records := rejoin_records(spark, path)) is not None:
+        rows = _parse_records(records, header)
+    else:
+        log.warning("the quotes in %s do not pair up, so each of its parts is read by one task", path)
+        rows = _parse_file(spark, path, header, whole_parts=True)
     columns = [f"field_{index}" for index in range(len(header))]
     return CsvFile(path, rows.toDF(*columns, MISFIT), dict(zip(header, map(F.col, columns))))
 

@@ -4,6 +4,8 @@ Each `*_job` takes streams from any source. Each `stream_*` function replays the
 through one of them, into a scratch warehouse, and returns what the job has stored.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from basketry.models.arrivals import Arrivals
 from basketry.models.expectations import REORDER_FLAGS
 from basketry.models.staging import stage_lines
 from basketry.operators.frames import greatest_per_key, stack_padded
-from basketry.operators.joins import attach
+from basketry.operators.joins import attach, sharing_key
+from basketry.operators.steps import side_by_side
 from basketry.operators.upserts import KeyedTable
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import LINE
@@ -88,11 +91,13 @@ def match_job(lines: DataFrame, orders: DataFrame, warehouse: Warehouse, salts:
         rows = materialize(rows)
         decided = rows.where("is_outcome").drop("is_outcome")
         undecided = rows.where("not is_outcome").drop("is_outcome")
-        settled.append(decided, batch)
+        writes = [partial(settled.append, decided, batch)]
         if not waiting.has_batch(batch):
             if waiting.exists():
                 undecided = undecided.unionByName(waiting.read())
-            waiting.replace(undecided.join(decided, ["order_id", "line_sent_at"], "left_anti"), batch)
+            still_waiting = undecided.join(decided, ["order_id", "line_sent_at"], "left_anti")
+            writes.append(partial(waiting.replace, still_waiting, batch))
+        side_by_side(warehouse.spark, writes)
 
     return StreamJob(events, settled, store_batch, lambda: settled.read().unionByName(waiting.read()))
 
@@ -126,7 +131,7 @@ def checks_job(lines: DataFrame, orders: DataFrame, products: DataFrame, warehou
 
     def store_batch(rows: DataFrame, batch: int) -> None:
         # Narrowing the orders to those of the batch spares shuffling their whole history each time.
-        relevant = orders.join(rows, "order_id", "left_semi")
+        relevant = sharing_key(orders, rows, "order_id")
         known = relevant.groupBy("order_id").agg(F.min("run_no").alias("known_since"))
         known_in_time = F.col("known_since") <= F.col("delivery_no")
         with_order = attach(rows, known, "order_id", keep_unmatched=True)
@@ -138,8 +143,9 @@ def checks_job(lines: DataFrame, orders: DataFrame, products: DataFrame, warehou
                 (~known_in_time.eqNullSafe(True)).alias("unknown_order"),
             )
         )
-        offenders.append(assessed.where(is_bad), batch)
-        counts.append(assessed.groupBy("delivery_no").agg(*(n.alias(name) for name, n in measures.items())), batch)
+        tallies = assessed.groupBy("delivery_no").agg(*(n.alias(name) for name, n in measures.items()))
+        writes = [partial(offenders.append, assessed.where(is_bad), batch), partial(counts.append, tallies, batch)]
+        side_by_side(warehouse.spark, writes)
 
     def read() -> DataFrame:
         totals = counts.read().groupBy("delivery_no").agg(*(F.sum(name).alias(name) for name in measures))

@@ -8,6 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
+from basketry.operators import ordering
 from basketry.operators.frames import local_frame
 from basketry.plans.exports import read_export, scratch_export
 from basketry.plans.inspection import scan_archived_files
@@ -31,6 +32,7 @@ def csv_file(tmp_path):
 @pytest.fixture
 def split_small_files(monkeypatch, configure):
     monkeypatch.setattr(csv_files, "SMALL_PART_BYTES", 0)
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 50)
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
 
 
@@ -66,7 +68,7 @@ def test_writing_replaces_the_earlier_output_but_only_on_success(spark, tmp_path
 
 
 def test_fields_bind_by_name_despite_case_byte_order_mark_and_windows_line_ends(spark, csv_file):
-    path = csv_file('﻿AISLE,extra,"Aisle_ID"\r\n007,x,1\r\n\r\n"",y,2\r\n')
+    path = csv_file('\N{BYTE ORDER MARK}AISLE,extra,"Aisle_ID"\r\n007,x,1\r\n\r\n"",y,2\r\n')
     assert rows_of(csv_files.read_typed(spark, path, AISLE)) == [(1, "007"), (2, None)]
 
 
@@ -101,9 +103,28 @@ def test_a_large_file_is_shared_between_tasks(spark, csv_file, split_small_files
     assert rows_of(rows) == [(1, 'a, "b"')] * 500
 
 
-def test_a_large_file_is_not_cut_inside_a_quoted_line_break(spark, csv_file, split_small_files):
-    rows = csv_files.read_typed(spark, csv_file("aisle_id,aisle\n" + '1,"a\n2,b"\n' * 500), AISLE)
-    assert rows_of(rows) == [(1, "a\n2,b")] * 500
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_quoted_line_breaks_is_shared_too(spark, tmp_path, split_small_files, caplog, line_end):
+    expected = list(enumerate([None, "a\n2,b", '"\n"', *AWKWARD_TEXT[:-1]] * 20))
+    with open(tmp_path / "aisles.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC).writerows([AISLE.names, *expected])
+    assert rows_of(csv_files.read_typed(spark, file.name, AISLE)) == expected
+    assert "one task" not in caplog.text
+
+
+def test_stray_quotes_beside_line_breaks_are_not_taken_for_a_field(spark, csv_file, split_small_files, caplog):
+    path = csv_file('aisle_id,aisle\n1,9" pie\n2,"a\nb"\n3,12" pie\n')
+    assert rows_of(csv_files.read_typed(spark, path, AISLE)) == [(1, '9" pie'), (2, "a\nb"), (3, '12" pie')]
+    assert "one task" in caplog.text
+
+
+def test_rejoined_parts_must_share_their_header(spark, tmp_path, split_small_files):
+    (tmp_path / "part-1").write_text('aisle_id,aisle\n1,"a\nb"\n')
+    (tmp_path / "part-2").write_text("AISLE_ID,Aisle\n2,c\n")
+    assert rows_of(csv_files.read_typed(spark, str(tmp_path), AISLE)) == [(1, "a\nb"), (2, "c")]
+    (tmp_path / "part-3").write_text("aisle,aisle_id\n3,4\n")
+    with pytest.raises(PySparkException, match="bad record"):
+        csv_files.read_typed(spark, str(tmp_path), AISLE).collect()
 
 
 def test_inference_reads_the_whole_file_and_obeys_overrides(spark, csv_file):

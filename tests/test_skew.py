@@ -29,11 +29,18 @@ def test_a_sliced_scan_equals_a_plain_window(skewed, monkeypatch, key, within):
     order, value = ("number", "id"), F.col("value")
     wanted = {kind: {kind: value} for kind in ("running", "totals", "previous", "first")}
     sliced = ordering.plan_ordering(skewed, key, order)
-    assert len(sliced.cuts) > 10
+    assert len(sliced.slicing.cuts) > 10
     plain = ordering.Ordering(key, order)
     assert rows_of(sliced.scan(skewed, within=within, **wanted)) == rows_of(plain.scan(skewed, within=within, **wanted))
 
 
+def test_slices_keep_the_order_of_numbers_beyond_double_precision(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 20)
+    rows = spark.range(3000).selectExpr("shiftleft(id % 3 - 1, 53) + id % 41 - 20 AS number", "xxhash64(id) AS id")
+    scanned = ordering.plan_ordering(rows, None, ["number", "id"]).scan(rows)
+    assert [place for *_, place in rows_of(scanned)] == list(range(1, 3001))
+
+
 def test_no_task_sorts_a_whole_hot_group(skewed, monkeypatch, configure):
     monkeypatch.setattr(ordering, "SLICE_ROWS", 200)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

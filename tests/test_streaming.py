@@ -45,10 +45,10 @@ JOBS = {
 
 def stop_at_first_publish(monkeypatch, after: bool) -> None:
     """Make the job die when it first publishes: just before the rows show, or just after."""
-    publish = Table.publish
+    publish, allowed = Table.publish, iter([after])
 
     def dying_publish(*args, **kwargs):
-        if after:
+        if next(allowed, False):
             publish(*args, **kwargs)
         raise InterruptedError("stopped by the test")
 
