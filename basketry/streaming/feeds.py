@@ -16,6 +16,8 @@ FILES_PER_BATCH = 10_000
 
 def table_stream(dataset: Dataset, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files of a Parquet table as a stream with the declared schema, in batches of bounded size."""
+    if not files.exists(dataset.spark, dataset.parquet_path(name)):
+        raise FileNotFoundError(f"a stream follows Parquet files, but there is no {dataset.parquet_path(name)}")
     # A stream source takes a folder or a pattern. The braces let it follow a single file as well.
     pattern = dataset.parquet_path(f"{{{name}}}")
     reader = dataset.spark.readStream.schema(SCHEMAS[name])
