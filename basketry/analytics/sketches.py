@@ -46,7 +46,8 @@ def approx_cumulative_reach(spark: SparkSession, data_dir: str, warehouse_dir: s
     """
     table = Warehouse(spark, warehouse_dir).table("aisle_buyer_sketches")
     arrivals = Arrivals(Dataset(spark, data_dir))
-    lines = arrivals.lines.withColumnRenamed("run_no", "line_run")
+    per_run = arrivals.lines.groupBy("order_id", F.col("run_no").alias("line_run"))
+    lines = per_run.agg(F.collect_set("product_id").alias("products"))
     orders = arrivals.orders.select("order_id", "user_id", F.col("run_no").alias("order_run")).distinct()
     last_run = table.read().agg(F.max("run_no")).first()[0] if table.exists() else None
     new_line, new_order = (F.col(run) > (-1 if last_run is None else last_run) for run in ("line_run", "order_run"))
@@ -54,7 +55,8 @@ def approx_cumulative_reach(spark: SparkSession, data_dir: str, warehouse_dir: s
         lines.where(new_line)
         .join(orders, "order_id")
         .unionByName(lines.where(~new_line).join(orders.where(new_order), "order_id"))
-        .withColumn("run_no", F.greatest("line_run", "order_run"))
+        .select("user_id", F.greatest("line_run", "order_run"), F.explode("products"))
+        .toDF("user_id", "run_no", "product_id")
     )
     table.append(
         Sales(spark, data_dir)

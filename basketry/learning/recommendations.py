@@ -85,7 +85,7 @@ def recommend(users: DataFrame, scores: DataFrame, by: str = "score") -> DataFra
 def _compare(sales: Sales, model: DataFrame, baseline: DataFrame) -> dict[str, list[int]]:
     """The hits among the train lines, and the number of distinct products, of two sets of recommendations."""
     key = ["user_id", "product_id"]
-    bought_next = sales.with_order(sales.read("raw_order_products_train"), "user_id").select(*key).distinct()
+    bought_next = sales.purchases("user_id", lines=sales.read("raw_order_products_train")).select(*key).distinct()
     rivals = {"model": model, "baseline": baseline}
     per_product = (
         stack_tagged(rivals, "rival")
@@ -109,7 +109,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, warehouse_dir: s
     products.
     """
     sales, warehouse = Sales(spark, data_dir), Warehouse(spark, warehouse_dir)
-    history = sales.with_order(sales.read("raw_order_products_prior"), "user_id")
+    history = sales.purchases("user_id", lines=sales.read("raw_order_products_prior"))
     histories, seen = materialize_measured(
         history.groupBy("user_id").agg(F.collect_set("product_id").alias("owned")), users=F.count("*")
     )

@@ -13,7 +13,7 @@ from basketry.functions.numbers import or_zero
 from basketry.learning import targets as task
 from basketry.learning.evaluation import areas_under_roc, report_quality
 from basketry.learning.linear import LinearModel
-from basketry.models.sales import Sales, gather_baskets, unpack_baskets
+from basketry.models.sales import Sales, unpack_baskets
 from basketry.operators.frames import stack_tagged
 from basketry.operators.joins import attach
 from basketry.operators.steps import side_by_side
@@ -32,13 +32,13 @@ PRODUCT_PRIOR = 10
 def candidate_histories(sales: Sales, targets: DataFrame) -> DataFrame:
     """One row per user and product bought before the target: totals of the pair, user and product."""
     orders = task.aged_orders(sales, targets)
-    baskets = gather_baskets(sales.read("raw_order_products_prior"))
+    baskets = sales.with_basket(orders, lines=sales.read("raw_order_products_prior"))
 
     def remembered(prefix: str) -> list[Column]:
         return [F.sum(F.pow(keep, F.col("age") - 1)).alias(f"{prefix}_{name}") for name, keep in MEMORIES.items()]
 
     pairs = materialize(
-        unpack_baskets(baskets.join(orders.hint("merge"), "order_id"))
+        unpack_baskets(baskets)
         .groupBy("user_id", "product_id")
         .agg(
             F.count("*").alias("bought"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from basketry.functions.numbers import or_zero
 from basketry.models import marts
 from basketry.models.sales import ORDER_SEQUENCE, Sales
-from basketry.operators.frames import greatest_per_key
-from basketry.operators.joins import attach
+from basketry.operators.frames import greatest_per_key, stack
+from basketry.operators.joins import attach, split_hot_keys
 from basketry.sources.scratch import materialize
 
 # One user in this many is held out of fitting, to measure the models on.
@@ -79,11 +79,9 @@ def score_baskets(sales: Sales, forecasts: DataFrame) -> DataFrame:
 
 def last_baskets(sales: Sales, targets: DataFrame) -> DataFrame:
     """Each target with the `product_ids` of the last basket in its user's history; null without one."""
-    prior = sales.read("raw_order_products_prior")
-    filled = earlier_orders(sales, targets).join(prior.select("order_id").distinct(), "order_id", "left_semi")
-    last = greatest_per_key(filled, ["user_id"], ORDER_SEQUENCE).select("order_id", "user_id")
-    baskets = attach(prior, last, "order_id").groupBy("user_id").agg(F.collect_set("product_id").alias("product_ids"))
-    return targets.select("user_id", "target_order_id").join(baskets, "user_id", "left")
+    history = sales.with_basket(earlier_orders(sales, targets), lines=sales.read("raw_order_products_prior"))
+    last = greatest_per_key(history, ["user_id"], ORDER_SEQUENCE).selectExpr("user_id", "products AS product_ids")
+    return targets.select("user_id", "target_order_id").join(last, "user_id", "left")
 
 
 def reorder_labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +91,9 @@ def reorder_labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     the product, and is null where its lines are withheld.
     """
     sales = Sales(spark, data_dir)
-    history = attach(sales.read("raw_order_products_prior"), earlier_orders(sales, target_orders(sales)), "order_id")
+    orders = materialize(earlier_orders(sales, target_orders(sales)))
+    pieces = split_hot_keys(sales.read("raw_order_products_prior"), orders, "order_id")
+    history = stack(attach(*piece, "order_id") for piece in pieces)
     grain = (*marts.USER_PRODUCT, "target_order_id", "eval_set")
     features = marts.features_from_totals(marts.feature_totals(history, grain), grain).drop("user_product_key")
     return with_label(sales, features).select(*features.columns, "label")

@@ -102,8 +102,8 @@ def purchase_sequences(spark: SparkSession, data_dir: str, support: Support = SE
     Each step lies in a later order than the one before, with any orders in between, and a product may recur.
     """
     sales = Sales(spark, data_dir)
-    filled_orders = sales.read("raw_orders").join(sales.lines.select("order_id").distinct(), "order_id", "left_semi")
+    filled_orders = sales.orders("user_id").join(sales.lines.select("order_id").distinct(), "order_id", "left_semi")
     n_users = filled_orders.select("user_id").distinct().count()
     min_users = support.min_count(n_users)
-    purchases = sales.with_order(without_rare_products(sales.lines, min_users), "user_id", "order_number")
+    purchases = sales.purchases("user_id", "order_number", lines=without_rare_products(sales.lines, min_users))
     return frequent_sequences(purchases, min_users).withColumn("support", F.col("n_users") / n_users)

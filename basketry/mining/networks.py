@@ -55,6 +55,6 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     The figures of a reported pair are exact. A pair just at the threshold is missed one time in a hundred.
     """
     sales = Sales(spark, data_dir)
-    bought = sales.with_order(sales.lines, "user_id").groupBy("user_id").agg(F.collect_set("product_id"))
+    bought = sales.purchases("user_id").groupBy("user_id").agg(F.collect_set("product_id"))
     pairs = similar_sets(bought.toDF("id", "members"), SIMILAR_MIN_PRODUCTS, SIMILAR_MIN_JACCARD)
     return pairs.toDF("user_a", "user_b", "shared_products", "jaccard")

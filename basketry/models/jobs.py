@@ -7,6 +7,7 @@ Marts are stored in the warehouse at `warehouse_dir`, or in a scratch warehouse,
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.models import catalog, marts, staging
+from basketry.operators.joins import split_hot_keys
 from basketry.sources.dataset import Dataset
 from basketry.sources.warehouse import Warehouse
 
@@ -61,7 +62,7 @@ def fact_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     A repeated order row repeats its lines. `date_key` is null for an hour outside 0 to 23.
     """
     read = Dataset(spark, data_dir).read
-    fact = marts.clustered_fact(staging.stage_lines(read), staging.stage_orders(read))
+    fact = marts.clustered_fact(split_hot_keys(staging.stage_lines(read), staging.stage_orders(read), "order_id"))
     return Warehouse(spark, warehouse_dir).store(marts.FACT, fact)
 
 
@@ -74,7 +75,7 @@ def fct_user_product_features(
     supplied.
     """
     read = Dataset(spark, data_dir).read
-    fact = marts.order_fact(staging.stage_lines(read), staging.stage_orders(read))
+    fact = marts.balanced_fact(staging.stage_lines(read), staging.stage_orders(read))
     return Warehouse(spark, warehouse_dir).store(marts.FEATURES, marts.user_product_features(fact))
 
 

@@ -18,6 +18,8 @@ from basketry.functions.labels import (
     time_of_day_bucket,
 )
 from basketry.functions.numbers import rounded_mean, rounded_quotient
+from basketry.operators.frames import stack
+from basketry.operators.joins import JoinPieces, split_hot_keys
 
 FACT = "fact_orders"
 FEATURES = "fct_user_product_features"
@@ -111,9 +113,18 @@ def order_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(slotted, "order_id").withColumn("order_product_key", key).select(*FACT_COLUMNS)
 
 
-def clustered_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The fact as it is stored. A merge join leaves each file sorted by order, which compresses well."""
-    return order_fact(lines, orders.hint("merge"))
+def balanced_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The fact of tables at rest, with the rows of any hot order left spread over their tasks."""
+    return stack(order_fact(*piece) for piece in split_hot_keys(lines, orders, "order_id"))
+
+
+def clustered_fact(pieces: JoinPieces) -> DataFrame:
+    """The fact as it is stored, from (lines, orders) split by `split_hot_keys`.
+
+    A merge join of the ordinary orders leaves each file sorted by order, which compresses well.
+    """
+    (lines, orders), *hot_pieces = pieces
+    return stack(order_fact(*piece) for piece in [(lines, orders.hint("merge")), *hot_pieces])
 
 
 def feature_totals(fact: DataFrame, grain: tuple[str, ...] = USER_PRODUCT) -> DataFrame:
@@ -168,5 +179,5 @@ def dimensions(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def mart_models(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five marts as queries over the staging models, without storing them."""
-    fact = order_fact(staged["stg_order_products"], staged["stg_orders"])
+    fact = balanced_fact(staged["stg_order_products"], staged["stg_orders"])
     return {**dimensions(staged), FACT: fact, FEATURES: user_product_features(fact)}

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.models.staging import stage_lines
-from basketry.operators.joins import attach
+from basketry.operators.frames import stack
+from basketry.operators.joins import attach, split_hot_keys
 from basketry.operators.ordering import Ordering, plan_ordering
 from basketry.sources.dataset import Dataset
 
@@ -61,20 +62,24 @@ class Sales:
         """One row per catalog product: its id and the named columns."""
         return self.read("raw_products").select("product_id", *columns).distinct()
 
-    def with_order(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add columns of each row's order, and leave out rows of unknown orders."""
-        return attach(rows, self.orders(*columns), "order_id")
+    def with_order(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """Add columns of each line's order, and leave out lines of unknown orders. Repeated lines stay."""
+        pieces = split_hot_keys(lines, self.read("raw_orders").select("order_id", *columns), "order_id")
+        return stack(attach(rows, orders.dropDuplicates(["order_id"]), "order_id") for rows, orders in pieces)
 
     def with_product(self, rows: DataFrame, *columns: str, keep_unknown: bool = False) -> DataFrame:
         """Add catalog columns of each row's product. Unknown products get nulls, or are left out."""
         return attach(rows, self.products(*columns), "product_id", keep_unknown)
 
-    def with_basket(self, orders: DataFrame, keep_empty: bool = False) -> DataFrame:
-        """Add `products` and `reorders` to one row per order. Orders without lines get nulls, or go."""
+    def with_basket(self, orders: DataFrame, keep_empty: bool = False, lines: DataFrame | None = None) -> DataFrame:
+        """Add `products` and `reorders`, from all lines or the given ones, to one row per order.
+
+        Orders without lines get nulls, or are left out.
+        """
         # Both sides are already partitioned by order and grow with the data: nothing to broadcast.
-        baskets = gather_baskets(self.lines).hint("merge")
+        baskets = gather_baskets(self.lines if lines is None else lines).hint("merge")
         return orders.join(baskets, "order_id", "left" if keep_empty else "inner")
 
-    def purchases(self, *order_columns: str) -> DataFrame:
+    def purchases(self, *order_columns: str, lines: DataFrame | None = None) -> DataFrame:
         """One row per known order and product in it, with `is_reorder` and the named order columns."""
-        return unpack_baskets(self.with_basket(self.orders(*order_columns)))
+        return unpack_baskets(self.with_basket(self.orders(*order_columns), lines=lines))

@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.frames import stack_tagged
+from basketry.sources.scratch import materialize
+
 BROADCAST_ROWS = 1_000_000
 
+# A key is hot from about this many rows, which a sample shows as so many hits.
+HOT_KEY_ROWS = 20_000
+HOT_KEY_HITS = 20
+MAX_HOT_KEYS = 1000
+
+JoinPieces = list[tuple[DataFrame, DataFrame]]
+
 
 def attach(rows: DataFrame, per_key: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:
     """Add the columns of `per_key`, which has one row per integer key, to the many `rows` of each key.
@@ -29,6 +39,29 @@ def sharing_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return attach(rows, others.select(key).distinct(), key)
 
 
+def split_hot_keys(left: DataFrame, right: DataFrame, key: str) -> JoinPieces:
+    """Divide the two scans of an inner join into pieces that can be joined one by one, ordinary keys first.
+
+    Adaptive execution goes by compressed bytes, so it underrates a key whose rows are copies of each
+    other. A sample finds such keys by their number of rows. Their few partners are materialized, which
+    lets Spark broadcast them, and the hot rows are joined where they lie.
+    """
+    keys = stack_tagged({"left": left.select(key), "right": right.select(key)}, "side")
+    hits = keys.sample(min(1.0, HOT_KEY_HITS / HOT_KEY_ROWS), seed=0).groupBy(key, "side").count()
+    hottest = hits.where(F.col("count") >= HOT_KEY_HITS).dropna().orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    heavier_side = {row[key]: row.side for row in reversed(hottest)}
+    if not heavier_side:
+        return [(left, right)]
+
+    is_ordinary = ~F.col(key).isin(list(heavier_side))
+    pieces = [(left.where(is_ordinary), right.where(is_ordinary))]
+    for side in sorted(set(heavier_side.values())):
+        is_hot = F.col(key).isin([value for value, heavier in heavier_side.items() if heavier == side])
+        hot_left, hot_right = left.where(is_hot), right.where(is_hot)
+        pieces.append((hot_left, materialize(hot_right)) if side == "left" else (materialize(hot_left), hot_right))
+    return pieces
+
+
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known number is small, and leave them to a shuffle if not."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows

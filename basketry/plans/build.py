@@ -9,6 +9,7 @@ from basketry.models import marts
 from basketry.models.catalog import TABLES
 from basketry.models.staging import STAGING_MODELS, TableReader, staging_view
 from basketry.operators.frames import local_frame, row_counts
+from basketry.operators.joins import split_hot_keys
 from basketry.operators.loading import Load, load_above_mark
 from basketry.operators.steps import side_by_side
 from basketry.sources.dataset import Dataset
@@ -32,14 +33,12 @@ def build_marts(
 ) -> dict[str, DataFrame]:
     """Store the five marts and return them. The dimensions are written while the fact loads."""
     dimensions = marts.dimensions(staged)
-    fact = marts.clustered_fact(staged["stg_order_products"], staged["stg_orders"])
-    side_by_side(
-        warehouse.spark,
-        [
-            partial(build_fact_and_features, warehouse, fact, full_refresh),
-            *(partial(warehouse.store, name, rows) for name, rows in dimensions.items()),
-        ],
-    )
+
+    def build_fact() -> None:
+        pieces = split_hot_keys(staged["stg_order_products"], staged["stg_orders"], "order_id")
+        build_fact_and_features(warehouse, marts.clustered_fact(pieces), full_refresh)
+
+    side_by_side(warehouse.spark, [build_fact, *(partial(warehouse.store, *named) for named in dimensions.items())])
     return {name: warehouse.read(name) for name in (*dimensions, marts.FACT, marts.FEATURES)}
 
 

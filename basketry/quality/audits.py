@@ -11,7 +11,6 @@ from basketry.functions.numbers import or_zero
 from basketry.models.sales import Sales
 from basketry.models.staging import LINE_TABLES
 from basketry.operators.frames import local_frame, stack, stack_padded
-from basketry.operators.joins import attach
 from basketry.sources.dataset import Dataset
 
 # The measures of the row count audit, in the order of its columns.
@@ -33,6 +32,15 @@ def _broken_rules(rules: Mapping[str, Column]) -> Column:
     return F.explode(F.array_compact(names)).alias("rule")
 
 
+def _orders_by_split(lines: DataFrame) -> DataFrame:
+    """Per order id, its number of lines in each split, named after the split, and `<split>_products`."""
+    in_split = {split: F.when(F.col("source_eval_set") == split, F.col("product_id")) for split in LINE_TABLES}
+    return lines.groupBy("order_id").agg(
+        *(F.count(product).alias(split) for split, product in in_split.items()),
+        *(F.collect_set(product).alias(f"{split}_products") for split, product in in_split.items()),
+    )
+
+
 def order_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the orders that do not fit into their user's history, which sequence features depend on.
 
@@ -64,37 +72,30 @@ def basket_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per known order and broken `rule`, with its number of lines, repeats included.
     """
     sales = Sales(spark, data_dir)
-    in_train, position = F.col("source_eval_set") == "train", F.col("add_to_cart_order")
+    position = F.col("add_to_cart_order")
     # Positions are ticked off in bitmaps of 64, which counts the distinct ones without shuffling every line.
     bitmaps = sales.lines.groupBy("order_id", F.shiftright(position, 6)).agg(
-        F.count("*").alias("lines"),
-        F.count_if(in_train).alias("train_lines"),
         F.min(position).alias("lowest"),
         F.max(position).alias("highest"),
         F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(add_to_cart_order & 63))"))).alias("positions"),
     )
-    size = F.sum("lines")
-    baskets = bitmaps.groupBy("order_id").agg(
-        size.alias("n_lines"),
-        F.sum("train_lines").alias("train_lines"),
-        ((F.min("lowest") == 1) & (F.max("highest") == size) & (F.sum("positions") == size)).alias("well_numbered"),
+    numbering = bitmaps.groupBy("order_id").agg(
+        F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), F.sum("positions").alias("positions")
     )
-    prior, train = (sales.read(name).select("order_id", "product_id") for name in LINE_TABLES.values())
-    doubled = prior.join(train.distinct(), ["order_id", "product_id"], "left_semi")
     orders = (
         sales.orders("eval_set", "order_hour_of_day")
-        .join(baskets, "order_id", "left")
-        .join(doubled.groupBy("order_id").agg(F.count("*").alias("doubled_lines")), "order_id", "left")
-        .fillna(0, ["n_lines", "train_lines"])
+        .join(_orders_by_split(sales.lines).hint("merge"), "order_id", "left")
+        .join(numbering.hint("merge"), "order_id", "left")
     )
-    split, n_lines, train_lines = F.col("eval_set"), F.col("n_lines"), F.col("train_lines")
+    split, in_prior, in_train = F.col("eval_set"), F.col("prior"), F.col("train")
+    n_lines = or_zero(in_prior + in_train).alias("n_lines")
     has_slot = is_clock_hour(F.col("order_hour_of_day").try_cast("bigint")).eqNullSafe(True)
     rules = {
         "no_lines": split.isin(*LINE_TABLES) & (n_lines == 0),
         "test_with_lines": (split == "test") & (n_lines > 0),
-        "wrong_table": ((split == "prior") & (train_lines > 0)) | ((split == "train") & (train_lines < n_lines)),
-        "in_both_tables": F.col("doubled_lines") > 0,
-        "bad_positions": ~F.col("well_numbered"),
+        "wrong_table": ((split == "prior") & (in_train > 0)) | ((split == "train") & (in_prior > 0)),
+        "in_both_tables": F.arrays_overlap("prior_products", "train_products"),
+        "bad_positions": (F.col("lowest") != 1) | (F.col("highest") != n_lines) | (F.col("positions") != n_lines),
         "no_time_slot": (n_lines > 0) & ~has_slot,
     }
     return orders.select("order_id", _broken_rules(rules), n_lines)
@@ -127,8 +128,9 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     orders add. The distinct counts are exact and describe the fact rows.
     """
     sales = Sales(spark, data_dir)
-    orders = sales.read("raw_orders").groupBy("order_id", "user_id").agg(F.count("*").alias("copies"))
-    lines_per_split = [F.count_if(F.col("source_eval_set") == split).alias(split) for split in LINE_TABLES]
+    orders = sales.read("raw_orders").groupBy("order_id").agg(F.max("user_id"), F.count("*"))
+    orders = orders.toDF("order_id", "user_id", "copies")
+    baskets = _orders_by_split(sales.lines).join(orders.hint("merge"), "order_id", "left")
     scopes = {"prior": F.col("prior"), "train": F.col("train"), "all": F.col("prior") + F.col("train")}
 
     def per_scope(rows: DataFrame, measures: Callable[[Column], list[Column]]) -> DataFrame:
@@ -137,7 +139,7 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     copies = F.col("copies")
     by_order = per_scope(
-        sales.lines.groupBy("order_id").agg(*lines_per_split).join(orders, "order_id", "left"),
+        baskets,
         lambda lines: [
             F.sum(lines).alias("raw_lines"),
             F.sum(F.when(copies.isNull(), lines)).alias("orphan_lines"),
@@ -147,7 +149,12 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     user, product = F.col("user_id"), F.col("product_id")
-    pairs = attach(sales.lines, orders, "order_id").groupBy(user, product).agg(*lines_per_split)
+    pairs = (
+        baskets.where(copies.isNotNull())
+        .withColumn("product_id", F.explode(F.concat("prior_products", "train_products")))
+        .groupBy(user, product)
+        .agg(*(F.count_if(F.array_contains(f"{split}_products", product)).alias(split) for split in LINE_TABLES))
+    )
     keys = pairs.groupingSets([(user, product), (user,), (product,)], user, product)
     by_key = per_scope(
         keys.agg(*(F.sum(split).alias(split) for split in LINE_TABLES)),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.models.arrivals import FIRST_RUN, Arrivals
-from basketry.operators.frames import local_frame, stack_tagged
+from basketry.operators.frames import local_frame, stack, stack_tagged
 from basketry.sources.dataset import Dataset
 from basketry.sources.scratch import materialize
 from basketry.streaming.jobs import ALLOWED_LATENESS
@@ -28,7 +28,7 @@ def missed_orders(arrivals: Arrivals) -> DataFrame:
     touched = materialize(lines.union(orders).where(delivered).select("order_id").distinct())
 
     def counted(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "order_id", "left_semi").groupBy("order_id", "run_no").count()
+        return rows.groupBy("order_id", "run_no").count().join(touched, "order_id", "left_semi")
 
     visible = materialize(
         counted(lines)
@@ -38,7 +38,7 @@ def missed_orders(arrivals: Arrivals) -> DataFrame:
         .agg(F.sum(F.col("lines") * F.col("copies")).alias("fact_rows"))
         .withColumn("seen_before", F.col("run_no") > F.min("run_no").over(Window.partitionBy("order_id")))
     )
-    landed = lines.where(~delivered).distinct().join(orders.where(~delivered), "order_id", "left_semi")
+    landed = lines.where(~delivered).distinct().join(orders.where(~delivered).distinct(), "order_id", "left_semi")
     highest = dict(landed.union(visible.select(*landed.columns)).groupBy("run_no").max("order_id").collect())
     marks = [(run, _highest_before(highest, run, default=0)) for run in highest if run > FIRST_RUN]
     return (
@@ -64,10 +64,10 @@ def stale_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     `missed_purchases` is what a refresh would add.
     """
     arrivals = Arrivals(Dataset(spark, data_dir))
+    pieces = arrivals.pieces
     missed = missed_orders(arrivals).select("run_no", "order_id", F.lit(True).alias("missed"))
     return (
-        arrivals.lines.withColumnRenamed("run_no", "line_run")
-        .join(arrivals.orders, "order_id")
+        stack(lines.withColumnRenamed("run_no", "line_run").join(orders, "order_id") for lines, orders in pieces)
         .withColumn("run_no", F.greatest("line_run", "run_no"))
         .join(missed, ["run_no", "order_id"], "left")
         .groupBy("user_id", "product_id")

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from basketry.analytics import baskets, customers, products
 from basketry.definitions import sql_definition
+from basketry.learning import targets
 from basketry.mining import affinity
 from basketry.models.arrivals import Arrivals
-from basketry.operators import ordering, pairs, patterns
+from basketry.operators import joins, ordering, pairs, patterns
 from basketry.operators.frames import top_per_group
 from basketry.operators.joins import attach
-from basketry.quality import audits
+from basketry.plans import deliveries
+from basketry.quality import audits, lateness
 from basketry.sources.dataset import Dataset
 from tests.support import assert_same_table, final_plan, rows_of, run_sql
 
@@ -70,6 +72,14 @@ def test_attach_never_broadcasts_the_many_rows(skewed):
     assert attached.count() == 5
 
 
+def test_copies_on_either_side_of_a_join_are_not_shuffled(spark):
+    left = spark.range(90_000).selectExpr("if(id % 2 = 0, 1, id) AS key", "'left' AS a")
+    right = spark.range(90_000).selectExpr("if(id % 2 = 0, 3, id) AS key", "'right' AS b")
+    ordinary, *hot = (one.join(other, "key") for one, other in joins.split_hot_keys(left, right, "key"))
+    assert [joined.count() for joined in (ordinary, *hot)] == [44_998, 45_001, 45_001]
+    assert not any("hashpartitioning" in final_plan(joined) for joined in hot)
+
+
 def test_top_per_group_is_limited_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in final_plan(top_per_group(skewed, ["key"], ["id"], 3))
 
@@ -94,6 +104,11 @@ def test_the_high_water_mark_reaches_every_scan(spark, clean_dir, configure):
         products.product_repurchase_interval,
         affinity.product_pair_affinity,
         affinity.purchase_sequences,
+        audits.reorder_flag_audit,
+        deliveries.fact_incremental_load,
+        deliveries.features_incremental_upsert,
+        lateness.stale_feature_audit,
+        targets.reorder_labeled_features,
     ],
     ids=lambda job: job.__name__,
 )
@@ -102,4 +117,6 @@ def test_jobs_stay_exact_when_every_sizeable_group_is_split(spark, odd_dir, monk
     monkeypatch.setattr(ordering, "SAMPLES_PER_SLICE", 3)
     monkeypatch.setattr(pairs, "TILE", 3)
     monkeypatch.setattr(patterns, "STRETCH_BITS", 1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(joins, "HOT_KEY_HITS", 2)
     assert_same_table(job(spark, odd_dir).toArrow(), run_sql(odd_dir, sql_definition(job)))
