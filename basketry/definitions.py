@@ -8,14 +8,14 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
-from pkgutil import walk_packages
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
-import basketry
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("analytics", "learning", "mining", "models", "plans", "quality", "streaming")
+
 
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
@@ -25,8 +25,10 @@ def _is_job(member: object) -> bool:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by name."""
-    modules = (import_module(found.name) for found in walk_packages(basketry.__path__, "basketry."))
+    """Every job on the order tables, by name."""
+    packages = (import_module(f"basketry.{name}") for name in JOB_PACKAGES)
+    found = (module for package in packages for module in iter_modules(package.__path__, f"{package.__name__}."))
+    modules = (import_module(module.name) for module in found)
     return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
 
 

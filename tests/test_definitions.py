@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 import basketry
-from basketry.definitions import all_jobs, sql_definition
+from basketry.definitions import JOB_PACKAGES, all_jobs, sql_definition
 from tests.support import assert_same_table, run_sql
 
 DEFINED_JOBS = [job for job in all_jobs().values() if sql_definition(job)]
@@ -36,5 +36,6 @@ def test_job_matches_its_definition(request, results, job, data):
 
 
 def test_every_definition_belongs_to_a_job():
-    written = {path.stem for path in Path(basketry.__file__).parent.glob("*/sql/*.sql")}
+    library = Path(basketry.__file__).parent
+    written = {path.stem for package in JOB_PACKAGES for path in library.glob(f"{package}/sql/*.sql")}
     assert written - {job.__name__ for job in DEFINED_JOBS} == {"shared_views"}
