@@ -30,8 +30,10 @@ def write_export(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
 
 
 def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The six CSV files of a folder with their declared types, by raw table name."""
-    return {raw.name: csv_files.read_typed(spark, f"{folder}/{raw.file_name}", raw.schema) for raw in RAW_TABLES}
+    """The six CSV files of a folder by raw table name: declared columns with their types, then others as text."""
+    read = partial(csv_files.read_typed, spark, keep_undeclared=True)
+    tables = side_by_side(spark, (partial(read, f"{folder}/{raw.file_name}", raw.schema) for raw in RAW_TABLES))
+    return {raw.name: rows for raw, rows in zip(RAW_TABLES, tables, strict=True)}
 
 
 def scratch_export(spark: SparkSession, data_dir: str) -> str:

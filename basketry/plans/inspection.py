@@ -1,15 +1,16 @@
 """Inspecting archived CSV exports before they are landed: their records, their types and their faults."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.numbers import or_zero
 from basketry.operators.frames import local_frame, row_counts, stack, stack_tagged, with_costly_column
+from basketry.operators.steps import side_by_side
 from basketry.sources import csv_files
-from basketry.sources.archive import archived_records, unpack
-from basketry.sources.csv_records import FIELD_FAULTS, inferred_type, record_fault, split_fields
+from basketry.sources.archive import UnpackedFile, archived_records, unpack
+from basketry.sources.csv_records import FIELD_FAULTS, record_fault, split_fields
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import RAW_TABLES
 from basketry.sources.scratch import scratch_folder
@@ -43,7 +44,7 @@ def scan_archived_files(dataset: Dataset, file_name: str) -> tuple[DataFrame, li
     for folder in refused:
         log.warning("refused %s/%s", folder, file_name)
 
-    accepted = {folder: rows.select(*schema.names) for folder, rows in readable.items() if folder not in refused}
+    accepted = {folder: rows.select("record.*") for folder, rows in readable.items() if folder not in refused}
     records = stack_tagged(accepted or {"": local_frame(spark, [], schema)}, "folder")
     return records.select("folder", *schema.names), refused
 
@@ -65,46 +66,29 @@ def csv_scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_archived_files(Dataset(spark, data_dir), "products.csv")[0]
 
 
+def _profile(spark: SparkSession, file: UnpackedFile) -> list[tuple]:
+    """Read a file with inferred types, and describe its columns by position, since their names may repeat."""
+    rows = csv_files.read_inferred(spark, file.path, TYPE_OVERRIDES, skip_misfits=True)
+    by_position = rows.toDF(*(f"column_{position}" for position in range(len(rows.columns))))
+    n_rows, *filled = by_position.agg(F.count("*"), *map(F.count, by_position.columns)).first()
+    return [
+        (file.folder, file.file_name, number, name, type_name, n_filled, n_rows - n_filled)
+        for number, ((name, type_name), n_filled) in enumerate(zip(rows.dtypes, filled, strict=True), start=1)
+    ]
+
+
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a type for each column of each archived file, to spot files that drift from their schema.
 
-    A type must fit all of a file's values. Records with the wrong number of fields are ignored. All files are
-    read in one job.
+    A type must fit all of a file's values. Records with the wrong number of fields are ignored.
     """
     unpacked = unpack(Dataset(spark, data_dir), scratch_folder(spark, "exports"))
-    scans = [csv_files.open_csv(spark, file.path) for file in unpacked]
-    columns = local_frame(
+    profiles = side_by_side(spark, (partial(_profile, spark, file) for file in unpacked))
+    return local_frame(
         spark,
-        [
-            (file_no, file.folder, file.file_name, index, name, TYPE_OVERRIDES.get(name))
-            for file_no, (file, scan) in enumerate(zip(unpacked, scans))
-            for index, name in enumerate(scan.fields)
-        ],
-        "file_no int, folder string, file_name string, index int, column_name string, override string",
-    )
-    values = [
-        scan.aligned().select(F.lit(file_no), F.posexplode(F.array(*scan.fields.values())))
-        for file_no, scan in enumerate(scans)
-    ]
-    no_values = local_frame(spark, [], "file_no int, index int, text string")
-    text = F.col("text")
-    profiles = (
-        stack([no_values, *(rows.toDF(*no_values.columns) for rows in values)])
-        .groupBy("file_no", "index")
-        .agg(
-            inferred_type(text).alias("inferred_type"),
-            F.count(text).alias("filled_values"),
-            F.count_if(text.isNull()).alias("empty_values"),
-        )
-    )
-    return columns.join(profiles, ["file_no", "index"], "left").select(
-        "folder",
-        "file_name",
-        (F.col("index") + 1).cast("bigint").alias("column_no"),
-        "column_name",
-        F.coalesce("override", "inferred_type", F.lit("string")).alias("inferred_type"),
-        or_zero("filled_values").alias("filled_values"),
-        or_zero("empty_values").alias("empty_values"),
+        [column for profile in profiles for column in profile],
+        "folder string, file_name string, column_no bigint, column_name string, inferred_type string, "
+        "filled_values bigint, empty_values bigint",
     )
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,19 +45,22 @@ def draw_users(orders: DataFrame, n_users: int | None = None, seed: int = SEED)
 def sample_tables(
     tables: Mapping[str, DataFrame], n_users: int | None = None, seed: int = SEED
 ) -> dict[str, DataFrame]:
-    """Draw users, then follow the foreign keys through the six raw tables with semi joins."""
-    users = draw_users(tables["raw_orders"], n_users, seed)
-    orders = materialize(tables["raw_orders"].join(users, "user_id", "left_semi"))
-    lines = materialize(sharing_key(stage_lines(tables.__getitem__), orders, "order_id"))
-    products = materialize(sharing_key(tables["raw_products"], lines, "product_id"))
-    sample = {
+    """Draw users, then follow the foreign keys through the six raw tables with semi joins. All columns stay."""
+
+    def follow(name: str, parents: DataFrame, key: str) -> DataFrame:
+        return materialize(sharing_key(tables[name], parents, key))
+
+    orders = follow("raw_orders", draw_users(tables["raw_orders"], n_users, seed), "user_id")
+    steps = (partial(follow, name, orders, "order_id") for name in LINE_TABLES.values())
+    lines = dict(zip(LINE_TABLES.values(), side_by_side(orders.sparkSession, steps), strict=True))
+    products = follow("raw_products", stage_lines(lines.__getitem__), "product_id")
+    return {
         "raw_orders": orders,
         "raw_products": products,
         "raw_aisles": sharing_key(tables["raw_aisles"], products, "aisle_id"),
         "raw_departments": sharing_key(tables["raw_departments"], products, "department_id"),
-        **{name: lines.where(F.col("source_eval_set") == split) for split, name in LINE_TABLES.items()},
+        **lines,
     }
-    return {raw.name: sample[raw.name].select(*raw.schema.names) for raw in RAW_TABLES}
 
 
 def write_sample(spark: SparkSession, sample: Mapping[str, DataFrame], output_dir: str) -> SampleReport:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from basketry.operators.frames import local_frame
 from basketry.sources import files
 from basketry.sources.dataset import Dataset
-from basketry.sources.scratch import scratch_folder
 
 RECORDS_PER_PART = 250_000
 
@@ -35,7 +34,7 @@ def unpack(dataset: Dataset, target_dir: str, file_names: Sequence[str] = ()) ->
     """Restore the files with the given names, or all, as `<target_dir>/<folder>/<file_name>`.
 
     One Spark job writes them all. Each becomes a folder of headered parts of bounded size, so a
-    large file is written, and later read, by many tasks.
+    large file is written, and later read, by many tasks. A file that is already there is left as it is.
     """
     spark = dataset.spark
     wanted = dataset.read("source_files")
@@ -48,16 +47,16 @@ def unpack(dataset: Dataset, target_dir: str, file_names: Sequence[str] = ()) ->
         [(file.file_id, file.header_line, (file["count"] or 0) // RECORDS_PER_PART + 1) for file in listing],
         "file_id bigint, header_line string, parts bigint",
     )
-    written = scratch_folder(spark, "unpacking")
-    _write_parts(layout, records, written)
-
     unpacked = []
-    for file in sorted(listing, key=lambda file: (file.folder, file.file_name)):
-        if not PLAIN_NAME.fullmatch(file.folder):
-            raise ValueError(f"{file.folder!r} cannot be used as a folder name")
-        name = file.file_name if PLAIN_NAME.fullmatch(file.file_name) else f"file-{file.file_id}"
-        unpacked.append(UnpackedFile(file.folder, file.file_name, f"{target_dir}/{file.folder}/{name}"))
-        files.move(spark, f"{written}/file_id={file.file_id}", unpacked[-1].path)
+    with files.temporary_folder(spark, target_dir, "_unpacking") as written:
+        _write_parts(layout, records, written)
+        for file in sorted(listing, key=lambda file: (file.folder, file.file_name)):
+            if not PLAIN_NAME.fullmatch(file.folder):
+                raise ValueError(f"{file.folder!r} cannot be used as a folder name")
+            name = file.file_name if PLAIN_NAME.fullmatch(file.file_name) else f"file-{file.file_id}"
+            unpacked.append(UnpackedFile(file.folder, file.file_name, f"{target_dir}/{file.folder}/{name}"))
+            if not files.exists(spark, unpacked[-1].path):
+                files.move(spark, f"{written}/file_id={file.file_id}", unpacked[-1].path)
     return unpacked
 
 

@@ -5,20 +5,18 @@ Fields bind to columns by header name, whatever its case. Only an empty field is
 """
 
 import csv
-import logging
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from basketry.sources import files
-from basketry.sources.csv_lines import lines_are_records, rejoin_records
-from basketry.sources.csv_records import FIELD_FAULTS, inferred_type, record_fault, split_fields
+from basketry.sources.csv_lines import lines_are_records, literal_path, read_records
+from basketry.sources.csv_records import FIELD_FAULTS, inferred_type, record_fault
 from basketry.sources.schemas import TEXT
 
 # Holds the text of a record whose field count differs from the header's, and null otherwise.
@@ -27,11 +25,8 @@ MISFIT = "_misfit"
 # Quotes are doubled inside quoted fields, a backslash is an ordinary character and spaces are data.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Up to so many parts of up to this size are read one to a task, without looking for places to cut them.
-SMALL_PARTS = 1000
-SMALL_PART_BYTES = 32 * 1024 * 1024
-
-log = logging.getLogger(__name__)
+# Ends the name of a complete output that has not yet taken the place of the earlier one.
+PENDING = ".next"
 
 
 class MalformedFileError(ValueError):
@@ -40,29 +35,50 @@ class MalformedFileError(ValueError):
 
 @dataclass(frozen=True)
 class CsvFile:
-    """The records of a file as `rows` of text, with the column of each header name in `fields`."""
+    """The records of a file as `rows` of text: one column per position of the `header`, and then the misfit."""
 
     path: str
+    header: list[str]
     rows: DataFrame
-    fields: dict[str, Column]
+
+    def field(self, position: int) -> Column:
+        return F.col(self.rows.columns[position])
 
     def aligned(self) -> DataFrame:
         """The rows whose record has as many fields as the header."""
         return self.rows.where(F.col(MISFIT).isNull())
 
-    def typed(self, schema: StructType) -> DataFrame:
-        """Every record in the declared columns, followed by its `fault`."""
+    def inferred_types(self, positions: Sequence[int]) -> list[str]:
+        """The narrowest type that fits all values at each position, from one pass over the aligned records."""
+        types = [inferred_type(self.field(position)) for position in positions]
+        return list(self.aligned().agg(*types).first()) if types else []
+
+    def undeclared(self, schema: StructType, infer: bool) -> dict[str, str]:
+        """The header's columns that a schema lacks, with their inferred types or as text."""
+        found = {name: position for position, name in enumerate(self.header) if name not in schema.names}
+        return dict(zip(found, self.inferred_types(list(found.values())) if infer else ["string"] * len(found)))
+
+    def typed(self, schema: StructType, undeclared: Mapping[str, str] | None = None) -> DataFrame:
+        """Every `record` as a struct of the declared columns and then any `undeclared` ones, with its `fault`."""
+        if not all(self.header) or len(set(self.header)) < len(self.header):
+            raise MalformedFileError(f"{self.path}: the header has an empty or repeated name")
+        fields = {name: self.field(position) for position, name in enumerate(self.header)}
         types = {column.name: column.dataType.simpleString() for column in schema}
-        if missing := [name for name in types if name not in self.fields]:
+        if missing := [name for name in types if name not in fields]:
             raise MalformedFileError(f"{self.path}: the header lacks {', '.join(missing)}")
-        numeric = {name: text for name, text in self.fields.items() if types.get(name) in FIELD_FAULTS}
+        numeric = {name: text for name, text in fields.items() if types.get(name) in FIELD_FAULTS}
         faults = ((FIELD_FAULTS[types[name]](text), F.lit(name)) for name, text in numeric.items())
+        values = (fields[name].try_cast(kind).alias(name) for name, kind in {**types, **(undeclared or {})}.items())
         return self.rows.select(
-            *(self.fields[name].try_cast(type_name).alias(name) for name, type_name in types.items()),
-            record_fault(F.col(MISFIT).isNotNull(), faults).alias("fault"),
+            F.struct(*values).alias("record"), record_fault(F.col(MISFIT).isNotNull(), faults).alias("fault")
         )
 
 
+def current_csv(spark: SparkSession, path: str) -> str | None:
+    """Where the newest complete version of a file lies, even if its writer stopped halfway; None if there is none."""
+    return next((place for place in (path.rstrip("/") + PENDING, path) if files.exists(spark, place)), None)
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file, folded to lower case; none if it is empty."""
     for first_part, _ in files.data_files(spark, path):
@@ -70,78 +86,83 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return []
 
 
-def _is_small(spark: SparkSession, path: str) -> bool:
-    sizes = [size for _, size in islice(files.data_files(spark, path), SMALL_PARTS + 1)]
-    return len(sizes) <= SMALL_PARTS and max(sizes) <= SMALL_PART_BYTES
-
-
-def _parse_file(spark: SparkSession, path: str, header: list[str], whole_parts: bool) -> DataFrame:
+def _parse_lines(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
     """Spark's own parser. With pruning, it would skip unused fields and not notice a wrong field count."""
     return (
         spark.read.schema(StructType([StructField(name, TEXT) for name in (*header, MISFIT)]))
         .options(**DIALECT, columnNameOfCorruptRecord=MISFIT, columnPruning=False, enforceSchema=False)
-        .csv(path, multiLine=whole_parts, recursiveFileLookup=True)
+        .csv(literal_path(path), recursiveFileLookup=True)
     )
 
 
-def _parse_records(records: DataFrame, header: list[str]) -> DataFrame:
-    """Split rejoined records. The header of a part stays in as a misfit if it differs from the first."""
-    record, fields, is_header = F.col("record"), F.col("fields"), F.col("is_header")
+def _parse_records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """The general reader. The header of a part stays in as a misfit if it differs from the first."""
+    fields, is_header = F.col("fields"), F.col("is_header")
     return (
-        records.where(~is_header | (split_fields(F.lower(record)) != F.lit(header)))
-        .withColumn("fields", split_fields(record))
+        read_records(spark, [path])
+        .where(~is_header | (F.transform(fields, F.lower) != F.lit(header)))
         .select(
             *(F.nullif(F.get(fields, index), F.lit("")) for index in range(len(header))),
-            F.when(is_header | (F.size(fields) != len(header)), record),
+            F.when(is_header | (F.size(fields) != len(header)), F.col("body")),
         )
     )
 
 
 def open_csv(spark: SparkSession, path: str) -> CsvFile:
-    """Read a CSV file as text, sharing it between tasks if it is large."""
+    """Read a CSV file as text. Its size decides how many tasks share it, and never what its records are."""
+    path = current_csv(spark, path) or path
     header = read_header(spark, path)
-    if not header or not all(header) or len(set(header)) < len(header):
-        raise MalformedFileError(f"{path}: the header is missing, or has an empty or repeated name")
-    small = _is_small(spark, path)
-    if small or lines_are_records(spark, path):
-        rows = _parse_file(spark, path, header, whole_parts=small)
-    elif (records := rejoin_records(spark, path)) is not None:
-        rows = _parse_records(records, header)
-    else:
-        log.warning("the quotes in %s do not pair up, so each of its parts is read by one task", path)
-        rows = _parse_file(spark, path, header, whole_parts=True)
-    columns = [f"field_{index}" for index in range(len(header))]
-    return CsvFile(path, rows.toDF(*columns, MISFIT), dict(zip(header, map(F.col, columns))))
-
-
-def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file with declared types. A bad record fails whichever job evaluates the rows."""
-    first = schema.names[0]
-    message = F.format_string("bad record in %s, at %s %s", F.lit(path), F.lit(first), F.col(f"`{first}`"))
-    checked = F.assert_true(F.col("fault").isNull(), message).isNull()
-    return open_csv(spark, path).typed(schema).where(checked).drop("fault")
-
-
-def read_inferred(spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a CSV file with types inferred from all of it, except for the columns in `overrides`."""
+    has_plain_names = header and len({"", MISFIT, *header}) == len(header) + 2
+    parse = _parse_lines if has_plain_names and lines_are_records(spark, path) else _parse_records
+    columns = (f"field_{position}" for position in range(len(header)))
+    return CsvFile(path, header, parse(spark, path, header).toDF(*columns, MISFIT))
+
+
+def read_typed(spark: SparkSession, path: str, schema: StructType, keep_undeclared: bool = False) -> DataFrame:
+    """Read a CSV file with declared types, and other columns as text if they are to be kept.
+
+    A bad record fails whichever job evaluates the rows.
+    """
+    file, first = open_csv(spark, path), schema.names[0]
+    records = file.typed(schema, file.undeclared(schema, infer=False) if keep_undeclared else None)
+    message = F.format_string("bad record in %s, at %s %s", F.lit(path), F.lit(first), F.col("record")[first])
+    return records.where(F.assert_true(F.col("fault").isNull(), message).isNull()).select("record.*")
+
+
+def read_inferred(
+    spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None, skip_misfits: bool = False
+) -> DataFrame:
+    """Read a CSV file with types inferred from all of it, except for the columns named in `overrides`.
+
+    Columns follow the header, empty and repeated names included, and an empty field is null in any type. A record
+    with the wrong number of fields is skipped, or fails whichever job evaluates the rows.
+    """
     file = open_csv(spark, path)
-    inferred = file.aligned().agg(*map(inferred_type, file.fields.values())).first()
-    types = {name: (overrides or {}).get(name, type_name) for name, type_name in zip(file.fields, inferred)}
-    columns = [StructField(name, DataType.fromDDL(type_name)) for name, type_name in types.items()]
-    return read_typed(spark, path, StructType(columns))
+    types = zip(file.header, file.inferred_types(range(len(file.header))), strict=True)
+    message = F.format_string("bad record in %s, at %s", F.lit(path), file.field(0))
+    fits = F.assert_true(F.col(MISFIT).isNull(), message).isNull()
+    return (file.aligned() if skip_misfits else file.rows.where(fits)).select(
+        *(file.field(at).cast((overrides or {}).get(name, kind)).alias(name) for at, (name, kind) in enumerate(types))
+    )
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headered part files. Null is an empty field.
 
-    An earlier output stays in place until the new one is complete, and is then kept under `_replaced`
-    beside it.
+    Readers see the earlier output until the new one is complete, and the new one from then on, wherever the
+    writer stops. The earlier output is kept under `_replaced` beside it.
     """
-    spark = rows.sparkSession
-    parent, name = posixpath.split(path.rstrip("/"))
-    run = uuid4().hex
-    unfinished = posixpath.join(parent, f"_writing-{run}")
+    spark, path = rows.sparkSession, path.rstrip("/")
+    parent, name = posixpath.split(path)
+
+    def promote_pending() -> None:
+        if files.exists(spark, path + PENDING):
+            if files.exists(spark, path):
+                files.move(spark, path, posixpath.join(parent, "_replaced", uuid4().hex, name))
+            files.move(spark, path + PENDING, path)
+
+    unfinished = posixpath.join(parent, f"_writing-{uuid4().hex}")
     rows.write.options(**DIALECT, emptyValue="").csv(unfinished)
-    if files.exists(spark, path):
-        files.move(spark, path, posixpath.join(parent, "_replaced", run, name))
-    files.move(spark, unfinished, path)
+    promote_pending()
+    files.move(spark, unfinished, path + PENDING)
+    promote_pending()

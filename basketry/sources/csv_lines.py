@@ -1,64 +1,132 @@
-"""Finding the records of large CSV files in which quoted fields run over line ends.
+"""Finding the records of CSV files in parallel, even where quoted fields run over line ends.
 
-Spark reads such a file in a single task, because a task that starts in the middle cannot tell whether it is
-inside a quoted field. A running count of the quotes before each line can, and it is computed in parallel.
+A record ends at an LF, CR LF or CR outside quotes, and a quote opens a field only as its first character.
+A task that starts in the middle of a file cannot know whether it is inside such a field, so it traces its
+lines under both guesses. One row per split then settles the guesses, and only lines inside quotes are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.ordering import plan_ordering
-from basketry.sources.csv_records import has_open_quote
-from basketry.sources.scratch import materialize, materialize_measured
+from basketry.operators.frames import local_frame
+from basketry.operators.joins import broadcast_if_few
+from basketry.sources.csv_records import has_open_quote, split_fields
+from basketry.sources.scratch import materialize
+
+# How far a field reaches. Text after its closing quote makes the record bad, but does not prolong it.
+FIELD_EXTENT = r'(?:"(?:[^"]++|"")*+"[^,\r]*+|[^",\r][^,\r]*+|)'
+GUESSES = ("if_outside", "if_inside")
+BEFORE_SPLIT = -1
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers see no wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def lines_are_records(spark: SparkSession, path: str) -> bool:
-    """Whether Spark's line-by-line parser reads the file rightly.
+    """Whether every line is a well-formed record, so that Spark's faster parser reads what `read_records` would.
 
-    It does not if a quoted field runs over a line end, or if a line holds only white space, which it
-    would pass over instead of reporting.
+    That parser passes over lines of only white space, and takes a NUL for the start of a comment or for padding.
     """
     line = F.col("value")
     only_white_space = (line < "!") & line.rlike(r"\A[\x00-\x20]+\z")
-    return spark.read.text(path, recursiveFileLookup=True).where(has_open_quote(line) | only_white_space).isEmpty()
+    lines = spark.read.text(literal_path(path), recursiveFileLookup=True)
+    return not lines.where(has_open_quote(line) | only_white_space | line.contains("\0")).count()
 
 
-def rejoin_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The text of each non-empty `record`, and whether it `is_header` of its part.
+def _ends_inside_quotes(text: Column) -> Column:
+    return ~text.rlike(rf"\A{FIELD_EXTENT}(?:[,\r]{FIELD_EXTENT})*+\z")
 
-    Returns None if counting quotes cannot find the records: a quote is never closed, or stands in the
-    middle of an unquoted field.
-    """
-    line = F.col("value")
-    unterminated = F.regexp_replace(line, r"\r\z", "")
-    lines = materialize(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("part"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            (F.regexp_count(line, F.lit('"')) % 2).alias("flips"),
-            line,
-        )
+
+def _traced_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line with, for each guess about its split, the line where its record `starts` and whether it `goes_on`."""
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = None
+        for batch in batches:
+            splits = batch["split"].to_numpy()
+            for first, stop in pairwise([0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(batch)]):
+                lines, places = batch[first:stop], np.arange(stop - first)
+                if is_new := splits[first] != split:
+                    split, carried = splits[first], [(BEFORE_SPLIT, False), (BEFORE_SPLIT, True)]
+                ids, opens, stays_open = (np.asarray(lines[name]) for name in ("line_id", "opens", "stays_open"))
+                # A line either fixes the state whatever it was, or flips it, or leaves it alone.
+                flipped = np.logical_xor.accumulate(opens & ~stays_open)
+                last_fix = np.maximum.accumulate(np.where(opens == stays_open, places, -1))
+                traced = lines.append_column("is_first", pa.array((places == 0) & is_new))
+                for guess, (started, inside) in enumerate(carried):
+                    goes_on = np.where(last_fix < 0, inside, (opens ^ flipped)[last_fix]) ^ flipped
+                    starts = np.maximum.accumulate(np.where(np.append(inside, goes_on[:-1]), started, ids))
+                    outcome = pa.StructArray.from_arrays([starts, goes_on], ["starts", "goes_on"])
+                    traced, carried[guess] = traced.append_column(GUESSES[guess], outcome), (starts[-1], goes_on[-1])
+                yield traced
+
+    line, file, offset = F.col("value"), F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    lines = spark.read.text(list(map(literal_path, paths)), lineSep="\n", recursiveFileLookup=True).select(
+        file.alias("file"),
+        offset.alias("offset"),
+        F.xxhash64(file, offset).alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+        line,
+        (line.contains('"') & _ends_inside_quotes(line)).alias("opens"),
+        (~line.contains('"') | _ends_inside_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
     )
-    flips, so_far = F.col("flips"), F.col("so_far")
-    starts_inside, ends_inside = (so_far - flips) % 2 == 1, so_far % 2 == 1
-    # Read field by field, each line must end inside or outside a quoted field just as the count says.
-    left_open = has_open_quote(F.when(starts_inside, F.concat(F.lit('"'), unterminated)).otherwise(unterminated))
-    in_file_order = plan_ordering(lines, "part", ["block", "line_id"])
-    counted, seen = materialize_measured(
-        in_file_order.scan(lines, running={"so_far": flips}, totals={"in_part": flips}),
-        doubts=F.count_if((F.col("in_part") % 2 == 1) | (left_open != ends_inside)),
+    outcomes = ", ".join(f"{guess} struct<starts: bigint, goes_on: boolean>" for guess in GUESSES)
+    return lines.mapInArrow(trace, f"{lines.schema.toNullable().toDDL()}, is_first boolean, {outcomes}")
+
+
+def _open_records(traced: DataFrame) -> tuple[list[tuple[int, int]], list[int]]:
+    """The splits that begin inside a record, each with that record, and the records still open at a file's end."""
+    last_line = F.max_by(F.struct(*GUESSES), "line_id").alias("last")
+    splits = sorted(traced.groupBy("file", "offset", "split").agg(last_line).collect())
+    continued, unclosed = [], []
+    for _, of_file in groupby(splits, lambda split: split.file):
+        record = None
+        for split in of_file:
+            if record is not None:
+                continued.append((split.split, record))
+            starts, goes_on = split.last[record is not None]
+            record = None if not goes_on else record if starts == BEFORE_SPLIT else starts
+        if record is not None:
+            unclosed.append(record)
+    return continued, unclosed
+
+
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `file`, `body` and `fields` of each non-empty record at or below the paths, and whether it `is_header`.
+
+    A malformed record has no fields. If a quote is never closed, every line from there on is such a record.
+    """
+    traced = materialize(_traced_lines(spark, paths))
+    continued, unclosed = _open_records(traced)
+    carried_in = broadcast_if_few(local_frame(spark, continued, "split bigint, carried bigint"), len(continued))
+    outcome = F.when(F.col("carried").isNull(), F.col("if_outside")).otherwise(F.col("if_inside"))
+    record, text = F.coalesce(F.nullif(outcome["starts"], F.lit(BEFORE_SPLIT)), "carried"), F.col("value")
+    lines = traced.join(carried_in, "split", "left").withColumns(
+        {"record": record, "is_torn": record.isin(unclosed), "is_header": F.col("is_first") & (F.col("offset") == 0)}
     )
-    if seen["doubts"]:
-        return None
+    is_piece = (outcome["goes_on"] | (F.col("record") != F.col("line_id"))) & ~F.col("is_torn")
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "line_id", text)))["value"]
+    rejoined = lines.where(is_piece).groupBy("file", "record", "is_torn")
+    rejoined = rejoined.agg(F.bool_or("is_header").alias("is_header"), F.array_join(pieces, "\n").alias("value"))
 
-    is_piece = starts_inside | ends_inside
-    pieces = F.sort_array(F.collect_list(F.struct("place", line)))["value"]
-    rejoined = counted.where(is_piece).groupBy("part", F.ceil(so_far / 2))
+    parted_by_cr = F.regexp_extract_all(F.concat(text, F.lit("\r")), F.lit(rf"({FIELD_EXTENT}(?:,{FIELD_EXTENT})*+)\r"))
+    bodies = F.when(text.contains("\r") & ~F.col("is_torn"), parted_by_cr).otherwise(F.array(text))
     return (
-        rejoined.agg(F.min("place").alias("place"), F.array_join(pieces, "\n").alias("value"))
-        .select("place", line)
-        .union(counted.where(~is_piece).select("place", line))
-        .select(unterminated.alias("record"), (F.col("place") == 1).alias("is_header"))
-        .where(F.col("record") != "")
+        rejoined.union(lines.where(~is_piece).select(rejoined.columns))
+        .select("*", F.posexplode(bodies).alias("place", "body"))
+        .where(F.col("body") != "")
+        .select(
+            "file",
+            "body",
+            F.when(F.col("is_torn"), F.array()).otherwise(split_fields(F.col("body"))).alias("fields"),
+            (F.col("is_header") & (F.col("place") == 0)).alias("is_header"),
+        )
     )

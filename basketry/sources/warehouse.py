@@ -152,6 +152,10 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 
+    def inbox(self, name: str) -> str:
+        """A folder for the files that feed a stream, which must last as long as the stream's checkpoint."""
+        return f"{self.folder}/inboxes/{name}"
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

@@ -1,5 +1,6 @@
 """Landing order-line CSV files as they arrive, with bad records set aside instead of failing the file."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 
 from basketry.models.staging import LINE_TABLES
 from basketry.operators.frames import local_frame
+from basketry.operators.joins import broadcast_if_few
 from basketry.sources.archive import unpack
 from basketry.sources.csv_files import read_header
-from basketry.sources.csv_records import integer_fault, record_fault, split_fields
+from basketry.sources.csv_lines import literal_path, read_records
+from basketry.sources.csv_records import integer_fault, record_fault
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import LINE, RAW_TABLES
-from basketry.sources.scratch import materialize, scratch_folder
+from basketry.sources.scratch import materialize
 from basketry.sources.warehouse import Warehouse
 from basketry.streaming.jobs import StreamJob
 
@@ -31,22 +34,23 @@ def _describe_file(spark: SparkSession, file: str) -> tuple:
     return file, segments[name_at - 1], LINE_FILES[segments[name_at]], read_header(spark, path)
 
 
-def _parse_records(records: DataFrame) -> DataFrame:
-    """Bind each (`file`, `body`) row by the header of its own file: the line's columns and its `fault`."""
-    spark = records.sparkSession
+def _parse_files(spark: SparkSession, arrived: Sequence[str]) -> DataFrame:
+    """Bind each record by the header of its own file: its origin and `body`, the line's columns and its `fault`."""
     origins = local_frame(
         spark,
-        [_describe_file(spark, file) for (file,) in records.select("file").distinct().collect()],
+        [_describe_file(spark, file) for file in arrived],
         "file string, folder string, source_eval_set string, header array<string>",
     ).withColumns({f"{name}_at": F.array_position("header", name).cast("int") - 1 for name in LINE.names})
     texts = {name: F.nullif(F.get("fields", F.col(f"{name}_at")), F.lit("")) for name in LINE.names}
     faults = ((integer_fault(F.col(name)), F.lit(name)) for name in LINE.names)
     return (
-        records.withColumn("fields", split_fields(F.col("body")))
-        .join(origins, "file")
+        read_records(spark, [unquote(file) for file in arrived])
+        .where(~F.col("is_header"))
+        .join(broadcast_if_few(origins, len(arrived)), "file")
         .withColumns(texts)
         .select(
-            *records.columns,
+            "file",
+            "body",
             "folder",
             "source_eval_set",
             *(F.col(name).try_cast("bigint").alias(name) for name in LINE.names),
@@ -59,22 +63,23 @@ def ingest_job(inbox_dir: str, warehouse: Warehouse, files_per_batch: int = FILE
     """Follow the line files in the folders under `inbox_dir`.
 
     Good records are appended to `landed_lines`, and bad ones to `quarantined_lines` with their file and
-    fault. Headers differ between files, so records travel as whole lines and are typed per batch.
+    fault. The stream only names the new files; their records are found as in a batch load.
     """
     spark = warehouse.spark
     landed, quarantine = warehouse.table("landed_lines"), warehouse.table("quarantined_lines")
-    # With no quote and a separator that text does not hold, the reader only strips each file's header.
-    records = (
-        spark.readStream.schema("body string")
-        .options(header=True, sep="\N{INFORMATION SEPARATOR ONE}", quote="", recursiveFileLookup=True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(f"{inbox_dir}/*/{{{','.join(LINE_FILES)}}}")
-        .select(F.col("_metadata.file_path").alias("file"), "body")
+    new_files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .load(f"{literal_path(inbox_dir)}/*/{{{','.join(LINE_FILES)}}}")
+        .select(F.col("_metadata.file_path").alias("file"))
     )
 
-    def store_batch(rows: DataFrame, batch: int) -> None:
+    def store_batch(arrived: DataFrame, batch: int) -> None:
+        if not (uris := [row.file for row in arrived.collect()]):
+            return
         is_bad = F.col("fault").isNotNull()
-        parsed = materialize(_parse_records(rows).withColumn("body", F.when(is_bad, F.col("body"))))
+        parsed = materialize(_parse_files(arrived.sparkSession, uris).withColumn("body", F.when(is_bad, F.col("body"))))
         quarantine.append(parsed.where(is_bad).select("folder", "file", "fault.*", "body"), batch)
         landed.append(parsed.where(~is_bad).select("folder", *LINE.names, "source_eval_set"), batch)
 
@@ -83,13 +88,14 @@ def ingest_job(inbox_dir: str, warehouse: Warehouse, files_per_batch: int = FILE
             return landed.read()
         return local_frame(spark, [], f"folder string, {LINE.toDDL()}, source_eval_set string")
 
-    return StreamJob(records, landed, store_batch, read)
+    return StreamJob(new_files, landed, store_batch, read)
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the archived line files through the stream, and return their good records."""
-    inbox_dir = scratch_folder(spark, "inbox")
+def stream_csv_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Land the archived line files that the warehouse has not seen yet, and return all their good records."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    inbox_dir = warehouse.inbox("line_files")
     unpack(Dataset(spark, data_dir), inbox_dir, list(LINE_FILES))
-    job = ingest_job(inbox_dir, Warehouse(spark))
+    job = ingest_job(inbox_dir, warehouse)
     job.catch_up()
     return job.read()

@@ -2,21 +2,22 @@
 
 import csv
 import gzip
+import io
 
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from basketry.operators import ordering
 from basketry.operators.frames import local_frame
 from basketry.plans.exports import read_export, scratch_export
-from basketry.plans.inspection import scan_archived_files
-from basketry.sources import csv_files
+from basketry.plans.inspection import csv_scan_inferred, scan_archived_files
+from basketry.sources import csv_files, files
+from basketry.sources.csv_lines import lines_are_records, read_records
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import AISLE
 from tests.samples import AWKWARD_TEXT, odd_tables
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, write_tables
 
 
 @pytest.fixture
@@ -30,9 +31,7 @@ def csv_file(tmp_path):
 
 
 @pytest.fixture
-def split_small_files(monkeypatch, configure):
-    monkeypatch.setattr(csv_files, "SMALL_PART_BYTES", 0)
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 50)
+def split_small_files(configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
 
 
@@ -67,6 +66,23 @@ def test_writing_replaces_the_earlier_output_but_only_on_success(spark, tmp_path
     assert rows_of(csv_files.read_typed(spark, path, AISLE)) == [(2, "new")]
 
 
+def test_a_writer_that_stops_between_two_renames_leaves_the_new_output(spark, tmp_path):
+    path, move = str(tmp_path / "aisles.csv"), files.move
+
+    def stop_before_the_last(spark, source, target):
+        if target == path:
+            raise InterruptedError
+        move(spark, source, target)
+
+    csv_files.write_csv(local_frame(spark, [(1, "old")], AISLE), path)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", stop_before_the_last)
+        csv_files.write_csv(local_frame(spark, [(2, "new")], AISLE), path)
+    assert rows_of(csv_files.read_typed(spark, path, AISLE)) == [(2, "new")]
+    csv_files.write_csv(local_frame(spark, [(3, "newest")], AISLE), path)
+    assert rows_of(csv_files.read_typed(spark, path, AISLE)) == [(3, "newest")]
+
+
 def test_fields_bind_by_name_despite_case_byte_order_mark_and_windows_line_ends(spark, csv_file):
     path = csv_file('\N{BYTE ORDER MARK}AISLE,extra,"Aisle_ID"\r\n007,x,1\r\n\r\n"",y,2\r\n')
     assert rows_of(csv_files.read_typed(spark, path, AISLE)) == [(1, "007"), (2, None)]
@@ -104,18 +120,50 @@ def test_a_large_file_is_shared_between_tasks(spark, csv_file, split_small_files
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_with_quoted_line_breaks_is_shared_too(spark, tmp_path, split_small_files, caplog, line_end):
+def test_a_large_file_with_quoted_line_breaks_is_shared_too(spark, tmp_path, split_small_files, line_end):
     expected = list(enumerate([None, "a\n2,b", '"\n"', *AWKWARD_TEXT[:-1]] * 20))
     with open(tmp_path / "aisles.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC).writerows([AISLE.names, *expected])
-    assert rows_of(csv_files.read_typed(spark, file.name, AISLE)) == expected
-    assert "one task" not in caplog.text
+    rows = csv_files.read_typed(spark, file.name, AISLE)
+    assert rows_of(rows) == expected
+    assert len(rows.inputFiles()) > 4
+
+
+def test_stray_quotes_beside_line_breaks_are_not_taken_for_a_field(spark, csv_file, split_small_files):
+    rows = csv_files.read_typed(spark, csv_file("aisle_id,aisle\n" + '1,9" pie\n2,"a\nb"\n3,12" pie\n' * 200), AISLE)
+    assert rows_of(rows) == sorted([(1, '9" pie'), (2, "a\nb"), (3, '12" pie')] * 200)
+    assert len(rows.inputFiles()) > 4
 
 
-def test_stray_quotes_beside_line_breaks_are_not_taken_for_a_field(spark, csv_file, split_small_files, caplog):
-    path = csv_file('aisle_id,aisle\n1,9" pie\n2,"a\nb"\n3,12" pie\n')
-    assert rows_of(csv_files.read_typed(spark, path, AISLE)) == [(1, '9" pie'), (2, "a\nb"), (3, '12" pie')]
-    assert "one task" in caplog.text
+def test_a_field_may_span_many_splits_and_an_unclosed_one_spoils_the_rest(spark, csv_file, split_small_files):
+    long_name = "7,seven\n" * 500
+    file = csv_files.open_csv(spark, csv_file(f'aisle_id,aisle\n1,"{long_name}"\n2,"b"c\n3,c\n4,"{long_name}'))
+    assert rows_of(file.aligned()) == [("1", long_name, None), ("3", "c", None)]
+    assert file.rows.count() == 503
+
+
+def csv_texts(line_breaks: str):
+    plain = st.text('a"\\# \x1f', max_size=3).map(lambda text: text.lstrip('"'))
+    quoted = st.text(f'a",{line_breaks}', max_size=4).map(lambda text: '"' + text.replace('"', '""') + '"')
+    record = st.lists(plain | quoted, max_size=3).map(",".join)
+    if not line_breaks:
+        record = record.map(lambda text: text if text.strip() else "")
+    ended = st.tuples(record, st.sampled_from(["\n", "\n", "\r\n", "\r"])).map("".join)
+    return st.lists(ended, min_size=400, max_size=400).map("".join)
+
+
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"], ids=["one line per record", "quoted line breaks"])
+@settings(max_examples=3, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(data=st.data())
+def test_both_readers_find_the_records_that_python_finds(spark, csv_file, split_small_files, line_breaks, data):
+    mixed_line_ends = f'1,"a{line_breaks}b"\r\n1,a\r\n1,a\n2,b\n1,a\r2,b\n'
+    text = "one,two\r\n" + mixed_line_ends + data.draw(csv_texts(line_breaks))
+    path, expected = csv_file(text), [record for record in csv.reader(io.StringIO(text, newline="")) if record][1:]
+    assert lines_are_records(spark, path) == (not line_breaks)
+    records, rows = read_records(spark, [path]).where("NOT is_header"), csv_files.open_csv(spark, path).rows
+    assert sorted(record.fields for record in records.collect()) == sorted(expected)
+    found = [None if misfit else [one or "", two or ""] for one, two, misfit in rows.collect()]
+    assert sorted(found, key=str) == sorted((record if len(record) == 2 else None for record in expected), key=str)
 
 
 def test_rejoined_parts_must_share_their_header(spark, tmp_path, split_small_files):
@@ -135,6 +183,19 @@ def test_inference_reads_the_whole_file_and_obeys_overrides(spark, csv_file):
     assert csv_files.read_inferred(spark, csv_file("only.text\nx\n")).count() == 1
 
 
+def test_an_empty_field_of_an_inferred_integer_is_null(spark, csv_file):
+    assert rows_of(csv_files.read_inferred(spark, csv_file("order_id,gap\n1,\n2,7\n"))) == [(1, None), (2, 7)]
+
+
+def test_repeated_and_empty_names_are_profiled_by_position(spark, tmp_path):
+    archive = {"source_files": [(1, "f", "x.csv", "Note,note,")], "source_records": [(1, 1, "1,a,"), (2, 1, ",b,.5")]}
+    assert [row[2:] for row in rows_of(csv_scan_inferred(spark, write_tables(tmp_path, archive)))] == [
+        (1, "note", "bigint", 1, 1),
+        (2, "note", "string", 2, 0),
+        (3, "", "double", 1, 1),
+    ]
+
+
 def test_refused_archive_files_are_named(spark, odd_dir, caplog):
     _, refused = scan_archived_files(Dataset(spark, odd_dir), "orders.csv")
     assert refused == ["export_3"]

@@ -154,3 +154,15 @@ def test_csv_files_land_once_and_bad_records_are_set_aside(tmp_path, warehouse):
         ("day 2", "train.csv", "field_count", "7,8"),
         ("day 3", "train.csv", "empty_integer", "1,1"),
     ]
+
+
+def test_a_bad_csv_record_is_quarantined_whole_and_none_of_it_lands(tmp_path, warehouse):
+    # The damaged records are made up for the test.
+    bad_records = ["  ", '5,"x\n7,7,7,1\ny",1,0', "8,8,8,1\x1fjunk"]
+    path = tmp_path / "inbox" / "day 1" / "order_products__prior.csv"
+    path.parent.mkdir(parents=True)
+    path.write_text("\n".join([LINE_HEADER, *bad_records, "1,2,3,0\r\n"]))
+    job = ingest_job(str(tmp_path / "inbox"), warehouse)
+    job.catch_up()
+    assert rows_of(job.read()) == [("day 1", 1, 2, 3, 0, "prior")]
+    assert [body for (body,) in rows_of(warehouse.read("quarantined_lines").select("body"))] == bad_records
