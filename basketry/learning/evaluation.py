@@ -14,9 +14,9 @@ SCORE_BINS = 10_000
 log = logging.getLogger(__name__)
 
 
-def areas_under_roc(rows: DataFrame, label: str, *scores: Column) -> list[float | None]:
-    """The area under the ROC curve of each score from 0 to 1, from one pass of bounded histograms."""
-    bins = F.posexplode(F.array(*(F.floor(score * SCORE_BINS) for score in scores))).alias("score", "bin")
+def areas_under_roc(rows: DataFrame, label: str, *scores: Column, n_bins: int = SCORE_BINS) -> list[float | None]:
+    """The area under the ROC curve of each score from 0 to 1, in one pass. Scores in one of `n_bins` count as tied."""
+    bins = F.posexplode(F.array(*(F.floor(score * n_bins) for score in scores))).alias("score", "bin")
     histograms = rows.select(label, bins).groupBy("score", "bin").agg(F.sum(label), F.count("*")).collect()
     areas = []
     for score in range(len(scores)):
@@ -28,6 +28,11 @@ def areas_under_roc(rows: DataFrame, label: str, *scores: Column) -> list[float
     return areas
 
 
+def warn_if_cut_short(method: str, passes: int, max_passes: int) -> None:
+    if passes >= max_passes:
+        log.warning("%s used all its %d passes and may not have converged", method, max_passes)
+
+
 def report_quality(warehouse: Warehouse, job: str, measures: Mapping[str, tuple]) -> None:
     """Log each measure's (model, baseline) values, and store them in the table `<job>_quality`."""
     for measure, (model, baseline) in measures.items():

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.learning.evaluation import warn_if_cut_short
 from basketry.operators.frames import local_frame
 from basketry.sources.warehouse import Table
 
@@ -27,6 +28,7 @@ class LinearModel:
             return cls(dict.fromkeys([INTERCEPT, *features], 0.0))
         vector = array_to_vector(F.array(*(value.cast("double") for value in features.values())))
         fitted = estimator.fit(rows.select(vector.alias("features"), F.col(label).cast("double").alias("label")))
+        warn_if_cut_short(type(estimator).__name__, fitted.summary.totalIterations, estimator.getMaxIter())
         return cls({INTERCEPT: fitted.intercept, **dict(zip(features, map(float, fitted.coefficients.toArray())))})
 
     @classmethod

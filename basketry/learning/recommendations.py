@@ -1,52 +1,45 @@
 """Recommending products that a user has never bought, from what users of a similar taste buy.
 
-Users are clustered by which of the most popular products they own, and each cluster ranks the assortment
+Users are clustered by all the products that they own, and each cluster ranks the assortment
 by the share of its members who bought it. The work is linear in the history: no user is compared with
 another, and none is scored against the whole assortment.
 """
 
-import math
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
 from basketry.learning.evaluation import report_quality
-from basketry.learning.tastes import with_cluster
+from basketry.learning.tastes import MAX_PASSES, with_cluster
 from basketry.models.sales import Sales
 from basketry.operators.frames import stack_tagged
-from basketry.operators.joins import attach
+from basketry.operators.joins import attach, broadcast_if_few
 from basketry.sources.scratch import materialize_measured
 from basketry.sources.warehouse import Warehouse
 
 RECOMMENDATIONS = 10
 CLUSTERS = 16
-SIGNATURE_PRODUCTS = 512
+HASHED_DIMENSIONS = 1 << 14
 
 # Each cluster is blended with this many average users, which steadies the rankings of small clusters.
 PRIOR_USERS = 10
 
 
-def cluster_users(histories: DataFrame, n_users: int) -> DataFrame:
-    """Add a `cluster_id` to each user's `owned` products. The rarer of the popular products weigh more."""
-    buyers = histories.select(F.explode("owned").alias("product_id")).groupBy("product_id").count()
-    signature = buyers.orderBy(F.desc("count"), "product_id").take(SIGNATURE_PRODUCTS)
-    if not signature:
+def cluster_users(histories: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+    """Add a `cluster_id` to each user's `owned` products. All of them count, and the rarer ones weigh more."""
+    if histories.isEmpty():
         return histories.withColumn("cluster_id", F.lit(0).cast("bigint"))
-    vocabulary = [str(product_id) for product_id, _ in signature]
-    rarity = Vectors.dense([math.log((n_users + 1) / count) for _, count in signature])
-    vectorize = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "flags"),
-            ElementwiseProduct(scalingVec=rarity, inputCol="flags", outputCol="weights"),
+    vectorize = Pipeline(
+        stages=[
+            HashingTF(numFeatures=HASHED_DIMENSIONS, binary=True, inputCol="owned", outputCol="flags"),
+            IDF(inputCol="flags", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
         ]
     )
-    vectors = vectorize.transform(histories.withColumn("tokens", F.col("owned").cast("array<string>")))
-    return with_cluster(vectors.select(*histories.columns, "features"), CLUSTERS, max_passes=10)
+    vectors = vectorize.fit(histories).transform(histories)
+    return with_cluster(vectors.select(*histories.columns, "features"), CLUSTERS, max_passes)
 
 
 def score_products(users: DataFrame, n_users: int) -> DataFrame:
@@ -69,10 +62,11 @@ def score_products(users: DataFrame, n_users: int) -> DataFrame:
 def recommend(users: DataFrame, scores: DataFrame, by: str = "score") -> DataFrame:
     """Each user's best products by a score of their cluster, leaving out the ones that they own.
 
-    A user who owns n products needs only the first n + 10 of the ranking, so the result is exact.
+    A user who owns n products needs only the first n + 10 of the ranking, so the result is exact. The rankings
+    are broadcast if the scores have been counted to be few.
     """
     best_first = F.sort_array(F.collect_list(F.struct(-F.col(by), "product_id")))["product_id"]
-    rankings = scores.groupBy("cluster_id").agg(best_first.alias("ranking"))
+    rankings = broadcast_if_few(scores.groupBy("cluster_id").agg(best_first.alias("ranking")), scores.count())
     unowned = F.array_except(F.slice("ranking", 1, F.size("owned") + RECOMMENDATIONS), "owned")
     picks = attach(users, rankings, "cluster_id").select(
         "user_id", "cluster_id", F.posexplode(F.slice(unowned, 1, RECOMMENDATIONS)).alias("index", "product_id")
@@ -113,7 +107,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, warehouse_dir: s
     histories, seen = materialize_measured(
         history.groupBy("user_id").agg(F.collect_set("product_id").alias("owned")), users=F.count("*")
     )
-    users = warehouse.store("recommender_users", cluster_users(histories, seen["users"]))
+    users = warehouse.store("recommender_users", cluster_users(histories))
     scores = warehouse.store("recommender_scores", score_products(users, seen["users"]))
     recommendations = warehouse.store("product_recommendations", recommend(users, scores))
     quality = _compare(sales, recommendations, baseline=recommend(users, scores, by="popularity"))

@@ -21,6 +21,7 @@ from basketry.sources.scratch import materialize
 from basketry.sources.warehouse import Warehouse
 
 MODEL_TABLE = "reorder_model"
+MAX_PASSES = 50
 
 # How much of a purchase's weight is left after each further order.
 MEMORIES = {"short": 0.6, "long": 0.9}
@@ -81,9 +82,9 @@ def reorder_features() -> dict[str, Column]:
     }
 
 
-def fit_reorder_model(candidates: DataFrame, warehouse: Warehouse) -> None:
+def fit_reorder_model(candidates: DataFrame, warehouse: Warehouse, max_passes: int = MAX_PASSES) -> None:
     """Fit a logistic regression to the labels of the fit users, and store it."""
-    estimator = LogisticRegression(family="binomial", regParam=1e-4, maxIter=25, tol=1e-4)
+    estimator = LogisticRegression(family="binomial", regParam=1e-4, maxIter=max_passes, tol=1e-4)
     model = LinearModel.fit(estimator, candidates.where(F.col("role") == "fit"), reorder_features(), "label")
     model.store(warehouse.table(MODEL_TABLE))
 

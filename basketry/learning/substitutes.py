@@ -1,87 +1,56 @@
 """Finding what to offer when a product is out of stock: others on its shelf that keep the same company.
 
-A product's vector is its positive pointwise mutual information with the best-selling products, as
-companions in a basket, reduced to the principal components. This is the counting form of word2vec (Levy
-and Goldberg, 2014), which needs one pass over the baskets instead of many epochs.
+A product's vector is its positive pointwise mutual information with every companion that it has had in a
+basket, summed with random signs into a fixed number of slots, which preserves cosines on average. This is the
+counting form of word2vec (Levy and Goldberg, 2014), which needs one pass over the baskets instead of many epochs.
 """
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.models.sales import Sales
-from basketry.operators.frames import local_frame
+from basketry.operators.graphs import both_directions
+from basketry.operators.joins import attach, broadcast_if_few
 from basketry.operators.neighbours import nearest_by_cosine
+from basketry.operators.pairs import Baskets
 from basketry.sources.scratch import materialize_measured
 from basketry.sources.warehouse import Warehouse
 
-CONTEXT_PRODUCTS = 256
-DIMENSIONS = 16
+DIMENSIONS = 256
 SUBSTITUTES = 5
+SEED = 42
 
 
-def _meetings(lines: DataFrame, contexts: DataFrame) -> DataFrame:
-    """The `count` of baskets in which each product meets each `context` product other than itself.
-
-    A product meets at most CONTEXT_PRODUCTS companions, so the work is linear in a basket's width.
-    """
-    return (
-        lines.join(contexts, "product_id", "left")
-        .groupBy("order_id")
-        .agg(F.collect_set("product_id").alias("products"), F.collect_set("context").alias("contexts"))
-        .select(F.explode("products").alias("product_id"), "contexts")
-        .select("product_id", F.explode("contexts").alias("context"))
-        .groupBy("product_id", "context")
-        .count()
-        .join(contexts, ["product_id", "context"], "left_anti")
+def learn_product_vectors(lines: DataFrame, dimensions: int = DIMENSIONS, seed: int = SEED) -> DataFrame:
+    """A `vector` for each product that has shared a basket with any other."""
+    baskets, width = Baskets.from_lines(lines), F.size("products")
+    members = baskets.rows.where(width > 1).withColumn("node", F.explode("products"))
+    totals, seen = materialize_measured(
+        members.groupBy("node").agg(F.sum(width - 1).alias("meetings")), n=F.count("*"), all=F.sum("meetings")
     )
-
-
-def _companion_profiles(lines: DataFrame) -> DataFrame:
-    """Each product's `profile`: how much likelier than usual each context product is to be beside it."""
-    best_sellers = lines.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").take(CONTEXT_PRODUCTS)
-    all_sales = sum(count for _, count in best_sellers)
-    usual_shares = F.lit([count / all_sales for _, count in best_sellers]).cast("array<double>")
-    numbered = enumerate(product_id for product_id, _ in best_sellers)
-    contexts = F.broadcast(local_frame(lines.sparkSession, numbered, "context int, product_id bigint"))
-
-    def never_met(context: Column) -> Column:
-        return F.struct(context.alias("context"), F.lit(0).alias("count"))
-
-    def information(count: Column, usual_share: Column) -> Column:
-        return F.log(F.greatest(count / F.col("meetings") / usual_share, F.lit(1.0)))
-
-    strangers = F.array_except(F.sequence(F.lit(0), F.lit(len(best_sellers) - 1)), "met.context")
-    counts = F.sort_array(F.concat("met", F.transform(strangers, never_met)))["count"]
-    return (
-        _meetings(lines, contexts)
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("context", "count")).alias("met"), F.sum("count").alias("meetings"))
-        .select("product_id", F.zip_with(counts, usual_shares, information).alias("profile"))
+    meetings = both_directions(baskets.pair_counts(), "baskets")
+    for end in ("node", "neighbour"):
+        meetings = attach(meetings, broadcast_if_few(totals.toDF(end, f"{end}_meetings"), seen["n"]), end)
+
+    lift = F.col("baskets") / F.col("node_meetings") * (seen["all"] or 0) / F.col("neighbour_meetings")
+    draw = F.xxhash64("neighbour", F.lit(seed))
+    slots = meetings.groupBy("node", F.pmod(draw, F.lit(dimensions)).cast("int").alias("slot")).agg(
+        F.sum(F.signum(draw) * F.log(F.greatest(lift, F.lit(1.0)))).alias("weight")
     )
-
-
-def learn_product_vectors(lines: DataFrame) -> DataFrame:
-    """A centred `vector` for each product that has shared a basket with a best seller."""
-    profiles, seen = materialize_measured(_companion_profiles(lines), rows=F.count("*"), width=F.max(F.size("profile")))
-    if seen["rows"] < 2:
-        return profiles.withColumnRenamed("profile", "vector")
-    dimensions = min(DIMENSIONS, seen["width"])
-    profiles = profiles.withColumn("profile", array_to_vector("profile"))
-    reduced = PCA(k=dimensions, inputCol="profile", outputCol="vector").fit(profiles).transform(profiles)
-    vectors, seen = materialize_measured(
-        reduced.select("product_id", vector_to_array("vector").alias("vector")),
-        **{f"mean_{index}": F.avg(F.col("vector")[index]) for index in range(dimensions)},
+    unused = F.array_except(F.sequence(F.lit(0), F.lit(dimensions - 1)), "used.slot")
+    zeros = F.transform(unused, lambda slot: F.struct(slot.alias("slot"), F.lit(0.0).alias("weight")))
+    return (
+        slots.groupBy(F.col("node").alias("product_id"))
+        .agg(F.collect_list(F.struct("slot", "weight")).alias("used"))
+        .select("product_id", F.sort_array(F.concat("used", zeros))["weight"].alias("vector"))
     )
-    centred = (F.col("vector")[index] - seen[f"mean_{index}"] for index in range(dimensions))
-    return vectors.withColumn("vector", F.array(*centred))
 
 
 def product_substitutes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List for each catalog product the five of the same aisle whose vectors are most alike.
 
-    The vectors are stored in `product_vectors`. A product without one has no rows and is never offered.
+    The vectors are stored in `product_vectors`. A product that never shared a basket has none, so it has no rows
+    and is never offered.
     """
     sales = Sales(spark, data_dir)
     vectors = Warehouse(spark, warehouse_dir).store("product_vectors", learn_product_vectors(sales.lines))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
+from basketry.learning.evaluation import warn_if_cut_short
 from basketry.models.sales import Sales
 from basketry.sources.scratch import materialize
 from basketry.sources.warehouse import Warehouse
 
 TASTE_CLUSTERS = 8
+MAX_PASSES = 40
 SEED = 42
 
 
@@ -23,11 +25,15 @@ def with_cluster(rows: DataFrame, k: int, max_passes: int) -> DataFrame:
         clustered = rows.withColumn("cluster_id", F.lit(0))
     else:
         means = KMeans(k=k, maxIter=max_passes, tol=1e-3, seed=SEED, predictionCol="cluster_id")
-        clustered = means.fit(rows).transform(rows)
+        fitted = means.fit(rows)
+        warn_if_cut_short("k-means", fitted.summary.numIter, max_passes)
+        clustered = fitted.transform(rows)
     return clustered.withColumn("cluster_id", F.col("cluster_id").cast("bigint")).drop("features")
 
 
-def user_taste_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def user_taste_clusters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Sort customers into eight tastes for marketing, by how their purchases divide over the departments.
 
     The mean shares of each cluster are stored in `taste_profiles`, and a user's `distance` is measured to
@@ -46,7 +52,7 @@ def user_taste_clusters(spark: SparkSession, data_dir: str, warehouse_dir: str |
         .agg(F.sum("count").alias("purchases"), counts.alias("counts"))
         .select("user_id", "purchases", shares.alias("shares"))
     )
-    users = with_cluster(profiles.withColumn("features", array_to_vector("shares")), TASTE_CLUSTERS, max_passes=40)
+    users = with_cluster(profiles.withColumn("features", array_to_vector("shares")), TASTE_CLUSTERS, max_passes)
 
     mean_shares = F.array(*(F.avg(F.col("shares")[index]) for index in range(len(departments))))
     clusters = Warehouse(spark, warehouse_dir).store(

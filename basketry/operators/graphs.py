@@ -22,11 +22,11 @@ WALK_STEPS_PER_JOB = 5
 WALK_STEPS_WITH_HUBS = 2
 
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Each edge, given by the first two columns, as two (`node`, `neighbour`) rows."""
+def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
+    """Each edge, given by the first two columns, as two (`node`, `neighbour`) rows with the `carried` columns."""
     one, other = edges.columns[:2]
     ends = (F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ((one, other), (other, one)))
-    return edges.select(F.inline(F.array(*ends)))
+    return edges.select(F.inline(F.array(*ends)), *carried)
 
 
 def _neighbourhoods(arcs: DataFrame) -> DataFrame:

@@ -17,9 +17,8 @@ from basketry.sources.scratch import materialize, materialize_measured, spread
 # The chance of missing a pair that only just qualifies. More similar pairs are missed far less often.
 MISS_PROBABILITY = 0.01
 
-# Members that decide a bucket. Among very many sets, one more keeps chance meetings rare.
+# Members that decide a bucket. More of them make chance meetings rarer, and need more bands.
 SKETCH_SIZE = 4
-MANY_SETS = 1_000_000
 
 CROWDED_BUCKET = 200
 
@@ -31,7 +30,7 @@ def bands_needed(sketch_size: int, min_shared: int, min_jaccard: float) -> int:
     return 1 if meet == 1 else math.ceil(math.log(MISS_PROBABILITY) / math.log(1 - meet))
 
 
-def similar_sets(sets: DataFrame, min_size: int, min_jaccard: float) -> DataFrame:
+def similar_sets(sets: DataFrame, min_size: int, min_jaccard: float, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Pairs among (`id`, distinct `members`) rows: id_a, the greater id_b, `shared` members and `jaccard`.
 
     Only sets of at least `min_size` members take part. Every returned pair reaches `min_jaccard`.
@@ -44,11 +43,10 @@ def similar_sets(sets: DataFrame, min_size: int, min_jaccard: float) -> DataFram
     )
     distinct, seen = materialize_measured(
         owners.groupBy("digest", "members").agg(F.min("id").alias("set"), F.count("*").alias("copies")),
-        sets=F.count("*"),
         repeated=F.count_if(F.col("copies") > 1),
     )
     min_shared = math.ceil(2 * min_size * min_jaccard / (1 + min_jaccard))
-    sketch_size = min(min_shared, SKETCH_SIZE + (seen["sets"] > MANY_SETS))
+    sketch_size = min(min_shared, sketch_size)
     buckets = _buckets(distinct, sketch_size, bands_needed(sketch_size, min_shared, min_jaccard))
     pairs = candidate_pairs(distinct, buckets, min_jaccard)
     if seen["repeated"]:

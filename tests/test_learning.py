@@ -157,6 +157,25 @@ def test_products_that_stand_in_for_each_other_are_each_others_first_substitute(
     assert {row.product_id: row.substitute_id for row in substitutes if row.place == 1} == {p: p ^ 1 for p in range(12)}
 
 
+def test_substitutes_and_tastes_are_found_in_the_long_tail(spark, tmp_path):
+    """1,000 mainstream products each outsell the 22 of a niche, in which products 5000 and 5001 take turns."""
+    rng = random.Random(0)
+    baskets = [rng.sample(range(100 * (user % 10), 100 * (user % 10 + 1)), 60) for user in range(2000)]
+    baskets += [[5000 + user % 2, *rng.sample(range(6000, 6020), 10)] for user in range(120)]
+    tables = {
+        "raw_orders": [(user, user, "prior", 1, 0, "08", None) for user in range(len(baskets))],
+        "raw_order_products_prior": [(user, item, 1, 0) for user, basket in enumerate(baskets) for item in basket],
+        "raw_products": [(product, None, int(product >= 6000), 1) for product in set().union(*baskets)],
+    }
+    sales = Counter(product for basket in baskets for product in basket)
+    assert max(product for product, _ in sales.most_common(1000)) == 999
+    data_dir = write_tables(tmp_path, tables)
+    firsts = product_substitutes(spark, data_dir).where("place = 1 AND product_id IN (5000, 5001)")
+    assert rows_of(firsts.select("product_id", "substitute_id")) == [(5000, 5001), (5001, 5000)]
+    offered = product_recommendations(spark, data_dir).where("user_id >= 2000").collect()
+    assert len(offered) == 1200 and min(row.product_id for row in offered) >= 5000
+
+
 @pytest.mark.parametrize(
     ("job", "n_rows"),
     [
