@@ -46,17 +46,16 @@ def approx_cumulative_reach(spark: SparkSession, data_dir: str, warehouse_dir: s
     """
     table = Warehouse(spark, warehouse_dir).table("aisle_buyer_sketches")
     arrivals = Arrivals(Dataset(spark, data_dir))
-    per_run = arrivals.lines.groupBy("order_id", F.col("run_no").alias("line_run"))
-    lines = per_run.agg(F.collect_set("product_id").alias("products"))
-    orders = arrivals.orders.select("order_id", "user_id", F.col("run_no").alias("order_run")).distinct()
     last_run = table.read().agg(F.max("run_no")).first()[0] if table.exists() else None
-    new_line, new_order = (F.col(run) > (-1 if last_run is None else last_run) for run in ("line_run", "order_run"))
+    is_new = F.col("run_no") > (-1 if last_run is None else last_run)
+    lines, orders = (arrivals.lines, arrivals.orders) if last_run is None else arrivals.touched_by(is_new)
     pairings = (
-        lines.where(new_line)
-        .join(orders, "order_id")
-        .unionByName(lines.where(~new_line).join(orders.where(new_order), "order_id"))
-        .select("user_id", F.greatest("line_run", "order_run"), F.explode("products"))
+        lines.groupBy("order_id", F.col("run_no").alias("line_run"))
+        .agg(F.collect_set("product_id").alias("products"))
+        .join(orders.select("order_id", "user_id", "run_no").distinct(), "order_id")
+        .select("user_id", F.greatest("line_run", "run_no"), F.explode("products"))
         .toDF("user_id", "run_no", "product_id")
+        .where(is_new)
     )
     table.append(
         Sales(spark, data_dir)

@@ -38,7 +38,7 @@ TABLES = {
     FEATURES: TableInfo("mart", "table", "One row per user and product ever bought.", (FACT,)),
 }
 
-# A column means the same in every table that has it.
+# A column means the same in every table that has it. Those that a source adds have no description.
 COLUMNS = {
     "add_to_cart_order": "Position of the product in the cart, from 1.",
     "aisle": "Name of the aisle.",
@@ -84,7 +84,7 @@ def describe_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     return local_frame(
         spark,
         [
-            (table, *TABLES[table], size, number, column, data_type, COLUMNS[column], checks_on(table, column))
+            (table, *TABLES[table], size, number, column, data_type, COLUMNS.get(column), checks_on(table, column))
             for table, size in row_counts(tables).items()
             for number, (column, data_type) in enumerate(tables[table].dtypes, start=1)
         ],

@@ -7,6 +7,7 @@ Marts are stored in the warehouse at `warehouse_dir`, or in a scratch warehouse,
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.models import catalog, marts, staging
+from basketry.models.registry import NamedTables
 from basketry.operators.joins import split_hot_keys
 from basketry.sources.dataset import Dataset
 from basketry.sources.warehouse import Warehouse
@@ -80,7 +81,8 @@ def fct_user_product_features(
 
 
 def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the catalog that a daily run publishes once all checks pass, without building anything."""
-    raw = Dataset(spark, data_dir).raw_tables()
-    staged = staging.staging_models(raw.__getitem__)
-    return catalog.describe_tables(spark, {**raw, **staged, **marts.mart_models(staged)})
+    """Describe every column of the sixteen tables, as a daily run does once all checks pass.
+
+    A built warehouse is described as stored. Marts that `data_dir` lacks are evaluated to count their rows.
+    """
+    return catalog.describe_tables(spark, NamedTables.of(Dataset(spark, data_dir)))

@@ -3,8 +3,6 @@
 Nothing is deduplicated here: repeated source rows carry through, so that the data checks see them.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from basketry.functions.labels import (
     time_of_day_bucket,
 )
 from basketry.functions.numbers import rounded_mean, rounded_quotient
+from basketry.models.staging import TableReader
 from basketry.operators.frames import stack
 from basketry.operators.joins import JoinPieces, split_hot_keys
 
@@ -103,14 +102,20 @@ def user_dimension(orders: DataFrame) -> DataFrame:
     return users_from_totals(user_totals(orders))
 
 
-def order_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each line with each row of its order. Lines without an order and orders without lines drop out.
+def _paired(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The date key is hashed once per order by the rule of the date dimension, which saves a second join."""
+    slot = date_key(F.col("order_dow"), F.col("order_hour_of_day"))
+    return lines.join(orders.withColumn("date_key", slot), "order_id")
 
-    The date key is hashed once per order by the rule of the date dimension, which saves a second join.
-    """
-    slotted = orders.withColumn("date_key", date_key(F.col("order_dow"), F.col("order_hour_of_day")))
+
+def _keyed(pairs: DataFrame) -> DataFrame:
     key = surrogate_key(F.col("order_id"), F.col("product_id"))
-    return lines.join(slotted, "order_id").withColumn("order_product_key", key).select(*FACT_COLUMNS)
+    return pairs.withColumn("order_product_key", key).select(*FACT_COLUMNS)
+
+
+def order_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each line with each row of its order. Lines without an order and orders without lines drop out."""
+    return _keyed(_paired(lines, orders))
 
 
 def balanced_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -121,10 +126,11 @@ def balanced_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def clustered_fact(pieces: JoinPieces) -> DataFrame:
     """The fact as it is stored, from (lines, orders) split by `split_hot_keys`.
 
-    A merge join of the ordinary orders leaves each file sorted by order, which compresses well.
+    Each file of ordinary orders holds one range of ids, so that later merges and scans can leave most files alone.
     """
-    (lines, orders), *hot_pieces = pieces
-    return stack(order_fact(*piece) for piece in [(lines, orders.hint("merge")), *hot_pieces])
+    ordinary, *hot_pieces = pieces
+    ranged = _paired(*ordinary).repartitionByRange("order_id").sortWithinPartitions("order_id")
+    return stack([_keyed(ranged), *(order_fact(*piece) for piece in hot_pieces)])
 
 
 def feature_totals(fact: DataFrame, grain: tuple[str, ...] = USER_PRODUCT) -> DataFrame:
@@ -168,16 +174,18 @@ def user_product_features(fact: DataFrame) -> DataFrame:
     return features_from_totals(feature_totals(fact))
 
 
-def dimensions(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    catalog = (staged[name] for name in ("stg_products", "stg_aisles", "stg_departments"))
-    return {
-        "dim_date": date_dimension(staged["stg_orders"]),
-        "dim_product": product_dimension(*catalog),
-        "dim_user": user_dimension(staged["stg_orders"]),
-    }
+def _product_model(read: TableReader) -> DataFrame:
+    return product_dimension(read("stg_products"), read("stg_aisles"), read("stg_departments"))
 
 
-def mart_models(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five marts as queries over the staging models, without storing them."""
-    fact = balanced_fact(staged["stg_order_products"], staged["stg_orders"])
-    return {**dimensions(staged), FACT: fact, FEATURES: user_product_features(fact)}
+# Each mart as a function of the models that it is made from, which it asks for by name.
+DIMENSIONS = {
+    "dim_date": lambda read: date_dimension(read("stg_orders")),
+    "dim_product": _product_model,
+    "dim_user": lambda read: user_dimension(read("stg_orders")),
+}
+MART_MODELS = {
+    **DIMENSIONS,
+    FACT: lambda read: balanced_fact(read("stg_order_products"), read("stg_orders")),
+    FEATURES: lambda read: user_product_features(read(FACT)),
+}

@@ -38,15 +38,17 @@ marked_fact AS (SELECT *, run_no > 0 AND order_id <= mark AS is_missed FROM arri
 -- The marts.
 fact AS (SELECT * EXCLUDE (run_no) FROM arrived_fact WHERE run_no = 0),
 first_mark AS (SELECT coalesce(max(order_id), 0) AS mark FROM fact),
-time_slots AS (
+twice_loaded_fact AS (SELECT * FROM arrived_fact WHERE run_no = 0 OR order_id > (SELECT mark FROM first_mark)),
+arrived_time_slots AS (
     SELECT md5(order_dow || '-' || hour) AS date_key, order_dow, hour AS order_hour_of_day,
            CASE WHEN order_dow BETWEEN 0 AND 6 THEN dayname(DATE '2023-01-01' + order_dow::INTEGER) END
                AS day_name,
            order_dow IN (0, 6) AS is_weekend,
            CASE WHEN hour < 5 OR hour > 20 THEN 'night' WHEN hour < 12 THEN 'morning'
                 WHEN hour < 17 THEN 'afternoon' ELSE 'evening' END AS time_of_day_bucket
-    FROM (SELECT order_dow, unnest(range(24)) AS hour FROM (SELECT DISTINCT order_dow FROM raw_orders))
+    FROM (SELECT order_dow, unnest(range(24)) AS hour FROM (SELECT DISTINCT order_dow FROM arrived_orders))
 ),
+time_slots AS (SELECT * FROM arrived_time_slots SEMI JOIN raw_orders USING (order_dow)),
 named_products AS (
     SELECT product_id, product_name, aisle_id, aisle, department_id, department
     FROM raw_products LEFT JOIN raw_aisles USING (aisle_id) LEFT JOIN raw_departments USING (department_id)

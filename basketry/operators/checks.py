@@ -12,10 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.frames import local_frame, stack
+from basketry.operators.joins import KeyFilter, look_up
+from basketry.sources.scratch import materialize
 
 Models = Mapping[str, DataFrame]
 
 
+def _counted(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count("*").alias("n_records"))
+
+
 @dataclass(frozen=True)
 class Check(ABC):
     """A rule for a column of a model. It passes if it has no violations."""
@@ -28,6 +34,10 @@ class Check(ABC):
     def violations(self, models: Models) -> DataFrame:
         """One row per failure."""
 
+    def offenders(self, models: Models) -> DataFrame:
+        """The columns that name each distinct offender, and then the `n_records` that fail with it."""
+        return self.violations(models)
+
 
 @dataclass(frozen=True)
 class RowCheck(Check):
@@ -40,6 +50,10 @@ class RowCheck(Check):
     def violations(self, models: Models) -> DataFrame:
         return models[self.model].where(self.offends())
 
+    def offenders(self, models: Models) -> DataFrame:
+        """A row is named by its first column."""
+        return _counted(self.violations(models), models[self.model].columns[0])
+
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
@@ -78,7 +92,10 @@ class AcceptedValues(RowCheck):
         return ~F.col(self.column).isin(*self.values)
 
     def violations(self, models: Models) -> DataFrame:
-        return super().violations(models).groupBy(self.column).agg(F.count("*").alias("n_records"))
+        return _counted(super().violations(models), self.column)
+
+    def offenders(self, models: Models) -> DataFrame:
+        return self.violations(models)
 
 
 @dataclass(frozen=True)
@@ -113,8 +130,7 @@ class UniqueCombination(KeyCheck):
         return tuple(self.column.split(","))
 
     def violations(self, models: Models) -> DataFrame:
-        counted = models[self.model].groupBy(*self.key_columns).agg(F.count("*").alias("n_records"))
-        return counted.where(F.col("n_records") > 1)
+        return _counted(models[self.model], *self.key_columns).where(F.col("n_records") > 1)
 
     def failures(self, key: Column, own_rows: Column, owner_rows: Column) -> Column:
         return (own_rows > 1).cast("bigint")
@@ -147,9 +163,17 @@ class Relationship(KeyCheck):
         return self.parent, (self.parent_column or self.column,)
 
     def violations(self, models: Models) -> DataFrame:
-        children = models[self.model].where(self._needs_parent(F.col(self.column)))
-        parents = models[self.parent].select(F.col(self.parent_column or self.column).alias("_parent"))
-        return children.join(parents, F.col(self.column) == F.col("_parent"), "left_anti")
+        """The missing values are found among the distinct ones, and only rows that may have one are joined."""
+        children, value = models[self.model], F.col(self.column)
+        missing = materialize(self.offenders(models).select(value, F.lit(True).alias("_missing")))
+        suspects = materialize(KeyFilter(missing, self.column).narrow(children.where(self._needs_parent(value))))
+        orphans = look_up(suspects, missing, [self.column]).where(F.col("_missing") | value.isNull())
+        return orphans.select(*children.columns)
+
+    def offenders(self, models: Models) -> DataFrame:
+        values = _counted(models[self.model].where(self._needs_parent(F.col(self.column))), self.column)
+        parents = models[self.parent].select(F.col(self.parent_column or self.column).alias("_parent")).distinct()
+        return values.join(parents, F.col(self.column) == F.col("_parent"), "left_anti")
 
     def failures(self, key: Column, own_rows: Column, owner_rows: Column) -> Column:
         return F.when(self._needs_parent(key) & (key.isNull() | (owner_rows == 0)), own_rows).otherwise(0)
@@ -177,6 +201,21 @@ class CheckReport:
         if failed:
             raise ChecksFailedError(f"{len(failed)} of {len(self.results)} checks failed: {'; '.join(failed)}")
 
+    def offenders(self, spark: SparkSession, models: Models) -> DataFrame:
+        """Each failed check's distinct offenders as text, with the number of rows that fail with each."""
+
+        def listed(check: Check) -> DataFrame:
+            found = check.offenders(models)
+            parts = [F.col(name).cast("string") for name in found.columns[:-1]]
+            offender = F.concat_ws(",", *parts) if len(parts) > 1 else parts[0]
+            labels = map(F.lit, (check.model, check.name, check.column))
+            return found.select(*labels, offender, "n_records").toDF(*nothing.columns)
+
+        nothing = local_frame(
+            spark, [], "model string, check_name string, column_name string, offender string, n_records bigint"
+        )
+        return stack([nothing, *(listed(check) for check, failures in self.results if failures)])
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return local_frame(
             spark,

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+REPEATS_PER_ROW = 10_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns, repeats included."""
@@ -41,6 +43,16 @@ def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return {name: counts.get(number, 0) for number, name in enumerate(tables)}
 
 
+def repeat_rows(counted: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its `count` column says, without that column. Many copies are made by many tasks."""
+    n_copies, first = F.col(count), F.col("_first")
+    firsts = F.sequence(F.lit(1), n_copies, F.lit(REPEATS_PER_ROW))
+    stretches = counted.where(n_copies > 0).withColumn("_first", F.explode(firsts))
+    copies = F.sequence(first, F.least(n_copies, first + REPEATS_PER_ROW - 1))
+    dealt = stretches.repartition(counted.sparkSession.sparkContext.defaultParallelism)
+    return dealt.withColumn("_first", F.explode(copies)).drop(count, "_first")
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row. A plain one is computed again in each filter that uses it."""
     return rows.withColumn(name, F.explode_outer(F.array(value)))

@@ -1,10 +1,12 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and cheap when one side is a small batch."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.frames import stack_tagged
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import materialize_measured
 
 BROADCAST_ROWS = 1_000_000
 
@@ -13,6 +15,9 @@ HOT_KEY_ROWS = 20_000
 HOT_KEY_HITS = 20
 MAX_HOT_KEYS = 1000
 
+# A key filter has at most this many 64-bit words, whatever the batch. It passes 1% of strangers at 20 million keys.
+FILTER_WORDS = 1 << 22
+
 JoinPieces = list[tuple[DataFrame, DataFrame]]
 
 
@@ -43,9 +48,14 @@ def split_hot_keys(left: DataFrame, right: DataFrame, key: str) -> JoinPieces:
     """Divide the two scans of an inner join into pieces that can be joined one by one, ordinary keys first.
 
     Adaptive execution goes by compressed bytes, so it underrates a key whose rows are copies of each
-    other. A sample finds such keys by their number of rows. Their few partners are materialized, which
-    lets Spark broadcast them, and the hot rows are joined where they lie.
+    other. A sample finds such keys by their number of rows. Their partners are counted and, if few,
+    broadcast, so that the hot rows are joined where they lie.
     """
+
+    def partners(rows: DataFrame) -> DataFrame:
+        stored, seen = materialize_measured(rows, n=F.count("*"))
+        return broadcast_if_few(stored, seen["n"])
+
     keys = stack_tagged({"left": left.select(key), "right": right.select(key)}, "side")
     hits = keys.sample(min(1.0, HOT_KEY_HITS / HOT_KEY_ROWS), seed=0).groupBy(key, "side").count()
     hottest = hits.where(F.col("count") >= HOT_KEY_HITS).dropna().orderBy(F.desc("count")).take(MAX_HOT_KEYS)
@@ -58,10 +68,58 @@ def split_hot_keys(left: DataFrame, right: DataFrame, key: str) -> JoinPieces:
     for side in sorted(set(heavier_side.values())):
         is_hot = F.col(key).isin([value for value, heavier in heavier_side.items() if heavier == side])
         hot_left, hot_right = left.where(is_hot), right.where(is_hot)
-        pieces.append((hot_left, materialize(hot_right)) if side == "left" else (materialize(hot_left), hot_right))
+        pieces.append((hot_left, partners(hot_right)) if side == "left" else (partners(hot_left), hot_right))
     return pieces
 
 
+def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join stored rows with at most one stored row per key, leaving the rows of hot keys where they lie.
+
+    A sample finds the hot keys. Their partners, at most MAX_HOT_KEYS, are broadcast.
+    """
+    keys, key_hash = list(keys), F.xxhash64(*keys)
+    hits = rows.select(key_hash.alias("key")).sample(min(1.0, HOT_KEY_HITS / HOT_KEY_ROWS), seed=0).groupBy("key")
+    hottest = hits.count().where(F.col("count") >= HOT_KEY_HITS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hottest:
+        return rows.join(per_key, keys, "left")
+    is_hot = key_hash.isin([row.key for row in hottest])
+    hot = rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), keys, "left")
+    return rows.where(~is_hot).join(per_key, keys, "left").union(hot)
+
+
+class KeyFilter:
+    """A Bloom filter of a batch's keys, which narrows a long history before it is shuffled for an exact join.
+
+    Each key sets three bits of one word, and only words in use are kept, so the broadcast is small for a small
+    batch and bounded for any. The range of the first key column also reaches the scan, which skips whole files.
+    """
+
+    def __init__(self, batch: DataFrame, *keys: str):
+        first_key, key_hash = F.col(keys[0]), F.xxhash64(*keys)
+        word = F.pmod(F.shiftright(key_hash, 18), F.lit(FILTER_WORDS))
+        places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+        one, two, three = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        bits = one.bitwiseOR(two).bitwiseOR(three)
+        words, extent = materialize_measured(
+            batch.groupBy(word.alias("_word")).agg(
+                F.bit_or(bits).alias("_bits"), F.min(keys[0]).alias("low"), F.max(keys[0]).alias("high")
+            ),
+            low=F.min("low"),
+            high=F.max("high"),
+        )
+        self.words = F.broadcast(words.select("_word", "_bits"))
+        self.in_range = first_key.isNull() | first_key.between(extent["low"], extent["high"])
+        self.passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+    def narrow(self, history: DataFrame) -> DataFrame:
+        """All rows whose key is in the batch, and a few others."""
+        return history.where(self.in_range).join(self.words, self.passes, "left_semi")
+
+    def rule_out(self, history: DataFrame) -> DataFrame:
+        """Exactly the rows that `narrow` leaves out."""
+        return history.join(self.words, self.in_range & self.passes, "left_anti")
+
+
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known number is small, and leave them to a shuffle if not."""
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows

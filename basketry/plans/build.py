@@ -3,19 +3,24 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketry.models import marts
 from basketry.models.catalog import TABLES
 from basketry.models.staging import STAGING_MODELS, TableReader, staging_view
 from basketry.operators.frames import local_frame, row_counts
 from basketry.operators.joins import split_hot_keys
-from basketry.operators.loading import Load, load_above_mark
+from basketry.operators.loading import Load, above_mark, load_above_mark
 from basketry.operators.steps import side_by_side
 from basketry.sources.dataset import Dataset
 from basketry.sources.warehouse import Warehouse
 
 
+def orders_to_load(warehouse: Warehouse, full_refresh: bool = False) -> Column:
+    """The condition on `order_id` for the lines and orders that the next load of the fact takes."""
+    return above_mark(warehouse.table(marts.FACT), "order_id", full_refresh)
+
+
 def load_fact(warehouse: Warehouse, fact: DataFrame, full_refresh: bool = False) -> Load:
     """Create the stored fact, or extend it by the orders above its highest order id."""
     return load_above_mark(warehouse.table(marts.FACT), fact, "order_id", full_refresh)
@@ -32,10 +37,11 @@ def build_marts(
     warehouse: Warehouse, staged: Mapping[str, DataFrame], full_refresh: bool = False
 ) -> dict[str, DataFrame]:
     """Store the five marts and return them. The dimensions are written while the fact loads."""
-    dimensions = marts.dimensions(staged)
+    dimensions = {name: model(staged.__getitem__) for name, model in marts.DIMENSIONS.items()}
 
     def build_fact() -> None:
-        pieces = split_hot_keys(staged["stg_order_products"], staged["stg_orders"], "order_id")
+        due = orders_to_load(warehouse, full_refresh)
+        pieces = split_hot_keys(staged["stg_order_products"].where(due), staged["stg_orders"].where(due), "order_id")
         build_fact_and_features(warehouse, marts.clustered_fact(pieces), full_refresh)
 
     side_by_side(warehouse.spark, [build_fact, *(partial(warehouse.store, *named) for named in dimensions.items())])

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.frames import local_frame, row_counts, stack, stack_tagged, with_costly_column
+from basketry.operators.frames import local_frame, row_counts, stack_tagged, with_costly_column
 from basketry.operators.steps import side_by_side
 from basketry.sources import csv_files
 from basketry.sources.archive import UnpackedFile, archived_records, unpack

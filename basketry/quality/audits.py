@@ -10,8 +10,9 @@ from basketry.functions.labels import is_clock_hour
 from basketry.functions.numbers import or_zero
 from basketry.models.sales import Sales
 from basketry.models.staging import LINE_TABLES
-from basketry.operators.frames import local_frame, stack, stack_padded
+from basketry.operators.frames import local_frame, repeat_rows, stack, stack_padded
 from basketry.sources.dataset import Dataset
+from basketry.sources.scratch import materialize
 
 # The measures of the row count audit, in the order of its columns.
 RECONCILED = (
@@ -108,17 +109,15 @@ def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     good as this flag.
     """
     sales = Sales(spark, data_dir)
-    lines = sales.with_order(sales.lines, "user_id", "order_number")
+    reported = ["order_id", "product_id", "source_eval_set", "user_id", "order_number", "reordered"]
+    lines = materialize(sales.with_order(sales.lines, "user_id", "order_number").groupBy(*reported).count())
     first_purchases = lines.groupBy("user_id", "product_id").agg(
         F.min("order_number").alias("order_number"), F.lit(True).alias("is_first")
     )
     # With the order number in the join key, even a heavy user's favourite product is spread out.
     assessed = lines.join(first_purchases, ["user_id", "product_id", "order_number"], "left")
-    return (
-        assessed.withColumn("expected", F.col("is_first").isNull().cast("bigint"))
-        .where(F.col("reordered") != F.col("expected"))
-        .select("order_id", "product_id", "source_eval_set", "user_id", "order_number", "reordered", "expected")
-    )
+    assessed = assessed.select(*reported, F.col("is_first").isNull().cast("bigint").alias("expected"), "count")
+    return repeat_rows(assessed.where(F.col("reordered") != F.col("expected")), "count")
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.models.arrivals import FIRST_RUN, Arrivals
 from basketry.operators.frames import local_frame, stack, stack_tagged
+from basketry.operators.joins import broadcast_if_few, split_hot_keys
 from basketry.sources.dataset import Dataset
 from basketry.sources.scratch import materialize
 from basketry.streaming.jobs import ALLOWED_LATENESS
@@ -41,8 +42,9 @@ def missed_orders(arrivals: Arrivals) -> DataFrame:
     landed = lines.where(~delivered).distinct().join(orders.where(~delivered).distinct(), "order_id", "left_semi")
     highest = dict(landed.union(visible.select(*landed.columns)).groupBy("run_no").max("order_id").collect())
     marks = [(run, _highest_before(highest, run, default=0)) for run in highest if run > FIRST_RUN]
+    mark_of_run = broadcast_if_few(local_frame(visible.sparkSession, marks, "run_no bigint, mark bigint"), len(marks))
     return (
-        visible.join(local_frame(visible.sparkSession, marks, "run_no bigint, mark bigint"), "run_no")
+        visible.join(mark_of_run, "run_no")
         .where(F.col("order_id") <= F.col("mark"))
         .select("run_no", "order_id", "mark", F.col("fact_rows").alias("missed_rows"), "seen_before")
     )
@@ -64,16 +66,17 @@ def stale_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     `missed_purchases` is what a refresh would add.
     """
     arrivals = Arrivals(Dataset(spark, data_dir))
-    pieces = arrivals.pieces
+    pieces = split_hot_keys(arrivals.lines, arrivals.orders, "order_id")
     missed = missed_orders(arrivals).select("run_no", "order_id", F.lit(True).alias("missed"))
     return (
         stack(lines.withColumnRenamed("run_no", "line_run").join(orders, "order_id") for lines, orders in pieces)
-        .withColumn("run_no", F.greatest("line_run", "run_no"))
+        .groupBy(F.greatest("line_run", "run_no").alias("run_no"), "order_id", "user_id", "product_id")
+        .count()
         .join(missed, ["run_no", "order_id"], "left")
         .groupBy("user_id", "product_id")
         .agg(
-            F.count_if(F.col("missed").isNull()).alias("loaded_purchases"),
-            F.count("missed").alias("missed_purchases"),
+            F.sum(F.when(F.col("missed"), 0).otherwise(F.col("count"))).alias("loaded_purchases"),
+            F.sum(F.when(F.col("missed"), F.col("count"))).alias("missed_purchases"),
             F.min(F.when(F.col("missed"), F.col("run_no"))).alias("stale_since_run"),
         )
         .where(F.col("missed_purchases") > 0)

@@ -1,7 +1,7 @@
 """The rows and values behind failed checks, for whoever has to repair the source.
 
-Each report covers the declared checks of one kind that source data can break directly. The models are
-evaluated from the raw tables, so no warehouse has to be built first.
+Each report covers the declared checks of one kind that source data can break directly. A built warehouse is
+checked as stored. Elsewhere the marts that a report needs are evaluated from the raw tables.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.models.expectations import ALL_CHECKS
-from basketry.models.marts import FACT, FEATURES, mart_models
-from basketry.models.staging import staging_models
+from basketry.models.marts import FACT, FEATURES
+from basketry.models.registry import NamedTables
 from basketry.operators.checks import (
     AcceptedRange,
     AcceptedValues,
@@ -29,8 +29,7 @@ def _violations(
     spark: SparkSession, data_dir: str, kind: type[Check], columns: Mapping[str, Sequence[str]]
 ) -> Iterator[tuple[Check, DataFrame]]:
     """The declared checks of one kind on the given columns per model, each with its violations."""
-    staged = staging_models(Dataset(spark, data_dir).read)
-    models = staged if columns.keys() <= staged.keys() else {**staged, **mart_models(staged)}
+    models = NamedTables.of(Dataset(spark, data_dir))
     for check in ALL_CHECKS:
         if check.name == kind.name and check.column in columns.get(check.model, ()):
             yield check, check.violations(models)

@@ -59,6 +59,12 @@ def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
             yield entry_path, size
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file, which may be compressed."""
     file_system, location = _locate(spark, path)

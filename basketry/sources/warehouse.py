@@ -8,8 +8,8 @@ place or deleted. A table has one writer at a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,13 @@ from pyspark.sql.types import StructType
 from basketry.sources import files
 from basketry.sources.scratch import scratch_folder
 
+# Beyond this many parts, the newest are merged, along with every older one that is not much larger than they are.
+MAX_PARTS = 16
+MUCH_LARGER = 2
+
+# Reduces the rows of parts that are being merged, without changing what the table means.
+Fold = Callable[[DataFrame], DataFrame]
+
 
 def file_name() -> Column:
     """The name of the file that a row just read from a table lies in. Spark makes these names unique."""
@@ -31,13 +38,17 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """A published state of a table. Number 0 stands for a table that does not exist yet."""
+    """A published state of a table. Number 0 stands for a table that does not exist yet.
+
+    `maxima` has the largest value of those columns for which the writer knew it.
+    """
 
     number: int = 0
     parts: list[str] = field(default_factory=list)
     rewritten_files: list[str] = field(default_factory=list)
     schema: dict | None = None
     last_batch: int | None = None
+    maxima: dict[str, int] = field(default_factory=dict)
 
     def has_batch(self, batch: int) -> bool:
         return self.last_batch is not None and batch <= self.last_batch
@@ -95,11 +106,19 @@ class Table:
         return self.spark.read.schema(draft.schema).parquet(self._part_folder(draft.part))
 
     def publish(
-        self, draft: Draft, *, append: bool = False, rewrites: Sequence[str] = (), batch: int | None = None
+        self,
+        draft: Draft,
+        *,
+        append: bool = False,
+        rewrites: Sequence[str] = (),
+        batch: int | None = None,
+        maxima: dict[str, int] | None = None,
+        fold: Fold | None = None,
     ) -> None:
         """Show a draft in place of the stored rows, or beside them. Fails if another write came first.
 
-        An appended draft can take the place of some stored files, named in `rewrites`.
+        An appended draft can take the place of some stored files, named in `rewrites`. If the table then has too
+        many parts, the small ones are merged, so that a row is rewritten only a logarithmic number of times.
         """
         base = draft.base
         kept = base if append else Version()
@@ -109,31 +128,50 @@ class Table:
             rewritten_files=[*kept.rewritten_files, *rewrites],
             schema=kept.schema or draft.schema.jsonValue(),
             last_batch=base.last_batch if batch is None else batch,
+            maxima=maxima or {},
         )
-        files.create_file(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+        self._record(version)
+        if len(version.parts) > MAX_PARTS:
+            sizes = [files.size(self.spark, self._part_folder(part)) for part in version.parts]
+            small = (at for at in range(len(sizes) - 2) if sizes[at] <= MUCH_LARGER * sum(sizes[at + 1 :]))
+            self.compact(fold, keep=next(small, len(sizes) - 2))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Create the table or replace its rows and schema, and return what is now stored."""
         self.publish(self.draft(rows), batch=batch)
         return self.read()
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None, fold: Fold | None = None) -> None:
         """Add rows. A numbered batch is stored once, however often it is offered.
 
         A repeated batch is still evaluated, because a stateful stream saves its state only then.
         """
         draft = self.draft(rows)
         if batch is None or not draft.base.has_batch(batch):
-            self.publish(draft, append=True, batch=batch)
-
-    def compact(self) -> None:
-        """Rewrite the rows of many small appends as one part."""
-        self.replace(self.read())
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced rows and of unfinished writes, for a retention policy to act on."""
-        written = set(files.list_names(self.spark, f"{self.folder}/parts"))
-        return [self._part_folder(part) for part in sorted(written.difference(self.version().parts))]
+            self.publish(draft, append=True, batch=batch, fold=fold)
+
+    def compact(self, fold: Fold | None = None, keep: int = 0) -> None:
+        """Rewrite all parts but the first `keep` as one."""
+        version = self.version()
+        kept, merged = version.parts[:keep], version.parts[keep:]
+        rows = self.read(replace(version, parts=merged))
+        parts = [*kept, self.draft(fold(rows) if fold else rows).part]
+        rewritten = [path.rpartition("/")[2] for path in self._rewritten_in(replace(version, parts=kept))]
+        self._record(replace(version, number=version.number + 1, parts=parts, rewritten_files=rewritten))
+
+    def reclaimable(self) -> list[str]:
+        """Folders and files of replaced rows and of unfinished writes, for a retention policy to act on."""
+        version = self.version()
+        unused = sorted(set(files.list_names(self.spark, f"{self.folder}/parts")).difference(version.parts))
+        return [*map(self._part_folder, unused), *self._rewritten_in(version)]
+
+    def _rewritten_in(self, version: Version) -> list[str]:
+        rewritten = set(version.rewritten_files)
+        folders = map(self._part_folder, version.parts if rewritten else [])
+        return [f"{at}/{name}" for at in folders for name in files.list_names(self.spark, at) if name in rewritten]
+
+    def _record(self, version: Version) -> None:
+        files.create_file(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
 
     def _part_folder(self, part: str) -> str:
         return f"{self.folder}/parts/{part}"
@@ -162,3 +200,7 @@ class Warehouse:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return what is now stored."""
         return self.table(name).replace(rows)
+
+    def reclaimable(self) -> list[str]:
+        """Every path that no table shows any more. They may be deleted while no job is running."""
+        return [path for name in files.list_names(self.spark, self.folder) for path in self.table(name).reclaimable()]

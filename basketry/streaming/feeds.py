@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from basketry.sources import files
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import SCHEMAS
-from basketry.sources.scratch import scratch_folder
 from basketry.streaming.jobs import StreamJob
 
 FILES_PER_BATCH = 10_000
@@ -27,24 +26,28 @@ def table_stream(dataset: Dataset, name: str, files_per_batch: int = FILES_PER_B
 class DeliveryReplay:
     """Feeds past deliveries to a streaming job one at a time, in the order in which they were received.
 
-    This backfills a new job: its watermark then moves as it would have done live.
+    This backfills a new job: its watermark then moves as it would have done live. The inbox must last as long
+    as the job's checkpoint. Deliveries that it already holds are not fed again.
     """
 
-    def __init__(self, dataset: Dataset):
+    def __init__(self, dataset: Dataset, inbox_dir: str):
         self.dataset = dataset
-        self.inbox = Dataset(dataset.spark, scratch_folder(dataset.spark, "inbox"))
+        self.inbox = Dataset(dataset.spark, inbox_dir)
         self._moves = defaultdict(list)
 
     def stream(self, name: str) -> DataFrame:
         """A stream that will receive the rows of a delivered table once `feed` is called."""
         spark, inbox = self.dataset.spark, self.inbox.parquet_path(name)
-        rows, queue = self.dataset.read(name), scratch_folder(spark, "deliveries")
-        rows.withColumn("no", F.col("delivery_no")).write.mode("append").partitionBy("no").parquet(queue)
         files.make_folder(spark, inbox)
+        present = files.list_names(spark, inbox)
+        fed = [int(folder.removeprefix("no=")) for folder in present if folder.startswith("no=")]
+        rows = self.dataset.read(name).where(~F.col("delivery_no").isin(fed))
+        queue = files.application_folder(spark, self.inbox.folder, "queue")
+        rows.withColumn("no", F.col("delivery_no")).write.mode("append").partitionBy("no").parquet(queue)
         deliveries = files.list_names(spark, queue)
         for folder in deliveries:
             self._moves[int(folder.removeprefix("no="))].append((f"{queue}/{folder}", f"{inbox}/{folder}"))
-        if not deliveries:
+        if not deliveries and not present:
             # One empty file, so that the job still runs a batch and creates its tables.
             rows.write.mode("append").parquet(inbox)
         return table_stream(self.inbox, name)

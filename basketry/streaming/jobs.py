@@ -28,6 +28,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+StoreBatch = Callable[[DataFrame, int], None]
+
 _STARTING = threading.Lock()
 
 
@@ -60,7 +62,7 @@ class StreamJob:
 
     rows: DataFrame
     table: Table
-    store_batch: Callable[[DataFrame, int], None]
+    store_batch: StoreBatch
     read: Callable[[], DataFrame]
     output_mode: str = "append"
 

@@ -1,11 +1,13 @@
 """Streaming jobs on delivered order lines: deduplicate, keep current, match with orders, count and check.
 
 Each `*_job` takes streams from any source. Each `stream_*` function replays the deliveries in `data_dir`
-through one of them, into a scratch warehouse, and returns what the job has stored.
+through one of them, into the warehouse at `warehouse_dir` or a scratch one, and returns what the job has stored.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,14 @@ from basketry.models.arrivals import Arrivals
 from basketry.models.expectations import REORDER_FLAGS
 from basketry.models.staging import stage_lines
 from basketry.operators.frames import greatest_per_key, stack_padded
-from basketry.operators.joins import attach, sharing_key
+from basketry.operators.joins import KeyFilter, attach, look_up
 from basketry.operators.steps import side_by_side
 from basketry.operators.upserts import KeyedTable
+from basketry.sources import files
 from basketry.sources.dataset import Dataset
 from basketry.sources.schemas import LINE
 from basketry.sources.scratch import materialize
-from basketry.sources.warehouse import Warehouse
+from basketry.sources.warehouse import Table, Warehouse
 from basketry.streaming.feeds import DeliveryReplay
 from basketry.streaming.jobs import WATERMARK_DELAY, StreamJob
 
@@ -29,45 +32,78 @@ LINE_KEY = ("order_id", "product_id")
 LINE_PRECEDENCE = ("sent_at", "add_to_cart_order", "reordered", "source_eval_set")
 
 MATCH_WINDOW = "INTERVAL 1 HOUR"
-MATCH_SALTS = 4
+# Every order row is kept once per salt, so salts follow the number of cores only up to here.
+MAX_MATCH_SALTS = 32
+# Lines that agree in these columns match the same order rows.
+MATCH_KEY = ["order_id", "line_sent_at"]
 
 LINE_FAULTS = ("bad_flag", "unknown_product", "unknown_order")
 
 
+def _without_adjacent_copies(rows: DataFrame) -> DataFrame:
+    """Collapse the copies within each few thousand rows where they lie, which a stream's deduplication does not."""
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(collapse, rows.schema)
+
+
 def dedup_job(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each message to `unique_lines` once. Messages older than the watermark leave the state."""
     table = warehouse.table("unique_lines")
-    messages = lines.drop("delivery_no").withWatermark("sent_at", WATERMARK_DELAY).dropDuplicates()
-    return StreamJob(messages, table, table.append, table.read)
+    messages = _without_adjacent_copies(lines.drop("delivery_no")).withWatermark("sent_at", WATERMARK_DELAY)
+    return StreamJob(messages.dropDuplicates(), table, table.append, table.read)
 
 
 def upsert_job(lines: DataFrame, landed_lines: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the newest version of every line in `current_lines`, which starts from the landed lines."""
-    current = KeyedTable(warehouse.table("current_lines"), LINE_KEY)
-
-    def newest(versions: DataFrame) -> DataFrame:
-        return greatest_per_key(versions, LINE_KEY, LINE_PRECEDENCE)
+    newest = partial(greatest_per_key, keys=LINE_KEY, precedence=LINE_PRECEDENCE)
+    current = KeyedTable(warehouse.table("current_lines"), LINE_KEY, newest)
 
     def store_batch(versions: DataFrame, batch: int) -> None:
-        current.accumulate(newest(versions), newest, batch)
+        current.add(newest(versions), batch)
 
     if not current.table.exists():
-        current.upsert(newest(landed_lines.withColumn("sent_at", F.lit(None).cast("timestamp"))))
+        current.add(newest(landed_lines.withColumn("sent_at", F.lit(None).cast("timestamp"))))
     return StreamJob(lines.drop("delivery_no"), current.table, store_batch, current.read)
 
 
-def match_job(lines: DataFrame, orders: DataFrame, warehouse: Warehouse, salts: int = MATCH_SALTS) -> StreamJob:
+def _lasting_salts(table: Table, wanted: int | None) -> int:
+    """The number of salts that the job's state was first built with."""
+    note = f"{table.folder}/salts.txt"
+    if not files.exists(table.spark, note):
+        cores = table.spark.sparkContext.defaultParallelism
+        files.create_file(table.spark, note, str(wanted or min(cores, MAX_MATCH_SALTS)))
+    return int(files.first_line(table.spark, note))
+
+
+def _unsettled(lines: DataFrame, settled: DataFrame) -> DataFrame:
+    """The stored lines that have no outcome among the settled ones."""
+    outcomes = settled.select(*MATCH_KEY, F.lit(True).alias("is_settled")).distinct()
+    return look_up(lines, outcomes, MATCH_KEY).where(F.col("is_settled").isNull()).select(*lines.columns)
+
+
+def waiting_lines(warehouse: Warehouse, among: DataFrame | None = None) -> DataFrame:
+    """The lines, of all that ever had to wait or of the given ones, that are still waiting for their order."""
+    lines = warehouse.read("delayed_lines") if among is None else among
+    return _unsettled(lines, KeyFilter(lines, *MATCH_KEY).narrow(warehouse.read("settled_lines")))
+
+
+def match_job(lines: DataFrame, orders: DataFrame, warehouse: Warehouse, salts: int | None = None) -> StreamJob:
     """Join lines to the order rows sent within an hour of them, whichever arrives first.
 
-    An outer join gives up on a line only when the watermark passes it, a week later. Until then the
-    line is kept in `waiting_lines`; matches and lines given up on go to `settled_lines`. The two tables
-    together always account for every line. The join state of one order is spread over `salts` keys,
-    a number that must stay the same for the life of a checkpoint.
+    Matches go to `settled_lines`, and so does a line that is given up on when the watermark passes it, a week
+    later. A line that its own batch does not settle is noted in `delayed_lines`, so the result always accounts
+    for every line. An order's lines, copies included, are dealt over `salts` keys of the join state. That number
+    follows the cluster's size unless it is given, and is fixed when the job first starts.
     """
-    settled, waiting = warehouse.table("settled_lines"), warehouse.table("waiting_lines")
+    settled, delayed = warehouse.table("settled_lines"), warehouse.table("delayed_lines")
+    salts = _lasting_salts(settled, salts)
     line_time, order_time, window = F.col("line_sent_at"), F.col("order_sent_at"), F.expr(MATCH_WINDOW)
     arriving = lines.select(*LINE.names, F.col("sent_at").alias("line_sent_at"))
-    salted_lines = arriving.withColumn("salt", F.pmod(F.hash(*arriving.columns), F.lit(salts)))
+    salted_lines = arriving.withColumn("salt", (F.rand(seed=0) * salts).cast("int"))
     salted_orders = orders.select(
         F.col("order_id").alias("matched_id"),
         "user_id",
@@ -90,21 +126,19 @@ def match_job(lines: DataFrame, orders: DataFrame, warehouse: Warehouse, salts:
     def store_batch(rows: DataFrame, batch: int) -> None:
         rows = materialize(rows)
         decided = rows.where("is_outcome").drop("is_outcome")
-        undecided = rows.where("not is_outcome").drop("is_outcome")
-        writes = [partial(settled.append, decided, batch)]
-        if not waiting.has_batch(batch):
-            if waiting.exists():
-                undecided = undecided.unionByName(waiting.read())
-            still_waiting = undecided.join(decided, ["order_id", "line_sent_at"], "left_anti")
-            writes.append(partial(waiting.replace, still_waiting, batch))
-        side_by_side(warehouse.spark, writes)
+        undecided = _unsettled(rows.where("not is_outcome").drop("is_outcome"), decided)
+        settled.append(decided, batch)
+        delayed.append(undecided, batch, fold=partial(waiting_lines, warehouse))
 
-    return StreamJob(events, settled, store_batch, lambda: settled.read().unionByName(waiting.read()))
+    return StreamJob(events, settled, store_batch, lambda: settled.read().unionByName(waiting_lines(warehouse)))
 
 
 def demand_job(lines: DataFrame, products: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep line counts per hour and department in `hourly_demand`; late lines correct their hour."""
-    demand = KeyedTable(warehouse.table("hourly_demand"), ["hour_start", "department_id"])
+    slot = ["hour_start", "department_id"]
+    # Counts only grow, so the greatest is the newest.
+    newest = partial(greatest_per_key, keys=slot, precedence=["n_lines"])
+    demand = KeyedTable(warehouse.table("hourly_demand"), slot, newest)
     counts = (
         lines.withWatermark("sent_at", WATERMARK_DELAY)
         .join(products.select("product_id", "department_id").distinct(), "product_id")
@@ -112,7 +146,7 @@ def demand_job(lines: DataFrame, products: DataFrame, warehouse: Warehouse) -> S
         .agg(F.count("*").alias("n_lines"), F.count_if(F.col("reordered") == 1).alias("n_reordered"))
         .select(F.col("window.start").alias("hour_start"), "department_id", "n_lines", "n_reordered")
     )
-    return StreamJob(counts, demand.table, demand.upsert, demand.read, output_mode="update")
+    return StreamJob(counts, demand.table, demand.add, demand.read, output_mode="update")
 
 
 def checks_job(lines: DataFrame, orders: DataFrame, products: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -131,7 +165,7 @@ def checks_job(lines: DataFrame, orders: DataFrame, products: DataFrame, warehou
 
     def store_batch(rows: DataFrame, batch: int) -> None:
         # Narrowing the orders to those of the batch spares shuffling their whole history each time.
-        relevant = sharing_key(orders, rows, "order_id")
+        relevant = KeyFilter(rows, "order_id").narrow(orders)
         known = relevant.groupBy("order_id").agg(F.min("run_no").alias("known_since"))
         known_in_time = F.col("known_since") <= F.col("delivery_no")
         with_order = attach(rows, known, "order_id", keep_unmatched=True)
@@ -154,54 +188,56 @@ def checks_job(lines: DataFrame, orders: DataFrame, products: DataFrame, warehou
     return StreamJob(lines, counts, store_batch, read)
 
 
-def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Turn the source's at-least-once feed of lines into one that has each message exactly once.
 
     Rows are the same message if they differ in nothing but their delivery, so an amended line is a new one.
     """
-    replay = DeliveryReplay(Dataset(spark, data_dir))
-    return replay.feed(dedup_job(replay.stream("delivered_lines"), Warehouse(spark)))
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    replay = DeliveryReplay(dataset, warehouse.inbox("dedup"))
+    return replay.feed(dedup_job(replay.stream("delivered_lines"), warehouse))
 
 
-def stream_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_line_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reduce the landed lines and all their delivered amendments to one up-to-date row per line.
 
     The time of sending decides, not the time of arrival, so an old version that comes late overwrites nothing.
     """
-    dataset = Dataset(spark, data_dir)
-    replay = DeliveryReplay(dataset)
-    job = upsert_job(replay.stream("delivered_lines"), stage_lines(dataset.read), Warehouse(spark))
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    replay = DeliveryReplay(dataset, warehouse.inbox("upsert"))
+    job = upsert_job(replay.stream("delivered_lines"), stage_lines(dataset.read), warehouse)
     return replay.feed(job)
 
 
-def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_line_match(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give each delivered line its buyer, from the order rows sent within an hour of it.
 
     A line appears once per matching order row, or once with a null order if there is none.
     """
-    replay = DeliveryReplay(Dataset(spark, data_dir))
-    job = match_job(replay.stream("delivered_lines"), replay.stream("delivered_orders"), Warehouse(spark))
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    replay = DeliveryReplay(dataset, warehouse.inbox("match"))
+    job = match_job(replay.stream("delivered_lines"), replay.stream("delivered_orders"), warehouse)
     return replay.feed(job)
 
 
-def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_demand(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Feed a live demand board with the lines and reorders of each department per UTC hour of sending.
 
     Lines of unknown products are left out. A late line is added to the hour in which it was sent.
     """
-    dataset = Dataset(spark, data_dir)
-    replay = DeliveryReplay(dataset)
-    job = demand_job(replay.stream("delivered_lines"), dataset.read("raw_products"), Warehouse(spark))
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    replay = DeliveryReplay(dataset, warehouse.inbox("demand"))
+    job = demand_job(replay.stream("delivered_lines"), dataset.read("raw_products"), warehouse)
     return replay.feed(job)
 
 
-def stream_line_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_line_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Catch a faulty delivery on arrival, by its bad flags, unknown products and unknown orders.
 
     An order is known if it was landed, or came with the same or an earlier delivery.
     """
-    dataset = Dataset(spark, data_dir)
-    replay = DeliveryReplay(dataset)
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    replay = DeliveryReplay(dataset, warehouse.inbox("checks"))
     orders, products = Arrivals(dataset).orders, dataset.read("raw_products")
-    job = checks_job(replay.stream("delivered_lines"), orders, products, Warehouse(spark))
+    job = checks_job(replay.stream("delivered_lines"), orders, products, warehouse)
     return replay.feed(job)

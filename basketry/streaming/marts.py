@@ -5,25 +5,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.models.live_marts import LiveFeatures, LiveUsers
-from basketry.models.marts import USER_PRODUCT, order_fact
+from basketry.models.marts import balanced_fact
 from basketry.models.staging import stage_lines, stage_orders
+from basketry.operators.joins import KeyFilter
 from basketry.sources.dataset import Dataset
 from basketry.sources.warehouse import Warehouse
 from basketry.streaming.feeds import table_stream
-from basketry.streaming.jobs import StreamJob
+from basketry.streaming.jobs import StoreBatch, StreamJob
+
+
+def _joined_with(orders: DataFrame, store_fact: StoreBatch) -> StoreBatch:
+    """Join each batch of lines with only the orders that it may need, hot orders set apart, and store the result."""
+
+    def store_batch(lines: DataFrame, batch: int) -> None:
+        store_fact(balanced_fact(lines, KeyFilter(lines, "order_id").narrow(orders)), batch)
+
+    return store_batch
 
 
 def fact_job(lines: DataFrame, orders: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append a stream of staged lines, joined to the staged orders at rest, to `live_fact_orders`."""
     table = warehouse.table("live_fact_orders")
-    return StreamJob(order_fact(lines, orders), table, table.append, table.read)
+    return StreamJob(lines, table, _joined_with(orders, table.append), table.read)
 
 
 def features_job(lines: DataFrame, orders: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Fold a stream of staged lines, joined to the staged orders at rest, into the stored features."""
     features = LiveFeatures(warehouse, "streamed_user_product_features")
-    fact = order_fact(lines, orders).select(*USER_PRODUCT, "reordered", "order_number", "add_to_cart_order")
-    return StreamJob(fact, features.totals.table, features.add, features.read)
+    return StreamJob(lines, features.totals.table, _joined_with(orders, features.add), features.read)
 
 
 def users_job(orders: DataFrame, warehouse: Warehouse) -> StreamJob:

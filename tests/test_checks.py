@@ -5,8 +5,7 @@ from collections import Counter
 import pytest
 
 from basketry.models.expectations import ALL_CHECKS, MART_CHECKS, STAGING_CHECKS
-from basketry.models.marts import mart_models
-from basketry.models.staging import staging_models
+from basketry.models.registry import NamedTables
 from basketry.operators import checks
 from basketry.operators.frames import local_frame
 from basketry.sources.dataset import Dataset
@@ -91,6 +90,6 @@ def test_a_suite_counts_exactly_the_violations_of_each_check(spark):
     ],
 )
 def test_each_fault_trips_its_checks_and_no_others(spark, tmp_path, extra_rows, failing):
-    staged = staging_models(Dataset(spark, write_tables(tmp_path, with_rows(**extra_rows))).read)
-    report = checks.run_checks({**staged, **mart_models(staged)}, ALL_CHECKS)
+    models = NamedTables.of(Dataset(spark, write_tables(tmp_path, with_rows(**extra_rows))))
+    report = checks.run_checks(models, ALL_CHECKS)
     assert {f"{check.model}.{check.column} {check.name}" for check, n in report.results if n} == failing

@@ -11,6 +11,7 @@ from basketry.operators.frames import local_frame
 from basketry.operators.loading import SchemaChangeError, load_above_mark, merge_by_key
 from basketry.operators.steps import with_retries
 from basketry.operators.upserts import KeyedTable
+from basketry.sources import warehouse as storage
 from basketry.sources.scratch import materialize, scratch_scope, shared_folder
 from basketry.sources.warehouse import MissingTableError, Table
 from tests.support import rows_of
@@ -36,7 +37,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, frame):
     before = table.replace(frame((1, 1)))
     assert rows_of(table.replace(before.withColumn("n", F.col("n") + 1))) == [(1, 2)]
     assert rows_of(before) == [(1, 1)]
-    assert len(table.unused_folders()) == 1
+    assert len(table.reclaimable()) == 1
 
 
 def test_the_latest_of_any_number_of_versions_is_found(table, frame):
@@ -96,7 +97,7 @@ def test_a_changed_schema_is_refused_before_any_write(table, frame, columns, dif
     with pytest.raises(SchemaChangeError, match=difference):
         load_above_mark(table, changed, "id")
     assert rows_of(table.read()) == [(1, 1)]
-    assert not table.unused_folders()
+    assert not table.reclaimable()
     load_above_mark(table, changed, "id", full_refresh=True)
     assert table.read().dtypes == changed.dtypes
 
@@ -139,22 +140,34 @@ def test_a_stopped_merge_leaves_the_old_table(table, frame, monkeypatch):
     assert rows_of(table.read()) == [(1, 1)]
 
 
-def test_a_keyed_table_writes_only_changes_skips_repeats_and_compacts(table, frame):
+def test_a_keyed_table_writes_only_changes_skips_repeats_and_compacts(table, frame, monkeypatch):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    keyed = KeyedTable(table, ["id"], compact_after=2)
-    keyed.accumulate(frame((1, 1), (2, 1), (3, 1)), add_up, batch=0)
-    keyed.accumulate(frame((2, 10)), add_up, batch=1)
+    monkeypatch.setattr(storage, "MAX_PARTS", 2)
+    keyed = KeyedTable(table, ["id"], add_up)
+    keyed.add(frame((1, 1), (2, 1), (3, 1)), batch=0)
+    keyed.add(frame((2, 10)), batch=1)
     assert table.read().count() == 4
     assert rows_of(keyed.read()) == [(1, 1), (2, 11), (3, 1)]
     for _ in range(2):
-        keyed.accumulate(frame((2, 100), (4, 1)), add_up, batch=2)
+        keyed.add(frame((2, 100), (4, 1)), batch=2)
     assert len(table.version().parts) == 1
-    keyed.accumulate(frame((4, 1)), add_up, batch=3)
+    keyed.add(frame((4, 1)), batch=3)
     assert rows_of(keyed.read()) == [(1, 1), (2, 111), (3, 1), (4, 2)]
 
 
+def test_a_hundred_batches_leave_few_parts_and_the_large_one_alone(spark, table, frame):
+    table.replace(spark.range(100, 50_100).selectExpr("id", "xxhash64(id) AS n"))
+    merge_by_key(table, frame((100, 0)), ["id"])
+    large = table.version().parts[0]
+    for batch in range(100):
+        table.append(frame((batch, 0)), batch)
+        assert len(table.version().parts) <= storage.MAX_PARTS
+    assert table.version().parts[0] == large and table.has_batch(99)
+    assert table.read().agg(F.count("*"), F.count_if(F.col("n") == 0)).first() == (50_100, 101)
+
+
 @pytest.mark.parametrize(("error", "attempts"), [(TimeoutError, 3), (ValueError, 1)])
 def test_only_passing_faults_are_retried_and_at_most_twice(error, attempts):
     calls = []

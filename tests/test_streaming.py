@@ -16,7 +16,7 @@ from basketry.streaming.feeds import table_stream
 from basketry.streaming.ingest import ingest_job
 from basketry.streaming.jobs import STREAM_DEFAULTS
 from tests.samples import LINE_HEADER, START, odd_tables
-from tests.support import assert_same_table, rows_of, run_sql, write_parquet
+from tests.support import assert_same_table, rows_of, run_sql, write_parquet, write_tables
 
 STREAMED = ("raw_orders", "raw_order_products_prior", "raw_order_products_train", "delivered_orders", "delivered_lines")
 
@@ -109,15 +109,23 @@ def test_a_line_waits_for_its_order_only_until_the_watermark_passes(warehouse, d
     arriving_lines = deliver("delivered_lines", line(1, day=0), line(2, day=0))
     job = lines.match_job(arriving_lines, deliver("delivered_orders"), warehouse)
     job.catch_up()
-    assert warehouse.read("waiting_lines").count() == 2
+    assert lines.waiting_lines(warehouse).count() == 2
     for order_id, late_orders in ((3, [order(1, day=0)]), (4, [])):
         deliver("delivered_lines", line(order_id, day=9))
         deliver("delivered_orders", order(order_id, day=9), *late_orders)
         job.catch_up()
-    assert warehouse.read("waiting_lines").count() == 0
+    assert lines.waiting_lines(warehouse).count() == 0
     assert rows_of(job.read().select("order_id", "user_id")) == [(1, 9), (2, None), (3, 9), (4, 9)]
 
 
+def test_a_replay_into_a_lasting_warehouse_feeds_each_delivery_once(spark, tmp_path, warehouse):
+    deliveries = [(1, 100, 1, 0, "prior", number, START) for number in (1, 2)]
+    for known in (1, 2):
+        data_dir = write_tables(tmp_path / str(known), {"delivered_lines": deliveries[:known]})
+        counts = lines.stream_line_checks(spark, data_dir, warehouse.folder)
+        assert rows_of(counts.select("delivery_no", "n_lines")) == [(1, 1), (2, 1)][:known]
+
+
 def test_faulty_lines_are_stored_with_their_faults(spark, clean_dir, warehouse, deliver):
     at_rest = Dataset(spark, clean_dir)
     stream = deliver("delivered_lines", line(10, 0), line(11, 0, flag=2), line(99, 0, product=999))
