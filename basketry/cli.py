@@ -6,12 +6,14 @@ import logging
 from collections.abc import Sequence
 
 from basketry.definitions import all_jobs
+from basketry.models.registry import open_to_sql
 from basketry.operators.steps import PERMANENT_ERRORS
+from basketry.plans import erasure
 from basketry.plans.build import build_models
-from basketry.plans.daily import run_daily
+from basketry.plans.daily import publish_catalog, run_daily
 from basketry.plans.ingest import ingest_or_fail
 from basketry.plans.sample import SAMPLE_USERS, SEED, sample_folder
-from basketry.quality.suites import check_warehouse
+from basketry.quality.suites import warehouse_offenders
 from basketry.session import build_session
 from basketry.sources.warehouse import Warehouse
 
@@ -27,6 +29,9 @@ OPTIONS = {
     "job": {"required": True, "help": "one of the names that the jobs command lists"},
     "data": {"required": True, "help": "warehouse, or folder of Parquet tables"},
     "store_in": {"help": "warehouse that keeps the tables and models of a job that stores any"},
+    "offenders": {"help": "new folder for the values behind failed checks, as Parquet"},
+    "query": {"required": True, "help": "SQL over the sixteen table names"},
+    "requests": {"required": True, "help": "Parquet table with the user_id of each user to erase"},
 }
 
 log = logging.getLogger("basketry")
@@ -42,12 +47,39 @@ def build(warehouse: str, full_refresh: bool) -> None:
     build_models(Warehouse(build_session(), warehouse), full_refresh)
 
 
-def check(warehouse: str) -> None:
+def check(warehouse: str, offenders: str | None) -> None:
     """Run all data checks on a built warehouse."""
-    check_warehouse(Warehouse(build_session(), warehouse)).raise_if_failed()
+    report, values = warehouse_offenders(Warehouse(build_session(), warehouse))
+    if offenders:
+        values.write.parquet(offenders)
+    report.raise_if_failed()
     log.info("all checks passed")
 
 
+def catalog(warehouse: str) -> None:
+    """Write the catalog of a built warehouse's tables, columns and row counts."""
+    publish_catalog(Warehouse(build_session(), warehouse))
+
+
+def sql(warehouse: str, query: str, output: str) -> None:
+    """Run SQL on a built warehouse, and write the result as Parquet to a new folder."""
+    spark = build_session()
+    open_to_sql(Warehouse(spark, warehouse))
+    spark.sql(query).write.parquet(output)
+
+
+def erase(warehouse: str, requests: str, output: str) -> None:
+    """Remove users from a built warehouse, and write the receipt as Parquet to a new folder."""
+    spark = build_session()
+    erasure.erase(Warehouse(spark, warehouse), spark.read.parquet(requests)).write.parquet(output)
+
+
+def reclaimable(warehouse: str) -> None:
+    """List the paths that no table shows any more, which may be deleted while no job is running."""
+    for path in Warehouse(build_session(), warehouse).reclaimable():
+        print(path)
+
+
 def daily(source: str, warehouse: str, full_refresh: bool, retry_pause: float) -> None:
     """Ingest, build and check, and publish the catalog if all checks pass."""
     spark = build_session()
@@ -81,7 +113,7 @@ def run(job: str, data: str, output: str, store_in: str | None) -> None:
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="basketry", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for command in (ingest, build, check, daily, sample, jobs, run):
+    for command in (ingest, build, check, catalog, daily, sql, erase, reclaimable, sample, jobs, run):
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for name in inspect.signature(command).parameters:
