@@ -2,8 +2,10 @@
 
 import base64
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How these vocabularies split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The tokenizer's pattern matcher overflows its stack on a million blanks, so runs are cut after this many.
+LONGEST_BLANK = 100_000
 COUNTING_BYTES = 4 << 20
 REMEMBERED_WORDS = 200_000
 
@@ -26,6 +30,14 @@ def load_encoding(rank_lines: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _token_ids(encoding: tiktoken.Encoding, data: bytes) -> list[int]:
+    text = data.decode(errors="replace")
+    if len(text) <= LONGEST_BLANK:
+        return encoding.encode_ordinary(text)
+    cuts = [cut for blank in re.finditer(r"\s\s+", text) for cut in range(*blank.span(), LONGEST_BLANK)[1:]]
+    return [token for start, end in pairwise([0, *cuts, None]) for token in encoding.encode_ordinary(text[start:end])]
+
+
 def _spaced_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Cut texts wherever white space follows a visible ASCII character, which no token spans.
 
@@ -62,7 +74,7 @@ class Tokenizer:
 
             @lru_cache(REMEMBERED_WORDS)
             def n_tokens(word: bytes) -> int:
-                return len(encoding.encode_ordinary(word.decode(errors="replace")))
+                return len(_token_ids(encoding, word))
 
             def count_chunk(texts: Sequence[bytes]) -> np.ndarray:
                 words, bounds = _spaced_words(texts)
@@ -84,7 +96,7 @@ class Tokenizer:
             encoding = load_encoding(rank_lines.value)
 
             def ids(text: bytes) -> np.ndarray:
-                return np.array([*encoding.encode_ordinary(text.decode(errors="replace")), encoding.n_vocab], np.int32)
+                return np.array([*_token_ids(encoding, text), encoding.n_vocab], np.int32)
 
             for batch in batches:
                 yield pa.array([ids(text) for texts in chunks(batch) for text in texts], pa.list_(pa.int32()))

@@ -54,7 +54,8 @@ def test_held_out_text_is_predicted_from_both_sides(spark):
     scored = score_documents(docs, model)
     ordered, shuffled, unknown = sorted(scored.collect())
     assert ordered.pseudo_perplexity < 1.5 and 40 < shuffled.pseudo_perplexity and 40 < unknown.pseudo_perplexity
-    assert ordered.pseudo_log_likelihood == pytest.approx(model.log_probabilities([texts[0].encode()]).values.sum(), 1e-4)
+    word_scores = model.log_probabilities([texts[0].encode()]).values
+    assert ordered.pseudo_log_likelihood == pytest.approx(word_scores.sum(), 1e-4)
     assert scored.columns[:-3] == docs.columns
 
 

@@ -82,8 +82,8 @@ def test_sequences_of_odd_rows_hold_exactly_their_tokens(spark, tokenizer, encod
     assert sorted(found) == sorted(expected)
 
 
-def test_a_text_without_any_space_is_packed(spark, tokenizer):
-    docs = documents(spark, [(1, "x" * 200_000)]).withColumn("source", F.lit("one"))
+def test_texts_of_one_endless_word_or_blank_are_packed(spark, tokenizer):
+    docs = documents(spark, [(1, "x" * 1_200_000), (2, " " * 1_200_000 + "x")]).withColumn("source", F.lit("one"))
     assert assert_sound(pack_documents(docs, tokenizer).collect(), 2048) > 1
 
 
