@@ -53,15 +53,9 @@ class Resemblance:
         """Each text's set size, a 128-bit digest of its whole set, and its sketch."""
         sets = self.shingle_sets(texts)
         sums = np.stack([sets.reduce(np.add), PerText(mix(sets.values), sets.bounds).reduce(np.add)], axis=1)
-        bottom = sets.first(np.minimum(sets.counts, self.k))
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(sets.counts),
-                pa.array([pair.tobytes() for pair in sums], pa.binary()),
-                pa.ListArray.from_arrays(bottom.bounds.astype(np.int32), bottom.values.view(np.int64)),
-            ],
-            ["n_shingles", "set_digest", "sketch"],
-        )
+        digests = pa.array([pair.tobytes() for pair in sums], pa.binary())
+        bottom = sets.first(np.minimum(sets.counts, self.k)).to_arrow()
+        return pa.StructArray.from_arrays([sets.counts, digests, bottom], ["n_shingles", "set_digest", "sketch"])
 
 
 class BlockLinker:

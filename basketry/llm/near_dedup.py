@@ -6,7 +6,8 @@
 3. Each list elects its most typical text, and the lists of one leader together form a cell.
 4. A task takes a block of a cell with its leader, screens by union-sketch estimate, confirms on the full
    sets, and returns one edge per text. That settles a group of near copies in linear time.
-5. Where a cell has several blocks, the texts still apart from its leader meet all its other blocks.
+5. Where a cell has several blocks, the texts still apart from its leader meet all its other blocks. If they
+   are many, as around a common passage, an exact bound first removes those that can have no link there.
 """
 
 import numpy as np
@@ -24,6 +25,8 @@ from basketry.sources.scratch import materialize, materialize_measured
 BLOCK_TEXTS = 1024
 # A text takes one place in a block for every so many bytes, or one place if it is shorter.
 BYTES_PER_PLACE = 2048
+# Each block of strays costs one more copy of its cell's texts. Beyond so many, counting their shingles is cheaper.
+FEW_STRAY_BLOCKS = 4
 
 
 def near_duplicates(docs: DataFrame, rule: Resemblance | None = None, block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -113,7 +116,7 @@ class _Cells:
     """Sets of nodes, each named after its leader, such that any two linked nodes share one."""
 
     def __init__(self, docs: DataFrame, probes: DataFrame, rule: Resemblance, block_texts: int):
-        self.linker, self.block_texts = BlockLinker(rule), block_texts
+        self.rule, self.block_texts = rule, block_texts
         probes, seen = materialize_measured(probes, n=F.count("*"))
         postings = probes.select("node", "load", "typicality", F.explode("values").alias("value"))
         leader = F.max(F.struct("typicality", "node"))["node"]
@@ -150,10 +153,12 @@ class _Cells:
         leaders = members.where(node == F.col("cell")).select("cell", label.alias("main"))
         members = members.join(broadcast_if_few(leaders, self.n_large), "cell")
         members, seen = materialize_measured(
-            members.withColumn("is_stray", label != F.col("main")), strays=F.count_if(is_stray)
+            members.withColumn("is_stray", label != F.col("main")), strays=F.sum(F.when(is_stray, load))
         )
         if not seen["strays"]:
             return None
+        if seen["strays"] > FEW_STRAY_BLOCKS * self.block_texts:
+            members = self._linkable(members)
 
         n_stray, n_settled = F.col("n_stray"), F.col("n_settled")
         blocks = members.groupBy("cell").agg(
@@ -169,12 +174,38 @@ class _Cells:
         links, seen = materialize_measured(links, n=F.count("*"))
         return links if seen["n"] else None
 
+    def _linkable(self, members: DataFrame) -> DataFrame:
+        """The members that may have a link within their cell.
+
+        An intersection leaves out a member's `own` shingles, which no other member has. A partner adds to the
+        union at least the fewest own shingles in the cell, and at least what the smallest set has beyond the rest.
+        """
+        rule, member = self.rule, ["cell", "node"]
+
+        @F.arrow_udf("array<bigint>")
+        def shingles(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([rule.shingle_sets(chunk).to_arrow() for chunk in chunks(texts)])
+
+        sets = materialize(members.join(self.texts, "node").select(*member, shingles("text").alias("set")))
+        uses = sets.withColumn("set", F.explode("set")).groupBy("cell", "set")
+        sole_uses = uses.agg(F.min("node").alias("node"), F.count("*").alias("n")).where(F.col("n") == 1)
+        owned = sole_uses.groupBy(*member).agg(F.count("*").alias("own"))
+        profiles = materialize(sets.select(*member, F.size("set").alias("size")).join(owned, member, "left").fillna(0))
+        least = profiles.groupBy("cell").agg(F.min("size").alias("least_size"), F.min("own").alias("least_own"))
+
+        most_common, threshold = F.col("size") - F.col("own"), rule.fraction()
+        least_union = F.col("size") + F.greatest(F.col("least_size") - most_common, "least_own")
+        hopeful = profiles.join(broadcast_if_few(least, self.n_large), "cell").where(
+            threshold.denominator * most_common >= threshold.numerator * least_union
+        )
+        return materialize(members.join(hopeful, member, "left_semi"))
+
     def _blocks(self, load: Column) -> Column:
         return F.ceil(F.sum(load) / self.block_texts)
 
     def _links(self, members: DataFrame) -> DataFrame:
         """Send each member's text to its `tiles`, and return an edge from each label that merges into a smaller one."""
-        linker = self.linker
+        linker = BlockLinker(self.rule)
 
         def link_tile(tile: pa.Table) -> pa.Table:
             before = tile["label"].to_numpy()

@@ -77,6 +77,10 @@ class PerText:
     def counts(self) -> np.ndarray:
         return self.bounds[1:] - self.bounds[:-1]
 
+    def to_arrow(self) -> pa.ListArray:
+        """One list per text, of hashes as Spark's signed integers."""
+        return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values.view(np.int64))
+
     def reduce(self, operation: np.ufunc) -> np.ndarray:
         """One value per text, and 0 for a text without values."""
         filled = self.counts > 0

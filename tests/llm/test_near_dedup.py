@@ -14,6 +14,7 @@ from basketry.llm.queries import near_duplicate_groups
 from basketry.operators.frames import local_frame
 from tests.llm.corpora import ODD_DOCUMENTS, documents, edited, prose, spaced_words, stored_rows
 from tests.support import in_order, rows_of
+from tests.work import measured
 
 
 def brute_force(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
@@ -62,6 +63,18 @@ def test_a_pair_on_the_threshold_is_linked_and_one_just_below_is_not(spark):
     assert rows_of(found.where("NOT kept").select("doc_id", "component_id")) == [(1, 0), (5, 4), (9, 8)]
 
 
+def test_work_grows_in_proportion_with_a_large_group_and_a_common_passage(spark):
+    def rows_shuffled(size: int) -> int:
+        near_copies = [f"{prose(1, 40)} edit{n}" for n in range(size)]
+        lookalikes = [f"{prose(2, 18)} one{n} two{n} three{n}" for n in range(size)]
+        with measured(spark) as work:
+            found = near_duplicates(documents(spark, list(enumerate(near_copies + lookalikes))), block_texts=8)
+        assert rows_of(found.where("kept").select("doc_id")) == [(0,), *zip(range(size, 2 * size))]
+        return work.rows_shuffled
+
+    assert rows_shuffled(1200) < 4.2 * rows_shuffled(300)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 
