@@ -8,6 +8,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
+from pathlib import Path
 from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ def all_jobs() -> dict[str, Job]:
 
 def sql_definition(job: Job) -> str | None:
     """A job's statement with the shared views in front of it, or None if SQL cannot state its result."""
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
     shared_views = files("basketry.models") / "sql" / "shared_views.sql"
