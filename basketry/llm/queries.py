@@ -29,8 +29,10 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
-def fit_on_training_labels(docs: DataFrame, data_dir: str) -> Forest:
-    return fit_quality(docs, read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+def fit_on_training_labels(spark: SparkSession, data_dir: str) -> Forest:
+    """The quality classifier of a folder's documents, from those of their labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
 
 
 def _joined(labels: Column) -> Column:
@@ -71,7 +73,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")
-    score = quality_score(F.col("text"), fit_on_training_labels(docs, data_dir))
+    score = quality_score(F.col("text"), fit_on_training_labels(spark, data_dir))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
 

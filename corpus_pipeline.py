@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the `labels` and `benchmark` tables.
+Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of `documents`, `labels` and `benchmark`.
 The first four return the rows that they keep, with every column unchanged, whatever its name. A null text
 counts as empty, rows with null or repeated ids are judged by their texts, and an empty table stays empty.
 """
@@ -18,8 +18,8 @@ from basketry.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Without usable labels it rejects none."""
-    return drop_low_quality(docs, fit_on_training_labels(docs, sf_dir))
+    """Drop what a classifier of the folder's labelled documents rejects. Without usable labels it rejects nothing."""
+    return drop_low_quality(docs, fit_on_training_labels(spark, sf_dir))
 
 
 def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
