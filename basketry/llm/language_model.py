@@ -21,6 +21,8 @@ from basketry.llm.window_network import Architecture, WindowNetwork
 from basketry.llm.words import ALPHANUMERIC, PerText, Words, chunks
 from basketry.sources.scratch import materialize_measured, scratch_scope
 
+# A word is known by its count if it is at least one in so many words of the corpus, which bounds their number.
+KNOWN_WORDS = 2_000_000
 WEIGHTS_PER_ROW = 1024
 WORDS_PER_TALLY = 2_000_000
 
@@ -37,24 +39,36 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Token i is the word with the hash `vocabulary[i]`. The `n_rare` other words share the next token equally."""
+    """`vocabulary` has the hashes of the known words from the commonest down, and the next index stands for the rest.
+
+    The first words each have a token. All others share the last one, and `log_shares` divides its probability
+    among them: by count among the known words, and equally among the unknown.
+    """
 
     vocabulary: np.ndarray
-    n_rare: int
+    log_shares: np.ndarray
     network: WindowNetwork
     weights: np.ndarray
 
+    @property
+    def shared_token(self) -> int:
+        return len(self.network.counts) - 1
+
     def tokens(self, texts: Sequence[bytes]) -> PerText:
-        words = Words(texts, ALPHANUMERIC)
-        known = pc.index_in(pa.array(words.hashes), pa.array(self.vocabulary))
-        return words.per_text(known.fill_null(len(self.vocabulary)).to_numpy())
+        return _indices(texts, self.vocabulary[: self.shared_token])
 
     def log_probabilities(self, texts: Sequence[bytes]) -> PerText:
         """The natural logarithm of each word's probability, given its neighbours within its text."""
-        tokens = self.tokens(texts)
+        words = _indices(texts, self.vocabulary)
+        tokens = PerText(np.minimum(words.values, self.shared_token), words.bounds)
         batches = [self.network.log_probabilities(self.weights, batch) for batch in self.network.batches(tokens)]
-        spelling = (tokens.values == len(self.vocabulary)) * math.log(max(self.n_rare, 1))
-        return PerText(np.concatenate([[], *batches]) - spelling, tokens.bounds)
+        return PerText(np.concatenate([[], *batches]) + self.log_shares[words.values], words.bounds)
+
+
+def _indices(texts: Sequence[bytes], vocabulary: np.ndarray) -> PerText:
+    words = Words(texts, ALPHANUMERIC)
+    found = pc.index_in(pa.array(words.hashes), pa.array(vocabulary))
+    return words.per_text(found.fill_null(len(vocabulary)).to_numpy())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,10 +93,15 @@ def _frequency_model(texts: DataFrame, shape: Architecture, seed: int) -> Langua
         words, seen = materialize_measured(
             tallies.groupBy("word").agg(F.sum("n").alias("n")), distinct=F.count("*"), total=F.sum("n")
         )
-        commonest = words.orderBy(F.desc("n"), "word").limit(shape.n_tokens - 1).toArrow()
-    vocabulary, counts = commonest["word"].to_numpy().view(np.uint64), commonest["n"].to_numpy()
-    network = WindowNetwork(np.append(counts, max(1, (seen["total"] or 0) - counts.sum())), shape)
-    return LanguageModel(vocabulary, seen["distinct"] - len(counts), network, network.initial_weights(seed))
+        total = seen["total"] or 0
+        known = words.where(F.col("n") >= total / KNOWN_WORDS).toArrow()
+    known = known.sort_by([("n", "descending"), ("word", "ascending")])
+    counts, n_own = known["n"].to_numpy(), min(len(known), shape.n_tokens - 1)
+    sharing = np.append(counts[n_own:], max(1, total - counts.sum()))
+    log_shares = np.append(np.zeros(n_own), np.log(sharing / sharing.sum()))
+    log_shares[-1] -= math.log(max(1, seen["distinct"] - len(known)))
+    network = WindowNetwork(np.append(counts[:n_own], sharing.sum()), shape)
+    return LanguageModel(known["word"].to_numpy().view(np.uint64), log_shares, network, network.initial_weights(seed))
 
 
 def _improved(model: LanguageModel, texts: DataFrame, learning_rate: float) -> LanguageModel:

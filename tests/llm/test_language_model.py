@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from basketry.llm import language_model
 from basketry.llm.language_model import Training, fit_language_model, score_documents
 from basketry.llm.queries import pseudo_likelihoods
 from basketry.llm.window_network import Architecture, WindowNetwork
@@ -59,6 +60,14 @@ def test_held_out_text_is_predicted_from_both_sides(spark):
     assert scored.columns[:-3] == docs.columns
 
 
+def test_before_training_every_word_is_as_likely_as_it_is_common(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", 10)
+    corpus = documents(spark, [(1, "a " * 9 + "b " * 4), (2, "c c c d d e f")])
+    model = fit_language_model(corpus, Architecture(n_tokens=3), Training(epochs=0))
+    assert len(model.vocabulary) == 4
+    assert 20 * np.exp(model.log_probabilities([b"a b c d e f"]).values) == pytest.approx([9, 4, 3, 2, 1, 1], 1e-5)
+
+
 def test_every_word_of_odd_rows_is_scored(spark, tmp_path):
     scored = pseudo_likelihoods(spark, write_corpus(tmp_path, documents=ODD_DOCUMENTS)).collect()
     assert [row[:2] for row in scored] == [(doc_id, len(alphanumeric_words(text))) for doc_id, text in ODD_DOCUMENTS]
