@@ -35,7 +35,9 @@ def open_archive(path: str) -> Iterator[BinaryIO]:
 def write_archive(path: str, records: Iterable[bytes]) -> None:
     """Write each record as a gzip member. The file gets its name only when whole, so a task can be run again."""
     file_system, location = _locate(path)
-    unfinished = f"{location.rpartition('/')[0]}/_{uuid4().hex}"
+    folder = location.rpartition("/")[0]
+    unfinished = f"{folder}/_{uuid4().hex}"
+    file_system.create_dir(folder)
     with file_system.open_output_stream(unfinished, compression=None, buffer_size=BUFFER_BYTES) as stream:
         for record in records:
             stream.write(gzip.compress(record, GZIP_LEVEL, mtime=0))

@@ -7,7 +7,8 @@ write, so only a small description of each record is shuffled and no payload is.
 import gzip
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,10 +29,10 @@ REPORT = "archive string, warc_file string, n_records bigint, n_revisits bigint,
 
 
 class _ArcFile:
-    """The records of an ARC file as WARC records, up to any `damage`."""
+    """The records of an ARC file as WARC records, up to any `damage`. Its `name` is its path below the root."""
 
-    def __init__(self, path: str):
-        self.path, self.name = path, path.rpartition("/")[2]
+    def __init__(self, root: str, path: str):
+        self.path, self.name = path, path.removeprefix(f"{root}/") if path != root else path.rpartition("/")[2]
         self.damage: str | None = None
 
     def __iter__(self) -> Iterator[WarcRecord]:
@@ -48,11 +49,11 @@ def _warc_file(path: str) -> Iterator[WarcRecord]:
 
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The visible, non-empty files of a folder, dealt to tasks by size. Their content is not read."""
-    return spark.read.format("binaryFile").load(folder).select(F.col("path").alias("archive"))
+    """The visible, non-empty files at or below a folder, dealt to tasks by size. Their content is not read."""
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(F.col("path").alias("archive"))
 
 
-def _read(archives: DataFrame, records_of: Callable[[str], Iterator[WarcRecord]], with_payload: bool) -> DataFrame:
+def _read(archives: DataFrame, records_of: Callable[[str], Iterable[WarcRecord]], with_payload: bool) -> DataFrame:
     def describe(listed: Iterator[dict]) -> Iterator[dict]:
         for file in listed:
             for number, (fields, http_head, payload) in enumerate(records_of(file["archive"])):
@@ -84,7 +85,7 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
 
 def read_arc(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """The records of a folder's ARC files, up to any damage, as `read_warc` would show them without revisits."""
-    return _read(_archives(spark, folder), lambda path: iter(_ArcFile(path)), with_payload)
+    return _read(_archives(spark, folder), partial(_ArcFile, files.qualified(spark, folder)), with_payload)
 
 
 def _revisits(records: DataFrame, precedence: Column, min_revisit_bytes: int) -> DataFrame:
@@ -125,23 +126,24 @@ def convert_archives(
     precedence: Column | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
 ) -> DataFrame:
-    """Write a WARC file into the new or empty `warc_dir` for each ARC file, plain or gzipped, and report on each.
+    """Write a WARC file into the new or empty `warc_dir` for each plain or gzipped ARC file below `arc_dir`.
 
     Of responses with equal payloads of at least `min_revisit_bytes`, in whatever files, the first keeps its
     payload and the others become revisits. `precedence` is an expression over the columns of `read_arc` that
     says which is first, by default the date. Nulls come last, and ties go by record id.
 
     Empty payloads are written as such, and repeated records each get an id. A damaged file is converted up to
-    the fault, which the report names in `damage`. An empty folder gives an empty report.
+    the fault, which its row of the report names in `damage`. An empty folder gives an empty report.
     """
     if files.list_names(spark, warc_dir):
         raise FileExistsError(f"{warc_dir} is not empty")
-    archives, target = _archives(spark, arc_dir), files.qualified(spark, warc_dir)
+    root, target = files.qualified(spark, arc_dir), files.qualified(spark, warc_dir)
+    archives = _archives(spark, root)
     files.make_folder(spark, target)
 
     def convert(rows: Iterator[dict]) -> Iterator[dict]:
         for path, members in groupby(rows, itemgetter("archive")):
-            yield _convert_file(_ArcFile(path), (row for row in members if row["original"]), target)
+            yield _convert_file(_ArcFile(root, path), (row for row in members if row["original"]), target)
 
     def report() -> DataFrame:
         records = read_arc(spark, arc_dir, with_payload=False)

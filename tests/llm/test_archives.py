@@ -80,13 +80,13 @@ def test_a_folder_is_converted_with_revisits_across_files(spark, tmp_path):
         return f"http://a.test/{name}", f"{year}0101", HTTP_HEAD + payload
 
     arc_dir, warc_dir = tmp_path / "old files", tmp_path / "new files"
-    arc_dir.mkdir()
+    (arc_dir / "later").mkdir(parents=True)
     plain = arc_file(1, *[page("late", 2003, SHARED)] * 2, page("small", 2000, SMALL), page("empty", 2000, b""))
     packed = arc_file(2, page("early", 2001, SHARED), page("small", 2001, SMALL), page("large", 2001, LOOKALIKE))
     cut_short = arc_file(1, page("saved", 2002, SHARED), page("lost", 2002, LOOKALIKE))
     (arc_dir / "a.arc").write_bytes(b"".join(plain))
     (arc_dir / "b.arc.gz").write_bytes(b"".join(map(gzip.compress, packed)))
-    (arc_dir / "c.arc.gz").write_bytes(b"".join(map(gzip.compress, cut_short))[:-100])
+    (arc_dir / "later" / "b.arc.gz").write_bytes(b"".join(map(gzip.compress, cut_short))[:-100])
 
     report = sorted(convert_archives(spark, str(arc_dir), str(warc_dir)).collect())
     outcomes = [(row.n_records, row.n_revisits, bool(row.damage)) for row in report]
