@@ -61,6 +61,16 @@ def test_rows_that_the_fact_passed_over_offend_only_in_staging(spark, stored):
     assert rows_of(violations.check_unique(spark, stored.folder)) == [("stg_orders", "order_id", "30", 2)]
 
 
+def test_the_command_line_checks_documents_and_queries(spark, stored, tmp_path):
+    target, offenders, answer = ["--warehouse", stored.folder], str(tmp_path / "offenders"), str(tmp_path / "answer")
+    assert cli.main(["check", *target, "--offenders", offenders]) == 1
+    assert cli.main(["catalog", *target]) == 0
+    assert cli.main(["sql", *target, "--query", "SELECT count(*) AS n FROM fact_orders", "--output", answer]) == 0
+    assert spark.read.parquet(offenders).count() == 2
+    documented = stored.read("catalog").where("table_name = 'fact_orders'").first()
+    assert spark.read.parquet(answer).first().n == documented.row_count == 11
+
+
 def test_a_skipped_file_reports_the_table_that_is_stored(spark, stored, tmp_path):
     data_dir = write_tables(tmp_path, {"source_files": [(1, "export", "notes.txt", "note")]})
     assert ingest_source_folders(spark, data_dir, stored.folder).first()[1:] == ("orders.csv", "skipped", 0, 10, 40)
