@@ -18,7 +18,7 @@ from basketry.functions.labels import (
 from basketry.functions.numbers import rounded_mean, rounded_quotient
 from basketry.models.staging import TableReader
 from basketry.operators.frames import stack
-from basketry.operators.joins import JoinPieces, split_hot_keys
+from basketry.operators.joins import JoinPieces, join_in_ranges, split_hot_keys
 
 FACT = "fact_orders"
 FEATURES = "fct_user_product_features"
@@ -102,10 +102,9 @@ def user_dimension(orders: DataFrame) -> DataFrame:
     return users_from_totals(user_totals(orders))
 
 
-def _paired(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def _slotted(orders: DataFrame) -> DataFrame:
     """The date key is hashed once per order by the rule of the date dimension, which saves a second join."""
-    slot = date_key(F.col("order_dow"), F.col("order_hour_of_day"))
-    return lines.join(orders.withColumn("date_key", slot), "order_id")
+    return orders.withColumn("date_key", date_key(F.col("order_dow"), F.col("order_hour_of_day")))
 
 
 def _keyed(pairs: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def _keyed(pairs: DataFrame) -> DataFrame:
 
 def order_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each line with each row of its order. Lines without an order and orders without lines drop out."""
-    return _keyed(_paired(lines, orders))
+    return _keyed(lines.join(_slotted(orders), "order_id"))
 
 
 def balanced_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -128,8 +127,8 @@ def clustered_fact(pieces: JoinPieces) -> DataFrame:
 
     Each file of ordinary orders holds one range of ids, so that later merges and scans can leave most files alone.
     """
-    ordinary, *hot_pieces = pieces
-    ranged = _paired(*ordinary).repartitionByRange("order_id").sortWithinPartitions("order_id")
+    (lines, orders), *hot_pieces = pieces
+    ranged = join_in_ranges(lines, _slotted(orders), "order_id")
     return stack([_keyed(ranged), *(order_fact(*piece) for piece in hot_pieces)])
 
 

@@ -1,7 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows, and cheap when one side is a small batch."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ HOT_KEY_ROWS = 20_000
 HOT_KEY_HITS = 20
 MAX_HOT_KEYS = 1000
 
+# A range of keys is worth a task and a file of its own from about this many rows.
+MIN_RANGE_ROWS = 100_000
+SAMPLES_PER_RANGE = 100
+
 # A key filter has at most this many 64-bit words, whatever the batch. It passes 1% of strangers at 20 million keys.
 FILTER_WORDS = 1 << 22
 
@@ -72,6 +78,28 @@ def split_hot_keys(left: DataFrame, right: DataFrame, key: str) -> JoinPieces:
     return pieces
 
 
+def join_in_ranges(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join on a numeric key without hot values, in which each task gets one range of keys, in order.
+
+    The ranges are quantiles of a sample of both sides, and dealing the rows to them is the join's only shuffle.
+    """
+    most = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fractions = F.expr(f"array({', '.join(f'{(place + 1) / most}D' for place in range(most))})")
+    sample = left.select(key).union(right.select(key)).sample(min(1.0, SAMPLES_PER_RANGE / MIN_RANGE_ROWS), seed=0)
+    hits, quantiles = sample.agg(F.count("*"), F.percentile_approx(key, fractions, 10 * most)).first()
+    step = math.ceil(most / max(1, hits // SAMPLES_PER_RANGE))
+    cuts = sorted(set(map(float, (quantiles or [])[step - 1 : -1 : step])))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="_range")
+        numbered = ranges.transform(rows.dropna(subset=key)).withColumn("_range", F.col("_range").cast("int"))
+        return numbered.repartitionById(len(cuts) + 1, "_range")
+
+    if not cuts:
+        return left.join(right, key)
+    return dealt(left).join(dealt(right).hint("merge"), [key, "_range"]).drop("_range")
+
+
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join stored rows with at most one stored row per key, leaving the rows of hot keys where they lie.
 

@@ -56,7 +56,9 @@ def hot_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("hot"), HISTORY | hot)
 
 
-def test_a_rerun_reads_no_history_and_a_merge_rewrites_only_the_files_in_its_range(spark, dataset, warehouse):
+def test_a_rerun_reads_no_history_and_a_merge_rewrites_only_its_range(spark, dataset, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_RANGE_ROWS", 500)
+
     def load() -> int:
         return load_fact(warehouse, Arrivals(dataset).fact_as_of(FIRST_RUN, orders_to_load(warehouse))).rows_written
 
@@ -64,7 +66,8 @@ def test_a_rerun_reads_no_history_and_a_merge_rewrites_only_the_files_in_its_ran
         assert load() == 2 * N_ORDERS + 2
     with measured(spark) as rerun:
         assert load() == 0
-    assert first.rows_read > 3 * N_ORDERS and rerun.rows_read == 0
+    assert first.rows_read > 3 * N_ORDERS and first.rows_shuffled < 3.1 * N_ORDERS
+    assert rerun.rows_read == 0
 
     fact = warehouse.table(FACT)
     assert len(fact.read().inputFiles()) > 4
