@@ -1,8 +1,8 @@
 """Formatting conversations as training text with a loss mask, and reading such text back."""
 
 import hashlib
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -10,27 +10,30 @@ from pyspark.sql import functions as F
 
 from basketry.llm.chat_grammar import ChatTemplate, Turn
 from basketry.llm.rows import map_rows
+from basketry.operators.frames import stack_padded
 
 LEARNED_ROLE = "assistant"
 SECTION_TURNS = 1024
 PART_CHARS = 1 << 22
 MARKER_CHARS = 16
 
-FORMATTED = """conv_id bigint, section bigint, part bigint, text string,
+FORMATTED = """conv_id bigint, section bigint, part bigint, is_whole boolean, text string,
     loss_spans array<struct<start: bigint, end: bigint>>"""
 SUMMARY = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint"""
 
 
-def _parts(rows: Iterator[dict], part_chars: int) -> Iterator[list[Turn]]:
+def _parts(rows: Iterable[dict], part_chars: int) -> Iterator[tuple[list[Turn], bool]]:
+    """Runs of turns of about `part_chars` characters, each with whether it is the last."""
     turns, size = [], 0
     for row in rows:
         if size >= part_chars:
-            yield turns
+            yield turns, False
             turns, size = [], 0
         turns.append(Turn(row["role"], row["text"]))
         size += len(row["role"]) + len(row["text"]) + MARKER_CHARS
-    yield turns
+    if turns:
+        yield turns, True
 
 
 def format_conversations(
@@ -38,9 +41,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render (conv_id, turn, role, text) rows as `text` that is proven to parse back into the same turns.
 
-    `loss_spans` are the code point ranges of the assistant's texts. An ordinary conversation is one row. An
-    endless one is spread over tasks as a `section` per `section_turns` turn numbers, and a section starts a new
-    `part` after `part_chars` characters. In that order, with the null section last, its rows add up to the whole.
+    `loss_spans` are the code point ranges of the assistant's texts. An ordinary conversation is one row, which
+    `is_whole`. An endless one is spread over tasks as a `section` per `section_turns` turn numbers, and a section
+    starts a new `part` after `part_chars` characters. In that order, with the null section last, its rows add up.
 
     Null roles and texts count as empty, and null conversation ids form one conversation. Turns without a number
     come last, ties go by role and text, and a repeated row is a repeated turn. Other columns are ignored, and an
@@ -49,16 +52,27 @@ def format_conversations(
 
     def format_sections(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, section), members in groupby(rows, itemgetter("conv_id", "section")):
-            for part, said in enumerate(_parts(members, part_chars)):
+            first = next(members)
+            is_note = first["text"] is None
+            for part, (said, is_last) in enumerate(_parts(members if is_note else chain([first], members), part_chars)):
                 text = template.render(said)
-                spans = [(start, end) for turn, start, end in template.parse(text) if turn.role == LEARNED_ROLE]
-                yield {"conv_id": conv_id, "section": section, "part": part, "text": text, "loss_spans": spans}
+                yield {
+                    "conv_id": conv_id,
+                    "section": section,
+                    "part": part,
+                    "is_whole": section == part == 0 and is_last and not is_note,
+                    "text": text,
+                    "loss_spans": [tuple(span) for turn, *span in template.parse(text) if turn.role == LEARNED_ROLE],
+                }
 
     filled = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    spoken = turns.select("conv_id", F.floor(F.col("turn") / section_turns).alias("section"), "turn", *filled)
+    # A row without text tells section 0 that its conversation has other sections.
+    notes = spoken.where(~F.col("section").eqNullSafe(0)).select("conv_id").distinct().withColumn("section", F.lit(0))
     ordered = (
-        turns.select("conv_id", F.floor(F.col("turn") / section_turns).alias("section"), "turn", *filled)
+        stack_padded(spoken, notes)
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions("conv_id", "section", F.isnotnull("text"), F.asc_nulls_last("turn"), "role", "text")
     )
     return map_rows(ordered, format_sections, FORMATTED)
 
@@ -67,24 +81,32 @@ def summarize_formatted(formatted: DataFrame, template: ChatTemplate) -> DataFra
     """Read formatted conversations back, and describe each by counts and SHA-256 digests.
 
     `turns_sha256` covers role, line feed, text and line feed of every parsed turn. `loss_chars` and `loss_sha256`
-    cover what lies under the loss mask, unescaped. SHA-256 cannot be split, so the parts of a conversation
-    stream through one task, which holds one of them at a time.
+    cover what lies under the loss mask, unescaped. Whole conversations are read where they lie. SHA-256 cannot
+    be split, so the parts of any other stream through one task, which holds one of them at a time.
     """
 
-    def summarize(rows: Iterator[dict]) -> Iterator[dict]:
+    def summary(conv_id: int | None, parts: Iterable[dict]) -> dict:
+        all_turns, learned = hashlib.sha256(), hashlib.sha256()
+        counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+        for part in parts:
+            counts["formatted_chars"] += len(part["text"])
+            for turn, _, _ in template.parse(part["text"]):
+                all_turns.update(f"{turn.role}\n{turn.text}\n".encode())
+                counts["n_turns"] += 1
+            for span in part["loss_spans"]:
+                masked = template.body.unescape(part["text"][span["start"] : span["end"]])
+                learned.update(masked.encode())
+                counts["loss_chars"] += len(masked)
+        return dict(counts, conv_id=conv_id, turns_sha256=all_turns.hexdigest(), loss_sha256=learned.hexdigest())
+
+    def read_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield {"conv_id": row["conv_id"], "summary": summary(row["conv_id"], [row])} if row["is_whole"] else row
+
+    def read_rest(rows: Iterator[dict]) -> Iterator[dict]:
         for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            all_turns, learned = hashlib.sha256(), hashlib.sha256()
-            counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-            for part in parts:
-                counts["formatted_chars"] += len(part["text"])
-                for turn, _, _ in template.parse(part["text"]):
-                    all_turns.update(f"{turn.role}\n{turn.text}\n".encode())
-                    counts["n_turns"] += 1
-                for span in part["loss_spans"]:
-                    masked = template.body.unescape(part["text"][span["start"] : span["end"]])
-                    learned.update(masked.encode())
-                    counts["loss_chars"] += len(masked)
-            yield dict(counts, conv_id=conv_id, turns_sha256=all_turns.hexdigest(), loss_sha256=learned.hexdigest())
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return map_rows(ordered, summarize, SUMMARY)
+            first = next(parts)
+            yield first["summary"] or summary(conv_id, chain([first], parts))
+
+    gathered = map_rows(formatted, read_whole, f"{FORMATTED}, summary struct<{SUMMARY}>").repartition("conv_id")
+    return map_rows(gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part"), read_rest, SUMMARY)

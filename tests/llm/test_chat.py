@@ -27,6 +27,8 @@ TURNS = [
     (2, 0, "user", "tie a"),
     (2, -1, None, None),
     (3, 0, "odd: role", ""),
+    (6, None, "assistant", "only unnumbered"),
+    *((7, turn, "assistant", "wordy " * 300) for turn in range(3)),
     (4, 0, "assistant", "long </turn>\n" * 30_000),
     (None, 0, "user", "no conversation"),
     *((5, turn, ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(300)),
