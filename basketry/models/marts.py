@@ -3,7 +3,7 @@
 Nothing is deduplicated here: repeated source rows carry through, so that the data checks see them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.keys import date_key, surrogate_key
@@ -18,7 +18,7 @@ from basketry.functions.labels import (
 from basketry.functions.numbers import rounded_mean, rounded_quotient
 from basketry.models.staging import TableReader
 from basketry.operators.frames import stack
-from basketry.operators.joins import JoinPieces, join_in_ranges, split_hot_keys
+from basketry.operators.joins import join_in_ranges, split_hot_keys
 
 FACT = "fact_orders"
 FEATURES = "fct_user_product_features"
@@ -117,19 +117,18 @@ def order_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return _keyed(lines.join(_slotted(orders), "order_id"))
 
 
-def balanced_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The fact of tables at rest, with the rows of any hot order left spread over their tasks."""
-    return stack(order_fact(*piece) for piece in split_hot_keys(lines, orders, "order_id"))
+def balanced_fact(lines: DataFrame, orders: DataFrame, where: Column | None = None) -> DataFrame:
+    """The fact of tables at rest, or of the pairs `where` a condition holds. Hot orders stay spread over tasks."""
+    pairs = stack(some.join(_slotted(their), "order_id") for some, their in split_hot_keys(lines, orders, "order_id"))
+    return _keyed(pairs if where is None else pairs.where(where))
 
 
-def clustered_fact(pieces: JoinPieces) -> DataFrame:
-    """The fact as it is stored, from (lines, orders) split by `split_hot_keys`.
+def clustered_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The fact as it is stored.
 
     Each file of ordinary orders holds one range of ids, so that later merges and scans can leave most files alone.
     """
-    (lines, orders), *hot_pieces = pieces
-    ranged = join_in_ranges(lines, _slotted(orders), "order_id")
-    return stack([_keyed(ranged), *(order_fact(*piece) for piece in hot_pieces)])
+    return _keyed(join_in_ranges(lines, _slotted(orders), "order_id"))
 
 
 def feature_totals(fact: DataFrame, grain: tuple[str, ...] = USER_PRODUCT) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.frames import local_frame, stack
-from basketry.operators.joins import KeyFilter, look_up
-from basketry.sources.scratch import materialize
+from basketry.operators.joins import look_up
 
 Models = Mapping[str, DataFrame]
 
@@ -163,12 +162,11 @@ class Relationship(KeyCheck):
         return self.parent, (self.parent_column or self.column,)
 
     def violations(self, models: Models) -> DataFrame:
-        """The missing values are found among the distinct ones, and only rows that may have one are joined."""
+        """The missing values are found among the distinct ones, and then looked up for the rows."""
         children, value = models[self.model], F.col(self.column)
-        missing = materialize(self.offenders(models).select(value, F.lit(True).alias("_missing")))
-        suspects = materialize(KeyFilter(missing, self.column).narrow(children.where(self._needs_parent(value))))
-        orphans = look_up(suspects, missing, [self.column]).where(F.col("_missing") | value.isNull())
-        return orphans.select(*children.columns)
+        missing = self.offenders(models).select(value, F.lit(True).alias("_missing"))
+        marked = look_up(children.where(self._needs_parent(value)), missing, [self.column])
+        return marked.where(F.col("_missing") | value.isNull()).select(*children.columns)
 
     def offenders(self, models: Models) -> DataFrame:
         values = _counted(models[self.model].where(self._needs_parent(F.col(self.column))), self.column)

@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from basketry.operators.frames import stack_tagged
-from basketry.sources.scratch import materialize_measured
+from basketry.operators.frames import stack_padded, stack_tagged
+from basketry.sources.scratch import materialize, materialize_measured
 
 BROADCAST_ROWS = 1_000_000
 
@@ -17,9 +18,8 @@ HOT_KEY_ROWS = 20_000
 HOT_KEY_HITS = 20
 MAX_HOT_KEYS = 1000
 
-# A range of keys is worth a task and a file of its own from about this many rows.
-MIN_RANGE_ROWS = 100_000
-SAMPLES_PER_RANGE = 100
+# A range of keys is worth a task and a file of its own from this many keys of that sample.
+RANGE_HITS = 100
 
 # A key filter has at most this many 64-bit words, whatever the batch. It passes 1% of strangers at 20 million keys.
 FILTER_WORDS = 1 << 22
@@ -50,22 +50,24 @@ def sharing_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return attach(rows, others.select(key).distinct(), key)
 
 
-def split_hot_keys(left: DataFrame, right: DataFrame, key: str) -> JoinPieces:
-    """Divide the two scans of an inner join into pieces that can be joined one by one, ordinary keys first.
+def _sampled_counts(keys: DataFrame) -> DataFrame:
+    return keys.sample(min(1.0, HOT_KEY_HITS / HOT_KEY_ROWS), seed=0).dropna().groupBy(*keys.columns).count()
 
-    Adaptive execution goes by compressed bytes, so it underrates a key whose rows are copies of each
-    other. A sample finds such keys by their number of rows. Their partners are counted and, if few,
-    broadcast, so that the hot rows are joined where they lie.
-    """
 
+def _hits_per_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    return _sampled_counts(stack_tagged({"left": left.select(key), "right": right.select(key)}, "side"))
+
+
+def _hottest(hits: DataFrame) -> list:
+    return hits.where(F.col("count") >= HOT_KEY_HITS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+
+
+def _pieces(left: DataFrame, right: DataFrame, key: str, hits: DataFrame) -> JoinPieces:
     def partners(rows: DataFrame) -> DataFrame:
         stored, seen = materialize_measured(rows, n=F.count("*"))
         return broadcast_if_few(stored, seen["n"])
 
-    keys = stack_tagged({"left": left.select(key), "right": right.select(key)}, "side")
-    hits = keys.sample(min(1.0, HOT_KEY_HITS / HOT_KEY_ROWS), seed=0).groupBy(key, "side").count()
-    hottest = hits.where(F.col("count") >= HOT_KEY_HITS).dropna().orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    heavier_side = {row[key]: row.side for row in reversed(hottest)}
+    heavier_side = {row[key]: row.side for row in reversed(_hottest(hits))}
     if not heavier_side:
         return [(left, right)]
 
@@ -78,41 +80,61 @@ def split_hot_keys(left: DataFrame, right: DataFrame, key: str) -> JoinPieces:
     return pieces
 
 
+def split_hot_keys(left: DataFrame, right: DataFrame, key: str) -> JoinPieces:
+    """Divide the two scans of an inner join into pieces that can be joined one by one, ordinary keys first.
+
+    Adaptive execution goes by compressed bytes, so it underrates a key whose rows are copies of each
+    other. A sample finds such keys by their number of rows. Their partners are counted and, if few,
+    broadcast, so that the hot rows are joined where they lie.
+    """
+    return _pieces(left, right, key, _hits_per_side(left, right, key))
+
+
 def join_in_ranges(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join on a numeric key without hot values, in which each task gets one range of keys, in order.
+    """An inner join on a numeric key in which each task gets one range of keys, and hot keys stay where they lie.
 
-    The ranges are quantiles of a sample of both sides, and dealing the rows to them is the join's only shuffle.
+    The sample that finds the hot keys also gives the ranges. Dealing the rows to them is the join's only shuffle.
     """
-    most = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most, sample = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), Observation()
     fractions = F.expr(f"array({', '.join(f'{(place + 1) / most}D' for place in range(most))})")
-    sample = left.select(key).union(right.select(key)).sample(min(1.0, SAMPLES_PER_RANGE / MIN_RANGE_ROWS), seed=0)
-    hits, quantiles = sample.agg(F.count("*"), F.percentile_approx(key, fractions, 10 * most)).first()
-    step = math.ceil(most / max(1, hits // SAMPLES_PER_RANGE))
-    cuts = sorted(set(map(float, (quantiles or [])[step - 1 : -1 : step])))
+    measures = F.count("*").alias("n"), F.percentile_approx(key, fractions, 10 * most).alias("quantiles")
+    ordinary, *hot = _pieces(left, right, key, _hits_per_side(left, right, key).observe(sample, *measures))
+    seen = sample.get
+    step = math.ceil(most / max(1, seen["n"] // RANGE_HITS))
+    cuts = sorted(set(map(float, (seen["quantiles"] or [])[step - 1 : -1 : step])))
+    return reduce(DataFrame.union, (one.join(other, key) for one, other in hot), _join_between(cuts, *ordinary, key))
+
+
+def _join_between(cuts: list[float], left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    if not cuts:
+        return left.join(right, key)
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="_range")
 
     def dealt(rows: DataFrame) -> DataFrame:
-        ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="_range")
         numbered = ranges.transform(rows.dropna(subset=key)).withColumn("_range", F.col("_range").cast("int"))
         return numbered.repartitionById(len(cuts) + 1, "_range")
 
-    if not cuts:
-        return left.join(right, key)
     return dealt(left).join(dealt(right).hint("merge"), [key, "_range"]).drop("_range")
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join stored rows with at most one stored row per key, leaving the rows of hot keys where they lie.
+    """Left-join rows with at most one row per key, without bringing a hot key's rows together.
 
-    A sample finds the hot keys. Their partners, at most MAX_HOT_KEYS, are broadcast.
+    Few partners are broadcast. Otherwise only rows that may have one are shuffled, except those of the hot keys
+    that a sample finds, whose partners are at most MAX_HOT_KEYS.
     """
     keys, key_hash = list(keys), F.xxhash64(*keys)
-    hits = rows.select(key_hash.alias("key")).sample(min(1.0, HOT_KEY_HITS / HOT_KEY_ROWS), seed=0).groupBy("key")
-    hottest = hits.count().where(F.col("count") >= HOT_KEY_HITS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hottest:
-        return rows.join(per_key, keys, "left")
-    is_hot = key_hash.isin([row.key for row in hottest])
-    hot = rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), keys, "left")
-    return rows.where(~is_hot).join(per_key, keys, "left").union(hot)
+    per_key, seen = materialize_measured(per_key, n=F.count("*"))
+    if seen["n"] <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(per_key), keys, "left")
+    listed = KeyFilter(per_key, *keys)
+    suspects = materialize(listed.narrow(rows))
+    is_hot = key_hash.isin([row.key for row in _hottest(_sampled_counts(suspects.select(key_hash.alias("key"))))])
+    return stack_padded(
+        suspects.where(~is_hot).join(per_key, keys, "left"),
+        suspects.where(is_hot).join(F.broadcast(per_key.where(is_hot)), keys, "left"),
+        listed.rule_out(rows),
+    )
 
 
 class KeyFilter:

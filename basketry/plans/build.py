@@ -9,7 +9,6 @@ from basketry.models import marts
 from basketry.models.catalog import TABLES
 from basketry.models.staging import STAGING_MODELS, TableReader, staging_view
 from basketry.operators.frames import local_frame, row_counts
-from basketry.operators.joins import split_hot_keys
 from basketry.operators.loading import Load, above_mark, load_above_mark
 from basketry.operators.steps import side_by_side
 from basketry.sources.dataset import Dataset
@@ -41,8 +40,8 @@ def build_marts(
 
     def build_fact() -> None:
         due = orders_to_load(warehouse, full_refresh)
-        pieces = split_hot_keys(staged["stg_order_products"].where(due), staged["stg_orders"].where(due), "order_id")
-        build_fact_and_features(warehouse, marts.clustered_fact(pieces), full_refresh)
+        fact = marts.clustered_fact(staged["stg_order_products"].where(due), staged["stg_orders"].where(due))
+        build_fact_and_features(warehouse, fact, full_refresh)
 
     side_by_side(warehouse.spark, [build_fact, *(partial(warehouse.store, *named) for named in dimensions.items())])
     return {name: warehouse.read(name) for name in (*dimensions, marts.FACT, marts.FEATURES)}

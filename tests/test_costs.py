@@ -57,7 +57,7 @@ def hot_dir(tmp_path_factory):
 
 
 def test_a_rerun_reads_no_history_and_a_merge_rewrites_only_its_range(spark, dataset, warehouse, monkeypatch):
-    monkeypatch.setattr(joins, "MIN_RANGE_ROWS", 500)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
 
     def load() -> int:
         return load_fact(warehouse, Arrivals(dataset).fact_as_of(FIRST_RUN, orders_to_load(warehouse))).rows_written
@@ -66,7 +66,8 @@ def test_a_rerun_reads_no_history_and_a_merge_rewrites_only_its_range(spark, dat
         assert load() == 2 * N_ORDERS + 2
     with measured(spark) as rerun:
         assert load() == 0
-    assert first.rows_read > 3 * N_ORDERS and first.rows_shuffled < 3.1 * N_ORDERS
+    # Lines and orders are shuffled once, and so is the sample of a fifth of them.
+    assert first.rows_read > 3 * N_ORDERS and first.rows_shuffled < 1.25 * 3 * N_ORDERS
     assert rerun.rows_read == 0
 
     fact = warehouse.table(FACT)
@@ -101,6 +102,15 @@ def test_a_small_stream_batch_does_not_shuffle_all_orders(spark, dataset, wareho
     assert job.read().count() == 2 and work.rows_shuffled < N_ORDERS / 100
 
 
+def test_a_lookup_too_large_to_broadcast_shuffles_neither_hot_nor_unmatched_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    rows = spark.range(150_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS other")
+    per_key = spark.range(300).selectExpr("id AS key", "1 AS other", "sign(id) AS found")
+    with measured(spark) as work:
+        counts = dict(joins.look_up(rows, per_key, ["key", "other"]).groupBy("found").count().collect())
+    assert counts == {0: 50_000, 1: 200, None: 99_800} and work.rows_shuffled < 1000
+
+
 @pytest.mark.parametrize(
     "job",
     [
