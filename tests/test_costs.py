@@ -126,7 +126,9 @@ def test_a_lookup_too_large_to_broadcast_shuffles_neither_hot_nor_unmatched_rows
     ids=lambda job: job.__name__,
 )
 def test_no_task_receives_all_copies_of_a_line(spark, hot_dir, monkeypatch, job):
+    # Hot keys and ranges of ordinary orders shrink with the data, or one range would outnumber the copies.
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", N_COPIES // 4)
+    monkeypatch.setattr(joins, "RANGE_HITS", 10)
     with measured(spark) as work:
         result = job(spark, hot_dir).toArrow()
     assert 0 < work.most_rows_received < 0.7 * N_COPIES
