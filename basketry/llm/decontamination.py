@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from basketry.llm.rows import free_name, with_fields
+from basketry.llm.rows import free_name, limit_batches, with_fields
 from basketry.llm.words import ALPHANUMERIC, Words, chunks, ranges, run_hashes
 from basketry.sources.scratch import materialize, materialize_measured
 
@@ -188,6 +188,7 @@ class Decontaminator:
         return self._with_findings(docs, name).withColumn("text", cleaned).drop(name)
 
     def _with_findings(self, docs: DataFrame, name: str) -> DataFrame:
+        limit_batches(docs.sparkSession)
         found = F.col(name)
         scanned = docs.withColumn(name, F.lit(None).cast(StructType.fromDDL(FINDINGS)))
         for number, items in enumerate(self.parts):

@@ -16,7 +16,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.rows import with_fields
+from basketry.llm.rows import limit_batches, with_fields
 from basketry.llm.window_network import Architecture, WindowNetwork
 from basketry.llm.words import ALPHANUMERIC, PerText, Words, chunks
 from basketry.sources.scratch import materialize_measured, scratch_scope
@@ -137,6 +137,7 @@ def fit_language_model(
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. The weights depend a
     little on how the rows are partitioned. Without any words, the model gives every word the probability 1.
     """
+    limit_batches(docs.sparkSession)
     training = training or Training()
     texts = docs.select("text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.shares)).alias("share"))
     model = _frequency_model(texts.select("text"), shape or Architecture(), training.seed)
@@ -161,5 +162,6 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = ["n_tokens", "pseudo_log_likelihood", "pseudo_perplexity"]
         return pa.StructArray.from_arrays([pa.array(n_tokens), pa.array(total), perplexity], names)
 
+    limit_batches(docs.sparkSession)
     # Otherwise the optimizer would score again inside each filter on the result.
     return with_fields(docs, score.asNondeterministic()("text"))

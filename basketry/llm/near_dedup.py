@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from basketry.llm.bottom_k import SKETCH_FIELDS, BlockLinker, Resemblance
 from basketry.llm.components import smallest_reachable
-from basketry.llm.rows import kept_documents, numbered, row_key, salted_join, shuffle_partitions, stored_outcome
+from basketry.llm.rows import (
+    kept_documents,
+    limit_batches,
+    numbered,
+    row_key,
+    salted_join,
+    shuffle_partitions,
+    stored_outcome,
+)
 from basketry.llm.words import chunks
 from basketry.operators.joins import attach, broadcast_if_few
 from basketry.sources.scratch import materialize, materialize_measured
@@ -77,6 +85,7 @@ def _sketch(docs: DataFrame, rule: Resemblance) -> DataFrame:
     def sketch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([rule.sketch(chunk) for chunk in chunks(texts)])
 
+    limit_batches(docs.sparkSession)
     load = F.greatest(F.octet_length("text") / BYTES_PER_PLACE, F.lit(1.0))
     sketches = docs.select(row_key().alias("row_key"), load.alias("load"), sketch("text").alias("fields"))
     stored, _ = numbered(sketches.select("row_key", "load", "fields.*"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.boosting import Boosting, Forest, fit_forest
+from basketry.llm.rows import limit_batches
 from basketry.llm.statistics import statistics_matrix, text_statistics
 from basketry.operators.joins import broadcast_if_few
 from basketry.sources.scratch import materialize_measured
@@ -35,6 +36,7 @@ def fit_quality(
     def statistics(texts: pa.Array) -> pa.Array:
         return pa.array(list(statistics_matrix(texts)), pa.list_(pa.float32()))
 
+    limit_batches(docs.sparkSession)
     usable = labels.select("doc_id", (F.col("quality").cast("int") > 0).alias("good")).dropna()
     chosen = broadcast_if_few(_bounded_sample(usable, max_training_rows), max_training_rows)
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
@@ -56,4 +58,5 @@ def quality_score(text: Column, forest: Forest) -> Column:
 
 def drop_low_quality(docs: DataFrame, forest: Forest, accepted_score: float = ACCEPTED_SCORE) -> DataFrame:
     """The rows that score `accepted_score` or more, unchanged. Each row is judged on its own, whatever its id."""
+    limit_batches(docs.sparkSession)
     return docs.where(quality_score(F.col("text"), forest) >= accepted_score)

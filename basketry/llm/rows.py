@@ -13,6 +13,7 @@ from basketry.operators.joins import broadcast_if_few
 from basketry.sources.scratch import materialize_measured, scratch_folder, scratch_scope
 
 MIN_SALTS = 256
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 ROW_BYTES = 512
 ROWS_AT_ONCE = 256
@@ -22,6 +23,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python a few megabytes at a time. Spark's default is 64."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def free_name(rows: DataFrame) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {name.lower() for name in rows.columns}
@@ -100,6 +107,7 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
     """Stream each partition's rows, in order, through a generator. Its output leaves in batches of a few megabytes."""
+    limit_batches(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def unbatched(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.rows import limit_batches
 from basketry.llm.words import PerText, bounds_of, chunks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -61,6 +62,7 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None):
+        limit_batches(spark)
         with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY), "rb") as file:
             self.rank_lines = spark.sparkContext.broadcast(file.read())
 
