@@ -6,7 +6,8 @@ confirms every hash hit letter by letter. Documents are never shuffled.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -32,18 +33,19 @@ FINDINGS = """n_words bigint, item_ids array<string>,
 
 
 class WindowSet(NamedTuple):
-    """A benchmark's windows, sorted by hash: each is `widths` words of item `items`, from word `firsts` on.
+    """A benchmark's distinct windows, sorted by hash: each is `widths` words of the items, from word `firsts` on.
 
-    The `sieve` marks the leading bits of these hashes, and spares most lookups the binary search.
+    `holders` points to the one of the `id_sets` that names the items with the window. The `sieve` marks the
+    leading bits of the hashes, and spares most lookups the binary search.
     """
 
     hashes: np.ndarray
-    items: np.ndarray
+    holders: np.ndarray
     firsts: np.ndarray
     widths: np.ndarray
     sieve: np.ndarray
     distinct_widths: frozenset[int]
-    item_ids: list[str | None]
+    id_sets: list[tuple[str, ...]]
     letters: bytes
     word_starts: np.ndarray
 
@@ -62,10 +64,35 @@ class WindowSet(NamedTuple):
         order = np.argsort(hashes)
         windows = (column[order] for column in (hashes, items, firsts, widths))
         word_starts = np.append(words.starts, len(words.folded))
-        return cls(*windows, sieve, frozenset(np.unique(widths).tolist()), item_ids, words.folded, word_starts)
+        id_sets = [() if item_id is None else (item_id,) for item_id in item_ids]
+        return cls(*windows, sieve, frozenset(np.unique(widths).tolist()), id_sets, words.folded, word_starts)._merged()
+
+    def _merged(self) -> "WindowSet":
+        """Keep each wording once, so that a hit costs one comparison even if all items share an instruction."""
+        is_repeat = self.hashes[1:] == self.hashes[:-1]
+        suspects = np.flatnonzero(np.append(is_repeat, False) | np.append(False, is_repeat))
+        holders, is_first, shared = self.holders.copy(), np.ones(len(self.hashes), bool), {}
+        for _, equal_hashes in groupby(suspects.tolist(), self.hashes.item):
+            wordings = defaultdict(list)
+            for window in equal_hashes:
+                wordings[tuple(self._spelling(window))].append(window)
+            for copies in wordings.values():
+                ids = tuple(sorted(self.item_ids(self.holders[copies].tolist())))
+                holders[copies[0]] = shared.setdefault(ids, len(self.id_sets) + len(shared))
+                is_first[copies[1:]] = False
+        return self._replace(
+            hashes=self.hashes[is_first],
+            holders=holders[is_first],
+            firsts=self.firsts[is_first],
+            widths=self.widths[is_first],
+            id_sets=[*self.id_sets, *shared],
+        )
+
+    def item_ids(self, holders: Iterable[int]) -> set[str]:
+        return set().union(*(self.id_sets[holder] for holder in holders))
 
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, str | None]]:
-        """Every confirmed occurrence of a window: the text, its first word there, the width and the item."""
+    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Every confirmed occurrence of a window: the text, its first word there, the width and the holder."""
         for width, runs in enumerate(run_hashes(words.hashes, max(self.distinct_widths, default=1)), 1):
             if width not in self.distinct_widths:
                 continue
@@ -77,7 +104,7 @@ class WindowSet(NamedTuple):
                 found = words.spelling(place, width)
                 for window in range(low, high):
                     if self._spelling(window) == found:
-                        yield text, place - words.bounds[text], width, self.item_ids[self.items[window]]
+                        yield text, place - words.bounds[text], width, self.holders.item(window)
 
     def _spelling(self, window: int) -> list[bytes]:
         first = self.firsts[window]
@@ -101,19 +128,19 @@ def _spans(is_hit: np.ndarray, text: bytes, starts: np.ndarray, lengths: np.ndar
 def _findings(texts: Sequence[bytes], earlier: Iterator[dict | None], windows: WindowSet) -> Iterator[dict]:
     """What each text holds of these windows, united with what other parts of the benchmark found in it."""
     words = Words(texts, ALPHANUMERIC)
-    is_hit, items = np.zeros(len(words.hashes), bool), defaultdict(set)
-    for text, first, width, item_id in windows.occurrences(words):
+    is_hit, holders = np.zeros(len(words.hashes), bool), defaultdict(set)
+    for text, first, width, holder in windows.occurrences(words):
         is_hit[words.bounds[text] + first :][:width] = True
-        items[text].add(item_id)
+        holders[text].add(holder)
     for text, n_words in enumerate(words.counts.tolist()):
         found = next(earlier) or {"n_words": n_words, "item_ids": [], "spans": []}
-        if text in items:
+        if text in holders:
             own = slice(words.bounds[text], words.bounds[text + 1])
             for span in found["spans"]:
                 is_hit[own][span["first_word"] :][: span["n_words"]] = True
             starts = words.starts[own] - words.text_starts[text]
             found["spans"] = list(_spans(is_hit[own], texts[text], starts, words.lengths[own]))
-            found["item_ids"] = sorted(items[text].union(found["item_ids"]) - {None})
+            found["item_ids"] = sorted(windows.item_ids(holders[text]).union(found["item_ids"]))
         yield found
 
 

@@ -4,6 +4,8 @@ from importlib.resources import files
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketry.llm.decontamination import Decontaminator, WindowSet
@@ -15,6 +17,7 @@ from tests.support import assert_same_table, final_plan, rows_of
 
 DEFINITION = (files("basketry.llm") / "sql/benchmark_overlap.sql").read_text()
 
+FEW_WORDS = st.lists(st.sampled_from([b"a", b"b", b"ab"]), max_size=8)
 ITEM = prose(1, 30).split()
 ITEMS = [
     (10, " ".join(ITEM)),
@@ -89,3 +92,33 @@ def test_a_hash_collision_is_not_a_hit():
     windows, other = WindowSet.build(["1"], [b"one"], 13), Words([b"two"], ALPHANUMERIC)
     colliding = windows._replace(hashes=other.hashes, sieve=np.ones_like(windows.sieve))
     assert not list(colliding.occurrences(other))
+
+
+def test_an_instruction_that_all_items_share_is_confirmed_once_and_names_them_all():
+    instruction, ids = prose(1, 20), [str(number) for number in range(500)]
+    texts = [f"{instruction} {prose(10 + number, 5)}".encode() for number in range(501)]
+    windows = WindowSet.build([*ids, None], texts, 13)
+    found = list(windows.occurrences(Words([f"before {instruction} after".encode()], ALPHANUMERIC)))
+    assert [first for _, first, _, _ in found] == list(range(1, 9))
+    (holder,) = {holder for *_, holder in found}
+    assert windows.item_ids([holder]) == set(ids)
+
+
+def test_an_item_and_a_text_that_repeat_one_word_have_one_hit_per_place():
+    windows = WindowSet.build(["1"], [b"la " * 2000], 13)
+    assert len(list(windows.occurrences(Words([b"La, " * 5000], ALPHANUMERIC)))) == 5000 - 12
+
+
+@given(st.lists(FEW_WORDS, max_size=6), st.lists(FEW_WORDS, min_size=1, max_size=4))
+def test_occurrences_are_those_of_sliding_every_window_over_every_text(items, texts):
+    expected = {
+        (number, place, len(window), str(item_id))
+        for item_id, item in enumerate(items)
+        for window in (item[start : start + 3] for start in range(max(len(item) - 2, bool(item))))
+        for number, text in enumerate(texts)
+        for place in range(len(text))
+        if text[place : place + len(window)] == window
+    }
+    windows = WindowSet.build([str(n) for n in range(len(items))], [b" ".join(item) for item in items], 3)
+    found = windows.occurrences(Words([b", ".join(text) for text in texts], ALPHANUMERIC))
+    assert {(*place, item_id) for *place, holder in found for item_id in windows.item_ids([holder])} == expected
