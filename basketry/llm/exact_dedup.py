@@ -13,6 +13,8 @@ from basketry.sources.scratch import materialize, scratch_folder
 
 # Every run of ASCII white space but a lone space, which needs no replacing.
 IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Without this setting Spark sorts a bucket again even if it is one sorted file.
+TRUST_BUCKET_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 def text_digest(text: Column) -> Column:
@@ -26,6 +28,9 @@ class DigestIndex:
     A delivery is merged against the buckets where they lie, so only its own digests are shuffled. The index
     has one writer at a time. A new one gets `buckets` buckets, by default one per shuffle partition, and
     keeps that number. Without a folder it lies in scratch space and ends with the application.
+
+    Buckets of one file stream into the merge as they are. Each delivery adds a file to a bucket, after which a
+    task sorts its bucket first, until the index is `compacted`.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int | None = None):
@@ -48,11 +53,29 @@ class DigestIndex:
             CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION :folder""",
             args={"folder": f"{self.folder}/digests"},
         )
+        before = self.spark.conf.get(TRUST_BUCKET_ORDER)
+        self.spark.conf.set(TRUST_BUCKET_ORDER, True)
         try:
             yield name
         finally:
+            self.spark.conf.set(TRUST_BUCKET_ORDER, before)
             self.spark.sql(f"DROP TABLE {name}")
 
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy with one sorted file per bucket, and more `buckets` if the index has outgrown its own.
+
+        The folder must not hold any digests yet. This index stays as it is.
+        """
+        if files.list_names(self.spark, f"{folder}/digests"):
+            raise FileExistsError(f"{folder} already holds digests")
+        copy = DigestIndex(self.spark, folder, buckets or self.buckets)
+        with self.as_table() as source, copy.as_table() as target:
+            copy._append(self.spark.table(source), target)
+        return copy
+
+    def _append(self, entries: DataFrame, table: str) -> None:
+        entries.repartition(self.buckets, "digest").write.insertInto(table)
+
     def unseen(self, digests: DataFrame, table: str) -> DataFrame:
         """The rows whose `digest` the index lacks, by a sort-merge anti-join."""
         return digests.join(self.spark.table(table).hint("merge"), "digest", "left_anti")
@@ -76,8 +99,7 @@ class DigestIndex:
             digests.groupBy("digest").agg(F.min(doc_id).alias("first_id"), F.count("*").alias("group_size"))
         )
         with self.as_table() as table:
-            new = self.unseen(groups.select("digest", "first_id"), table)
-            new.repartition(self.buckets, "digest").write.insertInto(table)
+            self._append(self.unseen(groups.select("digest", "first_id"), table), table)
             keepers = materialize(groups.join(self.spark.table(table).hint("merge"), "digest"))
         return salted_join(digests, keepers, "digest").select(
             doc_id,

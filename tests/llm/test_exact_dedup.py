@@ -6,7 +6,7 @@ from importlib.resources import files
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.llm.exact_dedup import DigestIndex, drop_exact_duplicates, text_digest
+from basketry.llm.exact_dedup import TRUST_BUCKET_ORDER, DigestIndex, drop_exact_duplicates, text_digest
 from basketry.llm.queries import exact_duplicate_groups
 from basketry.llm.rows import numbered, salted_join
 from tests.llm.corpora import ODD_DOCUMENTS, documents, run_definition, stored_rows, write_corpus
@@ -42,6 +42,25 @@ def test_a_reopened_index_keeps_earlier_texts_and_ignores_a_repeated_delivery(sp
         DigestIndex(spark, folder, buckets=4)
 
 
+def test_a_compacted_index_is_merged_without_a_sort_and_gives_the_same_verdicts(spark, tmp_path):
+    grown = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for first in (0, 40):
+        grown.admit(documents(spark, [(n, f"text {n}") for n in range(first, first + 60)]))
+    compact = grown.compacted(str(tmp_path / "compact"), buckets=5)
+    assert len(list((tmp_path / "compact/digests").glob("*.parquet"))) == 5
+
+    delivery = documents(spark, [(1000 + n, f"text {n}") for n in range(120)])
+    for index, n_sorts in ((grown, 2), (compact, 1)):
+        with index.as_table() as table:
+            plan = final_plan(index.unseen(delivery.select(text_digest(F.col("text")).alias("digest")), table))
+        assert plan.count("Sort [") == n_sorts
+        keepers = rows_of(index.admit(delivery).select("doc_id", "keep_id"))
+        assert keepers == [(1000 + n, n if n < 100 else 1000 + n) for n in range(120)]
+    assert spark.conf.get(TRUST_BUCKET_ORDER) == "false"
+    with pytest.raises(FileExistsError):
+        grown.compacted(str(tmp_path / "compact"))
+
+
 def test_dropping_keeps_one_row_of_each_text_with_its_columns(spark):
     docs = documents(spark, SPACINGS + ODD_DOCUMENTS)
     dropped = [(5, "a b"), (4, "a\x0bb"), (902, ""), (None, None)]
