@@ -5,6 +5,8 @@ The first four return the rows that they keep, with every column unchanged, what
 counts as empty, rows with null or repeated ids are judged by their texts, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.llm.decontamination import Decontaminator
@@ -13,8 +15,9 @@ from basketry.llm.near_dedup import drop_near_duplicates
 from basketry.llm.packing import pack_documents
 from basketry.llm.quality import drop_low_quality
 from basketry.llm.queries import fit_on_training_labels, read_table
+from basketry.llm.stages import run_stages, stage_rows
 from basketry.llm.tokens import Tokenizer
-from basketry.sources.scratch import materialize
+from basketry.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +54,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is stored in the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet and reread.
+
+    The results stay in `work_dir`, where a stopped run resumes. Without one they lie in the shared scratch folder.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("--work", required=True, help="folder that keeps each stage's result; a stopped run resumes")
+    options = parser.parse_args()
+    spark = build_session()
+    run(spark, options.data, options.work)
+    for name, n_rows in stage_rows(spark, STAGES, options.work).items():
+        print(f"{name:24}{n_rows:>16,} rows")
+
+
+if __name__ == "__main__":
+    main()
