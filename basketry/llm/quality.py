@@ -1,11 +1,14 @@
 """A quality classifier: boosted trees over text statistics, fitted on labelled documents and applied to all."""
 
+from dataclasses import asdict
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.boosting import Boosting, Forest, fit_forest
+from basketry.llm.model_files import load_arrays, save_arrays
 from basketry.llm.rows import limit_batches
 from basketry.llm.statistics import statistics_matrix, text_statistics
 from basketry.operators.joins import broadcast_if_few
@@ -46,6 +49,16 @@ def fit_quality(
     return fit_forest(matrix, np.array(sample["good"], float), settings or Boosting())
 
 
+def save_classifier(spark: SparkSession, forest: Forest, folder: str) -> None:
+    """Write a fitted classifier to a new folder, so that later crawls are held to the same standard."""
+    save_arrays(spark, folder, **asdict(forest))
+
+
+def load_classifier(spark: SparkSession, folder: str) -> Forest:
+    arrays = load_arrays(spark, folder)
+    return Forest(float(arrays.pop("prior")), **arrays)
+
+
 def quality_score(text: Column, forest: Forest) -> Column:
     """The probability that a whole text is good. A null text is scored as an empty one."""
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from basketry.llm.boosting import Boosting, fit_forest
-from basketry.llm.quality import drop_low_quality, fit_quality
+from basketry.llm.quality import drop_low_quality, fit_quality, load_classifier, save_classifier
 from basketry.llm.queries import quality_scores
 from basketry.llm.statistics import text_statistics
 from basketry.operators.frames import local_frame
@@ -75,3 +75,12 @@ def test_statistics_of_a_worked_example():
     expected |= {"repeated_2_grams": 1 / 5, "repeated_lines": 1 / 3, "finished_lines": 2 / 3, "short_words": 3 / 6}
     assert {name: found[name][0] for name in expected} == pytest.approx(expected)
     assert not any(values[1] for values in found.values())
+
+
+def test_a_saved_classifier_scores_alike_and_is_not_overwritten(spark, tmp_path):
+    examples, folder = np.random.default_rng(0).random((200, 3)), str(tmp_path / "classifier")
+    forest = fit_forest(examples, (examples[:, 1] > 0.3).astype(float), Boosting())
+    save_classifier(spark, forest, folder)
+    assert load_classifier(spark, folder).probabilities(examples).tolist() == forest.probabilities(examples).tolist()
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        save_classifier(spark, forest, folder)
