@@ -6,16 +6,18 @@ its own copy of the network on its partition, and Spark averages the copies seve
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.model_files import load_arrays, save_arrays
 from basketry.llm.rows import limit_batches, with_fields
 from basketry.llm.window_network import Architecture, WindowNetwork
 from basketry.llm.words import ALPHANUMERIC, PerText, Words, chunks
@@ -55,20 +57,31 @@ class LanguageModel:
         return len(self.network.counts) - 1
 
     def tokens(self, texts: Sequence[bytes]) -> PerText:
-        return _indices(texts, self.vocabulary[: self.shared_token])
+        words = Words(texts, ALPHANUMERIC)
+        found = pc.index_in(pa.array(words.hashes), pa.array(self.vocabulary[: self.shared_token]))
+        return words.per_text(found.fill_null(self.shared_token).to_numpy())
 
     def log_probabilities(self, texts: Sequence[bytes]) -> PerText:
         """The natural logarithm of each word's probability, given its neighbours within its text."""
-        words = _indices(texts, self.vocabulary)
+        words = self._indices(texts)
         tokens = PerText(np.minimum(words.values, self.shared_token), words.bounds)
         batches = [self.network.log_probabilities(self.weights, batch) for batch in self.network.batches(tokens)]
         return PerText(np.concatenate([[], *batches]) + self.log_shares[words.values], words.bounds)
 
+    @cached_property
+    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        """The known hashes in rising order with their indices, and a last entry that catches any greater hash."""
+        order = np.argsort(self.vocabulary)
+        return np.append(self.vocabulary[order], ~np.uint64(0)), np.append(order, len(order))
 
-def _indices(texts: Sequence[bytes], vocabulary: np.ndarray) -> PerText:
-    words = Words(texts, ALPHANUMERIC)
-    found = pc.index_in(pa.array(words.hashes), pa.array(vocabulary))
-    return words.per_text(found.fill_null(len(vocabulary)).to_numpy())
+    def _indices(self, texts: Sequence[bytes]) -> PerText:
+        """Each distinct word is looked up by bisection, so a long vocabulary adds next to nothing to the cost."""
+        words, (hashes, indices) = Words(texts, ALPHANUMERIC), self._by_hash
+        coded = pa.array(words.hashes).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        places = np.searchsorted(hashes, distinct)
+        found = np.where(hashes[places] == distinct, indices[places], len(self.vocabulary))
+        return words.per_text(found[coded.indices.to_numpy()])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +160,18 @@ def fit_language_model(
     return model
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Write a model to a new folder, so that one trained on a trusted corpus can score any later crawl."""
+    layout = {"counts": model.network.counts, "shape": astuple(model.network.shape)}
+    save_arrays(spark, folder, words=model.vocabulary, log_shares=model.log_shares, weights=model.weights, **layout)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    arrays = load_arrays(spark, folder)
+    network = WindowNetwork(arrays["counts"], Architecture(*arrays["shape"].tolist()))
+    return LanguageModel(arrays["words"], arrays["log_shares"], network, arrays["weights"])
+
+
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `n_tokens`, `pseudo_log_likelihood` (summed over every word) and `pseudo_perplexity` (lower is likelier).
 

@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 
 from basketry.llm import language_model
-from basketry.llm.language_model import Training, fit_language_model, score_documents
+from basketry.llm.language_model import (
+    Training,
+    fit_language_model,
+    load_language_model,
+    save_language_model,
+    score_documents,
+)
 from basketry.llm.queries import pseudo_likelihoods
 from basketry.llm.window_network import Architecture, WindowNetwork
 from basketry.llm.words import PerText
@@ -79,3 +85,12 @@ def test_an_empty_corpus_gives_a_model_and_no_scores(spark):
     model = fit_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).isEmpty()
     assert model.log_probabilities([b"any words"]).values.tolist() == [0, 0]
+
+
+def test_a_saved_model_scores_alike(spark, tmp_path):
+    corpus, folder = documents(spark, [(1, " ".join(paired_words(1)))]), str(tmp_path / "model")
+    model = fit_language_model(corpus, Architecture(n_tokens=9, n_classes=3, reach=1), Training(shares=1))
+    save_language_model(spark, model, folder)
+    texts = [" ".join([*paired_words(2), "unknown"]).encode()]
+    scores = load_language_model(spark, folder).log_probabilities(texts).values
+    assert scores.tolist() == model.log_probabilities(texts).values.tolist()
