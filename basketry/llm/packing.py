@@ -21,6 +21,7 @@ from basketry.sources.scratch import materialize, materialize_measured
 
 SEQUENCE_TOKENS = 2048
 LOT_DOCUMENTS = 4096
+PIECES_PER_TASK = 65_536
 
 PLACEMENT = ("token_start", "n_tokens", "bin_id", "bin_offset")
 
@@ -118,14 +119,31 @@ def pack_documents(
     )
 
 
-def packed_sequences(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Carry out a plan. Each `bin_id` gets its unpadded `token_ids`, and its pieces' `doc_ids` and `offsets`."""
-    texts = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
-    encoded = texts.select("key", tokenizer.encode(F.col("text")).alias("ids"))
+def _texts_by_part(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """One text for each `key` and `part` of the places. Only the texts of crowded keys are shuffled twice."""
+    texts = docs.select(row_key().alias("key"), "text")
+    dealt = texts.withColumn("part", F.lit(0).cast("bigint"))
+    further, seen = materialize_measured(places.where("part > 0").select("key", "part").distinct(), n=F.count("*"))
+    if seen["n"]:
+        crowded = texts.join(broadcast_if_few(further, seen["n"]), "key", "left_semi").dropDuplicates(["key"])
+        dealt = dealt.unionByName(crowded.join(further, "key"))
+    return dealt.dropDuplicates(["key", "part"])
+
+
+def packed_sequences(
+    docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pieces_per_task: int = PIECES_PER_TASK
+) -> DataFrame:
+    """Carry out a plan. Each `bin_id` gets its unpadded `token_ids`, and its pieces' `doc_ids` and `offsets`.
+
+    A row whose repeats have more than `pieces_per_task` pieces is shared out among tasks, with the same result.
+    """
+    keyed = plan.withColumns({"key": F.struct("doc_id", "text_hash"), "row_no": F.col("bin_id")})
+    places = split_crowded(keyed, ["key"], pieces_per_task)
+    encoded = _texts_by_part(docs, places).select("key", "part", tokenizer.encode(F.col("text")).alias("ids"))
     ids = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
     pieces = F.col("pieces")
     return (
-        plan.join(encoded, F.struct("doc_id", "text_hash") == F.col("key"))
+        places.join(encoded, ["key", "part"])
         .groupBy("bin_id")
         .agg(F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", ids.alias("ids")))).alias("pieces"))
         .select(

@@ -14,6 +14,7 @@ from basketry.llm.queries import packing_plan
 from basketry.llm.tokens import Tokenizer
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, stored_rows
 from tests.support import rows_of
+from tests.work import measured
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +101,13 @@ def test_copies_of_one_row_never_share_a_bin(spark, tokenizer):
     docs = documents(spark, [(1, "same")] * 300).withColumn("source", F.lit(None))
     assert assert_sound(pack_documents(docs, tokenizer, lot_documents=20).collect(), 2048) == 300
     assert pack_documents(docs.limit(0), tokenizer).isEmpty()
+
+
+def test_no_task_fills_in_all_copies_of_one_row(spark, tokenizer, encode, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = documents(spark, [(None, "the same")] * 2000).withColumn("source", F.lit(None))
+    plan = pack_documents(docs, tokenizer)
+    with measured(spark) as work:
+        sequences = packed_sequences(docs, plan, tokenizer, pieces_per_task=50).collect()
+    assert [row.token_ids for row in sequences] == [encode("the same")] * 2000
+    assert work.most_rows_received < 1000
