@@ -29,7 +29,8 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     together = F.col("baskets")
     either = F.col("baskets_a") + F.col("baskets_b") - together
-    pairs = frequent_pairs(Sales(spark, data_dir).lines, LINK_MIN_BASKETS)
+    # Even all baskets of the rarer product are too few for a link if the other has over so many times as many.
+    pairs = frequent_pairs(Sales(spark, data_dir).lines, LINK_MIN_BASKETS, max_ratio=LINK_ONE_IN)
     links = materialize(pairs.where(together * LINK_ONE_IN >= either).select("product_a", "product_b"))
     members = connected_components(links)
     sizes = members.groupBy("component").agg(F.count("*").alias("family_size"))

@@ -6,13 +6,15 @@ the pairs found elsewhere. Any other wide basket is cut into tiles of bounded si
 tasks. Counts are combined before the shuffle, so a hot product costs no more than any other.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
-from basketry.operators.joins import attach
+from basketry.operators.joins import BROADCAST_ROWS, attach
 from basketry.sources.scratch import materialize, materialize_measured, spread
 
 # A basket with more products than this is wide, and is handled in tiles of this many products a side.
@@ -46,19 +48,21 @@ class Baskets:
             is_bulk, n_bulk = F.col("order_id").isin(widest), at_most
         return Baskets(self.rows.where(~is_bulk), self.wide - n_bulk), Baskets(self.rows.where(is_bulk), n_bulk)
 
-    def pair_counts(self) -> DataFrame:
-        """The number of `baskets` shared by each `product_a` and greater `product_b` that share any."""
+    def pair_counts(self, screen: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The number of `baskets` shared by each `product_a` and greater `product_b` that share any.
+
+        A `screen` filters the pairs as they are formed, before they are counted or shuffled.
+        """
         products = F.col("products")
         tiles = spread(self.rows).where(~is_wide()).select(products.alias("left"), products.alias("right"))
         if self.wide:
             tiles = tiles.unionByName(_tiles(self.rows.where(is_wide())))
-        return (
+        pairs = (
             tiles.select(F.explode("left").alias("product_a"), "right")
             .select("product_a", F.explode("right").alias("product_b"))
             .where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b")
-            .agg(F.count("*").alias("baskets"))
         )
+        return (screen(pairs) if screen else pairs).groupBy("product_a", "product_b").agg(F.count("*").alias("baskets"))
 
 
 def is_wide() -> Column:
@@ -85,23 +89,39 @@ def without_rare_products(lines: DataFrame, min_count: int) -> DataFrame:
     return lines.join(materialize(common), "product_id", "left_semi")
 
 
-def frequent_pairs(lines: DataFrame, min_count: int) -> DataFrame:
+def frequent_pairs(lines: DataFrame, min_count: int, max_ratio: int | None = None) -> DataFrame:
     """Every pair that shares at least `min_count` baskets.
 
     The columns are product_a, the greater product_b, their shared `baskets`, and each product's own
-    number of baskets in `baskets_a` and `baskets_b`.
+    number of baskets in `baskets_a` and `baskets_b`. With `max_ratio`, a pair is left out if one of
+    these two is more than so many times the other.
     """
     baskets = Baskets.from_lines(without_rare_products(lines, min_count))
+    own_counts, screen = baskets.members().groupBy("product_id").count(), None
+    if max_ratio:
+        own_counts, seen = materialize_measured(own_counts, n=F.count("*"))
+        screen = partial(_comparable, own_counts, max_ratio) if seen["n"] <= BROADCAST_ROWS else None
     # With fewer bulk baskets than the threshold, every frequent pair also occurs outside them.
     ordinary, bulk = baskets.split_off_bulk(min(min_count - 1, MAX_BULK_BASKETS))
-    pairs = ordinary.pair_counts().where(F.col("baskets") + bulk.wide >= min_count)
+    pairs = ordinary.pair_counts(screen).where(F.col("baskets") + bulk.wide >= min_count)
     if bulk.wide:
         bulk_orders = bulk.members().groupBy("product_id").agg(F.collect_list("order_id"))
         shared = or_zero(F.array_size(F.array_intersect("bulk_a", "bulk_b")))
         pairs = _with_both(pairs, bulk_orders, "bulk").withColumn("baskets", F.col("baskets") + shared)
-    own_counts = baskets.members().groupBy("product_id").count()
     frequent = _with_both(pairs.where(F.col("baskets") >= min_count), own_counts, "baskets")
-    return frequent.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b")
+    wanted = frequent.where(_within_ratio(max_ratio)) if max_ratio else frequent
+    return wanted.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b")
+
+
+def _within_ratio(max_ratio: int) -> Column:
+    return F.greatest("baskets_a", "baskets_b") <= max_ratio * F.least("baskets_a", "baskets_b")
+
+
+def _comparable(own_counts: DataFrame, max_ratio: int, pairs: DataFrame) -> DataFrame:
+    """The pairs within a ratio, found without a shuffle. The products must have been counted to be few."""
+    for side in "ab":
+        pairs = pairs.join(F.broadcast(own_counts.toDF(f"product_{side}", f"baskets_{side}")), f"product_{side}")
+    return pairs.where(_within_ratio(max_ratio))
 
 
 def _with_both(pairs: DataFrame, per_product: DataFrame, name: str) -> DataFrame:

@@ -30,6 +30,14 @@ def test_a_basket_of_the_whole_assortment_is_counted_without_being_expanded(spar
     assert rows_of(pairs.frequent_pairs(lines.union(lines).union(lines), 3)) == [(7, 8, 5, 5, 5)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, pairs.BROADCAST_ROWS])
+def test_a_pair_on_the_ratio_stays_and_one_beyond_it_goes(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(pairs, "BROADCAST_ROWS", broadcast_rows)
+    bought = [(order_id, product) for product, n_baskets in enumerate((2, 20, 21)) for order_id in range(n_baskets)]
+    lines = local_frame(spark, bought + [(0, 1)] * 50, "order_id bigint, product_id bigint")
+    assert rows_of(pairs.frequent_pairs(lines, 2, max_ratio=10)) == [(0, 1, 2, 2, 20), (1, 2, 20, 20, 21)]
+
+
 @pytest.mark.parametrize(("data", "tile"), [("small_dir", pairs.TILE), ("odd_dir", 4)])
 def test_pagerank_solves_its_equations(spark, request, monkeypatch, data, tile):
     monkeypatch.setattr(pairs, "TILE", tile)
