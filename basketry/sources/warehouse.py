@@ -130,6 +130,8 @@ class Table:
             last_batch=base.last_batch if batch is None else batch,
             maxima=maxima or {},
         )
+        if rewrites:
+            version = self._without_spent_parts(version)
         self._record(version)
         if len(version.parts) > MAX_PARTS:
             sizes = [files.size(self.spark, self._part_folder(part)) for part in version.parts]
@@ -165,6 +167,18 @@ class Table:
         unused = sorted(set(files.list_names(self.spark, f"{self.folder}/parts")).difference(version.parts))
         return [*map(self._part_folder, unused), *self._rewritten_in(version)]
 
+    def _without_spent_parts(self, version: Version) -> Version:
+        """Forget the older parts whose files are all rewritten, so that readers neither list nor exclude those."""
+        *older, newest = version.parts
+        parts, rewritten = [], set(version.rewritten_files)
+        for part in older:
+            names = files.list_names(self.spark, self._part_folder(part))
+            if rewritten.issuperset(names):
+                rewritten.difference_update(names)
+            else:
+                parts.append(part)
+        return replace(version, parts=[*parts, newest], rewritten_files=sorted(rewritten))
+
     def _rewritten_in(self, version: Version) -> list[str]:
         rewritten = set(version.rewritten_files)
         folders = map(self._part_folder, version.parts if rewritten else [])

@@ -199,3 +199,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_repeated_merges_leave_no_growing_list_of_parts_or_files(spark, table, frame):
+    table.replace(spark.range(1, 3, numPartitions=2).selectExpr("id", "0L AS n"))
+    for n in range(1, 4):
+        merge_by_key(table, frame((2, n)), ["id"])
+        assert len(table.version().parts) == 2
+        assert any(path.endswith(".parquet") for path in table.reclaimable())
+    assert rows_of(table.read()) == [(1, 0), (2, 3)]
+    in_use = rows_of(table.read().select("_metadata.file_path"))
+    assert not any(spent in path for spent in table.reclaimable() for (path,) in in_use)

@@ -98,7 +98,10 @@ def test_a_stopped_erasure_completes_and_no_build_brings_the_user_back(spark, tm
         (2, "raw_order_products_train", 0, 3),
         (2, "raw_orders", 3, 7),
     ]
-    assert any(path.endswith(".parquet") for path in warehouse.table("raw_orders").reclaimable())
+    orders = warehouse.table("raw_orders")
+    on_disk = spark.read.parquet(f"{orders.folder}/parts", recursiveFileLookup=True)
+    remains = rows_of(on_disk.where("user_id = 2").select("_metadata.file_path"))
+    assert len(remains) == 3 and all(any(spent in path for spent in orders.reclaimable()) for (path,) in remains)
     models = build_models(warehouse)
     assert all(models[name].where("user_id = 2").isEmpty() for name in ("stg_orders", "dim_user", FACT, FEATURES))
 
