@@ -23,6 +23,8 @@ RANGE_HITS = 100
 
 # A key filter has at most this many 64-bit words, whatever the batch. It passes 1% of strangers at 20 million keys.
 FILTER_WORDS = 1 << 22
+# With this many keys in a word, about a sixth of all strangers pass.
+FULL_WORD_KEYS = 16
 
 JoinPieces = list[tuple[DataFrame, DataFrame]]
 
@@ -161,6 +163,11 @@ class KeyFilter:
         self.in_range = first_key.isNull() | first_key.between(extent["low"], extent["high"])
         self.passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
 
+    @staticmethod
+    def pays_off(n_keys: int) -> bool:
+        """Whether so many keys are too many to broadcast themselves, yet too few to fill the filter."""
+        return BROADCAST_ROWS < n_keys <= FULL_WORD_KEYS * FILTER_WORDS
+
     def narrow(self, history: DataFrame) -> DataFrame:
         """All rows whose key is in the batch, and a few others."""
         return history.where(self.in_range).join(self.words, self.passes, "left_semi")

@@ -1,4 +1,4 @@
-"""Measuring the rows that Spark's tasks read and shuffle, from the session's event log."""
+"""Measuring the rows that Spark's tasks read, shuffle and write, from the session's event log."""
 
 import json
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    rows_written: int = 0
     most_rows_received: int = 0
 
 
@@ -32,4 +33,5 @@ def measured(spark: SparkSession) -> Iterator[Work]:
                 received = task["Shuffle Read Metrics"]["Total Records Read"]
                 work.rows_read += task["Input Metrics"]["Records Read"]
                 work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.rows_written += task["Output Metrics"]["Records Written"]
                 work.most_rows_received = max(work.most_rows_received, received)
