@@ -1,7 +1,7 @@
 """Finding benchmark passages in training documents, and removing the passages or the documents.
 
 The hashes of the benchmark's word windows are broadcast. Each task slides over its documents' words, and
-confirms every hash hit letter by letter. Documents are never shuffled.
+confirms every hash hit letter by letter. A benchmark that fits one broadcast needs one pass and no shuffle.
 """
 
 import math
@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from basketry.llm.rows import free_name, limit_batches, with_fields
 from basketry.llm.words import ALPHANUMERIC, Words, chunks, ranges, run_hashes
+from basketry.operators.frames import stack
+from basketry.operators.joins import look_up
 from basketry.sources.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 13
@@ -167,6 +169,21 @@ def _scan(items: DataFrame, earlier: Column, window_words: int) -> Column:
     return find_windows.asNondeterministic()("text", earlier)
 
 
+def _apply_in_turn(docs: DataFrame, name: str, scans: Sequence[Column]) -> DataFrame:
+    """Gather the findings of several scans in the column `name`, while a task holds the windows of only one.
+
+    Each scan first notes which texts it hits. Only those are stored between the scans, never the whole corpus.
+    """
+    text_hash, is_hit = F.xxhash64("text").alias("text_hash"), F.col("is_hit")
+    hits = stack(materialize(docs.where(F.size(scan["spans"]) > 0).select(text_hash)) for scan in scans)
+    keyed = docs.select(F.struct("*").alias("row"), text_hash)
+    flagged = look_up(keyed, hits.distinct().withColumn("is_hit", F.lit(True)), ["text_hash"])
+    quoting, clean = (flagged.where(side).select("row.*") for side in (is_hit, is_hit.isNull()))
+    for scan in scans:
+        quoting = materialize(quoting.withColumn(name, scan))
+    return quoting.union(clean)
+
+
 class Decontaminator:
     """Holds documents against a benchmark of (`item_id`, `text`) rows.
 
@@ -218,10 +235,8 @@ class Decontaminator:
         limit_batches(docs.sparkSession)
         found = F.col(name)
         scanned = docs.withColumn(name, F.lit(None).cast(StructType.fromDDL(FINDINGS)))
-        for number, items in enumerate(self.parts):
-            scanned = (materialize(scanned) if number else scanned).withColumn(
-                name, _scan(items, found, self.window_words)
-            )
+        *earlier, last = (_scan(items, found, self.window_words) for items in self.parts)
+        scanned = (_apply_in_turn(scanned, name, earlier) if earlier else scanned).withColumn(name, last)
         n_hit = F.aggregate(found["spans"]["n_words"], F.lit(0).cast("bigint"), lambda total, more: total + more)
         contaminated = (n_hit > 0) & (100 * n_hit >= self.percent * found["n_words"])
         return scanned.withColumn(name, found.withField("n_hit", n_hit).withField("contaminated", contaminated))

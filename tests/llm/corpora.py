@@ -19,6 +19,7 @@ TABLES = {
 }
 # Names that the operators use internally, and one that needs quoting.
 CLASHING_NAMES = ["_work0", "_WORK1", "row_key", "row_no", "row", "salt", "node", "label", "kept", "count", "a.b"]
+CLASHING_NAMES += ["key", "text_hash", "is_hit", "_word", "_bits"]
 
 
 def prose(seed: int, n_words: int) -> str:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from basketry.llm.decontamination import Decontaminator, WindowSet
 from basketry.llm.queries import benchmark_overlap
 from basketry.llm.words import ALPHANUMERIC, Words
+from basketry.operators import joins
 from basketry.operators.frames import local_frame
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, run_definition, write_corpus
 from tests.support import assert_same_table, final_plan, rows_of
+from tests.work import measured
 
 DEFINITION = (files("basketry.llm") / "sql/benchmark_overlap.sql").read_text()
 
@@ -72,6 +74,17 @@ def test_a_benchmark_too_large_for_one_broadcast_gives_the_same_findings(spark,
     assert rows_of(in_parts.mark(stale)) == rows_of(Decontaminator(benchmark).mark(docs))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_benchmark_in_parts_stores_and_shuffles_no_clean_texts(spark, benchmark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    clean = [(1000 + number, prose(1000 + number, 15)) for number in range(2000)]
+    docs = documents(spark, [*DOCUMENTS, DOCUMENTS[0], *ODD_DOCUMENTS, *clean])
+    with measured(spark) as work:
+        marked = rows_of(Decontaminator(benchmark, broadcast_bytes=120).mark(docs))
+    assert marked == rows_of(Decontaminator(benchmark).mark(docs))
+    assert work.rows_written + work.rows_shuffled < len(clean) / 10
+
+
 def test_spans_or_documents_are_removed_in_one_pass(spark, benchmark):
     docs, decontaminator = documents(spark, [*DOCUMENTS, (9, None)]), Decontaminator(benchmark)
     cut, kept = decontaminator.cut_spans(docs), decontaminator.drop_documents(docs)
