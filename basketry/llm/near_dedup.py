@@ -24,6 +24,7 @@ from basketry.llm.rows import (
     row_key,
     salted_join,
     shuffle_partitions,
+    sift_documents,
     stored_outcome,
 )
 from basketry.llm.words import chunks
@@ -137,7 +138,8 @@ class _Cells:
         self.large, self.n_large = broadcast_if_few(large, seen_large["n"]), seen_large["n"]
 
         wanted = broadcast_if_few(probes.select("row_key", "node"), seen["n"])
-        texts = docs.select(row_key().alias("row_key"), "text").join(wanted, "row_key")
+        suspects, _ = sift_documents(docs.select("doc_id", "text"), probes, seen["n"])
+        texts = suspects.select(row_key().alias("row_key"), "text").join(wanted, "row_key")
         self.texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
 
     def links_within_blocks(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from basketry.operators.joins import broadcast_if_few
+from basketry.operators.joins import KeyFilter, broadcast_if_few
 from basketry.sources.scratch import materialize_measured, scratch_folder, scratch_scope
 
 MIN_SALTS = 256
@@ -83,22 +83,33 @@ def split_crowded(rows: DataFrame, cell: Sequence[str], limit: int) -> DataFrame
     return rows.join(broadcast_if_few(crowded, seen["n"]), list(cell), "left").withColumn("part", part).drop("n_parts")
 
 
+def sift_documents(docs: DataFrame, listed: DataFrame, n_listed: int) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a `row_key` of the stored list, and those that need not be shuffled to find out."""
+    if not KeyFilter.pays_off(n_listed):
+        return docs, docs.where(F.lit(False))
+    keys = KeyFilter(listed.select("row_key.*"), "doc_id", "text_hash")
+    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("key")).select("row", "key.*")
+    return keys.narrow(keyed).select("row.*"), keys.rule_out(keyed).select("row.*")
+
+
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose (`row_key`, `kept`) verdict keeps them, and of rows equal in id and text only one.
 
-    Only the keys of dropped and repeated rows take part in the join. While they are few, no text is shuffled.
+    Only the keys of dropped and repeated rows take part in the join. While they are few no text is shuffled, and
+    up to tens of millions of them hardly any but their own.
     """
     key = free_name(docs)
     per_key = verdicts.groupBy("row_key").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
     exceptions, seen = materialize_measured(
         per_key.where(~F.col("kept") | (F.col("n_rows") > 1)), n=F.count("*"), repeated=F.count_if("kept")
     )
+    suspects, others = sift_documents(docs, exceptions, seen["n"])
 
     def documents(among: DataFrame, how: str) -> DataFrame:
         keys = broadcast_if_few(among.select(F.col("row_key").alias(key)), seen["n"])
-        return docs.join(keys, row_key() == F.col(key), how)
+        return suspects.join(keys, row_key() == F.col(key), how)
 
-    kept = documents(exceptions, "left_anti")
+    kept = documents(exceptions, "left_anti").union(others)
     if not seen["repeated"]:
         return kept
     repeated = documents(exceptions.where("kept"), "left_semi")
