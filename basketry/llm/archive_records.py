@@ -13,9 +13,24 @@ ARC_FIELDS = {
     1: ("url", "ip", "date", "media_type", "length"),
     2: ("url", "ip", "date", "media_type", "status", "checksum", "location", "offset", "file_name", "length"),
 }
+# The first four fields. Old crawlers left spaces in URLs and in media types, so the date tells them apart.
+ARC_OPENING = re.compile(rb"(.*) ([^ ]*) (\d{8}[\d.]*) (.*)")
+# The WARC fields that are looked up by name. Other writers may spell them in any case.
+WARC_NAMES = (
+    "WARC-Type",
+    "WARC-Record-ID",
+    "WARC-Date",
+    "WARC-Target-URI",
+    "WARC-Refers-To",
+    "WARC-Payload-Digest",
+    "WARC-Block-Digest",
+    "Content-Length",
+)
+USUAL_SPELLING = {name.lower(): name for name in WARC_NAMES}
 NO_ADDRESS = ("-", "0", "0.0.0.0")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+MEDIA_TYPE_PUNCTUATION = URI_PUNCTUATION + ' "'
 DIGEST_PREFIX = "sha256:"
 
 MAX_LINE_BYTES = 1 << 20
@@ -82,12 +97,15 @@ def _read_block(stream: BinaryIO, declared: str, begun: bytes = b"") -> bytes:
 
 
 def _arc_header(line: bytes, version: int) -> dict[str, str]:
-    """Fields are counted from the right, because old crawlers left spaces in URLs."""
+    """The fields after the media type hold no spaces, so they are counted from the right."""
     names = ARC_FIELDS[version]
-    url, *others = line.rsplit(b" ", len(names) - 1)
-    if len(others) != len(names) - 1:
+    front, *others = line.rsplit(b" ", len(names) - ARC_OPENING.groups)
+    if not (opening := ARC_OPENING.fullmatch(front)):
         raise DamagedArchive(f"not a version {version} header: {line[:80]!r}")
-    return dict(zip(names, (quote(value, URI_PUNCTUATION) for value in (url, *others)), strict=True))
+    return {
+        name: quote(value, MEDIA_TYPE_PUNCTUATION if name == "media_type" else URI_PUNCTUATION)
+        for name, value in zip(names, (*opening.groups(), *others), strict=True)
+    }
 
 
 def _warc_date(stamp: str) -> str:
@@ -144,15 +162,25 @@ def converted_records(stream: BinaryIO, archive_name: str) -> Iterator[WarcRecor
         yield WarcRecord(fields, http_head, payload)
 
 
+def _warc_fields(stream: BinaryIO) -> dict[str, str]:
+    """The named fields up to the next blank line. An indented line continues the field before it."""
+    fields, name = {}, None
+    while line := stream.readline(MAX_LINE_BYTES).rstrip().decode(errors="replace"):
+        if name and line[0] in " \t":
+            value = f"{fields[name]} {line.lstrip()}"
+        else:
+            name, _, value = line.partition(":")
+            name = USUAL_SPELLING.get(name.lower(), name)
+        fields[name] = value.strip()
+    return fields
+
+
 def warc_records(stream: BinaryIO) -> Iterator[WarcRecord]:
     """Each record of a WARC file. Declared lengths and hexadecimal SHA-256 block digests are verified."""
     while line := _next_line(stream):
         if not line.startswith(b"WARC/"):
             raise DamagedArchive(f"not a WARC record: {line[:80]!r}")
-        fields = {}
-        while line := stream.readline(MAX_LINE_BYTES).strip():
-            name, _, value = line.decode(errors="replace").partition(":")
-            fields[name] = value.strip()
+        fields = _warc_fields(stream)
         block = _read_block(stream, fields.pop("Content-Length", ""))
         declared = fields.pop("WARC-Block-Digest", "")
         if re.fullmatch(DIGEST_PREFIX + "[0-9a-f]{64}", declared) and declared != labelled_digest(block):

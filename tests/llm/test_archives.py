@@ -52,6 +52,24 @@ def test_fields_are_synthesised_from_either_header_layout(version):
     assert converted(records) == converted(records)
 
 
+@pytest.mark.parametrize("version", [1, 2])
+@pytest.mark.parametrize("media_type", ["text/plain; charset=latin1", 'text/plain; name="a b"', "text/plain"])
+def test_spaces_in_a_url_and_a_media_type_shift_no_field(version, media_type):
+    _, file = converted(arc_file(version, ("ftp://a.test/log of 19950101 x", "19961104", b"file", media_type)))
+    assert [file.fields[name] for name in ("WARC-Target-URI", "WARC-IP-Address", "WARC-Date", "Content-Type")] == [
+        "ftp://a.test/log%20of%2019950101%20x",
+        "192.0.2.1",
+        "1996-11-04T00:00:00Z",
+        media_type,
+    ]
+
+
+def test_warc_fields_may_be_folded_and_in_any_case():
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-TARGET-URI:\r\n\tftp://a.test/\r\nNote: one\r\n  two\r\n"
+    (record,) = warc_records(io.BytesIO(head + b"content-length: 4\r\n\r\nfile\r\n\r\n"))
+    assert record == ({"WARC-Type": "resource", "WARC-Target-URI": "ftp://a.test/", "Note": "one two"}, b"", b"file")
+
+
 @given(version=st.sampled_from([1, 2]), payloads=st.lists(st.binary(max_size=30), max_size=4))
 def test_any_payload_survives_the_round_trip(version, payloads):
     records = converted(arc_file(version, *(("http://a.test/", "20000101", HTTP_HEAD + body) for body in payloads)))
