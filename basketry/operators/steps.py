@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -20,14 +20,20 @@ PERMANENT_ERRORS = (ValueError, LookupError, FileNotFoundError)
 log = logging.getLogger(__name__)
 
 
-def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+def overlapped(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> Iterator[Result]:
     """Submit independent Spark actions together, so that small ones do not leave the cluster idle.
 
-    Results come in the order of the steps. If one fails, the others finish before its error is raised.
+    Results come in the order of the steps, while later ones still run. If one fails, the others finish before
+    its error is raised.
     """
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            yield running.result()
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run `overlapped` steps to their end, and return all results."""
+    return list(overlapped(spark, steps))
 
 
 def with_retries(step: Callable[[], Result], retries: int = RETRIES, pause_seconds: float = 0) -> Result:

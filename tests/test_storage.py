@@ -157,6 +157,22 @@ def test_a_keyed_table_writes_only_changes_skips_repeats_and_compacts(table, fra
     assert rows_of(keyed.read()) == [(1, 1), (2, 111), (3, 1), (4, 2)]
 
 
+def test_a_backlog_is_published_up_to_a_failed_batch_and_resumed_there(table, frame, monkeypatch):
+    def fails_at_three(batch: int):
+        if batch == 3:
+            raise OSError("the source is unreachable")
+        return frame((1, 10**batch))
+
+    monkeypatch.setattr(storage, "MAX_PARTS", 2)
+    keyed = KeyedTable(table, ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    with pytest.raises(OSError):
+        keyed.catch_up(fails_at_three, range(6))
+    assert rows_of(keyed.read()) == [(1, 111)]
+    keyed.catch_up(lambda batch: frame((1, 10**batch)), range(6))
+    keyed.catch_up(fails_at_three, range(6))
+    assert rows_of(keyed.read()) == [(1, 111_111)]
+
+
 def test_a_hundred_batches_leave_few_parts_and_the_large_one_alone(spark, table, frame):
     table.replace(spark.range(100, 50_100).selectExpr("id", "xxhash64(id) AS n"))
     merge_by_key(table, frame((100, 0)), ["id"])
