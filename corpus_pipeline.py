@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.llm.decontamination import Decontaminator
 from basketry.llm.exact_dedup import drop_exact_duplicates
 from basketry.llm.near_dedup import drop_near_duplicates
-from basketry.llm.packing import pack_documents
+from basketry.llm.packing import pack_documents, packed_sequences
 from basketry.llm.quality import drop_low_quality
 from basketry.llm.queries import fit_on_training_labels, read_table
 from basketry.llm.stages import run_stages, stage_rows
 from basketry.llm.tokens import Tokenizer
 from basketry.session import build_session
+from basketry.sources.warehouse import Warehouse
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,15 +63,24 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return run_stages(spark, STAGES, sf_dir, work_dir)
 
 
+def training_sequences(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The token ids of each sequence that the finished run in `work_dir` has planned."""
+    docs, plan = (Warehouse(spark, work_dir).read(name) for name, _ in STAGES[-2:])
+    return packed_sequences(docs, plan, Tokenizer(spark))
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of the documents, labels and benchmark tables")
     parser.add_argument("--work", required=True, help="folder that keeps each stage's result; a stopped run resumes")
+    parser.add_argument("--sequences", help="new folder for the token ids of the packed sequences")
     options = parser.parse_args()
     spark = build_session()
     run(spark, options.data, options.work)
     for name, n_rows in stage_rows(spark, STAGES, options.work).items():
         print(f"{name:24}{n_rows:>16,} rows")
+    if options.sequences:
+        training_sequences(spark, options.work).write.parquet(options.sequences)
 
 
 if __name__ == "__main__":
