@@ -190,7 +190,7 @@ class Decontaminator:
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. A window is `window_words`
     consecutive words of an item, or all of a shorter item. A document is contaminated if it has hit words,
     those inside an occurrence of a window, and they make up at least `percent` of its words. A benchmark
-    over `broadcast_bytes` is taken in parts, at one pass over the documents each, with the same result.
+    over `broadcast_bytes` is taken in parts, at about one pass over the documents each, with the same result.
 
     Null and wordless texts have no words or windows. An item without an id hits words but is not listed, and
     a repeated item counts once. Each document row is judged on its own, whatever its id. An empty benchmark

@@ -19,7 +19,12 @@ LABELS = [(doc_id, 1) for doc_id, _ in CLEAN] + [(doc_id, 0) for doc_id, _ in JU
 def test_only_clean_documents_are_packed(spark, tmp_path):
     rows = [(*row, f"source{row[0] % 7}") for row in CLEAN + JUNK + EXACT_COPIES + NEAR_COPIES + CONTAMINATED]
     data_dir = write_corpus(tmp_path, documents=rows, labels=LABELS, benchmark=[(1, ITEM)])
-    assert {piece.doc_id for piece in corpus_pipeline.run(spark, data_dir).collect()} == set(range(60))
+    plan = corpus_pipeline.run(spark, data_dir, work_dir := str(tmp_path / "work")).collect()
+    assert {piece.doc_id for piece in plan} == set(range(60))
+    sequences = corpus_pipeline.training_sequences(spark, work_dir).collect()
+    placed = [(sequence.bin_id, doc_id) for sequence in sequences for doc_id in sequence.doc_ids]
+    assert sorted(placed) == sorted((piece.bin_id, piece.doc_id) for piece in plan)
+    assert sum(len(sequence.token_ids) for sequence in sequences) == sum(piece.n_tokens for piece in plan)
 
 
 def test_each_stage_passes_odd_rows_and_their_columns_on(spark, tmp_path):
