@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.rows import kept_documents, numbered, row_key, salted_join, shuffle_partitions, stored_outcome
 from basketry.sources import files
-from basketry.sources.scratch import materialize, scratch_folder
+from basketry.sources.scratch import materialize, materialize_measured, scratch_folder
 
 # Every run of ASCII white space but a lone space, which needs no replacing.
 IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -92,16 +92,26 @@ class DigestIndex:
         """
         return stored_outcome(self.spark, lambda: self._verdicts(docs))
 
+    def _enter(self, groups: DataFrame) -> DataFrame:
+        """Append the groups with a new digest, and return all groups, the others with the index's `keep_id`.
+
+        The append comes last, because a bucket that has gained a file must be sorted to be read again.
+        """
+        groups, offered = materialize_measured(groups, n=F.count("*"))
+        with self.as_table() as table:
+            fresh, accepted = materialize_measured(self.unseen(groups, table), n=F.count("*"))
+            keepers = fresh
+            if accepted["n"] < offered["n"]:
+                known = groups.drop("keep_id").join(self.spark.table(table).hint("merge"), "digest")
+                keepers = fresh.unionByName(materialize(known))
+            self._append(fresh.select("digest", "keep_id"), table)
+        return keepers
+
     def _verdicts(self, docs: DataFrame) -> DataFrame:
         doc_id = F.col("row_key.doc_id")
         digests, _ = numbered(docs.select(row_key().alias("row_key"), text_digest(F.col("text")).alias("digest")))
-        groups = materialize(
-            digests.groupBy("digest").agg(F.min(doc_id).alias("first_id"), F.count("*").alias("group_size"))
-        )
-        with self.as_table() as table:
-            self._append(self.unseen(groups.select("digest", "first_id"), table), table)
-            keepers = materialize(groups.join(self.spark.table(table).hint("merge"), "digest"))
-        return salted_join(digests, keepers, "digest").select(
+        groups = digests.groupBy("digest").agg(F.min(doc_id).alias("keep_id"), F.count("*").alias("group_size"))
+        return salted_join(digests, self._enter(groups), "digest").select(
             doc_id,
             "keep_id",
             "group_size",

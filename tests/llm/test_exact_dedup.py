@@ -6,9 +6,11 @@ from importlib.resources import files
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.llm import exact_dedup
 from basketry.llm.exact_dedup import TRUST_BUCKET_ORDER, DigestIndex, drop_exact_duplicates, text_digest
 from basketry.llm.queries import exact_duplicate_groups
 from basketry.llm.rows import numbered, salted_join
+from basketry.sources.scratch import materialize
 from tests.llm.corpora import ODD_DOCUMENTS, documents, run_definition, stored_rows, write_corpus
 from tests.support import assert_same_table, final_plan, in_order, rows_of
 
@@ -61,6 +63,21 @@ def test_a_compacted_index_is_merged_without_a_sort_and_gives_the_same_verdicts(
         grown.compacted(str(tmp_path / "compact"))
 
 
+def test_earlier_keepers_are_fetched_without_sorting_the_index_and_only_if_there_are_any(spark, monkeypatch):
+    plans = []
+
+    def noting_plan(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(exact_dedup, "materialize", noting_plan)
+    index = DigestIndex(spark, buckets=2)
+    index.admit(documents(spark, [(n, f"text {n}") for n in range(60)]))
+    assert not plans
+    index.admit(documents(spark, [(100 + n, f"text {n}") for n in range(40, 100)]))
+    assert [(plan.count("Sort ["), plan.count("Exchange")) for plan in plans] == [(1, 1)]
+
+
 def test_dropping_keeps_one_row_of_each_text_with_its_columns(spark):
     docs = documents(spark, SPACINGS + ODD_DOCUMENTS)
     dropped = [(5, "a b"), (4, "a\x0bb"), (902, ""), (None, None)]
