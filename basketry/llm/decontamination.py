@@ -127,6 +127,12 @@ def _spans(is_hit: np.ndarray, text: bytes, starts: np.ndarray, lengths: np.ndar
         yield {"first_word": first, "n_words": stop - first, "start": start, "end": end}
 
 
+def _remains(text: bytes, starts: list[int], ends: list[int]) -> Iterator[str]:
+    """What lies before, between and after the spans of a text."""
+    decoded = text.decode(errors="replace")
+    return (decoded[first:stop] for first, stop in zip([0, *ends], [*starts, None], strict=True))
+
+
 def _findings(texts: Sequence[bytes], earlier: Iterator[dict | None], windows: WindowSet) -> Iterator[dict]:
     """What each text holds of these windows, united with what other parts of the benchmark found in it."""
     words = Words(texts, ALPHANUMERIC)
@@ -219,17 +225,22 @@ class Decontaminator:
         name = free_name(docs)
         return self._with_findings(docs, name).where(~F.col(name)["contaminated"]).drop(name)
 
-    def cut_spans(self, docs: DataFrame) -> DataFrame:
-        """All documents, with every hit span cut out of `text`. No other column changes."""
+    def cut_spans(self, docs: DataFrame, marker: str = "") -> DataFrame:
+        """All documents, with `marker` in place of every hit span of `text`. No other column changes.
+
+        The words on both sides of a cut become neighbours and may form a window, unless the marker holds a word.
+        """
+
+        # Spark's substring counts from the start of the text for each span, which is quadratic in a long text.
+        @F.arrow_udf("string")
+        def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+            rows = zip(texts.cast(pa.large_binary()).to_pylist(), starts.to_pylist(), ends.to_pylist(), strict=True)
+            return pa.array([text and marker.join(_remains(text, *offsets)) for text, *offsets in rows], pa.string())
+
         name = free_name(docs)
-        text, spans = F.col("text"), F.col(name)["spans"]
-        remains = F.zip_with(
-            F.array_prepend(spans["end"], F.lit(0).cast("bigint")),
-            F.array_append(spans["start"], F.length(text).cast("bigint")),
-            lambda start, end: text.substr(start + 1, end - start),
-        )
-        cleaned = F.when(F.size(spans) > 0, F.array_join(remains, "")).otherwise(text)
-        return self._with_findings(docs, name).withColumn("text", cleaned).drop(name)
+        spans = F.col(name)["spans"]
+        cleaned = cut(F.when(F.size(spans) > 0, F.col("text")), spans["start"], spans["end"])
+        return self._with_findings(docs, name).withColumn("text", F.coalesce(cleaned, "text")).drop(name)
 
     def _with_findings(self, docs: DataFrame, name: str) -> DataFrame:
         limit_batches(docs.sparkSession)

@@ -96,6 +96,18 @@ def test_spans_or_documents_are_removed_in_one_pass(spark, benchmark):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_a_long_text_loses_each_of_its_many_spans(spark, benchmark):
+    docs = documents(spark, [(1, "é word 😀 " * 100_000), (2, "word")])
+    cut = Decontaminator(benchmark).cut_spans(docs)
+    assert rows_of(cut.select("doc_id", "text")) == [(1, "é  😀 " * 100_000), (2, "")]
+
+
+def test_a_marker_keeps_the_sides_of_a_cut_from_forming_a_window(spark, benchmark):
+    docs, decontaminator = documents(spark, [(1, "Größe word drei Wörter")]), Decontaminator(benchmark)
+    closed, marked = (decontaminator.mark(decontaminator.cut_spans(docs, marker)).first() for marker in ("", "[cut]"))
+    assert (closed.n_hit, marked.n_hit, marked.text) == (3, 0, "Größe [cut] drei Wörter")
+
+
 def test_empty_tables_find_nothing(spark, benchmark):
     assert Decontaminator(benchmark.limit(0)).drop_documents(documents(spark, DOCUMENTS)).count() == len(DOCUMENTS)
     assert Decontaminator(benchmark).mark(documents(spark, [])).isEmpty()
