@@ -6,6 +6,7 @@ bounded size, so that every lot has the corpus's mix of sources, and each lot is
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Hashable, Iterable
 
 import pyarrow as pa
@@ -54,16 +55,29 @@ def _bits(values: Iterable[Hashable]) -> list[int]:
     return [0 if value is None else 1 << positions.setdefault(value, len(positions)) for value in values]
 
 
+def _crowded_rows(bits: list[int], tails: list[int], capacity: int) -> set[int]:
+    """The rows whose bit must stand in over half of the bins that the documents' last, partial pieces would fill."""
+    uses = Counter(bit for bit, tail in zip(bits, tails, strict=True) if bit and tail)
+    n_bins = math.ceil(sum(tails) / capacity)
+    return {row for row, bit in enumerate(bits) if uses[bit] > max(1, n_bins / 2)}
+
+
 def _pack_lot(lot: pa.Table, capacity: int) -> pa.Table:
-    """Place a lot's pieces from the largest down, and equal ones in the order of their ids."""
+    """Place a lot's pieces from the largest down, and equal ones in the order of their ids.
+
+    Those of a crowded source or cluster go first. Coming last, they would find the bins full and each open a new one.
+    """
     lot = lot.sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "source", "cluster")])
     sources, clusters = _bits(lot["source"].to_pylist()), _bits(lot["cluster"].to_pylist())
+    lengths = lot["length"].to_pylist()
+    tails = [length % capacity for length in lengths]
+    crowded = _crowded_rows(sources, tails, capacity) | _crowded_rows(clusters, tails, capacity)
     pieces = [
         (row, start, min(capacity, length - start))
-        for row, length in enumerate(lot["length"].to_pylist())
+        for row, length in enumerate(lengths)
         for start in range(0, length, capacity)
     ]
-    pieces.sort(key=lambda piece: -piece[2])
+    pieces.sort(key=lambda piece: (piece[0] not in crowded, -piece[2]))
     bins = Bins(capacity)
     placed = [(row, start, size, *bins.place(size, sources[row], clusters[row])) for row, start, size in pieces]
     rows, *placement = zip(*placed, strict=True)

@@ -69,6 +69,15 @@ def test_given_documents_fill_their_bins(spark, medium_dir, encode):
     assert sum(placed.values()) / (2048 * assert_sound(plan, 2048)) > 0.98
 
 
+@pytest.mark.parametrize("crowded", ["source", "cluster"])
+def test_short_pieces_that_all_conflict_share_their_bins_with_longer_ones(spark, tokenizer, crowded):
+    # Twenty pieces of five tokens would fill ten bins and leave a bin of its own to each of the twenty of four.
+    docs = documents(spark, [(n, "a a a" if n < 20 else "a a a a") for n in range(40)])
+    groups = {"source": F.col("doc_id"), "cluster": F.col("doc_id"), crowded: F.greatest("doc_id", F.lit(19))}
+    plan = pack_documents(docs.withColumn("source", groups["source"]), tokenizer, 10, groups["cluster"])
+    assert assert_sound(plan.collect(), 10) == 20
+
+
 def test_sequences_of_odd_rows_hold_exactly_their_tokens(spark, tokenizer, encode):
     spacings = [(1, "it's  a \n\n b\N{NO-BREAK SPACE} \tc 's <|endoftext|> "), (2, "é \N{EM SPACE}\n é  ")]
     rows = [row for row in ODD_DOCUMENTS if row[0] != 906] + spacings
