@@ -3,7 +3,7 @@
 import gzip
 import io
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
@@ -38,7 +38,12 @@ def write_archive(path: str, records: Iterable[bytes]) -> None:
     folder = location.rpartition("/")[0]
     unfinished = f"{folder}/_{uuid4().hex}"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(unfinished, compression=None, buffer_size=BUFFER_BYTES) as stream:
-        for record in records:
-            stream.write(gzip.compress(record, GZIP_LEVEL, mtime=0))
+    try:
+        with file_system.open_output_stream(unfinished, compression=None, buffer_size=BUFFER_BYTES) as stream:
+            for record in records:
+                stream.write(gzip.compress(record, GZIP_LEVEL, mtime=0))
+    except Exception:
+        with suppress(OSError):
+            file_system.delete_file(unfinished)
+        raise
     file_system.move(unfinished, location)

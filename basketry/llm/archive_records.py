@@ -35,6 +35,7 @@ DIGEST_PREFIX = "sha256:"
 
 MAX_LINE_BYTES = 1 << 20
 READ_BYTES = 1 << 22
+DECLARED_LENGTH = re.compile("[0-9]{1,32}")
 END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 
 
@@ -85,7 +86,7 @@ def _next_line(stream: BinaryIO) -> bytes:
 
 def _read_block(stream: BinaryIO, declared: str, begun: bytes = b"") -> bytes:
     """A block of a declared length, read stepwise so that a wild length claims no more memory than there is data."""
-    if not (declared.isascii() and declared.isdigit()) or int(declared) < len(begun):
+    if not DECLARED_LENGTH.fullmatch(declared) or int(declared) < len(begun):
         raise DamagedArchive(f"bad length {declared[:40]!r}")
     pieces, missing = [begun], int(declared) - len(begun)
     while missing:
