@@ -18,7 +18,7 @@ from basketry.functions.labels import (
 from basketry.functions.numbers import rounded_mean, rounded_quotient
 from basketry.models.staging import TableReader
 from basketry.operators.frames import stack
-from basketry.operators.joins import join_in_ranges, split_hot_keys
+from basketry.operators.joins import batch_pieces, join_in_ranges, split_hot_keys
 
 FACT = "fact_orders"
 FEATURES = "fct_user_product_features"
@@ -123,6 +123,11 @@ def balanced_fact(lines: DataFrame, orders: DataFrame, where: Column | None = No
     return _keyed(pairs if where is None else pairs.where(where))
 
 
+def batch_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The fact of a batch of lines, at the cost of one scan of the orders in its range of ids."""
+    return stack(order_fact(some, their) for some, their in batch_pieces(lines, orders, "order_id"))
+
+
 def clustered_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The fact as it is stored.
 

@@ -92,6 +92,15 @@ def split_hot_keys(left: DataFrame, right: DataFrame, key: str) -> JoinPieces:
     return _pieces(left, right, key, _hits_per_side(left, right, key))
 
 
+def batch_pieces(batch: DataFrame, history: DataFrame, key: str) -> JoinPieces:
+    """The pieces of an inner join of a batch with a long history, which is scanned only once.
+
+    The rows that may match are stored and counted. Few are broadcast, so that nothing is sampled or shuffled.
+    """
+    partners, seen = materialize_measured(KeyFilter(batch, key).narrow(history), n=F.count("*"))
+    return [(batch, F.broadcast(partners))] if seen["n"] <= BROADCAST_ROWS else split_hot_keys(batch, partners, key)
+
+
 def join_in_ranges(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join on a numeric key in which each task gets one range of keys, and hot keys stay where they lie.
 

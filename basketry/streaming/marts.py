@@ -5,9 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.models.live_marts import LiveFeatures, LiveUsers
-from basketry.models.marts import balanced_fact
+from basketry.models.marts import batch_fact
 from basketry.models.staging import stage_lines, stage_orders
-from basketry.operators.joins import KeyFilter
 from basketry.sources.dataset import Dataset
 from basketry.sources.warehouse import Warehouse
 from basketry.streaming.feeds import table_stream
@@ -15,10 +14,8 @@ from basketry.streaming.jobs import StoreBatch, StreamJob
 
 
 def _joined_with(orders: DataFrame, store_fact: StoreBatch) -> StoreBatch:
-    """Join each batch of lines with only the orders that it may need, hot orders set apart, and store the result."""
-
     def store_batch(lines: DataFrame, batch: int) -> None:
-        store_fact(balanced_fact(lines, KeyFilter(lines, "order_id").narrow(orders)), batch)
+        store_fact(batch_fact(lines, orders), batch)
 
     return store_batch
 

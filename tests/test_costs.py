@@ -17,6 +17,7 @@ from basketry.quality.audits import reorder_flag_audit
 from basketry.quality.lateness import stale_feature_audit
 from basketry.quality.violations import check_relationships
 from basketry.sources.dataset import Dataset
+from basketry.sources.scratch import materialize
 from basketry.streaming import lines, marts
 from tests.samples import CLEAN, START
 from tests.support import assert_same_table, run_sql, write_tables
@@ -102,6 +103,16 @@ def test_a_small_stream_batch_does_not_shuffle_all_orders(spark, dataset, wareho
     assert job.read().count() == 2 and work.rows_shuffled < N_ORDERS / 100
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_stream_batch_with_late_lines_scans_the_orders_once(spark, dataset, warehouse, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    far_apart = materialize(stage_lines(dataset.read).where(F.col("order_id").isin(50, N_ORDERS - 1)))
+    job = marts.fact_job(far_apart, stage_orders(dataset.read), warehouse)
+    with measured(spark) as work:
+        job.store_batch(far_apart, 0)
+    assert job.read().count() == 4 and work.rows_read < 1.1 * N_ORDERS
+
+
 def test_a_lookup_too_large_to_broadcast_shuffles_neither_hot_nor_unmatched_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     rows = spark.range(150_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS other")
