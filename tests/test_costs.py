@@ -113,6 +113,21 @@ def test_a_stream_batch_with_late_lines_scans_the_orders_once(spark, dataset, wa
     assert job.read().count() == 4 and work.rows_read < 1.1 * N_ORDERS
 
 
+def test_a_delivery_with_late_lines_scans_the_history_once(spark, dataset):
+    with measured(spark) as work:
+        assert Arrivals(dataset).fact_added_by(1).count() == 3
+    assert work.rows_read < 1.1 * 3 * N_ORDERS
+
+
+def test_a_batch_with_too_many_partners_to_broadcast_leaves_its_hot_rows_in_place(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    batch = spark.range(150_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    with measured(spark) as work:
+        pieces = joins.batch_pieces(batch, spark.range(200_000), "id")
+        assert [some.join(their, "id").count() for some, their in pieces] == [100_000, 50_000]
+    assert work.most_rows_received < 50_000
+
+
 def test_a_lookup_too_large_to_broadcast_shuffles_neither_hot_nor_unmatched_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     rows = spark.range(150_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "1 AS other")
