@@ -62,6 +62,8 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None):
+        if not rank_file and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"pass a rank file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_VOCABULARY}")
         limit_batches(spark)
         with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY), "rb") as file:
             self.rank_lines = spark.sparkContext.broadcast(file.read())

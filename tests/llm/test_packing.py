@@ -58,6 +58,12 @@ def test_each_piece_goes_to_the_tightest_compatible_bin(pieces):
         contents[number].append((size, source, cluster))
 
 
+def test_a_missing_vocabulary_is_explained(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="rank file"):
+        Tokenizer(spark)
+
+
 def test_given_documents_fill_their_bins(spark, medium_dir, encode):
     plan = packing_plan(spark, medium_dir).collect()
     placed = defaultdict(int)
