@@ -1,33 +1,44 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a network trained on the corpus.
 
-Words are counted over all documents, and training predicts every word of every document. Each task improves
-its own copy of the network on its partition, and Spark averages the copies several times per epoch.
+Words are counted over all documents, and training predicts every word of every document. The counts and the
+weights that grow with the vocabulary are Spark tables. Documents are dealt into blocks of bounded size, and each
+block is joined with the rows that its words need. Each task improves its own copy of those weights on its block,
+and Spark averages the copies several times per epoch.
 """
 
+import gc
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextvars import copy_context
 from dataclasses import astuple, dataclass, replace
-from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketry.llm.model_files import load_arrays, save_arrays
-from basketry.llm.rows import limit_batches, with_fields
+from basketry.llm.rows import free_name, limit_batches, stored_outcome, with_fields
 from basketry.llm.window_network import Architecture, WindowNetwork
+from basketry.llm.word_tree import Branches, Leaves, packed, spellings, unpacked, with_ancestors
 from basketry.llm.words import ALPHANUMERIC, PerText, Words, chunks
-from basketry.sources.scratch import materialize_measured, scratch_scope
+from basketry.operators.frames import local_frame
+from basketry.operators.ordering import plan_ordering
+from basketry.sources.scratch import materialize, materialize_measured, scratch_scope
 
-# A word is known by its count if it is at least one in so many words of the corpus, which bounds their number.
-KNOWN_WORDS = 2_000_000
+BLOCK_BYTES = 48 << 20
+SMALL_BLOCK_BYTES = 1 << 20
 WEIGHTS_PER_ROW = 1024
 WORDS_PER_TALLY = 2_000_000
 
+NODES = "node bigint, prior float, weights binary"
+SCORES = "n_tokens bigint, pseudo_log_likelihood double, pseudo_perplexity double"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -39,107 +50,235 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Trunk:
+    """What every task holds: the hashes of the `commonest` words, their network, and the count of all other words."""
+
+    commonest: np.ndarray
+    network: WindowNetwork
+    weights: np.ndarray
+    n_others: int
+    seed: int
+
+    def branches(self, rows: pa.Table) -> Branches:
+        words = rows.select(["word", "n", "leaf"]).filter(rows["word"].is_valid())
+        nodes = rows.select(["node", "prior", "weights"]).filter(rows["node"].is_valid())
+        branches = Branches(words, nodes, self.network.shape.embedding_size, self.n_others)
+        branches.draw_untrained(self.seed)
+        return branches
+
+    def read(self, texts: Sequence[bytes], branches: Branches) -> tuple[Iterator[tuple], PerText]:
+        """Batches of tokens with their leaves, and the logarithm of each word's share of its leaf."""
+        words = Words(texts, ALPHANUMERIC)
+        hashes, root = words.hashes.view(np.int64), len(self.commonest)
+        tokens = pc.index_in(pa.array(hashes), pa.array(self.commonest)).fill_null(root).to_numpy()
+        others, codes, log_shares = np.flatnonzero(tokens == root), tokens.astype(np.int64), np.zeros(len(tokens))
+        leaves, log_shares[others] = branches.locate(hashes[others], spellings(words)[others])
+        codes[others] |= leaves << 32
+        batches = ((batch & 0xFFFFFFFF, batch >> 32) for batch in self.network.batches(words.per_text(codes)))
+        return batches, words.per_text(log_shares)
+
+    def log_probabilities(self, texts: Sequence[bytes], branches: Branches) -> PerText:
+        batches, log_shares = self.read(texts, branches)
+        scores = [
+            self.network.log_probabilities(self.weights, tokens, leaves=Leaves(branches, leaves))
+            for tokens, leaves in batches
+        ]
+        return PerText(np.concatenate([[], *scores]) + log_shares.values, log_shares.bounds)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` has the hashes of the known words from the commonest down, and the next index stands for the rest.
+    """`words` has the count `n` of every word of the corpus and its `leaf`, if any. `nodes` has the tree's weights.
 
-    The first words each have a token. All others share the last one, and `log_shares` divides its probability
-    among them: by count among the known words, and equally among the unknown.
+    Words below the architecture's `min_count` use the leaf of their spelling, which is a row without `is_word`, and
+    divide its probability by their counts. A word that the corpus lacks counts as half an occurrence.
     """
 
-    vocabulary: np.ndarray
-    log_shares: np.ndarray
-    network: WindowNetwork
-    weights: np.ndarray
+    trunk: Trunk
+    words: DataFrame
+    nodes: DataFrame
 
     @property
-    def shared_token(self) -> int:
-        return len(self.network.counts) - 1
-
-    def tokens(self, texts: Sequence[bytes]) -> PerText:
-        words = Words(texts, ALPHANUMERIC)
-        found = pc.index_in(pa.array(words.hashes), pa.array(self.vocabulary[: self.shared_token]))
-        return words.per_text(found.fill_null(self.shared_token).to_numpy())
+    def network(self) -> WindowNetwork:
+        return self.trunk.network
 
     def log_probabilities(self, texts: Sequence[bytes]) -> PerText:
-        """The natural logarithm of each word's probability, given its neighbours within its text."""
-        words = self._indices(texts)
-        tokens = PerText(np.minimum(words.values, self.shared_token), words.bounds)
-        batches = [self.network.log_probabilities(self.weights, batch) for batch in self.network.batches(tokens)]
-        return PerText(np.concatenate([[], *batches]) + self.log_shares[words.values], words.bounds)
-
-    @cached_property
-    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
-        """The known hashes in rising order with their indices, and a last entry that catches any greater hash."""
-        order = np.argsort(self.vocabulary)
-        return np.append(self.vocabulary[order], ~np.uint64(0)), np.append(order, len(order))
-
-    def _indices(self, texts: Sequence[bytes]) -> PerText:
-        """Each distinct word is looked up by bisection, so a long vocabulary adds next to nothing to the cost."""
-        words, (hashes, indices) = Words(texts, ALPHANUMERIC), self._by_hash
-        coded = pa.array(words.hashes).dictionary_encode()
-        distinct = coded.dictionary.to_numpy()
-        places = np.searchsorted(hashes, distinct)
-        found = np.where(hashes[places] == distinct, indices[places], len(self.vocabulary))
-        return words.per_text(found[coded.indices.to_numpy()])
+        """The natural logarithm of each word's probability, given its neighbours within its text. Runs a Spark job."""
+        block = local_frame(self.words.sparkSession, [(0, text) for text in texts], "block int, text binary")
+        with scratch_scope(block.sparkSession):
+            rows = self.rows_for(_tallies(block, 1)).toArrow()
+        return self.trunk.log_probabilities(texts, self.trunk.branches(rows))
+
+    def rows_for(self, tallies: DataFrame) -> DataFrame:
+        """For each block, the rows of its words and their spellings, and those of the nodes that lead to them."""
+
+        def nodes_of(leaves: pa.Table) -> pa.Table:
+            nodes = with_ancestors(leaves["leaf"].to_numpy())
+            return pa.table({"block": pa.repeat(leaves["block"][0], len(nodes)), "node": nodes})
+
+        wanted = tallies.select("block", "word").union(tallies.select("block", "spelling").distinct())
+        words = materialize(wanted.join(self.words.drop("is_word"), "word"))
+        leaves = words.select("block", "leaf").dropna().groupBy("block")
+        nodes = leaves.applyInArrow(nodes_of, "block int, node bigint").join(self.nodes, "node", "left")
+        return words.unionByName(nodes, allowMissingColumns=True)
+
+
+def _n_blocks(docs: DataFrame, shares: int = 1) -> int:
+    """Blocks per share: enough to bound their size, and to keep all cores busy unless there is little text."""
+    n_bytes = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shares
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    full = math.ceil(n_bytes / BLOCK_BYTES)
+    return max(full, min(cores * math.ceil(full / cores), math.ceil(n_bytes / SMALL_BLOCK_BYTES)))
+
+
+def _block(docs: DataFrame, n_blocks: int) -> Column:
+    names = [name for name in docs.columns if name.lower() in ("doc_id", "text")]
+    return F.pmod(F.xxhash64(*names), F.lit(n_blocks)).cast("int").alias("block")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def tally(hashes: list[np.ndarray]) -> pa.RecordBatch:
-        words, counts = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
-        return pa.record_batch({"word": words, "n": counts})
+    def tally(parts: list[pa.Table]) -> pa.Table:
+        grouped = pa.concat_tables(parts).group_by("word", use_threads=False)
+        totals = grouped.aggregate([("spelling", "min"), ("n", "sum")])
+        return pa.table({"word": totals["word"], "spelling": totals["spelling_min"], "n": totals["n_sum"]})
 
     pending = []
-    for texts in (chunk for batch in batches for chunk in chunks(batch["text"])):
-        pending.append(Words(texts, ALPHANUMERIC).hashes)
-        if sum(map(len, pending)) >= WORDS_PER_TALLY:
-            yield tally(pending)
-            pending = []
+    for batch in batches:
+        block = batch["block"][0]
+        for words in (Words(texts, ALPHANUMERIC) for texts in chunks(batch["text"])):
+            hashes = words.hashes.view(np.int64)
+            pending.append(pa.table({"word": hashes, "spelling": spellings(words), "n": np.ones_like(hashes)}))
+            if sum(map(len, pending[1:])) >= WORDS_PER_TALLY:
+                pending = [tally(pending)]
     if pending:
-        yield tally(pending)
+        counts = tally(pending)
+        yield from counts.append_column("block", pa.repeat(block, len(counts))).to_batches()
+
+
+def _tallies(texts: DataFrame, n_blocks: int) -> DataFrame:
+    """The distinct words of each block, with their spellings and counts."""
+    blocks = texts.select("block", "text").repartitionById(n_blocks, "block")
+    return materialize(blocks.mapInArrow(_count_words, "word bigint, spelling bigint, n bigint, block int"))
+
+
+def _release_shuffles(spark: SparkSession) -> None:
+    """Spark keeps the shuffle files of finished jobs until the driver collects its garbage."""
+    gc.collect()
+    spark._jvm.System.gc()
 
 
-def _frequency_model(texts: DataFrame, shape: Architecture, seed: int) -> LanguageModel:
+def _map_blocks(
+    trunk: Trunk, rows: DataFrame, texts: DataFrame, n_blocks: int, work: Callable, schema: StructType | str
+) -> DataFrame:
+    """Run `work` on the branches and the stream of texts of each of `n_blocks` consecutive blocks, a task each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            n_held = batch["is_text"].false_count
+            held.append(batch.select(["word", "n", "leaf", "node", "prior", "weights"]).slice(0, n_held))
+            if n_held < len(batch):
+                branches = trunk.branches(pa.Table.from_batches(held))
+                held.clear()
+                yield from work(branches, chain([batch.slice(n_held)], batches))
+
+    marked = texts.withColumn("is_text", F.lit(True))
+    both = rows.withColumn("is_text", F.lit(False)).unionByName(marked, allowMissingColumns=True)
+    return both.repartitionById(n_blocks, "block").sortWithinPartitions("is_text").mapInArrow(run, schema)
+
+
+def _frequency_model(tallies: DataFrame, shape: Architecture, seed: int) -> LanguageModel:
     """The untrained model, which knows how common each word is."""
-    with scratch_scope(texts.sparkSession):
-        tallies = texts.mapInArrow(_count_words, "word bigint, n bigint")
-        words, seen = materialize_measured(
-            tallies.groupBy("word").agg(F.sum("n").alias("n")), distinct=F.count("*"), total=F.sum("n")
-        )
-        total = seen["total"] or 0
-        known = words.where(F.col("n") >= total / KNOWN_WORDS).toArrow()
-    known = known.sort_by([("n", "descending"), ("word", "ascending")])
-    counts, n_own = known["n"].to_numpy(), min(len(known), shape.n_tokens - 1)
-    sharing = np.append(counts[n_own:], max(1, total - counts.sum()))
-    log_shares = np.append(np.zeros(n_own), np.log(sharing / sharing.sum()))
-    log_shares[-1] -= math.log(max(1, seen["distinct"] - len(known)))
-    network = WindowNetwork(np.append(counts[:n_own], sharing.sum()), shape)
-    return LanguageModel(known["word"].to_numpy().view(np.uint64), log_shares, network, network.initial_weights(seed))
-
-
-def _improved(model: LanguageModel, texts: DataFrame, learning_rate: float) -> LanguageModel:
-    """Run Adagrad over each partition, and average the results by their numbers of words."""
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares, n_words = model.weights.copy(), np.ones_like(model.weights), 0
-        for tokens in (model.tokens(chunk) for batch in batches for chunk in chunks(batch["text"])):
-            n_words += len(tokens.values)
-            for batch in model.network.batches(tokens):
+    counts = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n"), F.min("spelling").alias("spelling")))
+    top = counts.orderBy(F.desc("n"), "word").limit(shape.n_tokens - 1).toArrow()
+    top = top.sort_by([("n", "descending"), ("word", "ascending")])
+    n, word, is_other = F.col("n"), F.col("word"), F.lit(True)
+    if len(top):
+        last_n, last_word = top["n"][-1].as_py(), top["word"][-1].as_py()
+        is_other = (n < last_n) | (n == last_n) & (word > last_word)
+    has_leaf = is_other & (n >= shape.min_count)
+
+    words = counts.select("word", "n", F.lit(True).alias("is_word"))
+    rare = counts.where(is_other & ~has_leaf).groupBy(F.col("spelling").alias("word"))
+    spelled = rare.agg(F.sum("n").alias("n"), F.lit(False).alias("is_word"))
+    leaves, seen = materialize_measured(
+        words.where(has_leaf).union(spelled).withColumn("rarity", -n), n_leaves=F.count("*"), total=F.sum("n")
+    )
+    # Words of like frequency lie side by side, so the commoner ones share most of their ancestors.
+    ranked = plan_ordering(leaves, None, ["rarity", "word"]).scan(leaves, running={"rank": F.lit(1)})
+    placed = ranked.select(*words.columns, (F.col("rank") + seen["n_leaves"] - 1).cast("bigint").alias("leaf"))
+    words = materialize(placed.unionByName(words.where(~has_leaf), allowMissingColumns=True))
+
+    n_others = seen["total"] or 0
+    network = WindowNetwork(np.append(top["n"].to_numpy(), max(1, n_others)), shape)
+    trunk = Trunk(top["word"].to_numpy(), network, network.initial_weights(seed), n_others, seed)
+    return LanguageModel(trunk, words, materialize(_untrained_nodes(words, seen["n_leaves"])))
+
+
+def _untrained_nodes(words: DataFrame, n_leaves: int) -> DataFrame:
+    """The inner nodes, each with the log-odds of its second child by count."""
+    way = F.array(*(F.shiftright("leaf", up) for up in range(n_leaves.bit_length() + 1)))
+    turns = words.where(F.col("leaf").isNotNull()).select("n", F.explode(way).alias("child")).where("child > 1")
+    second = F.sum(F.col("n") * (F.col("child") % 2))
+    prior = F.log(second / (F.sum("n") - second)).cast("float").alias("prior")
+    return turns.groupBy(F.shiftright("child", 1).alias("node")).agg(prior, F.lit(None).cast("binary").alias("weights"))
+
+
+def _averaged_nodes(nodes: DataFrame, copies: DataFrame, width: int, n_groups: int) -> DataFrame:
+    """Each node's copies averaged by how often they were used. A node without copies stays as it is."""
+
+    def average(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("node")
+        starts = np.flatnonzero(np.diff(rows["node"].to_numpy(), prepend=0))
+        uses = rows["n"].to_numpy().astype(np.float32)[:, None]
+        mean = np.add.reduceat(unpacked(rows["weights"], width) * uses, starts) / np.add.reduceat(uses, starts)
+        return rows.select(["node", "prior"]).take(starts).append_column("weights", packed(mean))
+
+    groups = copies.select(*nodes.columns, "n", (F.col("node") % n_groups).alias("group")).groupBy("group")
+    return groups.applyInArrow(average, NODES).unionByName(nodes.join(copies.select("node"), "node", "left_anti"))
+
+
+def _improved(
+    model: LanguageModel, texts: DataFrame, tallies: DataFrame, n_blocks: int, learning_rate: float
+) -> LanguageModel:
+    """Run Adagrad over each block, and average the results by their numbers of words."""
+    trunk = model.trunk
+
+    def train(branches: Branches, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, squares, n_words = trunk.weights.copy(), np.ones_like(trunk.weights), 0
+        for chunk in (chunk for batch in batches for chunk in chunks(batch["text"])):
+            stretches, words = trunk.read(chunk, branches)
+            n_words += len(words.values)
+            for tokens, leaves in stretches:
                 gradient = np.zeros_like(weights)
-                model.network.log_probabilities(weights, batch, gradient)
+                trunk.network.log_probabilities(weights, tokens, gradient, Leaves(branches, leaves, learning_rate))
                 squares += gradient * gradient
                 gradient /= np.sqrt(squares)
                 gradient *= learning_rate
                 weights -= gradient
         if n_words:
             starts = np.arange(0, len(weights), WEIGHTS_PER_ROW, dtype=np.int32)
-            stretches = pa.ListArray.from_arrays([*starts.tolist(), len(weights)], weights)
-            yield pa.record_batch([starts, stretches, np.full(len(starts), float(n_words))], ["start", "weights", "n"])
-
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("weights")), F.col("n")), "float32")
-    copies = texts.mapInArrow(train, "start int, weights array<float>, n double")
-    averaged = copies.repartition("start").groupBy("start").agg(mean.alias("weights")).toArrow().sort_by("start")
-    return replace(model, weights=averaged["weights"].combine_chunks().flatten().to_numpy()) if len(averaged) else model
+            dense = pa.ListArray.from_arrays([*starts.tolist(), len(weights)], weights)
+            network = pa.table({"n": np.full(len(starts), float(n_words)), "start": starts, "dense": dense})
+            columns = [branches.nodes, branches.priors, packed(branches.weights), branches.uses]
+            nodes = pa.table(columns, ["node", "prior", "weights", "n"]).filter(branches.uses > 0)
+            yield from pa.concat_tables([nodes, network], promote_options="default").to_batches(1 << 16)
+
+    layout = f"{NODES}, n double, start int, dense array<float>"
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("dense")), F.col("n")), "float32")
+    # The copies go when the step ends. Only their average is stored in the caller's scope.
+    spark, callers_scope = texts.sparkSession, copy_context()
+    with scratch_scope(spark):
+        copies = materialize(_map_blocks(trunk, model.rows_for(tallies), texts, n_blocks, train, layout))
+        _release_shuffles(spark)
+        stretches = copies.where("start >= 0").repartition("start").groupBy("start")
+        averaged = stretches.agg(mean.alias("dense")).toArrow().sort_by("start")
+        if not len(averaged):
+            return model
+        nodes = _averaged_nodes(model.nodes, copies.where("node > 0"), trunk.network.shape.embedding_size, 4 * n_blocks)
+        weights = averaged["dense"].combine_chunks().flatten().to_numpy()
+        return LanguageModel(replace(trunk, weights=weights), model.words, callers_scope.run(materialize, nodes))
 
 
 def fit_language_model(
@@ -148,28 +287,40 @@ def fit_language_model(
     """Train on the whole `text` of every row, repeated rows included. Null and empty texts teach nothing.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. The weights depend a
-    little on how the rows are partitioned. Without any words, the model gives every word the probability 1.
+    little on the order of the rows and the number of cores. Without any words, the model gives every word
+    the probability 1.
     """
-    limit_batches(docs.sparkSession)
-    training = training or Training()
-    texts = docs.select("text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.shares)).alias("share"))
-    model = _frequency_model(texts.select("text"), shape or Architecture(), training.seed)
-    for step in range(training.epochs * training.shares):
-        share = texts.where(F.col("share") == step % training.shares).select("text")
-        model = _improved(model, share, training.learning_rate / math.sqrt(step + 1))
-    return model
+    spark, training = docs.sparkSession, training or Training()
+    limit_batches(spark)
+    n_blocks = _n_blocks(docs, training.shares)
+    texts = docs.select("text", _block(docs, n_blocks * training.shares))
+    with scratch_scope(spark):
+        tallies = _tallies(texts, n_blocks * training.shares)
+        model = _frequency_model(tallies, shape or Architecture(), training.seed)
+        for step in range(training.epochs * training.shares):
+            _release_shuffles(spark)
+            first, rate = step % training.shares * n_blocks, training.learning_rate / math.sqrt(step + 1)
+            in_share = F.col("block").between(first, first + n_blocks - 1)
+            model = _improved(model, texts.where(in_share), tallies.where(in_share), n_blocks, rate)
+        words, nodes = stored_outcome(spark, lambda: model.words), stored_outcome(spark, lambda: model.nodes)
+    return LanguageModel(model.trunk, words, nodes)
 
 
 def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
     """Write a model to a new folder, so that one trained on a trusted corpus can score any later crawl."""
-    layout = {"counts": model.network.counts, "shape": astuple(model.network.shape)}
-    save_arrays(spark, folder, words=model.vocabulary, log_shares=model.log_shares, weights=model.weights, **layout)
+    trunk = model.trunk
+    layout = {"counts": trunk.network.counts, "shape": astuple(trunk.network.shape), "n_others": trunk.n_others}
+    save_arrays(spark, folder, commonest=trunk.commonest, weights=trunk.weights, seed=trunk.seed, **layout)
+    # Reading the arrays passes over folders whose names start with an underscore.
+    model.words.write.parquet(f"{folder}/_tables/words")
+    model.nodes.write.parquet(f"{folder}/_tables/nodes")
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     arrays = load_arrays(spark, folder)
     network = WindowNetwork(arrays["counts"], Architecture(*arrays["shape"].tolist()))
-    return LanguageModel(arrays["words"], arrays["log_shares"], network, arrays["weights"])
+    trunk = Trunk(arrays["commonest"], network, arrays["weights"], int(arrays["n_others"]), int(arrays["seed"]))
+    return LanguageModel(trunk, *(spark.read.parquet(f"{folder}/_tables/{name}") for name in ("words", "nodes")))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -177,16 +328,27 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null or wordless text has no tokens, a likelihood of 0 and a null perplexity. Each row is scored on its
     own, whatever its id. Other columns pass through, but for the three added. An empty table stays empty.
+    The documents are read more than once, and must be the same each time.
     """
-
-    @F.arrow_udf("n_tokens bigint, pseudo_log_likelihood double, pseudo_perplexity double")
-    def score(texts: pa.Array) -> pa.Array:
-        scored = [(words.counts, words.reduce(np.add)) for words in map(model.log_probabilities, chunks(texts))]
-        n_tokens, total = (np.concatenate(column) for column in zip(*scored, strict=True))
-        perplexity = pa.array(np.exp(-total / np.maximum(n_tokens, 1)), mask=n_tokens == 0)
-        names = ["n_tokens", "pseudo_log_likelihood", "pseudo_perplexity"]
-        return pa.StructArray.from_arrays([pa.array(n_tokens), pa.array(total), perplexity], names)
-
-    limit_batches(docs.sparkSession)
-    # Otherwise the optimizer would score again inside each filter on the result.
-    return with_fields(docs, score.asNondeterministic()("text"))
+    spark, trunk, scores = docs.sparkSession, model.trunk, free_name(docs)
+
+    def score(branches: Branches, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            per_word = (trunk.log_probabilities(texts, branches) for texts in chunks(batch["row"].field(text_at)))
+            scored = [(words.counts, words.reduce(np.add)) for words in per_word]
+            n_tokens, total = (np.concatenate(column) for column in zip(*scored, strict=True))
+            perplexity = pa.array(np.exp(-total / np.maximum(n_tokens, 1)), mask=n_tokens == 0)
+            names = ["n_tokens", "pseudo_log_likelihood", "pseudo_perplexity"]
+            added = pa.StructArray.from_arrays([pa.array(n_tokens), pa.array(total), perplexity], names)
+            yield pa.record_batch({"row": batch["row"], scores: added})
+
+    limit_batches(spark)
+    n_blocks, text_at = _n_blocks(docs), [name.lower() for name in docs.columns].index("text")
+    _release_shuffles(spark)
+    rows = model.rows_for(_tallies(docs.select("text", _block(docs, n_blocks)), n_blocks))
+    _release_shuffles(spark)
+    row = docs.schema.toNullable()
+    texts = docs.select(F.struct("*").cast(row).alias("row"), _block(docs, n_blocks))
+    layout = StructType().add("row", row).add(scores, StructType.fromDDL(SCORES))
+    scored = _map_blocks(trunk, rows, texts, n_blocks, score, layout)
+    return with_fields(scored.select("row.*", scores), F.col(scores)).drop(scores)

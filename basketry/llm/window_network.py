@@ -1,7 +1,8 @@
 """A small network that predicts a masked token from the tokens on both sides of it.
 
 The neighbours' embeddings feed one tanh layer. The output is factored into a class and a token within the
-class, which keeps probabilities exact at about twice the square root of a full softmax's cost.
+class, which keeps probabilities exact at about twice the square root of a full softmax's cost. The last
+token is the root of a tree of further words, each with an embedding of its own.
 """
 
 import math
@@ -11,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 
+from basketry.llm.word_tree import Leaves
 from basketry.llm.words import PerText, bounds_of
 
 INITIAL_SPREAD = 0.1
@@ -18,7 +20,11 @@ INITIAL_SPREAD = 0.1
 
 @dataclass(frozen=True)
 class Architecture:
-    """`reach` tokens are seen on each side. Tokens are the commonest words, and one more for all other words."""
+    """`reach` tokens are seen on each side. Tokens are the commonest words, and the root of the tree of all others.
+
+    `n_tokens` thus bounds the weights that every task holds, and not the vocabulary. In the tree, each word
+    that occurs `min_count` times has a leaf of its own.
+    """
 
     n_tokens: int = 8192
     n_classes: int = 64
@@ -26,6 +32,11 @@ class Architecture:
     embedding_size: int = 16
     hidden_size: int = 32
     batch_tokens: int = 8192
+    min_count: int = 3
+
+    def __post_init__(self):
+        if self.embedding_size > self.hidden_size:
+            raise ValueError("the tree reads one hidden unit per embedding value, so there must be as many")
 
 
 def _softmax(weights: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,13 +89,15 @@ class WindowNetwork:
             yield stream[start : start + size + 2 * reach]
 
     def log_probabilities(
-        self, weights: np.ndarray, batch: np.ndarray, gradient: np.ndarray | None = None
+        self, weights: np.ndarray, batch: np.ndarray, gradient: np.ndarray | None = None, leaves: Leaves | None = None
     ) -> np.ndarray:
         """Each token's log-probability given its neighbours. The gradient of minus their sum is added to `gradient`."""
         embeddings, mixing, *outputs = self.layers(weights)
         n_places = len(batch) - 2 * self.shape.reach
-        neighbours = np.stack([batch[side : side + n_places] for side in self.sides], axis=1)
-        context = embeddings.take(neighbours, axis=0).reshape(n_places, -1)
+        embedded = embeddings.take(batch, axis=0)
+        if leaves:
+            leaves.embed(embedded)
+        context = np.concatenate([embedded[side : side + n_places] for side in self.sides], axis=1)
 
         targets = batch[self.shape.reach :][:n_places]
         order = np.argsort(self.class_of[targets], kind="stable")[: np.count_nonzero(targets != self.border)]
@@ -104,11 +117,18 @@ class WindowNetwork:
                 d_outputs[layer][units] += errors @ hidden[examples]
                 d_hidden[examples] += errors.T @ outputs[layer][units]
 
+        if leaves:
+            deeper = np.flatnonzero(targets[order] == self.border - 1)
+            d_deeper = None if gradient is None else d_hidden[deeper]
+            scores[deeper] += leaves.log_probabilities(order[deeper] + self.shape.reach, hidden[deeper], d_deeper)
+            if gradient is not None:
+                d_hidden[deeper] = d_deeper
+
         if gradient is not None:
             d_input = np.zeros((n_places, hidden.shape[1]), weights.dtype)
             d_input[order] = d_hidden * (1 - hidden * hidden)
             d_mixing += context.T @ d_input
-            self._add_embedding_gradient(d_embeddings, batch, d_input, mixing)
+            self._add_embedding_gradient(d_embeddings, batch, d_input, mixing, leaves)
         in_place = np.zeros(n_places)
         in_place[order] = scores
         return in_place[targets != self.border]
@@ -122,9 +142,14 @@ class WindowNetwork:
             if start < end and last - first > 1:
                 yield 1, slice(first, last), slice(start, end), targets[start:end] - first
 
-    def _add_embedding_gradient(self, total: np.ndarray, batch: np.ndarray, d_input: np.ndarray, mixing: np.ndarray):
+    def _add_embedding_gradient(
+        self, total: np.ndarray, batch: np.ndarray, d_input: np.ndarray, mixing: np.ndarray, leaves: Leaves | None
+    ):
         width = self.shape.embedding_size
         per_place = np.zeros((len(batch), width), total.dtype)
         for side, block in zip(self.sides, np.split(mixing, len(self.sides)), strict=True):
             per_place[side : side + len(d_input)] += d_input @ block.T
+        if leaves:
+            leaves.learn_embeddings(per_place)
+            batch, per_place = batch[leaves.rows == 0], per_place[leaves.rows == 0]
         np.add.at(total.reshape(-1), (batch[:, None] * width + np.arange(width)).ravel(), per_place.ravel())

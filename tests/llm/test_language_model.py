@@ -66,14 +66,37 @@ def test_held_out_text_is_predicted_from_both_sides(spark):
     assert scored.columns[:-3] == docs.columns
 
 
-def test_before_training_every_word_is_as_likely_as_it_is_common(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "KNOWN_WORDS", 10)
+def test_before_training_every_word_is_as_likely_as_it_is_common(spark):
     corpus = documents(spark, [(1, "a " * 9 + "b " * 4), (2, "c c c d d e f")])
     model = fit_language_model(corpus, Architecture(n_tokens=3), Training(epochs=0))
-    assert len(model.vocabulary) == 4
+    assert sorted(row.n for row in model.words.where("is_word").collect()) == [1, 1, 2, 3, 4, 9]
     assert 20 * np.exp(model.log_probabilities([b"a b c d e f"]).values) == pytest.approx([9, 4, 3, 2, 1, 1], 1e-5)
 
 
+def test_order_matters_among_words_beyond_the_commonest(spark):
+    # Made-up text: a large source fills all tokens, and each word of a small one is rarer than all of those.
+    large = [(n, " ".join(f"common{word}" for word in range(8200))) for n in range(45)]
+    pairs = [f"open{pair} close{pair}" for pair in range(20)]
+    small = [(100 + n, " ".join(random.Random(n).sample(pairs, 20))) for n in range(40)]
+    model = fit_language_model(documents(spark, large + small), Architecture(batch_tokens=256), Training(3, 1))
+    unseen = paired_words(1000)
+    texts = [" ".join(words) for words in (unseen, random.Random(0).sample(unseen, len(unseen)))]
+    ordered, shuffled = sorted(score_documents(documents(spark, list(enumerate(texts))), model).collect())
+    assert 2 * ordered.pseudo_perplexity < shuffled.pseudo_perplexity
+
+
+def test_the_tree_gives_true_probabilities_in_any_blocks(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 4000)
+    texts = [" ".join([*paired_words(n), f"rare{n}ly"]) for n in range(12)]
+    corpus = documents(spark, list(enumerate(texts)))
+    model = fit_language_model(corpus, Architecture(n_tokens=4, batch_tokens=64), Training(shares=2))
+    masked = [f"open1 {word} open2".encode() for word in set(" ".join(texts).split())]
+    assert np.exp(model.log_probabilities(masked).values[1::3]).sum() == pytest.approx(1, 1e-5)
+    expected = model.log_probabilities([text.encode() for text in texts]).reduce(np.add)
+    scored = sorted(score_documents(corpus, model).collect())
+    assert [row.pseudo_log_likelihood for row in scored] == pytest.approx(expected, 1e-5)
+
+
 def test_every_word_of_odd_rows_is_scored(spark, tmp_path):
     scored = pseudo_likelihoods(spark, write_corpus(tmp_path, documents=ODD_DOCUMENTS)).collect()
     assert [row[:2] for row in scored] == [(doc_id, len(alphanumeric_words(text))) for doc_id, text in ODD_DOCUMENTS]
