@@ -73,6 +73,13 @@ def test_before_training_every_word_is_as_likely_as_it_is_common(spark):
     assert 20 * np.exp(model.log_probabilities([b"a b c d e f"]).values) == pytest.approx([9, 4, 3, 2, 1, 1], 1e-5)
 
 
+def test_no_count_is_lost_in_a_corpus_of_millions_of_words(spark):
+    corpus = documents(spark, [*((n, "a " * 100_000) for n in range(41)), (41, "twice twice once")])
+    model = fit_language_model(corpus, Architecture(n_tokens=2), Training(epochs=0))
+    twice, once, never = 4_100_003 * np.exp(model.log_probabilities([b"twice once never"]).values)
+    assert [twice, once, never] == pytest.approx([2, 1, 0.5], 1e-4)
+
+
 def test_order_matters_among_words_beyond_the_commonest(spark):
     # Made-up text: a large source fills all tokens, and each word of a small one is rarer than all of those.
     large = [(n, " ".join(f"common{word}" for word in range(8200))) for n in range(45)]
