@@ -45,11 +45,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     `size` counts the text's bytes and a terminator. `law` says that the key alone decides the shard.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    records = read_table(spark, data_dir, "documents").select(
-        "doc_id", (F.length(text).cast("bigint") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    return assign_shards(read_table(spark, data_dir, "documents"), "doc_id", [1] * N_SHARDS).select(
+        "doc_id",
+        (F.length(text).cast("bigint") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        rendezvous_shard(F.col("doc_id"), [1] * (N_SHARDS + 1)).alias("grown_shard"),
     )
-    sharded = assign_shards(records.withColumn("law", F.lit("key")), "doc_id", [1] * N_SHARDS)
-    return sharded.withColumn("grown_shard", rendezvous_shard(F.col("doc_id"), [1] * (N_SHARDS + 1)))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

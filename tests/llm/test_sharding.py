@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.llm import queries
 from basketry.llm.queries import document_shards
 from basketry.llm.rows import numbered, split_crowded
 from basketry.llm.sharding import assign_shards, rendezvous_shard, write_shards
@@ -74,3 +75,13 @@ def test_the_report_measures_whole_texts(spark, tmp_path):
     expected = [(doc_id, len(text) + 1, zlib.crc32(text), "key") for doc_id, text in encoded]
     assert in_order(row[:4] for row in report) == in_order(expected)
     assert all(row.grown_shard in (row.shard, 8) for row in report)
+
+
+def test_the_report_measures_the_texts_that_arrive_in_the_shards(spark, tmp_path, monkeypatch):
+    def damaging(*arguments):
+        # Made-up damage on the way, which the report must show.
+        return assign_shards(*arguments).withColumn("text", F.substring("text", 1, 5))
+
+    monkeypatch.setattr(queries, "assign_shards", damaging)
+    (row,) = document_shards(spark, write_corpus(tmp_path, documents=[(1, "whole text")])).collect()
+    assert (row.size, row.text_crc32) == (6, zlib.crc32(b"whole"))
