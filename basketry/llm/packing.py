@@ -134,14 +134,21 @@ def pack_documents(
 
 
 def _texts_by_part(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """One text for each `key` and `part` of the places. Only the texts of crowded keys are shuffled twice."""
+    """The `text` and the `places` of each key and part. Only the texts of crowded keys are shuffled twice."""
     texts = docs.select(row_key().alias("key"), "text")
     dealt = texts.withColumn("part", F.lit(0).cast("bigint"))
     further, seen = materialize_measured(places.where("part > 0").select("key", "part").distinct(), n=F.count("*"))
     if seen["n"]:
         crowded = texts.join(broadcast_if_few(further, seen["n"]), "key", "left_semi").dropDuplicates(["key"])
         dealt = dealt.unionByName(crowded.join(further, "key"))
-    return dealt.dropDuplicates(["key", "part"])
+    place = F.struct("doc_id", *PLACEMENT).alias("place")
+    both = dealt.withColumn("text", F.coalesce("text", F.lit(""))).unionByName(
+        places.select("key", "part", place), allowMissingColumns=True
+    )
+    met = both.groupBy("key", "part").agg(
+        F.first("text", ignorenulls=True).alias("text"), F.collect_list("place").alias("places")
+    )
+    return met.where(F.col("text").isNotNull())
 
 
 def packed_sequences(
@@ -153,11 +160,11 @@ def packed_sequences(
     """
     keyed = plan.withColumns({"key": F.struct("doc_id", "text_hash"), "row_no": F.col("bin_id")})
     places = split_crowded(keyed, ["key"], pieces_per_task)
-    encoded = _texts_by_part(docs, places).select("key", "part", tokenizer.encode(F.col("text")).alias("ids"))
+    encoded = _texts_by_part(docs, places).select("places", tokenizer.encode(F.col("text")).alias("ids"))
     ids = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
     pieces = F.col("pieces")
     return (
-        places.join(encoded, ["key", "part"])
+        encoded.select("ids", F.inline("places"))
         .groupBy("bin_id")
         .agg(F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", ids.alias("ids")))).alias("pieces"))
         .select(
@@ -167,3 +174,17 @@ def packed_sequences(
             pieces["bin_offset"].alias("offsets"),
         )
     )
+
+
+def packed_pieces(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Plan sequences, fill them with token ids, and list the pieces that they hold, with the columns of a plan."""
+    plan = pack_documents(docs, tokenizer)
+    ends = F.array_append(F.slice("offsets", 2, F.size("offsets")), F.size("token_ids").cast("bigint"))
+    spans = F.arrays_zip(F.col("doc_ids").alias("doc_id"), F.col("offsets").alias("bin_offset"), ends.alias("end"))
+    return (
+        packed_sequences(docs, plan, tokenizer)
+        .select("bin_id", F.inline(spans))
+        .withColumn("n_tokens", F.col("end") - F.col("bin_offset"))
+        .join(plan.drop("doc_id", "n_tokens"), ["bin_id", "bin_offset"])
+        .select(*plan.columns)
+    )

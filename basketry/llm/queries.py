@@ -11,7 +11,7 @@ from basketry.llm.language_model import fit_language_model, score_documents
 from basketry.llm.license_templates import NAMING_PHRASES, NOTICES
 from basketry.llm.licenses import scan_licenses
 from basketry.llm.near_dedup import near_duplicates
-from basketry.llm.packing import pack_documents
+from basketry.llm.packing import packed_pieces
 from basketry.llm.quality import ACCEPTED_SCORE, fit_quality, quality_score
 from basketry.llm.sharding import assign_shards, rendezvous_shard
 from basketry.llm.tokens import Tokenizer
@@ -105,8 +105,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str, index_dir: str |
 
 
 def packing_plan(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
-    """The place of every document's tokens in sequences of 2,048 that repeat no source and no text."""
-    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer(spark, rank_file))
+    """The place of every document's tokens in filled sequences of 2,048 that repeat no source and no text."""
+    return packed_pieces(read_table(spark, data_dir, "documents"), Tokenizer(spark, rank_file))
 
 
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.llm.decontamination import Decontaminator
 from basketry.llm.exact_dedup import drop_exact_duplicates
 from basketry.llm.near_dedup import drop_near_duplicates
-from basketry.llm.packing import pack_documents, packed_sequences
+from basketry.llm.packing import packed_pieces, packed_sequences
 from basketry.llm.quality import drop_low_quality
 from basketry.llm.queries import fit_on_training_labels, read_table
 from basketry.llm.stages import run_stages, stage_rows
@@ -42,8 +42,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of at most 2,048 that repeats no source. Returns one row per piece."""
-    return pack_documents(docs, Tokenizer(spark))
+    """Fill every token into a sequence of at most 2,048 that repeats no source. Returns one row per piece."""
+    return packed_pieces(docs, Tokenizer(spark))
 
 
 STAGES = [

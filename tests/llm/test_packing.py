@@ -9,10 +9,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketry.llm.packing import Bins, pack_documents, packed_sequences
-from basketry.llm.queries import packing_plan
+from basketry.llm.queries import packing_plan, read_table
 from basketry.llm.tokens import Tokenizer
-from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, stored_rows
+from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, stored_rows, write_corpus
 from tests.support import rows_of
 from tests.work import measured
 
@@ -75,6 +76,17 @@ def test_given_documents_fill_their_bins(spark, medium_dir, encode):
     assert sum(placed.values()) / (2048 * assert_sound(plan, 2048)) > 0.98
 
 
+def test_reported_pieces_are_read_from_the_filled_sequences(spark, tmp_path, tokenizer, monkeypatch):
+    data_dir = write_corpus(tmp_path, documents=[(1, "a a a a", "one"), (None, "a a a", "two")])
+    docs = read_table(spark, data_dir, "documents")
+    assert rows_of(packing_plan(spark, data_dir)) == rows_of(pack_documents(docs, tokenizer))
+    # A made-up fault: the encoder gives two tokens for a text that was counted as five.
+    monkeypatch.setattr(Tokenizer, "encode", lambda self, text: F.lit([7, 8]))
+    docs = read_table(spark, write_corpus(tmp_path, documents=[(1, "a a a a", "one")]), "documents")
+    assert packing_plan(spark, data_dir).first().n_tokens == 2
+    assert corpus_pipeline.pack(spark, docs, data_dir).first().n_tokens == 2
+
+
 @pytest.mark.parametrize("crowded", ["source", "cluster"])
 def test_short_pieces_that_all_conflict_share_their_bins_with_longer_ones(spark, tokenizer, crowded):
     # Twenty pieces of five tokens would fill ten bins and leave a bin of its own to each of the twenty of four.
