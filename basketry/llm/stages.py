@@ -3,13 +3,13 @@
 import hashlib
 import json
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.llm.queries import read_table
 from basketry.sources import files
-from basketry.sources.scratch import scratch_scope
-from basketry.sources.warehouse import Warehouse
+from basketry.sources.scratch import scratch_folder, scratch_scope
 
 Stages = Sequence[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]]
 
@@ -19,28 +19,39 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 def run_stages(spark: SparkSession, stages: Stages, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give the folder's `documents` to the first stage, and each stage's stored result to the next.
 
-    A result is a table of the stage's name in the warehouse at `work_dir`, and shows only once it is whole. Stages
+    A result is a plain Parquet folder in `work_dir`, which the file `<stage>.done` names once it is whole. Stages
     that have theirs are passed over. Whatever else a stage stored is discarded as soon as it ends. A `work_dir`
     that was begun with other stage names, or with input files of other names or sizes, is refused.
     """
     if len(dict(stages)) < len(stages):
         raise ValueError("each stage needs a name of its own")
-    results = Warehouse(spark, work_dir)
+    folder = work_dir or scratch_folder(spark, "stages")
     docs = read_table(spark, data_dir, "documents")
     if work_dir:
-        _claim(results, _signature(spark, stages, data_dir))
+        _claim(spark, work_dir, _signature(spark, stages, data_dir))
     for name, stage in stages:
-        if not results.table(name).exists():
+        if not files.exists(spark, _pointer(folder, name)):
+            result = f"{name}-{uuid4().hex}"
             with scratch_scope(spark):
-                results.store(name, stage(spark, docs, data_dir))
-        docs = results.read(name)
+                stage(spark, docs, data_dir).write.parquet(f"{folder}/{result}")
+            files.create_file(spark, _pointer(folder, name), result)
+        docs = stage_result(spark, folder, name)
     return docs
 
 
+def stage_result(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
+    """The rows that a finished stage has left."""
+    return spark.read.parquet(f"{work_dir}/{files.first_line(spark, _pointer(work_dir, name))}")
+
+
 def stage_rows(spark: SparkSession, stages: Stages, work_dir: str) -> dict[str, int]:
     """The number of rows that each finished stage has left."""
-    results = Warehouse(spark, work_dir)
-    return {name: results.read(name).count() for name, _ in stages if results.table(name).exists()}
+    finished = (name for name, _ in stages if files.exists(spark, _pointer(work_dir, name)))
+    return {name: stage_result(spark, work_dir, name).count() for name in finished}
+
+
+def _pointer(work_dir: str, name: str) -> str:
+    return f"{work_dir}/{name}.done"
 
 
 def _signature(spark: SparkSession, stages: Stages, data_dir: str) -> str:
@@ -49,9 +60,9 @@ def _signature(spark: SparkSession, stages: Stages, data_dir: str) -> str:
     return hashlib.sha256(json.dumps([list(dict(stages)), inputs]).encode()).hexdigest()
 
 
-def _claim(results: Warehouse, signature: str) -> None:
-    note = f"{results.folder}/_signature.txt"
-    if not files.exists(results.spark, note):
-        files.create_file(results.spark, note, signature)
-    if files.first_line(results.spark, note) != signature:
-        raise ValueError(f"{results.folder} holds the results of other stages or inputs")
+def _claim(spark: SparkSession, work_dir: str, signature: str) -> None:
+    note = f"{work_dir}/_signature.txt"
+    if not files.exists(spark, note):
+        files.create_file(spark, note, signature)
+    if files.first_line(spark, note) != signature:
+        raise ValueError(f"{work_dir} holds the results of other stages or inputs")

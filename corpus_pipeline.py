@@ -15,10 +15,9 @@ from basketry.llm.near_dedup import drop_near_duplicates
 from basketry.llm.packing import packed_pieces, packed_sequences
 from basketry.llm.quality import drop_low_quality
 from basketry.llm.queries import fit_on_training_labels, read_table
-from basketry.llm.stages import run_stages, stage_rows
+from basketry.llm.stages import run_stages, stage_result, stage_rows
 from basketry.llm.tokens import Tokenizer
 from basketry.session import build_session
-from basketry.sources.warehouse import Warehouse
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 
 def training_sequences(spark: SparkSession, work_dir: str) -> DataFrame:
     """The token ids of each sequence that the finished run in `work_dir` has planned."""
-    docs, plan = (Warehouse(spark, work_dir).read(name) for name, _ in STAGES[-2:])
+    docs, plan = (stage_result(spark, work_dir, name) for name, _ in STAGES[-2:])
     return packed_sequences(docs, plan, Tokenizer(spark))
 
 

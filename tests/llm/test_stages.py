@@ -57,3 +57,13 @@ def test_what_a_stage_stored_on_the_way_goes_when_it_ends(spark, tmp_path):
 
     assert run_stages(spark, [("copy", copy)], write_corpus(tmp_path, documents=DOCUMENTS)).count() == len(DOCUMENTS)
     assert on_the_way and not any(files.exists(spark, path) for path in on_the_way)
+
+
+def test_a_result_is_a_plain_parquet_folder_that_shows_only_when_whole(spark, tmp_path):
+    data_dir, work_dir = write_corpus(tmp_path, documents=DOCUMENTS), str(tmp_path / "work")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run_stages(spark, [("even", keep_even), ("small", stop_while_writing)], data_dir, work_dir)
+    others = [path for path, _ in files.data_files(spark, work_dir) if not path.endswith(".parquet")]
+    assert [path.rpartition("/")[2] for path in others] == ["even.done"]
+    result = spark.read.parquet(f"{work_dir}/{files.first_line(spark, others[0])}")
+    assert rows_of(result.select("doc_id", "text")) == DOCUMENTS[::2]
