@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketry.llm.model_files import load_arrays, save_arrays
@@ -60,9 +61,7 @@ class Trunk:
     n_others: int
     seed: int
 
-    def branches(self, rows: pa.Table) -> Branches:
-        words = rows.select(["word", "n", "leaf"]).filter(rows["word"].is_valid())
-        nodes = rows.select(["node", "prior", "weights"]).filter(rows["node"].is_valid())
+    def branches(self, words: pa.Table, nodes: pa.Table) -> Branches:
         branches = Branches(words, nodes, self.network.shape.embedding_size, self.n_others)
         branches.draw_untrained(self.seed)
         return branches
@@ -108,7 +107,7 @@ class LanguageModel:
         block = local_frame(self.words.sparkSession, [(0, text) for text in texts], "block int, text binary")
         with scratch_scope(block.sparkSession):
             rows = self.rows_for(_tallies(block, 1)).toArrow()
-        return self.trunk.log_probabilities(texts, self.trunk.branches(rows))
+        return self.trunk.log_probabilities(texts, self.trunk.branches(*_words_and_nodes(rows)))
 
     def rows_for(self, tallies: DataFrame) -> DataFrame:
         """For each block, the rows of its words and their spellings, and those of the nodes that lead to them."""
@@ -124,6 +123,27 @@ class LanguageModel:
         return words.unionByName(nodes, allowMissingColumns=True)
 
 
+def _words_and_nodes(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    words = rows.select(["word", "n", "leaf"]).filter(rows["word"].is_valid())
+    return words, rows.select(["node", "prior", "weights"]).filter(rows["node"].is_valid())
+
+
+def _release_memory() -> None:
+    """Arrow keeps freed memory for itself, where neither numpy nor the executor's other workers can use it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _map_partitions(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """Map each partition's batches. Workers outlive their tasks, so each gives its memory back at the end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def _n_blocks(docs: DataFrame, shares: int = 1) -> int:
     """Blocks per share: enough to bound their size, and to keep all cores busy unless there is little text."""
     n_bytes = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shares
@@ -159,11 +179,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tallies(texts: DataFrame, n_blocks: int) -> DataFrame:
     """The distinct words of each block, with their spellings and counts."""
     blocks = texts.select("block", "text").repartitionById(n_blocks, "block")
-    return materialize(blocks.mapInArrow(_count_words, "word bigint, spelling bigint, n bigint, block int"))
+    return materialize(_map_partitions(blocks, _count_words, "word bigint, spelling bigint, n bigint, block int"))
 
 
 def _release_shuffles(spark: SparkSession) -> None:
-    """Spark keeps the shuffle files of finished jobs until the driver collects its garbage."""
+    """Spark keeps the shuffle files of finished jobs until their plans are garbage-collected."""
     gc.collect()
     spark._jvm.System.gc()
 
@@ -177,15 +197,16 @@ def _map_blocks(
         held = []
         for batch in batches:
             n_held = batch["is_text"].false_count
-            held.append(batch.select(["word", "n", "leaf", "node", "prior", "weights"]).slice(0, n_held))
+            held.append(_words_and_nodes(pa.Table.from_batches([batch.slice(0, n_held)])))
             if n_held < len(batch):
-                branches = trunk.branches(pa.Table.from_batches(held))
+                branches = trunk.branches(*map(pa.concat_tables, zip(*held, strict=True)))
                 held.clear()
+                _release_memory()
                 yield from work(branches, chain([batch.slice(n_held)], batches))
 
     marked = texts.withColumn("is_text", F.lit(True))
     both = rows.withColumn("is_text", F.lit(False)).unionByName(marked, allowMissingColumns=True)
-    return both.repartitionById(n_blocks, "block").sortWithinPartitions("is_text").mapInArrow(run, schema)
+    return _map_partitions(both.repartitionById(n_blocks, "block").sortWithinPartitions("is_text"), run, schema)
 
 
 def _frequency_model(tallies: DataFrame, shape: Architecture, seed: int) -> LanguageModel:
@@ -261,11 +282,11 @@ def _improved(
             starts = np.arange(0, len(weights), WEIGHTS_PER_ROW, dtype=np.int32)
             dense = pa.ListArray.from_arrays([*starts.tolist(), len(weights)], weights)
             network = pa.table({"n": np.full(len(starts), float(n_words)), "start": starts, "dense": dense})
-            columns = [branches.nodes, branches.priors, packed(branches.weights), branches.uses]
-            nodes = pa.table(columns, ["node", "prior", "weights", "n"]).filter(branches.uses > 0)
-            yield from pa.concat_tables([nodes, network], promote_options="default").to_batches(1 << 16)
+            for rows in chain(branches.used(), [network]):
+                yield from pa.concat_tables([columns.empty_table(), rows], promote_options="default").to_batches()
 
-    layout = f"{NODES}, n double, start int, dense array<float>"
+    layout = StructType.fromDDL(f"{NODES}, n double, start int, dense array<float>")
+    columns = to_arrow_schema(layout)
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("dense")), F.col("n")), "float32")
     # The copies go when the step ends. Only their average is stored in the caller's scope.
     spark, callers_scope = texts.sparkSession, copy_context()

@@ -4,6 +4,7 @@ Node 1 is the root, and node k has the children 2k and 2k + 1. An inner node's w
 from the context, and a leaf's weights are its embedding. A task holds only the branches that lead to its own words.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,8 @@ from basketry.llm.words import Words, mix
 
 INITIAL_RANGE = 0.2
 UNSEEN_COUNT = 0.5
+# Weights are packed and unpacked in slices, so that a task never holds a second copy of them all.
+NODES_AT_ONCE = 1 << 16
 
 
 def spellings(words: Words) -> np.ndarray:
@@ -50,9 +53,9 @@ class Branches:
     """Some rows of a model's `words` and `nodes`. Row 0 of the arrays stands for no node."""
 
     def __init__(self, words: pa.Table, nodes: pa.Table, width: int, total: int):
-        words, nodes = words.sort_by("word"), nodes.sort_by("node")
-        self.nodes = np.append(0, nodes["node"].to_numpy())
-        self.priors = np.append(np.float32(0), nodes["prior"].fill_null(0).to_numpy())
+        words, priors = words.sort_by("word"), nodes.select(["node", "prior"]).sort_by("node")
+        self.nodes = np.append(0, priors["node"].to_numpy())
+        self.priors = np.append(np.float32(0), priors["prior"].fill_null(0).to_numpy())
         self.parents = np.searchsorted(self.nodes, self.nodes >> 1)
         self.signs = np.where(self.nodes > 1, 2 * (self.nodes & 1) - 1, 0).astype(np.int8)
 
@@ -64,8 +67,11 @@ class Branches:
         self.leaf_counts[0] = max(total, UNSEEN_COUNT)
 
         self.weights = np.zeros((len(self.nodes), width), np.float32)
-        trained = np.append(False, nodes["weights"].is_valid().to_numpy())
-        self.weights[trained] = unpacked(nodes["weights"], width)
+        trained = np.zeros(len(self.nodes), bool)
+        for start in range(0, len(nodes), NODES_AT_ONCE):
+            some = nodes.select(["node", "weights"]).slice(start, NODES_AT_ONCE).drop_null()
+            rows = np.searchsorted(self.nodes, some["node"].to_numpy())
+            self.weights[rows], trained[rows] = unpacked(some["weights"], width), True
         self._untrained = self.leaves[(self.leaves > 0) & ~trained[self.leaves]]
         self.squares, self.uses = np.ones(len(self.nodes), np.float32), np.zeros(len(self.nodes))
         self._slots = np.zeros(len(self.nodes), np.int32)
@@ -77,6 +83,14 @@ class Branches:
             draws = mix(draws)
             column[self._untrained] = INITIAL_RANGE * draws.view(np.int64) / 2.0**63
 
+    def used(self) -> Iterator[pa.Table]:
+        """The nodes that training has touched, each with its number `n` of uses."""
+        touched = np.flatnonzero(self.uses)
+        for start in range(0, len(touched), NODES_AT_ONCE):
+            rows = touched[start : start + NODES_AT_ONCE]
+            columns = [self.nodes[rows], self.priors[rows], packed(self.weights[rows]), self.uses[rows]]
+            yield pa.table(columns, ["node", "prior", "weights", "n"])
+
     def locate(self, hashes: np.ndarray, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's leaf, its own or else its spelling's, and the logarithm of its share of that leaf's count."""
         found = self._find(hashes)

@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketry.llm import language_model
@@ -16,6 +18,7 @@ from basketry.llm.language_model import (
 )
 from basketry.llm.queries import pseudo_likelihoods
 from basketry.llm.window_network import Architecture, WindowNetwork
+from basketry.llm.word_tree import Branches, packed
 from basketry.llm.words import PerText
 from tests.llm.corpora import ODD_DOCUMENTS, alphanumeric_words, documents, write_corpus
 
@@ -104,6 +107,20 @@ def test_the_tree_gives_true_probabilities_in_any_blocks(spark, monkeypatch):
     assert [row.pseudo_log_likelihood for row in scored] == pytest.approx(expected, 1e-5)
 
 
+def test_a_task_takes_and_returns_all_weights_without_a_second_copy():
+    draw = np.random.default_rng(0)
+    ids, weights = draw.permutation(500_000) + 1, draw.random((500_000, 16), np.float32)
+    nodes = pa.table({"node": ids, "prior": weights[:, 0], "weights": packed(weights)})
+    words = pa.table({"word": [7], "n": [3], "leaf": [500_000]})
+    tracemalloc.start()
+    branches = Branches(words, nodes, 16, 3)
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak - held < weights.nbytes / 4
+    branches.uses[1:] = 1
+    assert pa.concat_tables(branches.used()).drop_columns("n").equals(nodes.sort_by("node"))
+
+
 def test_every_word_of_odd_rows_is_scored(spark, tmp_path):
     scored = pseudo_likelihoods(spark, write_corpus(tmp_path, documents=ODD_DOCUMENTS)).collect()
     assert [row[:2] for row in scored] == [(doc_id, len(alphanumeric_words(text))) for doc_id, text in ODD_DOCUMENTS]
