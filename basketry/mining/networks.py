@@ -53,7 +53,7 @@ def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot accounts that probably belong to one household, because most of their products are the same.
 
-    The figures of a reported pair are exact. A pair just at the threshold is missed one time in a hundred.
+    Every qualifying pair is reported, with exact figures.
     """
     sales = Sales(spark, data_dir)
     bought = sales.purchases("user_id").groupBy("user_id").agg(F.collect_set("product_id"))

@@ -1,39 +1,40 @@
-"""Pairs of similar sets, found by locality-sensitive hashing and then verified exactly.
+"""All pairs of similar sets, found by two filters that lose no qualifying pair and then verified exactly.
 
-In each band, a set's bucket is decided by its few members with the lowest hashes (a bottom-k MinHash;
-Broder, 1997). Two sets meet only if they share all of those, so one product that nearly everybody buys
-cannot fill a bucket. Identical sets are hashed once, however many owners they have. A bucket that is
-crowded all the same is divided by its sets' rarest members, which loses no qualifying pair.
+Sets meet only if they share one of their rarest members, so a product that nearly everybody buys brings
+none together. Chance meetings still grow with the square of the number of sets. They are therefore ruled out
+in the task where they happen, by short bitmaps (Sandes et al., 2017), and are never stored or shuffled.
+Identical sets are compared once, however many owners they have.
 """
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.joins import attach
+from basketry.operators.joins import attach, broadcast_if_few
 from basketry.sources.scratch import materialize, materialize_measured, spread
 
-# The chance of missing a pair that only just qualifies. More similar pairs are missed far less often.
-MISS_PROBABILITY = 0.01
-
-# Members that decide a bucket. More of them make chance meetings rarer, and need more bands.
-SKETCH_SIZE = 4
-
 CROWDED_BUCKET = 200
 
+# A bucket is shared out in tiles of this many sets. A task compares so many sets at a time with the others.
+TILE_SETS = 200_000
+BLOCK_SETS = 32
+
+# Bits per member that rule out most pairs, and the bounds on the 64-bit words of a whole bitmap.
+BITS_PER_MEMBER = 3
+MIN_WORDS = 8
+MAX_WORDS = 64
 
-def bands_needed(sketch_size: int, min_shared: int, min_jaccard: float) -> int:
-    """How many bands find the hardest qualifying pair: two of the smallest sets, just at the threshold."""
-    union = math.ceil(min_shared / min_jaccard)
-    meet = math.comb(min_shared, sketch_size) / math.comb(union, sketch_size)
-    return 1 if meet == 1 else math.ceil(math.log(MISS_PROBABILITY) / math.log(1 - meet))
+# Widens the filters' bounds, so that rounding cannot rule out a pair that just qualifies.
+ROUNDING = 1e-6
 
 
-def similar_sets(sets: DataFrame, min_size: int, min_jaccard: float, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+def similar_sets(sets: DataFrame, min_size: int, min_jaccard: float) -> DataFrame:
     """Pairs among (`id`, distinct `members`) rows: id_a, the greater id_b, `shared` members and `jaccard`.
 
-    Only sets of at least `min_size` members take part. Every returned pair reaches `min_jaccard`.
+    Only sets of at least `min_size` members take part. Exactly the pairs that reach `min_jaccard` are returned.
     """
     members = F.sort_array("members")
     owners = materialize(
@@ -45,10 +46,8 @@ def similar_sets(sets: DataFrame, min_size: int, min_jaccard: float, sketch_size
         owners.groupBy("digest", "members").agg(F.min("id").alias("set"), F.count("*").alias("copies")),
         repeated=F.count_if(F.col("copies") > 1),
     )
-    min_shared = math.ceil(2 * min_size * min_jaccard / (1 + min_jaccard))
-    sketch_size = min(min_shared, sketch_size)
-    buckets = _buckets(distinct, sketch_size, bands_needed(sketch_size, min_shared, min_jaccard))
-    pairs = candidate_pairs(distinct, buckets, min_jaccard)
+    everyone = distinct.select(F.lit(0).cast("bigint").alias("bucket"), "set", F.size("members").alias("size"))
+    pairs = candidate_pairs(distinct, everyone, min_jaccard)
     if seen["repeated"]:
         pairs = pairs.union(distinct.where(F.col("copies") > 1).select("set", "set"))
 
@@ -64,60 +63,125 @@ def similar_sets(sets: DataFrame, min_size: int, min_jaccard: float, sketch_size
     return _for_all_owners(verified, owners.join(distinct.select("digest", "set"), "digest").select("set", "id"))
 
 
-def _buckets(sets: DataFrame, sketch_size: int, bands: int) -> DataFrame:
-    """One (`bucket`, `set`, `size`) row per set and band."""
-    hashes = F.sort_array(F.transform("members", lambda member: F.xxhash64("band", member)))
-    return materialize(
-        spread(sets.select("set", "members"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .select(F.xxhash64(F.slice(hashes, 1, sketch_size)).alias("bucket"), "set", F.size("members").alias("size"))
-    )
-
-
 def candidate_pairs(sets: DataFrame, buckets: DataFrame, min_jaccard: float) -> DataFrame:
     """The pairs (`set_a`, `set_b`) that share a bucket and that no cheap test rules out."""
     is_crowded = F.col("count") > CROWDED_BUCKET
     shared, seen = materialize_measured(
-        buckets.groupBy("bucket").count().where(F.col("count") > 1), crowded=F.count_if(is_crowded)
+        buckets.groupBy("bucket").count().where(F.col("count") > 1), n=F.count("*"), crowded=F.count_if(is_crowded)
     )
-    mates = attach(buckets, shared, "bucket")
-    entries = mates.where(~is_crowded).withColumn("may_be_smaller", F.lit(True))
+    mates = buckets.join(broadcast_if_few(shared, seen["n"]), "bucket")
+    mates = _with_bitmap(spread(materialize(attach(mates, _rarest_first(sets), "set"))))
+    entries = mates.where(~is_crowded).withColumn("from_here", F.col("size"))
     if seen["crowded"]:
-        entries = entries.unionByName(_by_rare_member(mates.where(is_crowded), sets, min_jaccard))
+        entries = entries.unionByName(_by_rare_member(mates.where(is_crowded), min_jaccard))
 
-    entries = materialize(entries)
-    smaller, larger = (
-        rows.select("bucket", F.struct("size", "set").alias(side))
-        for rows, side in ((entries.where("may_be_smaller"), "a"), (entries, "b"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _close_pairs(pa.Table.from_batches(batches), min_jaccard)
+
+    tiles = _in_tiles(entries.select("bucket", "set", "size", "from_here", "words", "bitmap"))
+    pairs = tiles.groupBy("bucket").applyInArrow(compare, sets.selectExpr("set AS a", "set AS b").schema.toNullable())
+    pairs = pairs.where(F.col("a") != F.col("b"))
+    return pairs.select(F.least("a", "b"), F.greatest("a", "b")).toDF("set_a", "set_b").distinct()
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each `set` with its `members` in the order of how many sets hold them."""
+    members = sets.select("set", F.explode("members").alias("member"))
+    counts, seen = materialize_measured(members.groupBy("member").count(), n=F.count("*"))
+    return (
+        members.join(broadcast_if_few(counts, seen["n"]), "member", "left")
+        .groupBy("set")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "member")))["member"].alias("members"))
     )
-    comparable = (F.col("a") < F.col("b")) & (F.col("a.size") / F.col("b.size") >= min_jaccard)
-    pairs = smaller.join(larger, "bucket").where(comparable)
-    return pairs.select(F.least("a.set", "b.set"), F.greatest("a.set", "b.set")).toDF("set_a", "set_b").distinct()
 
 
-def _by_rare_member(crowd: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
+def _with_bitmap(sets: DataFrame) -> DataFrame:
+    """Add a `bitmap` in which each member flips one bit, and the number of `words` that a first look at it needs.
+
+    Two bitmaps of one length differ in at most as many bits as their sets differ in members.
+    """
+    needed = F.pow(2, F.ceil(F.log2(F.col("size") * BITS_PER_MEMBER / 64)))
+    words = F.least(F.greatest(needed, F.lit(1)), F.lit(MAX_WORDS)).cast("int")
+    last_word, zero = F.greatest("words", F.lit(MIN_WORDS)) - 1, F.lit(0).cast("bigint")
+
+    def word(place: Column) -> Column:
+        def flip(bits: Column, member: Column) -> Column:
+            code = F.hash(member)
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63))
+            return F.when(F.shiftright(code, 6).bitwiseAND(last_word) == place, bits.bitwiseXOR(bit)).otherwise(bits)
+
+        return F.aggregate("members", zero, flip)
+
+    return sets.withColumn("words", words).withColumn("bitmap", F.transform(F.sequence(F.lit(0), last_word), word))
+
+
+def _by_rare_member(crowd: DataFrame, min_jaccard: float) -> DataFrame:
     """Divide buckets by prefix filtering (Xiao et al., 2008).
 
-    With members sorted from the rarest, two sets that share k of them share one among the first
-    size - k + 1 of each. A qualifying pair shares at least min_jaccard of the larger set, and a
-    greater part of the smaller one, whose prefix can therefore be shorter.
+    With members sorted from the rarest, two sets share no more than either has `from_here`, their first common
+    member, on. A qualifying pair shares at least min_jaccard of each set, so later members need no entry.
     """
-    members = sets.join(crowd, "set", "left_semi").select("set", F.explode("members").alias("member"))
-    by_rarity = (
-        attach(members, members.groupBy("member").count(), "member")
-        .groupBy("set")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "member")))["member"].alias("rarest_first"))
+    return (
+        crowd.select("*", F.posexplode("members").alias("position", "member"))
+        .withColumns({"bucket": F.xxhash64("bucket", "member"), "from_here": F.col("size") - F.col("position")})
+        .where(F.col("from_here") / F.col("size") >= min_jaccard)
+        .drop("position", "member")
     )
-    size, from_here = F.col("size"), F.col("size") - F.col("position")
+
+
+def _in_tiles(entries: DataFrame) -> DataFrame:
+    """Replace each bucket that is too large for a task by one bucket per pair of its tiles."""
+    tiles = F.col("tiles")
+    counted = entries.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_SETS).alias("tiles"))
+    large, seen = materialize_measured(counted.where(tiles > 2), n=F.count("*"))
+    if not seen["n"]:
+        return entries
+    own, other = F.pmod(F.xxhash64("set"), tiles), F.col("other")
     return (
-        attach(crowd, by_rarity, "set")
-        .select(*crowd.columns, F.posexplode("rarest_first").alias("position", "member"))
-        .where(from_here / size >= min_jaccard)
-        .withColumn("bucket", F.xxhash64("bucket", "member"))
-        .select(*crowd.columns, (from_here / (2 * size - from_here) >= min_jaccard).alias("may_be_smaller"))
+        entries.join(broadcast_if_few(large, seen["n"]), "bucket", "left")
+        .withColumn("other", F.explode_outer(F.array_remove(F.sequence(F.lit(0), tiles - 1), own)))
+        .withColumn("bucket", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
+        .select(*entries.columns)
     )
 
 
+def _folded(bitmaps: np.ndarray, words: int) -> np.ndarray:
+    """The bitmaps that the same sets would have in fewer words."""
+    return np.bitwise_xor.reduce(bitmaps.reshape(len(bitmaps), -1, words), axis=1)
+
+
+def _close_pairs(bucket: pa.Table, min_jaccard: float) -> Iterator[pa.RecordBatch]:
+    """The pairs of a bucket's sets whose sizes, positions and bitmaps let them qualify."""
+    bucket = bucket.sort_by([("size", "ascending"), ("from_here", "ascending")])
+    size, from_here, words = (bucket[name].to_numpy() for name in ("size", "from_here", "words"))
+    ids, listed = bucket["set"].combine_chunks(), bucket["bitmap"].combine_chunks()
+    lengths = listed.value_lengths().to_numpy()
+    bitmaps = np.zeros((len(size), lengths.max()), np.uint64)
+    bitmaps[np.arange(lengths.max()) < lengths[:, None]] = listed.flatten().to_numpy().view(np.uint64)
+
+    # The largest size of a set's partner, and the set's part of the members in which the two may differ.
+    reach = (from_here * (1 + 1 / min_jaccard) - size + ROUNDING).astype(size.dtype)
+    leeway = size * ((1 - min_jaccard) / (1 + min_jaccard)) + ROUNDING
+    whole_leeway = np.minimum(np.ceil(leeway), 64 * MAX_WORDS).astype(np.int16)
+    may_be_smaller = reach >= size
+    for width in np.unique(words[may_be_smaller]):
+        smaller, short = np.flatnonzero(may_be_smaller & (words == width)), _folded(bitmaps, width).T.copy()
+        for start in range(0, len(smaller), BLOCK_SETS):
+            block = smaller[start : start + BLOCK_SETS]
+            first, end = block[0] + 1, np.searchsorted(size, reach[block].max(), "right")
+            larger = first + np.flatnonzero(reach[first:end] >= size[block[0]])
+            spare = whole_leeway[block, None] + whole_leeway[larger]
+            for word in short:
+                spare -= np.bitwise_count(word[block, None] ^ word[larger])
+            rows, columns = np.divmod(np.flatnonzero(spare >= 0), len(larger))
+            a, b = block[rows], larger[columns]
+            a, b = a[a < b], b[a < b]
+            if len(a):
+                differing = np.bitwise_count(_folded(bitmaps[a] ^ bitmaps[b], lengths[block[0]])).sum(axis=1)
+                if (close := differing <= leeway[a] + leeway[b]).any():
+                    yield pa.record_batch({"a": ids.take(a[close]), "b": ids.take(b[close])})
+
+
 def _for_all_owners(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Turn pairs of distinct sets into the pairs of ids that own them. Every row made here is a result."""
     for side in "ab":

@@ -124,3 +124,23 @@ def test_nearest_neighbours_are_exact_across_blocks(spark):
 @pytest.mark.parametrize("job", [networks.product_pagerank, networks.similar_users], ids=lambda job: job.__name__)
 def test_no_lines_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_sets_that_meet_by_chance_are_no_candidates(spark):
+    rng = random.Random(4)
+    sets = [rng.sample(range(3000), rng.choice([20, 60, 400])) for _ in range(600)]
+    rows = local_frame(spark, enumerate([*sets, sets[0][1:]]), "set long, members array<long>")
+    one_bucket = rows.selectExpr("0L AS bucket", "set", "size(members) AS size")
+    assert rows_of(similarity.candidate_pairs(rows, one_bucket, 0.5)) == [(0, 600)]
+
+
+@pytest.mark.parametrize(("tile_sets", "min_jaccard"), [(similarity.TILE_SETS, 0.5), (8, 0.5), (8, 0.7)])
+def test_no_similar_pair_is_missed_at_any_size_or_tiling(spark, monkeypatch, tile_sets, min_jaccard):
+    monkeypatch.setattr(similarity, "TILE_SETS", tile_sets)
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(-20, 20), rng.randint(10, 30))) for _ in range(250)]
+    sets += [set(range(2**40, 2**40 + 11 * 2**doublings)) for doublings in range(9)]
+    overlaps = ((a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2))
+    expected = [pair for pair in overlaps if pair[3] >= min_jaccard]
+    rows = local_frame(spark, enumerate(map(list, sets)), "id long, members array<long>")
+    assert expected and rows_of(similarity.similar_sets(rows, 10, min_jaccard)) == expected
