@@ -15,6 +15,7 @@ class Work:
     rows_shuffled: int = 0
     rows_written: int = 0
     most_rows_received: int = 0
+    bytes_shuffled: int = 0
 
 
 @contextmanager
@@ -33,5 +34,6 @@ def measured(spark: SparkSession) -> Iterator[Work]:
                 received = task["Shuffle Read Metrics"]["Total Records Read"]
                 work.rows_read += task["Input Metrics"]["Records Read"]
                 work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.bytes_shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 work.rows_written += task["Output Metrics"]["Records Written"]
                 work.most_rows_received = max(work.most_rows_received, received)
