@@ -5,10 +5,11 @@ import random
 import pytest
 
 from basketry.definitions import sql_definition
+from basketry.operators import checks, grouping, joins
 from basketry.plans import stored
 from basketry.sources.dataset import Dataset
 from tests.samples import CLEAN, START
-from tests.support import assert_same_table, run_sql, write_tables
+from tests.support import assert_same_table, rows_of, run_sql, write_tables
 from tests.work import Work, measured
 
 N_ORDERS, BASKET = 1000, 30
@@ -20,6 +21,11 @@ def shuffle_every_join(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture(autouse=True)
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(grouping, "TASK_ROWS", 2000)
+
+
 @pytest.fixture(scope="module")
 def history_dir(tmp_path_factory):
     """Large baskets of which no user buys a product twice, and a few repeated, orphaned and late rows."""
@@ -57,3 +63,21 @@ def test_the_sql_report_counts_orders_without_shuffling_lines_again(spark, histo
     monkeypatch.setattr(spark, "newSession", lambda: analyst)
     # Each line moves once, and its feature row twice.
     assert work_of(spark, stored.warehouse_sql_report, history_dir, warehouse.folder).rows_shuffled < 3.5 * N_LINES
+
+
+def test_a_unique_check_and_its_offenders_shuffle_less_than_the_keys(spark):
+    models = {"model": spark.range(50_000).selectExpr("md5(string(id % 49999)) AS key")}
+    with measured(spark) as work:
+        report = checks.run_checks(models, [checks.Unique("model", "key")])
+        offenders = rows_of(report.offenders(spark, models))
+    assert offenders == [("model", "unique", "key", models["model"].first().key, 2)]
+    assert report.results[0][1] == 1 and work.bytes_shuffled < 16 * 50_000
+
+
+def test_repeats_are_exact_with_colliding_fingerprints_nulls_and_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "FINGERPRINT_BITS", 12)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    keys = spark.range(20_000).selectExpr("if(id % 2 = 0, 0, nullif(id % 19996, 1)) AS a", "'b' AS b")
+    with measured(spark) as work:
+        assert rows_of(grouping.repeated_keys(keys)) == [(None, "b", 2), (0, "b", 10_000), (3, "b", 2)]
+    assert work.most_rows_received < 10_000
