@@ -10,8 +10,9 @@ from basketry.functions.labels import WEEKDAYS, is_clock_hour
 from basketry.functions.numbers import or_zero, parse_integer
 from basketry.models.expectations import EVAL_SETS, REORDER_FLAGS
 from basketry.models.staging import LINE_TABLES
-from basketry.operators.frames import repeat_rows, stack_padded, stack_tagged
-from basketry.operators.joins import attach
+from basketry.operators.frames import repeat_rows, stack, stack_padded, stack_tagged
+from basketry.operators.grouping import repeated_keys, tasks_for
+from basketry.operators.joins import KeyFilter, attach
 from basketry.operators.steps import side_by_side
 from basketry.plans.daily import build_and_check
 from basketry.plans.ingest import land_tables
@@ -30,6 +31,21 @@ def _is_blank(name: str) -> Column:
     return F.coalesce(name, F.lit("")) == ""
 
 
+def _split_doubtful(rows: DataFrame, key: Sequence[str], kept: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may repeat a key or refer to an id that is not `kept`, and the rows that surely do neither."""
+    if tasks_for(rows) <= 1:
+        return rows, rows.limit(0)
+    suspects = [repeated_keys(rows.select(*key)).select(*key)]
+    for column, ids in kept.items():
+        uses = rows.select(column, F.lit(False).alias("is_kept")).union(ids.select(column, F.lit(True)))
+        suspects.append(uses.groupBy(column).agg(F.max("is_kept").alias("is_kept")).where("not is_kept").select(column))
+    doubtful = []
+    for listed in side_by_side(rows.sparkSession, (partial(KeyFilter, keys, *keys.columns) for keys in suspects)):
+        doubtful.append(listed.narrow(rows))
+        rows = listed.rule_out(rows)
+    return stack(doubtful), rows
+
+
 def _sift(
     tables: Mapping[str, DataFrame],
     key: Sequence[str],
@@ -39,18 +55,21 @@ def _sift(
     """The distinct rows of like tables with their `table_name`, `copies` and `reason`, null for a row that is kept.
 
     `parents` gives, for each foreign key, the sifted rows that it refers to. Of the sound rows with one key,
-    the smallest is kept: by table name, and then column by column.
+    the smallest is kept: by table name, and then column by column. Only doubtful rows are shuffled for that.
     """
     tagged = stack_tagged(tables, "table_name")
-    rows, is_orphan = tagged.groupBy(*tagged.columns).agg(F.count("*").alias("copies")), F.lit(False)
-    for column, parent in (parents or {}).items():
-        kept_ids = parent.where(F.col("reason").isNull()).select(column, F.lit(True).alias(f"known_{column}"))
-        rows = attach(rows, kept_ids, column, keep_unmatched=True)
+    kept = {column: parent.where(F.col("reason").isNull()).select(column) for column, parent in (parents or {}).items()}
+    doubtful, single = _split_doubtful(tagged, key, kept)
+    rows, is_orphan = doubtful.groupBy(*tagged.columns).agg(F.count("*").alias("copies")), F.lit(False)
+    for column, ids in kept.items():
+        rows = attach(rows, ids.withColumn(f"known_{column}", F.lit(True)), column, keep_unmatched=True)
         is_orphan |= F.col(f"known_{column}").isNull()
-    fault = F.coalesce(*(F.when(applies, reason) for reason, applies in {**faults, "orphan": is_orphan}.items()))
+    own_fault = F.coalesce(*(F.when(applies, reason) for reason, applies in faults.items()))
+    fault = F.coalesce(own_fault, F.when(is_orphan, "orphan"))
     place = F.row_number().over(Window.partitionBy(*key).orderBy(fault.isNotNull(), "table_name", *tagged.columns))
     reason = F.coalesce(fault, F.when(place > 1, "duplicate"))
-    return materialize(rows.select(*tagged.columns, "copies", reason.alias("reason")))
+    judged = rows.select(*tagged.columns, "copies", reason.alias("reason"))
+    return materialize(judged.union(single.select(*tagged.columns, F.lit(1).cast("bigint"), own_fault)))
 
 
 def sift_tables(raw: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:

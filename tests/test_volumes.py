@@ -7,6 +7,7 @@ import pytest
 from basketry.definitions import sql_definition
 from basketry.operators import checks, grouping, joins
 from basketry.plans import stored
+from basketry.plans.quarantine import sift_tables
 from basketry.sources.dataset import Dataset
 from tests.samples import CLEAN, START
 from tests.support import assert_same_table, rows_of, run_sql, write_tables
@@ -81,3 +82,15 @@ def test_repeats_are_exact_with_colliding_fingerprints_nulls_and_a_hot_key(spark
     with measured(spark) as work:
         assert rows_of(grouping.repeated_keys(keys)) == [(None, "b", 2), (0, "b", 10_000), (3, "b", 2)]
     assert work.most_rows_received < 10_000
+
+
+def test_quarantine_shuffles_only_the_doubtful_lines_whole(spark, history_dir, monkeypatch):
+    def sifted() -> tuple[Work, list]:
+        with measured(spark) as work:
+            kept, set_aside = sift_tables(Dataset(spark, history_dir).raw_tables())
+        return work, [rows_of(rows) for rows in (*kept.values(), set_aside)]
+
+    work, narrowed = sifted()
+    assert work.rows_shuffled < 1.5 * N_LINES
+    monkeypatch.setattr(grouping, "TASK_ROWS", 2 * N_LINES)
+    assert narrowed == sifted()[1]
