@@ -1,6 +1,7 @@
 """Jobs over the whole history shuffle and store each line sparingly, and give the rows of their definitions."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -94,3 +95,8 @@ def test_quarantine_shuffles_only_the_doubtful_lines_whole(spark, history_dir, m
     assert work.rows_shuffled < 1.5 * N_LINES
     monkeypatch.setattr(grouping, "TASK_ROWS", 2 * N_LINES)
     assert narrowed == sifted()[1]
+
+
+def test_a_stored_hash_key_takes_little_more_than_its_sixteen_bytes(spark, warehouse):
+    warehouse.store("keys", spark.range(N_LINES, numPartitions=1).selectExpr("id", "md5(string(id)) AS key"))
+    assert sum(file.stat().st_size for file in Path(warehouse.folder).rglob("*.parquet")) < 20 * N_LINES
