@@ -18,7 +18,9 @@ from basketry.functions.labels import (
 from basketry.functions.numbers import rounded_mean, rounded_quotient
 from basketry.models.staging import TableReader
 from basketry.operators.frames import stack
+from basketry.operators.grouping import aggregate_within
 from basketry.operators.joins import batch_pieces, join_in_ranges, split_hot_keys
+from basketry.sources.scratch import materialize
 
 FACT = "fact_orders"
 FEATURES = "fct_user_product_features"
@@ -147,6 +149,12 @@ def feature_totals(fact: DataFrame, grain: tuple[str, ...] = USER_PRODUCT) -> Da
     )
 
 
+def balanced_feature_totals(fact: DataFrame, is_stored: bool = False) -> DataFrame:
+    """The totals per user and product, in tasks of bounded size. A fact that is not stored is evaluated once."""
+    lines = fact.select("user_id", "order_number", "product_id", "add_to_cart_order", "reordered")
+    return aggregate_within(lines if is_stored else materialize(lines), "user_id", feature_totals)
+
+
 def combine_feature_totals(totals: DataFrame) -> DataFrame:
     """Add up the totals of separate sets of fact rows."""
     return totals.groupBy(*USER_PRODUCT).agg(
@@ -172,9 +180,9 @@ def features_from_totals(totals: DataFrame, grain: tuple[str, ...] = USER_PRODUC
     )
 
 
-def user_product_features(fact: DataFrame) -> DataFrame:
+def user_product_features(fact: DataFrame, is_stored: bool = False) -> DataFrame:
     """How often, how recently and how early in the cart each user buys each product."""
-    return features_from_totals(feature_totals(fact))
+    return features_from_totals(balanced_feature_totals(fact, is_stored))
 
 
 def _product_model(read: TableReader) -> DataFrame:

@@ -28,7 +28,7 @@ def load_fact(warehouse: Warehouse, fact: DataFrame, full_refresh: bool = False)
 def build_fact_and_features(warehouse: Warehouse, fact: DataFrame, full_refresh: bool = False) -> Load:
     """Load the fact, then rebuild the features from what is stored. Safe to repeat after any stop."""
     load = load_fact(warehouse, fact, full_refresh)
-    warehouse.store(marts.FEATURES, marts.user_product_features(warehouse.read(marts.FACT)))
+    warehouse.store(marts.FEATURES, marts.user_product_features(warehouse.read(marts.FACT), is_stored=True))
     return load
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from basketry.definitions import sql_definition
+from basketry.models import jobs, marts
 from basketry.operators import checks, grouping, joins
 from basketry.plans import stored
 from basketry.plans.quarantine import sift_tables
@@ -100,3 +101,12 @@ def test_quarantine_shuffles_only_the_doubtful_lines_whole(spark, history_dir, m
 def test_a_stored_hash_key_takes_little_more_than_its_sixteen_bytes(spark, warehouse):
     warehouse.store("keys", spark.range(N_LINES, numPartitions=1).selectExpr("id", "md5(string(id)) AS key"))
     assert sum(file.stat().st_size for file in Path(warehouse.folder).rglob("*.parquet")) < 20 * N_LINES
+
+
+def test_features_are_built_in_bounded_tasks_despite_a_hot_user(spark, history_dir, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2000)
+    fact = jobs.fact_orders(spark, history_dir).replace(list(range(80)), 0, subset="user_id")
+    with measured(spark) as work:
+        features = rows_of(marts.user_product_features(fact, is_stored=True))
+    assert work.most_rows_received < N_LINES / 8
+    assert features == rows_of(marts.features_from_totals(marts.feature_totals(fact)))
