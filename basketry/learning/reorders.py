@@ -15,7 +15,8 @@ from basketry.learning.evaluation import areas_under_roc, report_quality
 from basketry.learning.linear import LinearModel
 from basketry.models.sales import Sales, unpack_baskets
 from basketry.operators.frames import stack_tagged
-from basketry.operators.joins import attach
+from basketry.operators.grouping import aggregate_within
+from basketry.operators.joins import attach, broadcast_if_few
 from basketry.operators.steps import side_by_side
 from basketry.sources.scratch import materialize
 from basketry.sources.warehouse import Warehouse
@@ -38,27 +39,28 @@ def candidate_histories(sales: Sales, targets: DataFrame) -> DataFrame:
     def remembered(prefix: str) -> list[Column]:
         return [F.sum(F.pow(keep, F.col("age") - 1)).alias(f"{prefix}_{name}") for name, keep in MEMORIES.items()]
 
-    pairs = materialize(
-        unpack_baskets(baskets)
-        .groupBy("user_id", "product_id")
-        .agg(
+    def pair_totals(purchases: DataFrame) -> DataFrame:
+        return purchases.groupBy("user_id", "product_id").agg(
             F.count("*").alias("bought"),
             F.min("age").alias("newest"),
             F.max("age").alias("oldest"),
             *remembered("bought"),
         )
-    )
+
+    purchases = materialize(unpack_baskets(baskets).select("user_id", "age", "product_id"))
+    pairs = materialize(aggregate_within(purchases, "user_id", pair_totals))
     volume = [F.count("*"), F.sum("bought")]
     products = pairs.groupBy("product_id").agg(*volume).toDF("product_id", "buyers", "product_purchases")
     users = (
         orders.groupBy("user_id")
         .agg(F.count("*").alias("orders"), *remembered("orders"))
         .join(pairs.groupBy("user_id").agg(*volume).toDF("user_id", "variety", "user_purchases"), "user_id")
-        .join(targets, "user_id")
+        .join(task.with_target_basket(sales, targets), "user_id")
     )
     users, products = side_by_side(pairs.sparkSession, (partial(materialize, rows) for rows in (users, products)))
-    candidates = attach(attach(pairs, users, "user_id"), products, "product_id")
-    return task.with_label(sales, candidates).withColumn("role", task.basket_role())
+    # Labels come with the users, so that the candidates are not shuffled again once they are wide.
+    candidates = attach(attach(pairs, users, "user_id"), broadcast_if_few(products, products.count()), "product_id")
+    return task.with_label(candidates).withColumn("role", task.basket_role())
 
 
 def reorder_features() -> dict[str, Column]:

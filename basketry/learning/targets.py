@@ -44,12 +44,16 @@ def aged_orders(sales: Sales, targets: DataFrame, *columns: str) -> DataFrame:
     return attach(orders, latest, "user_id").withColumn("age", F.col("latest") - F.col("order_number") + 1)
 
 
-def with_label(sales: Sales, candidates: DataFrame) -> DataFrame:
-    """Add `label`: whether the target order holds the product, or null if its lines are withheld."""
-    key = ["target_order_id", "product_id"]
-    held = sales.read("raw_order_products_train").select("order_id", "product_id", F.lit(1).cast("bigint"))
-    labelled = candidates.join(held.distinct().toDF(*key, "label"), key, "left")
-    return labelled.withColumn("label", F.when(F.col("eval_set") == "train", or_zero("label")))
+def with_target_basket(sales: Sales, targets: DataFrame) -> DataFrame:
+    """Add the `actual` products of each row's target order, by the train lines; null if it has none."""
+    actual = sales.read("raw_order_products_train").groupBy("order_id").agg(F.collect_set("product_id"))
+    return targets.join(actual.toDF("target_order_id", "actual"), "target_order_id", "left")
+
+
+def with_label(candidates: DataFrame) -> DataFrame:
+    """Turn `actual` into `label`: whether the target order holds the product, or null if its lines are withheld."""
+    is_held = F.array_contains("actual", F.col("product_id")).cast("bigint")
+    return candidates.withColumn("label", F.when(F.col("eval_set") == "train", or_zero(is_held))).drop("actual")
 
 
 def fit_or_holdout() -> Column:
@@ -63,12 +67,11 @@ def basket_role() -> Column:
 
 def score_baskets(sales: Sales, forecasts: DataFrame) -> DataFrame:
     """Compare the `product_ids` forecast for each train target, null for none, with what it held."""
-    actual = sales.read("raw_order_products_train").groupBy("order_id").agg(F.collect_set("product_id"))
     n_predicted, n_actual, hits = (
         or_zero(F.array_size(products)).cast("bigint")
         for products in ("product_ids", "actual", F.array_intersect("product_ids", "actual"))
     )
-    return forecasts.join(actual.toDF("target_order_id", "actual"), "target_order_id", "left").select(
+    return with_target_basket(sales, forecasts).select(
         *(name for name in forecasts.columns if name != "product_ids"),
         n_predicted.alias("n_predicted"),
         n_actual.alias("n_actual"),
@@ -96,7 +99,7 @@ def reorder_labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     history = stack(attach(*piece, "order_id") for piece in pieces)
     grain = (*marts.USER_PRODUCT, "target_order_id", "eval_set")
     features = marts.features_from_totals(marts.feature_totals(history, grain), grain).drop("user_product_key")
-    return with_label(sales, features).select(*features.columns, "label")
+    return with_label(with_target_basket(sales, features)).select(*features.columns, "label")
 
 
 def repeat_basket_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

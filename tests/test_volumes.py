@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from basketry.definitions import sql_definition
+from basketry.learning import reorders, targets
 from basketry.models import jobs, marts
+from basketry.models.sales import Sales
 from basketry.operators import checks, grouping, joins
 from basketry.plans import stored
 from basketry.plans.quarantine import sift_tables
@@ -110,3 +112,12 @@ def test_features_are_built_in_bounded_tasks_despite_a_hot_user(spark, history_d
         features = rows_of(marts.user_product_features(fact, is_stored=True))
     assert work.most_rows_received < N_LINES / 8
     assert features == rows_of(marts.features_from_totals(marts.feature_totals(fact)))
+
+
+def test_reorder_candidates_are_not_shuffled_for_their_labels(spark, history_dir):
+    sales, columns = Sales(spark, history_dir), ["user_id", "product_id", "label"]
+    with measured(spark) as work:
+        candidates = reorders.candidate_histories(sales, targets.target_orders(sales)).toArrow()
+    assert work.rows_shuffled < 3 * len(candidates)
+    expected = run_sql(history_dir, sql_definition(targets.reorder_labeled_features))
+    assert_same_table(candidates.select(columns), expected.select(columns))
