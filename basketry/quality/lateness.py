@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.models.arrivals import FIRST_RUN, Arrivals
 from basketry.operators.frames import local_frame, stack, stack_tagged
-from basketry.operators.joins import broadcast_if_few, split_hot_keys
+from basketry.operators.joins import KeyFilter, broadcast_if_few, split_hot_keys
 from basketry.sources.dataset import Dataset
 from basketry.sources.scratch import materialize
 from basketry.streaming.jobs import ALLOWED_LATENESS
@@ -67,9 +67,16 @@ def stale_feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     arrivals = Arrivals(Dataset(spark, data_dir))
     pieces = split_hot_keys(arrivals.lines, arrivals.orders, "order_id")
-    missed = missed_orders(arrivals).select("run_no", "order_id", F.lit(True).alias("missed"))
+    fact = stack(lines.withColumnRenamed("run_no", "line_run").join(orders, "order_id") for lines, orders in pieces)
+    missed = materialize(missed_orders(arrivals).select("run_no", "order_id", F.lit(True).alias("missed")))
+    # Only a pair with a missed row is stale, so the others are not counted.
+    late = KeyFilter(missed, "order_id")
+    bought = late.narrow(arrivals.lines).selectExpr("order_id", "product_id", "run_no AS line_run").distinct()
+    buyers = late.narrow(arrivals.orders).select("order_id", "user_id", "run_no").distinct()
+    paired = bought.join(buyers, "order_id").withColumn("run_no", F.greatest("line_run", "run_no"))
     return (
-        stack(lines.withColumnRenamed("run_no", "line_run").join(orders, "order_id") for lines, orders in pieces)
+        KeyFilter(paired.join(missed, ["run_no", "order_id"]), "user_id", "product_id")
+        .narrow(fact)
         .groupBy(F.greatest("line_run", "run_no").alias("run_no"), "order_id", "user_id", "product_id")
         .count()
         .join(missed, ["run_no", "order_id"], "left")

@@ -12,6 +12,7 @@ from basketry.models.sales import Sales
 from basketry.operators import checks, grouping, joins
 from basketry.plans import stored
 from basketry.plans.quarantine import sift_tables
+from basketry.quality.lateness import stale_feature_audit
 from basketry.sources.dataset import Dataset
 from tests.samples import CLEAN, START
 from tests.support import assert_same_table, rows_of, run_sql, write_tables
@@ -121,3 +122,7 @@ def test_reorder_candidates_are_not_shuffled_for_their_labels(spark, history_dir
     assert work.rows_shuffled < 3 * len(candidates)
     expected = run_sql(history_dir, sql_definition(targets.reorder_labeled_features))
     assert_same_table(candidates.select(columns), expected.select(columns))
+
+
+def test_only_the_pairs_of_missed_orders_are_counted_for_staleness(spark, history_dir):
+    assert work_of(spark, stale_feature_audit, history_dir).rows_shuffled < 1.5 * N_LINES
