@@ -11,6 +11,8 @@ from basketry.functions.numbers import or_zero
 from basketry.models.sales import Sales
 from basketry.models.staging import LINE_TABLES
 from basketry.operators.frames import local_frame, repeat_rows, stack, stack_padded
+from basketry.operators.grouping import aggregate_within
+from basketry.operators.joins import KeyFilter
 from basketry.sources.dataset import Dataset
 from basketry.sources.scratch import materialize
 
@@ -102,6 +104,18 @@ def basket_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.select("order_id", _broken_rules(rules), n_lines)
 
 
+def _misflagged_pairs(lines: DataFrame) -> DataFrame:
+    """The users and products with a line that is not flagged 0 in their first order, or not 1 in any other."""
+    number, flag = F.col("order_number"), F.col("reordered")
+    has_no_place = number.isNull() | F.col("user_id").isNull() | F.col("product_id").isNull()
+    is_faulty = (
+        (F.min(F.when(flag != 0, number)) == F.min(number))
+        | (F.max(F.when(flag != 1, number)) > F.min(number))
+        | F.bool_or(has_no_place & (flag != 1))
+    )
+    return lines.groupBy("user_id", "product_id").agg(is_faulty.alias("is_faulty")).where("is_faulty")
+
+
 def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the reorder flag from the history, and list the lines on which the source disagrees.
 
@@ -110,7 +124,9 @@ def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sales = Sales(spark, data_dir)
     reported = ["order_id", "product_id", "source_eval_set", "user_id", "order_number", "reordered"]
-    lines = materialize(sales.with_order(sales.lines, "user_id", "order_number").groupBy(*reported).count())
+    history = materialize(sales.with_order(sales.lines, "user_id", "order_number").select(*reported))
+    faulty = KeyFilter(aggregate_within(history, "user_id", _misflagged_pairs), "user_id", "product_id")
+    lines = materialize(faulty.narrow(history).groupBy(*reported).count())
     first_purchases = lines.groupBy("user_id", "product_id").agg(
         F.min("order_number").alias("order_number"), F.lit(True).alias("is_first")
     )

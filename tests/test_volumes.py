@@ -12,6 +12,7 @@ from basketry.models.sales import Sales
 from basketry.operators import checks, grouping, joins
 from basketry.plans import stored
 from basketry.plans.quarantine import sift_tables
+from basketry.quality.audits import reorder_flag_audit
 from basketry.quality.lateness import stale_feature_audit
 from basketry.sources.dataset import Dataset
 from tests.samples import CLEAN, START
@@ -126,3 +127,7 @@ def test_reorder_candidates_are_not_shuffled_for_their_labels(spark, history_dir
 
 def test_only_the_pairs_of_missed_orders_are_counted_for_staleness(spark, history_dir):
     assert work_of(spark, stale_feature_audit, history_dir).rows_shuffled < 1.5 * N_LINES
+
+
+def test_the_flag_audit_shuffles_a_sound_line_twice(spark, history_dir):
+    assert work_of(spark, reorder_flag_audit, history_dir).rows_shuffled < 2.5 * N_LINES
