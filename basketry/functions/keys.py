@@ -1,13 +1,17 @@
 """Hash keys for tables whose grain spans several columns."""
 
+from hashlib import md5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketry.functions.labels import is_clock_hour
+from basketry.functions.labels import HOURS, WEEKDAYS, is_clock_hour
 
 # Stands in for a null part, so that (1, null) and (null, 1) get different keys.
 NULL_PART = "<null>"
 
+WEEK_KEYS = [md5(f"{day}-{hour}".encode(), usedforsecurity=False).hexdigest() for day in WEEKDAYS for hour in HOURS]
+
 
 def surrogate_key(*parts: Column) -> Column:
     """Lower-case MD5 hex of the parts as text, joined by '-'."""
@@ -15,5 +19,10 @@ def surrogate_key(*parts: Column) -> Column:
 
 
 def date_key(weekday: Column, hour: Column) -> Column:
-    """The key of a slot in the time-of-week dimension; null for an hour that has no slot."""
-    return F.when(weekday.isNotNull() & is_clock_hour(hour), surrogate_key(weekday, hour))
+    """The key of a slot in the time-of-week dimension; null for an hour that has no slot.
+
+    The keys of a regular week are looked up, which is cheap enough to do for every line.
+    """
+    known = F.get(F.split(F.lit(",".join(WEEK_KEYS)), ","), (weekday * len(HOURS) + hour).cast("int"))
+    key = F.when(weekday.between(WEEKDAYS[0], WEEKDAYS[-1]), known).otherwise(surrogate_key(weekday, hour))
+    return F.when(weekday.isNotNull() & is_clock_hour(hour), key)

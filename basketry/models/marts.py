@@ -104,24 +104,23 @@ def user_dimension(orders: DataFrame) -> DataFrame:
     return users_from_totals(user_totals(orders))
 
 
-def _slotted(orders: DataFrame) -> DataFrame:
-    """The date key is hashed once per order by the rule of the date dimension, which saves a second join."""
-    return orders.withColumn("date_key", date_key(F.col("order_dow"), F.col("order_hour_of_day")))
-
-
 def _keyed(pairs: DataFrame) -> DataFrame:
-    key = surrogate_key(F.col("order_id"), F.col("product_id"))
-    return pairs.withColumn("order_product_key", key).select(*FACT_COLUMNS)
+    """Both keys are added after the join, which then shuffles no hash. The date key needs no join of its own."""
+    keys = {
+        "order_product_key": surrogate_key(F.col("order_id"), F.col("product_id")),
+        "date_key": date_key(F.col("order_dow"), F.col("order_hour_of_day")),
+    }
+    return pairs.withColumns(keys).select(*FACT_COLUMNS)
 
 
 def order_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each line with each row of its order. Lines without an order and orders without lines drop out."""
-    return _keyed(lines.join(_slotted(orders), "order_id"))
+    return _keyed(lines.join(orders, "order_id"))
 
 
 def balanced_fact(lines: DataFrame, orders: DataFrame, where: Column | None = None) -> DataFrame:
     """The fact of tables at rest, or of the pairs `where` a condition holds. Hot orders stay spread over tasks."""
-    pairs = stack(some.join(_slotted(their), "order_id") for some, their in split_hot_keys(lines, orders, "order_id"))
+    pairs = stack(some.join(their, "order_id") for some, their in split_hot_keys(lines, orders, "order_id"))
     return _keyed(pairs if where is None else pairs.where(where))
 
 
@@ -135,7 +134,7 @@ def clustered_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     Each file of ordinary orders holds one range of ids, so that later merges and scans can leave most files alone.
     """
-    return _keyed(join_in_ranges(lines, _slotted(orders), "order_id"))
+    return _keyed(join_in_ranges(lines, orders, "order_id"))
 
 
 def feature_totals(fact: DataFrame, grain: tuple[str, ...] = USER_PRODUCT) -> DataFrame:

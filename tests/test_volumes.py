@@ -9,6 +9,7 @@ from basketry.definitions import sql_definition
 from basketry.learning import reorders, targets
 from basketry.models import jobs, marts
 from basketry.models.sales import Sales
+from basketry.models.staging import stage_lines, stage_orders
 from basketry.operators import checks, grouping, joins
 from basketry.plans import stored
 from basketry.plans.quarantine import sift_tables
@@ -131,3 +132,13 @@ def test_only_the_pairs_of_missed_orders_are_counted_for_staleness(spark, histor
 
 def test_the_flag_audit_shuffles_a_sound_line_twice(spark, history_dir):
     assert work_of(spark, reorder_flag_audit, history_dir).rows_shuffled < 2.5 * N_LINES
+
+
+def test_the_date_key_adds_nothing_to_the_shuffle_of_the_fact(spark, history_dir):
+    read = Dataset(spark, history_dir).read
+    fact = marts.clustered_fact(stage_lines(read), stage_orders(read))
+    with measured(spark) as keyed:
+        assert_same_table(fact.toArrow(), run_sql(history_dir, sql_definition(jobs.fact_orders)))
+    with measured(spark) as bare:
+        fact.drop("date_key").toArrow()
+    assert keyed.bytes_shuffled == bare.bytes_shuffled
