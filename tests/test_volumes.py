@@ -8,6 +8,7 @@ import pytest
 from basketry.definitions import sql_definition
 from basketry.learning import reorders, targets
 from basketry.models import jobs, marts
+from basketry.models.live_marts import LiveFeatures
 from basketry.models.sales import Sales
 from basketry.models.staging import stage_lines, stage_orders
 from basketry.operators import checks, grouping, joins
@@ -142,3 +143,11 @@ def test_the_date_key_adds_nothing_to_the_shuffle_of_the_fact(spark, history_dir
     with measured(spark) as bare:
         fact.drop("date_key").toArrow()
     assert keyed.bytes_shuffled == bare.bytes_shuffled
+
+
+def test_a_large_batch_reaches_the_live_features_in_bounded_tasks(spark, history_dir, warehouse):
+    fact, features = jobs.fact_orders(spark, history_dir), LiveFeatures(warehouse)
+    with measured(spark) as work:
+        features.add(fact, 0)
+    assert work.most_rows_received < N_LINES / 8
+    assert_same_table(features.read().toArrow(), run_sql(history_dir, sql_definition(jobs.fct_user_product_features)))
