@@ -4,6 +4,7 @@ Each report covers the declared checks of one kind that source data can break di
 checked as stored. Elsewhere the marts that a report needs are evaluated from the raw tables.
 """
 
+from collections import ChainMap
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from basketry.operators.checks import (
 )
 from basketry.operators.frames import stack
 from basketry.sources.dataset import Dataset
+from basketry.sources.scratch import materialize
 
 
 def _violations(
@@ -32,7 +34,11 @@ def _violations(
     models = NamedTables.of(Dataset(spark, data_dir))
     for check in ALL_CHECKS:
         if check.name == kind.name and check.column in columns.get(check.model, ()):
-            yield check, check.violations(models)
+            rows = models[check.model]
+            if kind is Unique and check.model == FACT and FACT not in models.stored_marts:
+                # The search for repeats reads the keys several times, which must not repeat the join.
+                rows = materialize(rows.select(check.column))
+            yield check, check.violations(ChainMap({check.model: rows}, models))
 
 
 def _labels(check: Check) -> tuple[Column, Column]:

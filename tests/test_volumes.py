@@ -16,6 +16,7 @@ from basketry.plans import stored
 from basketry.plans.quarantine import sift_tables
 from basketry.quality.audits import reorder_flag_audit
 from basketry.quality.lateness import stale_feature_audit
+from basketry.quality.violations import check_unique
 from basketry.sources.dataset import Dataset
 from tests.samples import CLEAN, START
 from tests.support import assert_same_table, rows_of, run_sql, write_tables
@@ -151,3 +152,8 @@ def test_a_large_batch_reaches_the_live_features_in_bounded_tasks(spark, history
         features.add(fact, 0)
     assert work.most_rows_received < N_LINES / 8
     assert_same_table(features.read().toArrow(), run_sql(history_dir, sql_definition(jobs.fct_user_product_features)))
+
+
+def test_repeated_fact_keys_cost_one_join_and_no_shuffle_of_all_keys(spark, history_dir):
+    work = work_of(spark, check_unique, history_dir)
+    assert work.rows_shuffled < 2.5 * N_LINES and work.bytes_shuffled < 32 * N_LINES
