@@ -4,6 +4,7 @@ Each `*_job` takes streams from any source. Each `stream_*` function replays the
 through one of them, into the warehouse at `warehouse_dir` or a scratch one, and returns what the job has stored.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -79,6 +80,16 @@ def _lasting_salts(table: Table, wanted: int | None) -> int:
     return int(files.first_line(table.spark, note))
 
 
+def salts_for(backlog: DataFrame) -> int | None:
+    """The fewest salts with which no order of a backlog gives a task over half a core's share of the lines.
+
+    Each further salt would keep all orders in the state once more. An empty backlog tells nothing, and gives None.
+    """
+    most, total = backlog.groupBy("order_id").count().agg(F.max("count"), F.sum("count")).first()
+    cores = backlog.sparkSession.sparkContext.defaultParallelism
+    return min(math.ceil(2 * cores * most / total), cores, MAX_MATCH_SALTS) if total else None
+
+
 def _unsettled(lines: DataFrame, settled: DataFrame) -> DataFrame:
     """The stored lines that have no outcome among the settled ones."""
     outcomes = settled.select(*MATCH_KEY, F.lit(True).alias("is_settled")).distinct()
@@ -212,11 +223,13 @@ def stream_line_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def stream_order_line_match(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give each delivered line its buyer, from the order rows sent within an hour of it.
 
-    A line appears once per matching order row, or once with a null order if there is none.
+    A line appears once per matching order row, or once with a null order if there is none. The deliveries of the
+    first call decide over how many salts an order is spread.
     """
     dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     replay = DeliveryReplay(dataset, warehouse.inbox("match"))
-    job = match_job(replay.stream("delivered_lines"), replay.stream("delivered_orders"), warehouse)
+    salts = salts_for(dataset.read("delivered_lines"))
+    job = match_job(replay.stream("delivered_lines"), replay.stream("delivered_orders"), warehouse, salts)
     return replay.feed(job)
 
 

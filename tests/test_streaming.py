@@ -174,3 +174,12 @@ def test_a_bad_csv_record_is_quarantined_whole_and_none_of_it_lands(tmp_path, wa
     job.catch_up()
     assert rows_of(job.read()) == [("day 1", 1, 2, 3, 0, "prior")]
     assert [body for (body,) in rows_of(warehouse.read("quarantined_lines").select("body"))] == bad_records
+
+
+def test_orders_are_kept_once_unless_the_backlog_has_a_hot_one(spark, tmp_path, warehouse):
+    even = {"delivered_lines": [(order, 100, 1, 0, "prior", 1, START) for order in range(1000)]}
+    dataset = Dataset(spark, write_tables(tmp_path / "data", even))
+    assert lines.stream_order_line_match(spark, dataset.folder, warehouse.folder).count() == 1000
+    assert (tmp_path / "warehouse" / "settled_lines" / "salts.txt").read_text().strip() == "1"
+    hot = dataset.read("delivered_lines").withColumn("order_id", F.lit(7))
+    assert lines.salts_for(hot) == min(spark.sparkContext.defaultParallelism, lines.MAX_MATCH_SALTS)
