@@ -5,16 +5,17 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.rows import limit_batches
-from basketry.llm.words import PerText, bounds_of, chunks
+from basketry.llm.words import PerText, bounds_of, chunks, ranges
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How these vocabularies split a text before they merge bytes.
@@ -22,13 +23,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The tokenizer's pattern matcher overflows its stack on a million blanks, so runs are cut after this many.
 LONGEST_BLANK = 100_000
-COUNTING_BYTES = 4 << 20
-REMEMBERED_WORDS = 200_000
+ENCODING_BYTES = 4 << 20
 
 
-def load_encoding(rank_lines: bytes) -> tiktoken.Encoding:
+@lru_cache(1)
+def load_encoding(rank_lines: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """A rank file's encoding, and the length of each of its tokens in bytes."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+    token_bytes[list(ranks.values())] = list(map(len, ranks))
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), token_bytes
 
 
 def _token_ids(encoding: tiktoken.Encoding, data: bytes) -> list[int]:
@@ -39,6 +43,10 @@ def _token_ids(encoding: tiktoken.Encoding, data: bytes) -> list[int]:
     return [token for start, end in pairwise([0, *cuts, None]) for token in encoding.encode_ordinary(text[start:end])]
 
 
+def _is_cut(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return (before >= ord("!")) & (before <= ord("~")) & ((after == ord(" ")) | (after == ord("\n")))
+
+
 def _spaced_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Cut texts wherever white space follows a visible ASCII character, which no token spans.
 
@@ -47,14 +55,43 @@ def _spaced_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     joined, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
     data = np.frombuffer(joined, np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
-    before, after = data[:-1], data[1:]
-    is_cut[1:-1] = (before >= ord("!")) & (before <= ord("~")) & ((after == ord(" ")) | (after == ord("\n")))
+    is_cut[1:-1] = _is_cut(data[:-1], data[1:])
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
     return pieces, np.searchsorted(cuts, text_bounds)
 
 
+def _encode_words(rank_lines: bytes, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The token ids of all words, and for each word where its ids start and how many they are.
+
+    Words that would be cut apart again in any order are encoded as one text, which spares a call for each.
+    """
+    encoding, token_bytes = load_encoding(rank_lines)
+    lengths = pc.binary_length(words).to_numpy()
+    data, bounds = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8), bounds_of(lengths)
+    joins = _is_cut(data[bounds[1:] - 1], data[bounds[:-1]])
+    together = np.array(_token_ids(encoding, data[np.repeat(joins, lengths)].tobytes()), np.int32)
+    apart = [_token_ids(encoding, word) for word in words.filter(pa.array(~joins)).to_pylist()]
+
+    token_bounds = np.searchsorted(bounds_of(token_bytes[together]), bounds_of(lengths[joins]))
+    starts, counts = np.empty((2, len(words)), np.int64)
+    for chosen, places in ((joins, token_bounds), (~joins, len(together) + bounds_of(list(map(len, apart))))):
+        starts[chosen], counts[chosen] = places[:-1], np.diff(places)
+    return np.append(together, np.fromiter(chain.from_iterable(apart), np.int32)), starts, counts
+
+
+def encode_texts(rank_lines: bytes, texts: Sequence[bytes]) -> PerText:
+    """Each text's token ids, with its end-of-text token. Words recur, so each distinct one is encoded once."""
+    words, word_bounds = _spaced_words([text.decode(errors="replace").encode() for text in texts])
+    coded = words.dictionary_encode()
+    ids, starts, counts = _encode_words(rank_lines, coded.dictionary)
+    places = coded.indices.to_numpy()
+    bounds, end_of_text = bounds_of(counts[places])[word_bounds], load_encoding(rank_lines)[0].n_vocab
+    ended = np.insert(ids[ranges(starts[places], counts[places])], bounds[1:], end_of_text)
+    return PerText(ended, bounds + np.arange(len(bounds)))
+
+
 class Tokenizer:
     """A rank file, by default the one in the folder TOKENIZER_DIR. It is read where the job starts, and broadcast.
 
@@ -69,25 +106,14 @@ class Tokenizer:
             self.rank_lines = spark.sparkContext.broadcast(file.read())
 
     def count(self, text: Column) -> Column:
-        """The exact number of tokens. Words recur, so a task encodes each distinct one about once."""
+        """The exact number of tokens."""
         rank_lines = self.rank_lines
 
         @F.arrow_udf("bigint")
         def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = load_encoding(rank_lines.value)
-
-            @lru_cache(REMEMBERED_WORDS)
-            def n_tokens(word: bytes) -> int:
-                return len(_token_ids(encoding, word))
-
-            def count_chunk(texts: Sequence[bytes]) -> np.ndarray:
-                words, bounds = _spaced_words(texts)
-                coded = words.dictionary_encode()
-                sizes = np.fromiter(map(n_tokens, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
-                return PerText(sizes[coded.indices.to_numpy()], bounds).reduce(np.add) + 1
-
             for batch in batches:
-                yield pa.array(np.concatenate([count_chunk(texts) for texts in chunks(batch, COUNTING_BYTES)]))
+                counts = [encode_texts(rank_lines.value, texts).counts for texts in chunks(batch, ENCODING_BYTES)]
+                yield pa.array(np.concatenate(counts))
 
         return count_tokens(text)
 
@@ -96,13 +122,9 @@ class Tokenizer:
         rank_lines = self.rank_lines
 
         @F.arrow_udf("array<int>")
-        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = load_encoding(rank_lines.value)
-
-            def ids(text: bytes) -> np.ndarray:
-                return np.array([*_token_ids(encoding, text), encoding.n_vocab], np.int32)
-
+        def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                yield pa.array([ids(text) for texts in chunks(batch) for text in texts], pa.list_(pa.int32()))
+                encoded = (encode_texts(rank_lines.value, texts) for texts in chunks(batch, ENCODING_BYTES))
+                yield pa.concat_arrays([pa.ListArray.from_arrays(ids.bounds, ids.values) for ids in encoded])
 
-        return encode_texts(text)
+        return token_ids(text)

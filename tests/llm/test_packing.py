@@ -5,11 +5,12 @@ from collections import defaultdict
 
 import pytest
 import tokenizers
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from basketry.llm import tokens
 from basketry.llm.packing import Bins, pack_documents, packed_sequences
 from basketry.llm.queries import packing_plan, read_table
 from basketry.llm.tokens import Tokenizer
@@ -138,3 +139,22 @@ def test_no_task_fills_in_all_copies_of_one_row(spark, tokenizer, encode, config
         sequences = packed_sequences(docs, plan, tokenizer, pieces_per_task=50).collect()
     assert [row.token_ids for row in sequences] == [encode("the same")] * 2000
     assert work.most_rows_received < 1000
+
+
+# Made up for the test, and the last two fragments are deliberately not UTF-8.
+FRAGMENTS = [b" ", b"\n", b"\t", b"the", b"'s", b"7", b".", *map(str.encode, "\u00e9\u00a0"), b"\xff", b"\xe2\x82"]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map(b"".join), max_size=6))
+def test_encoding_by_words_gives_the_ids_of_whole_texts(tokenizer, encode, texts):
+    ids = tokens.encode_texts(tokenizer.rank_lines.value, texts)
+    expected = [encode(text.decode(errors="replace")) for text in texts]
+    assert ids.counts.tolist() == list(map(len, expected)) and ids.values.tolist() == sum(expected, [])
+
+
+def test_a_word_that_recurs_is_encoded_once(tokenizer, monkeypatch):
+    seen, token_ids = [], tokens._token_ids
+    monkeypatch.setattr(tokens, "_token_ids", lambda encoding, data: seen.append(data) or token_ids(encoding, data))
+    tokens.encode_texts(tokenizer.rank_lines.value, [b"Fresh" + b" figs and pears" * 100] * 10)
+    assert seen == [b" figs and pears", b"Fresh"]
