@@ -11,7 +11,8 @@ from basketry.functions.numbers import or_zero
 from basketry.models import marts
 from basketry.models.sales import ORDER_SEQUENCE, Sales
 from basketry.operators.frames import greatest_per_key, stack
-from basketry.operators.joins import attach, split_hot_keys
+from basketry.operators.grouping import aggregate_within
+from basketry.operators.joins import attach, bundled_pieces, join_pieces, split_hot_keys
 from basketry.sources.scratch import materialize
 
 # One user in this many is held out of fitting, to measure the models on.
@@ -32,16 +33,28 @@ def target_orders(sales: Sales) -> DataFrame:
 
 def earlier_orders(sales: Sales, targets: DataFrame, *columns: str) -> DataFrame:
     """The orders before each target, with the named columns and those of the target."""
-    orders = attach(sales.orders("user_id", "order_number", *columns), targets, "user_id")
+    copies = sales.read("raw_orders").select("user_id", "order_id", "order_number", *columns)
+    orders = aggregate_within(copies, ["user_id", "order_id"], lambda rows, order: rows.dropDuplicates(order), targets)
     return orders.where(F.col("order_number") < F.col("target_number"))
 
 
 def aged_orders(sales: Sales, targets: DataFrame, *columns: str) -> DataFrame:
     """The orders before each target, with their `age` in order numbers: 1 for the latest of them."""
     orders = earlier_orders(sales, targets, *columns)
-    orders = materialize(orders.select("order_id", "user_id", "order_number", *columns))
+    orders = materialize(orders.select("user_id", "order_id", "order_number", *columns))
     latest = orders.groupBy("user_id").agg(F.max("order_number").alias("latest"))
-    return attach(orders, latest, "user_id").withColumn("age", F.col("latest") - F.col("order_number") + 1)
+    dated = aggregate_within(orders, ["user_id"], lambda rows, _: rows, latest)
+    return dated.withColumn("age", F.col("latest") - F.col("order_number") + 1)
+
+
+def with_prior_basket(sales: Sales, orders: DataFrame) -> DataFrame:
+    """Add the distinct `products` of the prior lines to one stored row per order. Orders without lines are left out."""
+
+    def baskets(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*lines.drop("product_id").columns).agg(F.collect_set("product_id").alias("products"))
+
+    pieces = bundled_pieces(sales.read("raw_order_products_prior").select("order_id", "product_id"), orders, "order_id")
+    return join_pieces([(baskets(lines), their) for lines, their in pieces], "order_id")
 
 
 def with_target_basket(sales: Sales, targets: DataFrame) -> DataFrame:
@@ -82,7 +95,7 @@ def score_baskets(sales: Sales, forecasts: DataFrame) -> DataFrame:
 
 def last_baskets(sales: Sales, targets: DataFrame) -> DataFrame:
     """Each target with the `product_ids` of the last basket in its user's history; null without one."""
-    history = sales.with_basket(earlier_orders(sales, targets), lines=sales.read("raw_order_products_prior"))
+    history = with_prior_basket(sales, materialize(earlier_orders(sales, targets).select("user_id", *ORDER_SEQUENCE)))
     last = greatest_per_key(history, ["user_id"], ORDER_SEQUENCE).selectExpr("user_id", "products AS product_ids")
     return targets.select("user_id", "target_order_id").join(last, "user_id", "left")
 

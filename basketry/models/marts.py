@@ -3,6 +3,8 @@
 Nothing is deduplicated here: repeated source rows carry through, so that the data checks see them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,7 +139,7 @@ def clustered_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return _keyed(join_in_ranges(lines, orders, "order_id"))
 
 
-def feature_totals(fact: DataFrame, grain: tuple[str, ...] = USER_PRODUCT) -> DataFrame:
+def feature_totals(fact: DataFrame, grain: Sequence[str] = USER_PRODUCT) -> DataFrame:
     """The exact counts, sums and extremes behind the features. Unlike the rounded means, they add up."""
     return fact.groupBy(*grain).agg(
         F.count("*").alias("times_purchased"),
@@ -151,7 +153,7 @@ def feature_totals(fact: DataFrame, grain: tuple[str, ...] = USER_PRODUCT) -> Da
 def balanced_feature_totals(fact: DataFrame, is_stored: bool = False) -> DataFrame:
     """The totals per user and product, in tasks of bounded size. A fact that is not stored is evaluated once."""
     lines = fact.select("user_id", "order_number", "product_id", "add_to_cart_order", "reordered")
-    return aggregate_within(lines if is_stored else materialize(lines), "user_id", feature_totals)
+    return aggregate_within(lines if is_stored else materialize(lines), USER_PRODUCT, feature_totals)
 
 
 def combine_feature_totals(totals: DataFrame) -> DataFrame:

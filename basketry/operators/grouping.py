@@ -6,33 +6,48 @@ rows at rest.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.joins import KeyFilter, hot_values
+from basketry.operators.bundles import TASK, deal
+from basketry.operators.joins import KeyFilter, attach, hot_values
 
 TASK_ROWS = 1_000_000
 
 # Among a billion keys, about one in a thousand shares its fingerprint by chance.
 FINGERPRINT_BITS = 40
 
+# Reduces rows within the groups of the given columns, and keeps those columns.
+Aggregate = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def tasks_for(stored: DataFrame) -> int:
     return math.ceil(stored.count() / TASK_ROWS)
 
 
-def aggregate_within(stored: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply an aggregation that groups by `key`, and maybe by further columns.
+def aggregate_within(
+    stored: DataFrame, grain: Sequence[str], aggregate: Aggregate, per_key: DataFrame | None = None
+) -> DataFrame:
+    """Apply an aggregation by `grain`, whose first column is the key, and left-join the one row `per_key`, if given.
 
-    Ordinary rows are dealt out by that key as they are, and combined afterwards. Those of hot keys are combined first.
+    Ordinary rows are dealt out by that key in bundles, and combined afterwards. Those of hot keys are combined first.
     """
+    key = grain[0]
     if (n_tasks := tasks_for(stored)) <= 1:
-        return aggregate(stored)
+        groups = aggregate(stored, grain)
+        return groups if per_key is None else attach(groups, per_key, key, keep_unmatched=True)
+    n_tasks = max(n_tasks, stored.sparkSession.sparkContext.defaultParallelism)
+    task = F.pmod(F.hash(key), F.lit(n_tasks))
     is_hot = F.col(key).isNull() | F.col(key).isin(hot_values(stored, key))
-    dealt = stored.where(~is_hot).repartition(max(n_tasks, stored.sparkSession.sparkContext.defaultParallelism), key)
-    return aggregate(dealt).unionByName(aggregate(stored.where(is_hot)))
+    dealt = deal(stored.where(~is_hot).withColumn(TASK, task), n_tasks, stored.columns[0])
+    ordinary, hot = aggregate(dealt, [*grain, TASK]), aggregate(stored.where(is_hot), grain)
+    if per_key is not None:
+        partners = per_key.withColumn(TASK, task).repartitionById(n_tasks, TASK)
+        ordinary = ordinary.join(partners.hint("merge"), [key, TASK], "left")
+        hot = hot.join(F.broadcast(per_key.where(is_hot & F.col(key).isNotNull())), key, "left")
+    return ordinary.drop(TASK).unionByName(hot)
 
 
 def repeated_keys(keys: DataFrame) -> DataFrame:
@@ -41,11 +56,11 @@ def repeated_keys(keys: DataFrame) -> DataFrame:
     Of many keys, short fingerprints are shuffled first. Only keys whose fingerprint repeats are shuffled in full.
     """
 
-    def repeats(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_records")).where(F.col("n_records") > 1)
+    def repeats(rows: DataFrame, grain: Sequence[str] = keys.columns) -> DataFrame:
+        return rows.groupBy(*grain).agg(F.count("*").alias("n_records")).where(F.col("n_records") > 1)
 
     if tasks_for(keys) <= 1:
         return repeats(keys)
     marked = keys.withColumn("_fingerprint", F.shiftrightunsigned(F.xxhash64(*keys.columns), 64 - FINGERPRINT_BITS))
-    suspects = aggregate_within(marked.select("_fingerprint"), "_fingerprint", repeats)
+    suspects = aggregate_within(marked.select("_fingerprint"), ["_fingerprint"], repeats)
     return repeats(KeyFilter(suspects, "_fingerprint").narrow(marked).drop("_fingerprint"))

@@ -8,6 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from basketry.operators.bundles import TASK, deal
 from basketry.operators.frames import stack_padded, stack_tagged
 from basketry.sources.scratch import materialize, materialize_measured
 
@@ -20,6 +21,8 @@ MAX_HOT_KEYS = 1000
 
 # A range of keys is worth a task and a file of its own from this many keys of that sample.
 RANGE_HITS = 100
+# A range holds no more than about this many rows, which a task sorts in memory.
+RANGE_ROWS = 1_000_000
 
 # A key filter has at most this many 64-bit words, whatever the batch. It passes 1% of strangers at 20 million keys.
 FILTER_WORDS = 1 << 22
@@ -106,31 +109,55 @@ def batch_pieces(batch: DataFrame, history: DataFrame, key: str) -> JoinPieces:
     return [(batch, F.broadcast(partners))] if seen["n"] <= BROADCAST_ROWS else split_hot_keys(batch, partners, key)
 
 
-def join_in_ranges(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join on a numeric key in which each task gets one range of keys, and hot keys stay where they lie.
-
-    The sample that finds the hot keys also gives the ranges. Dealing the rows to them is the join's only shuffle.
-    """
+def _pieces_and_cuts(left: DataFrame, right: DataFrame, key: str) -> tuple[JoinPieces, list[float], bool]:
+    """From one sample: the pieces, the keys that part their ranges, and whether there are too many rows for one."""
     most, sample = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), Observation()
     fractions = F.expr(f"array({', '.join(f'{(place + 1) / most}D' for place in range(most))})")
     measures = F.count("*").alias("n"), F.percentile_approx(key, fractions, 10 * most).alias("quantiles")
-    ordinary, *hot = _pieces(left, right, key, _hits_per_side(left, right, key).observe(sample, *measures))
+    hits = _hits_per_side(left, right, key)
+    pieces = _pieces(left, right, key, hits.observe(sample, *measures, F.sum("count").alias("hits")))
     seen = sample.get
     step = math.ceil(most / max(1, seen["n"] // RANGE_HITS))
-    cuts = sorted(set(map(float, (seen["quantiles"] or [])[step - 1 : -1 : step])))
-    return reduce(DataFrame.union, (one.join(other, key) for one, other in hot), _join_between(cuts, *ordinary, key))
+    cuts = (seen["quantiles"] or [])[step - 1 : -1 : step]
+    needed = math.ceil((seen["hits"] or 0) * HOT_KEY_ROWS / HOT_KEY_HITS / RANGE_ROWS)
+    if needed > len(cuts) + 1:
+        cuts = hits.approxQuantile(key, [place / needed for place in range(1, needed)], 0.1 / needed)
+    return pieces, sorted(set(map(float, cuts))), needed > 1
 
 
-def _join_between(cuts: list[float], left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def _in_ranges(pieces: JoinPieces, key: str, cuts: list[float], bundled: bool) -> JoinPieces:
     if not cuts:
-        return left.join(right, key)
-    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="_range")
+        return pieces
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol=TASK)
 
     def dealt(rows: DataFrame) -> DataFrame:
-        numbered = ranges.transform(rows.dropna(subset=key)).withColumn("_range", F.col("_range").cast("int"))
-        return numbered.repartitionById(len(cuts) + 1, "_range")
+        numbered = ranges.transform(rows.dropna(subset=key)).withColumn(TASK, F.col(TASK).cast("int"))
+        return deal(numbered, len(cuts) + 1, key) if bundled else numbered.repartitionById(len(cuts) + 1, TASK)
+
+    (left, right), *hot = pieces
+    return [(dealt(left), dealt(right).hint("merge")), *hot]
+
+
+def bundled_pieces(left: DataFrame, right: DataFrame, key: str) -> JoinPieces:
+    """Like `split_hot_keys` on a numeric key, but many ordinary rows are dealt out in bundles, for `join_pieces`."""
+    pieces, cuts, is_large = _pieces_and_cuts(left, right, key)
+    return _in_ranges(pieces, key, cuts, bundled=True) if is_large else pieces
 
-    return dealt(left).join(dealt(right).hint("merge"), [key, "_range"]).drop("_range")
+
+def join_pieces(pieces: JoinPieces, key: str) -> DataFrame:
+    """Inner-join each piece, within its tasks if it is already dealt out."""
+    joined = (left.join(right, [key, TASK] if TASK in left.columns else key).drop(TASK) for left, right in pieces)
+    return reduce(DataFrame.union, joined)
+
+
+def join_in_ranges(left: DataFrame, right: DataFrame, key: str, bundled: bool = False) -> DataFrame:
+    """An inner join on a numeric key in which each task gets one range of keys, and hot keys stay where they lie.
+
+    The sample that finds the hot keys also gives the ranges. Dealing the rows to them is the join's only shuffle.
+    Many rows take far less room there if they are `bundled`, but later filters then stop short of the scans.
+    """
+    pieces, cuts, is_large = _pieces_and_cuts(left, right, key)
+    return join_pieces(_in_ranges(pieces, key, cuts, bundled and is_large), key)
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:

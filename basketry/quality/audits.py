@@ -1,7 +1,7 @@
 """Audits of rules that the source documents but the declared checks do not cover."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,7 +104,7 @@ def basket_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.select("order_id", _broken_rules(rules), n_lines)
 
 
-def _misflagged_pairs(lines: DataFrame) -> DataFrame:
+def _misflagged_pairs(lines: DataFrame, pair: Sequence[str]) -> DataFrame:
     """The users and products with a line that is not flagged 0 in their first order, or not 1 in any other."""
     number, flag = F.col("order_number"), F.col("reordered")
     has_no_place = number.isNull() | F.col("user_id").isNull() | F.col("product_id").isNull()
@@ -113,7 +113,7 @@ def _misflagged_pairs(lines: DataFrame) -> DataFrame:
         | (F.max(F.when(flag != 1, number)) > F.min(number))
         | F.bool_or(has_no_place & (flag != 1))
     )
-    return lines.groupBy("user_id", "product_id").agg(is_faulty.alias("is_faulty")).where("is_faulty")
+    return lines.groupBy(*pair).agg(is_faulty.alias("is_faulty")).where("is_faulty")
 
 
 def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,8 @@ def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = Sales(spark, data_dir)
     reported = ["order_id", "product_id", "source_eval_set", "user_id", "order_number", "reordered"]
     history = materialize(sales.with_order(sales.lines, "user_id", "order_number").select(*reported))
-    faulty = KeyFilter(aggregate_within(history, "user_id", _misflagged_pairs), "user_id", "product_id")
+    flags = history.select("user_id", "product_id", "order_number", "reordered")
+    faulty = KeyFilter(aggregate_within(flags, ["user_id", "product_id"], _misflagged_pairs), "user_id", "product_id")
     lines = materialize(faulty.narrow(history).groupBy(*reported).count())
     first_purchases = lines.groupBy("user_id", "product_id").agg(
         F.min("order_number").alias("order_number"), F.lit(True).alias("is_first")
