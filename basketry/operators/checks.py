@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.frames import local_frame, stack
-from basketry.operators.grouping import repeated_keys
+from basketry.operators.grouping import aggregate_within, repeated_keys, tasks_for
 from basketry.operators.joins import look_up
 from basketry.operators.steps import side_by_side
 from basketry.sources.scratch import materialize_measured
@@ -230,7 +230,7 @@ def run_checks(models: Models, checks: Sequence[Check]) -> CheckReport:
     """Count the failures of every check.
 
     The value checks of a model share a scan. Its null checks share another, which Parquet's statistics
-    mostly answer without reading rows. All checks on one key share a shuffle of pre-aggregated counts,
+    mostly answer without reading rows. All checks on one key share a shuffle, of counts or of bundled keys,
     which needs no join and is indifferent to hot keys. A key that is only checked for uniqueness is as
     large as its table, so its repeats are searched for separately, and kept for the list of offenders.
     """
@@ -289,9 +289,14 @@ def _key_failures(models: Models, owner: tuple, checks: Mapping[int, KeyCheck])
         models[model].select(*columns, F.lit(index)).toDF(*key, "holder")
         for index, (model, columns) in enumerate(holders)
     )
-    counted = occurrences.groupBy(*key).agg(
-        *(F.count_if(F.col("holder") == index).alias(f"rows_{index}") for index in range(len(holders)))
-    )
+
+    def count(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*grain).agg(
+            *(F.count_if(F.col("holder") == index).alias(f"rows_{index}") for index in range(len(holders)))
+        )
+
+    has_many_keys = tasks_for(models[owner[0]]) > 1
+    counted = aggregate_within(occurrences, key, count) if has_many_keys else count(occurrences, key)
     rows_in = {holder: F.col(f"rows_{index}") for index, holder in enumerate(holders)}
     failures = {
         number: check.failures(F.col(key[0]), rows_in[check.model, check.key_columns], rows_in[owner])

@@ -33,6 +33,7 @@ def aggregate_within(
     """Apply an aggregation by `grain`, whose first column is the key, and left-join the one row `per_key`, if given.
 
     Ordinary rows are dealt out by that key in bundles, and combined afterwards. Those of hot keys are combined first.
+    Bundles are sorted by the first of the stored columns.
     """
     key = grain[0]
     if (n_tasks := tasks_for(stored)) <= 1:
@@ -61,6 +62,9 @@ def repeated_keys(keys: DataFrame) -> DataFrame:
 
     if tasks_for(keys) <= 1:
         return repeats(keys)
-    marked = keys.withColumn("_fingerprint", F.shiftrightunsigned(F.xxhash64(*keys.columns), 64 - FINGERPRINT_BITS))
-    suspects = aggregate_within(marked.select("_fingerprint"), ["_fingerprint"], repeats)
-    return repeats(KeyFilter(suspects, "_fingerprint").narrow(marked).drop("_fingerprint"))
+    fingerprint = F.shiftrightunsigned(F.xxhash64(*keys.columns), 64 - FINGERPRINT_BITS)
+    # In a bundle that is sorted by the high bits, only the four low bytes take room.
+    parts = {"_high": F.shiftrightunsigned(fingerprint, 32), "_low": fingerprint.bitwiseAND(2**32 - 1)}
+    marked = keys.withColumns(parts)
+    suspects = aggregate_within(marked.select(*parts), ["_low", "_high"], repeats)
+    return repeats(KeyFilter(suspects, *parts).narrow(marked).drop(*parts))

@@ -40,8 +40,8 @@ def build_marts(
 
     def build_fact() -> None:
         due = orders_to_load(warehouse, full_refresh)
-        fact = marts.clustered_fact(staged["stg_order_products"].where(due), staged["stg_orders"].where(due))
-        build_fact_and_features(warehouse, fact, full_refresh)
+        lines, orders = staged["stg_order_products"].where(due), staged["stg_orders"].where(due)
+        build_fact_and_features(warehouse, marts.clustered_fact(lines, orders, bundled=True), full_refresh)
 
     side_by_side(warehouse.spark, [build_fact, *(partial(warehouse.store, *named) for named in dimensions.items())])
     return {name: warehouse.read(name) for name in (*dimensions, marts.FACT, marts.FEATURES)}

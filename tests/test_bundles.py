@@ -9,6 +9,7 @@ from basketry.definitions import sql_definition
 from basketry.learning import reorders, targets
 from basketry.models.sales import Sales
 from basketry.operators import bundles, grouping, joins
+from basketry.quality.suites import check_mart_suite
 from tests.samples import CLEAN, START
 from tests.support import assert_same_table, run_sql, write_tables
 from tests.work import measured
@@ -110,3 +111,7 @@ def test_bundled_histories_give_the_same_candidates_and_last_baskets(spark, odd_
     bundled = reorders.candidate_histories(sales, targets.target_orders(sales)).toArrow()
     assert_same_table(bundled.select(plain.column_names), plain)
     assert_same_table(baseline(spark, odd_dir).toArrow(), run_sql(odd_dir, sql_definition(baseline)))
+
+
+def test_the_mart_checks_take_few_bytes_a_line(spark, history_dir):
+    assert shuffled_per_line(spark, check_mart_suite, history_dir) < 35
