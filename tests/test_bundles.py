@@ -9,6 +9,8 @@ from basketry.definitions import sql_definition
 from basketry.learning import reorders, targets
 from basketry.models.sales import Sales
 from basketry.operators import bundles, grouping, joins
+from basketry.operators.loading import merge_by_key
+from basketry.plans import deliveries
 from basketry.quality.suites import check_mart_suite
 from tests.samples import CLEAN, START
 from tests.support import assert_same_table, run_sql, write_tables
@@ -115,3 +117,16 @@ def test_bundled_histories_give_the_same_candidates_and_last_baskets(spark, odd_
 
 def test_the_mart_checks_take_few_bytes_a_line(spark, history_dir):
     assert shuffled_per_line(spark, check_mart_suite, history_dir) < 35
+
+
+def test_a_merged_fact_takes_few_bytes_a_line(spark, history_dir):
+    assert shuffled_per_line(spark, deliveries.fact_merge_by_key, history_dir) < 8
+
+
+def test_a_merge_shuffles_only_the_keys_of_new_rows(spark, warehouse):
+    rows = spark.range(N_LINES).selectExpr("id", "md5(string(id)) AS value")
+    warehouse.store("rows", rows.where("id < 10"))
+    with measured(spark) as work:
+        merged = merge_by_key(warehouse.table("rows"), rows.where("id >= 6"), ["id"])
+    assert dict(merged.groupBy("merge_action").count().collect()) == {"kept": 6, "updated": 4, "inserted": N_LINES - 10}
+    assert work.bytes_shuffled / N_LINES < len(rows.first().value)
