@@ -68,9 +68,9 @@ def product_dimension(products: DataFrame, aisles: DataFrame, departments: DataF
     return named.select("product_id", "product_name", "aisle_id", "aisle", "department_id", "department")
 
 
-def user_totals(orders: DataFrame) -> DataFrame:
+def user_totals(orders: DataFrame, grain: Sequence[str] = ("user_id",)) -> DataFrame:
     """The unrounded figures behind the user dimension. Orders of every split count."""
-    return orders.groupBy("user_id").agg(
+    return orders.groupBy(*grain).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.min("order_number").alias("first_order_number"),
         F.max("order_number").alias("most_recent_order_number"),
@@ -103,7 +103,8 @@ def users_from_totals(totals: DataFrame) -> DataFrame:
 
 def user_dimension(orders: DataFrame) -> DataFrame:
     """One row per user: order count, history span, ordering cadence and segment."""
-    return users_from_totals(user_totals(orders))
+    history = orders.select("user_id", "order_id", "order_number", "days_since_prior_order")
+    return users_from_totals(aggregate_within(history, ["user_id"], user_totals))
 
 
 def _only(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:

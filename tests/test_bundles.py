@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from basketry.definitions import sql_definition
 from basketry.learning import reorders, targets
+from basketry.models import jobs
 from basketry.models.sales import Sales
 from basketry.operators import bundles, grouping, joins
 from basketry.operators.loading import merge_by_key
-from basketry.plans import deliveries
+from basketry.plans import build, deliveries
 from basketry.quality.suites import check_mart_suite
 from tests.samples import CLEAN, START
 from tests.support import assert_same_table, run_sql, write_tables
@@ -130,3 +131,8 @@ def test_a_merge_shuffles_only_the_keys_of_new_rows(spark, warehouse):
         merged = merge_by_key(warehouse.table("rows"), rows.where("id >= 6"), ["id"])
     assert dict(merged.groupBy("merge_action").count().collect()) == {"kept": 6, "updated": 4, "inserted": N_LINES - 10}
     assert work.bytes_shuffled / N_LINES < len(rows.first().value)
+
+
+def test_a_build_and_its_user_dimension_take_few_bytes_a_line(spark, history_dir):
+    assert shuffled_per_line(spark, jobs.dim_user, history_dir) < 1.5
+    assert shuffled_per_line(spark, build.build_warehouse, history_dir) < 15
