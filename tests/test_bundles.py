@@ -136,3 +136,8 @@ def test_a_merge_shuffles_only_the_keys_of_new_rows(spark, warehouse):
 def test_a_build_and_its_user_dimension_take_few_bytes_a_line(spark, history_dir):
     assert shuffled_per_line(spark, jobs.dim_user, history_dir) < 1.5
     assert shuffled_per_line(spark, build.build_warehouse, history_dir) < 15
+
+
+def test_daily_loads_and_refreshes_take_few_bytes_a_line(spark, history_dir):
+    assert shuffled_per_line(spark, deliveries.fact_incremental_load, history_dir) < 8
+    assert shuffled_per_line(spark, deliveries.fact_full_refresh, history_dir) < 16
