@@ -21,7 +21,7 @@ from basketry.functions.numbers import rounded_mean, rounded_quotient
 from basketry.models.staging import TableReader
 from basketry.operators.frames import stack
 from basketry.operators.grouping import aggregate_within
-from basketry.operators.joins import batch_pieces, join_in_ranges, split_hot_keys
+from basketry.operators.joins import batch_pieces, join_in_ranges, join_pieces, split_hot_keys
 from basketry.sources.scratch import materialize
 
 FACT = "fact_orders"
@@ -133,7 +133,8 @@ def balanced_fact(lines: DataFrame, orders: DataFrame, where: Column | None = No
 
 def batch_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The fact of a batch of lines, at the cost of one scan of the orders in its range of ids."""
-    return stack(order_fact(some, their) for some, their in batch_pieces(lines, orders, "order_id"))
+    pieces = batch_pieces(_only(lines, FACT_COLUMNS), _only(orders, FACT_COLUMNS), "order_id")
+    return _keyed(join_pieces(pieces, "order_id"))
 
 
 def clustered_fact(lines: DataFrame, orders: DataFrame, bundled: bool = False) -> DataFrame:

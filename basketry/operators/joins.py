@@ -104,9 +104,12 @@ def batch_pieces(batch: DataFrame, history: DataFrame, key: str) -> JoinPieces:
     """The pieces of an inner join of a batch with a long history, which is scanned only once.
 
     The rows that may match are stored and counted. Few are broadcast, so that nothing is sampled or shuffled.
+    A batch that outnumbers even a long history is joined with all of it, which costs less than narrowing it.
     """
+    if (n_rows := batch.count()) > RANGE_ROWS and BROADCAST_ROWS < history.count() <= n_rows:
+        return bundled_pieces(batch, history, key)
     partners, seen = materialize_measured(KeyFilter(batch, key).narrow(history), n=F.count("*"))
-    return [(batch, F.broadcast(partners))] if seen["n"] <= BROADCAST_ROWS else split_hot_keys(batch, partners, key)
+    return [(batch, F.broadcast(partners))] if seen["n"] <= BROADCAST_ROWS else bundled_pieces(batch, partners, key)
 
 
 def _pieces_and_cuts(left: DataFrame, right: DataFrame, key: str) -> tuple[JoinPieces, list[float], bool]:

@@ -13,6 +13,7 @@ from basketry.operators import bundles, grouping, joins
 from basketry.operators.loading import merge_by_key
 from basketry.plans import build, deliveries
 from basketry.quality.suites import check_mart_suite
+from basketry.streaming.marts import stream_fact_append
 from tests.samples import CLEAN, START
 from tests.support import assert_same_table, run_sql, write_tables
 from tests.work import measured
@@ -141,3 +142,8 @@ def test_a_build_and_its_user_dimension_take_few_bytes_a_line(spark, history_dir
 def test_daily_loads_and_refreshes_take_few_bytes_a_line(spark, history_dir):
     assert shuffled_per_line(spark, deliveries.fact_incremental_load, history_dir) < 8
     assert shuffled_per_line(spark, deliveries.fact_full_refresh, history_dir) < 16
+
+
+def test_a_large_stream_batch_takes_few_bytes_a_line(spark, history_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", N_ORDERS // 2)
+    assert shuffled_per_line(spark, stream_fact_append, history_dir) < 8
