@@ -75,7 +75,7 @@ def fct_user_product_features(
     supplied.
     """
     read = Dataset(spark, data_dir).read
-    fact = marts.balanced_fact(staging.stage_lines(read), staging.stage_orders(read))
+    fact = marts.feature_fact(staging.stage_lines(read), staging.stage_orders(read))
     return Warehouse(spark, warehouse_dir).store(marts.FEATURES, marts.user_product_features(fact))
 
 

@@ -21,7 +21,7 @@ from basketry.functions.numbers import rounded_mean, rounded_quotient
 from basketry.models.staging import TableReader
 from basketry.operators.frames import stack
 from basketry.operators.grouping import aggregate_within
-from basketry.operators.joins import batch_pieces, join_in_ranges, join_pieces, split_hot_keys
+from basketry.operators.joins import batch_pieces, bundled_pieces, join_in_ranges, join_pieces, split_hot_keys
 from basketry.sources.scratch import materialize
 
 FACT = "fact_orders"
@@ -42,6 +42,7 @@ FACT_COLUMNS = (
     "days_since_prior_order",
 )
 USER_PRODUCT = ("user_id", "product_id")
+FEATURE_INPUTS = ("user_id", "order_number", "product_id", "add_to_cart_order", "reordered")
 
 
 def date_dimension(orders: DataFrame, all_days: bool = False) -> DataFrame:
@@ -145,6 +146,12 @@ def clustered_fact(lines: DataFrame, orders: DataFrame, bundled: bool = False) -
     return _keyed(join_in_ranges(_only(lines, FACT_COLUMNS), _only(orders, FACT_COLUMNS), "order_id", bundled))
 
 
+def feature_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every row of the fact, with the columns that the features are made from."""
+    wanted = ("order_id", *FEATURE_INPUTS)
+    return join_pieces(bundled_pieces(_only(lines, wanted), _only(orders, wanted), "order_id"), "order_id")
+
+
 def feature_totals(fact: DataFrame, grain: Sequence[str] = USER_PRODUCT) -> DataFrame:
     """The exact counts, sums and extremes behind the features. Unlike the rounded means, they add up."""
     return fact.groupBy(*grain).agg(
@@ -158,7 +165,7 @@ def feature_totals(fact: DataFrame, grain: Sequence[str] = USER_PRODUCT) -> Data
 
 def balanced_feature_totals(fact: DataFrame, is_stored: bool = False) -> DataFrame:
     """The totals per user and product, in tasks of bounded size. A fact that is not stored is evaluated once."""
-    lines = fact.select("user_id", "order_number", "product_id", "add_to_cart_order", "reordered")
+    lines = fact.select(*FEATURE_INPUTS)
     return aggregate_within(lines if is_stored else materialize(lines), USER_PRODUCT, feature_totals)
 
 

@@ -147,3 +147,7 @@ def test_daily_loads_and_refreshes_take_few_bytes_a_line(spark, history_dir):
 def test_a_large_stream_batch_takes_few_bytes_a_line(spark, history_dir, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", N_ORDERS // 2)
     assert shuffled_per_line(spark, stream_fact_append, history_dir) < 8
+
+
+def test_the_features_take_few_bytes_a_line(spark, history_dir):
+    assert shuffled_per_line(spark, jobs.fct_user_product_features, history_dir) < 14
