@@ -62,7 +62,7 @@ def fact_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     A repeated order row repeats its lines. `date_key` is null for an hour outside 0 to 23.
     """
     read = Dataset(spark, data_dir).read
-    fact = marts.clustered_fact(staging.stage_lines(read), staging.stage_orders(read))
+    fact = marts.clustered_fact(staging.stage_lines(read), staging.stage_orders(read), bundled=True)
     return Warehouse(spark, warehouse_dir).store(marts.FACT, fact)
 
 

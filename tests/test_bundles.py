@@ -151,3 +151,7 @@ def test_a_large_stream_batch_takes_few_bytes_a_line(spark, history_dir, monkeyp
 
 def test_the_features_take_few_bytes_a_line(spark, history_dir):
     assert shuffled_per_line(spark, jobs.fct_user_product_features, history_dir) < 14
+
+
+def test_the_fact_takes_few_bytes_a_line(spark, history_dir):
+    assert shuffled_per_line(spark, jobs.fact_orders, history_dir) < 8
