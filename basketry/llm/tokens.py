@@ -5,11 +5,10 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +31,24 @@ def load_encoding(rank_lines: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
     token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
     token_bytes[list(ranks.values())] = list(map(len, ranks))
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), token_bytes
+    ending = {"<|endoftext|>": len(token_bytes)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ending), token_bytes
 
 
-def _token_ids(encoding: tiktoken.Encoding, data: bytes) -> list[int]:
+def _token_ids(encoding: tiktoken.Encoding, data: bytes) -> np.ndarray:
+    """The ids come as an array, which spares an object for each. A special token's name is ordinary text."""
     text = data.decode(errors="replace")
-    if len(text) <= LONGEST_BLANK:
-        return encoding.encode_ordinary(text)
+    if len(text) <= LONGEST_BLANK or not _may_hold_long_blank(text):
+        return encoding.encode_to_numpy(text, disallowed_special=())
     cuts = [cut for blank in re.finditer(r"\s\s+", text) for cut in range(*blank.span(), LONGEST_BLANK)[1:]]
-    return [token for start, end in pairwise([0, *cuts, None]) for token in encoding.encode_ordinary(text[start:end])]
+    parts = (text[start:end] for start, end in pairwise([0, *cuts, None]))
+    return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in parts])
+
+
+def _may_hold_long_blank(text: str) -> bool:
+    """A run that must be cut covers one of the text's consecutive stretches of half that length."""
+    half = LONGEST_BLANK // 2
+    return any(text[start : start + half].isspace() for start in range(0, len(text), half))
 
 
 def _is_cut(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -68,28 +76,42 @@ def _encode_words(rank_lines: bytes, words: pa.Array) -> tuple[np.ndarray, np.nd
     Words that would be cut apart again in any order are encoded as one text, which spares a call for each.
     """
     encoding, token_bytes = load_encoding(rank_lines)
-    lengths = pc.binary_length(words).to_numpy()
-    data, bounds = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8), bounds_of(lengths)
+    bounds = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
+    data, lengths = np.frombuffer(words.buffers()[2], np.uint8, bounds[-1]), np.diff(bounds)
     joins = _is_cut(data[bounds[1:] - 1], data[bounds[:-1]])
-    together = np.array(_token_ids(encoding, data[np.repeat(joins, lengths)].tobytes()), np.int32)
+    together = _token_ids(encoding, data[np.repeat(joins, lengths)].tobytes())
     apart = [_token_ids(encoding, word) for word in words.filter(pa.array(~joins)).to_pylist()]
 
     token_bounds = np.searchsorted(bounds_of(token_bytes[together]), bounds_of(lengths[joins]))
     starts, counts = np.empty((2, len(words)), np.int64)
     for chosen, places in ((joins, token_bounds), (~joins, len(together) + bounds_of(list(map(len, apart))))):
         starts[chosen], counts[chosen] = places[:-1], np.diff(places)
-    return np.append(together, np.fromiter(chain.from_iterable(apart), np.int32)), starts, counts
+    return np.concatenate([together, *apart]).view(np.int32), starts, counts
+
+
+def _distinct_words(texts: Sequence[bytes]) -> tuple[pa.Array, PerText]:
+    """The distinct words, and each text as places among them."""
+    words, bounds = _spaced_words([text.decode(errors="replace").encode() for text in texts])
+    coded = words.dictionary_encode()
+    return coded.dictionary, PerText(coded.indices.to_numpy(), bounds)
+
+
+def count_texts(rank_lines: bytes, texts: Sequence[bytes]) -> np.ndarray:
+    """How many ids `encode_texts` gives for each text, without laying them out."""
+    words, places = _distinct_words(texts)
+    *_, counts = _encode_words(rank_lines, words)
+    return PerText(counts.take(places.values), places.bounds).reduce(np.add) + 1
 
 
 def encode_texts(rank_lines: bytes, texts: Sequence[bytes]) -> PerText:
     """Each text's token ids, with its end-of-text token. Words recur, so each distinct one is encoded once."""
-    words, word_bounds = _spaced_words([text.decode(errors="replace").encode() for text in texts])
-    coded = words.dictionary_encode()
-    ids, starts, counts = _encode_words(rank_lines, coded.dictionary)
-    places = coded.indices.to_numpy()
-    bounds, end_of_text = bounds_of(counts[places])[word_bounds], load_encoding(rank_lines)[0].n_vocab
-    ended = np.insert(ids[ranges(starts[places], counts[places])], bounds[1:], end_of_text)
-    return PerText(ended, bounds + np.arange(len(bounds)))
+    words, places = _distinct_words(texts)
+    ids, starts, counts = _encode_words(rank_lines, words)
+    # The end-of-text token is one more word.
+    ids = np.append(ids.take(ranges(starts, counts)), np.int32(load_encoding(rank_lines)[0].eot_token))
+    per_word = pa.LargeListArray.from_arrays(bounds_of(np.append(counts, 1)), ids)
+    ended = per_word.take(np.insert(places.values, places.bounds[1:], len(words)))
+    return PerText(ended.flatten().to_numpy(), ended.offsets.to_numpy()[places.bounds + np.arange(len(places.bounds))])
 
 
 class Tokenizer:
@@ -112,7 +134,7 @@ class Tokenizer:
         @F.arrow_udf("bigint")
         def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                counts = [encode_texts(rank_lines.value, texts).counts for texts in chunks(batch, ENCODING_BYTES)]
+                counts = [count_texts(rank_lines.value, texts) for texts in chunks(batch, ENCODING_BYTES)]
                 yield pa.array(np.concatenate(counts))
 
         return count_tokens(text)

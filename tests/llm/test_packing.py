@@ -158,3 +158,13 @@ def test_a_word_that_recurs_is_encoded_once(tokenizer, monkeypatch):
     monkeypatch.setattr(tokens, "_token_ids", lambda encoding, data: seen.append(data) or token_ids(encoding, data))
     tokens.encode_texts(tokenizer.rank_lines.value, [b"Fresh" + b" figs and pears" * 100] * 10)
     assert seen == [b" figs and pears", b"Fresh"]
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["Figs <|endoftext|> and pears", "", "größer  \n ok"]])
+def test_counts_and_ids_are_exact_without_an_object_for_each_token(tokenizer, monkeypatch, texts):
+    rank_lines, data = tokenizer.rank_lines.value, [text.encode() for text in texts]
+    encoding, token_bytes = tokens.load_encoding(rank_lines)
+    expected = [[*encoding.encode_ordinary(text), len(token_bytes)] for text in texts]
+    monkeypatch.delattr(type(encoding), "encode_ordinary")
+    assert tokens.encode_texts(rank_lines, data).values.tolist() == [token for ids in expected for token in ids]
+    assert tokens.count_texts(rank_lines, data).tolist() == list(map(len, expected))
