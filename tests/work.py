@@ -21,7 +21,7 @@ class Work:
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
     """The work of all tasks that end inside the block. It is filled in when the block ends."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     listeners = spark.sparkContext._jsc.sc().listenerBus()
     listeners.waitUntilEmpty()
     work = Work()
