@@ -3,7 +3,8 @@
 Words are counted over all documents, and training predicts every word of every document. The counts and the
 weights that grow with the vocabulary are Spark tables. Documents are dealt into blocks of bounded size, and each
 block is joined with the rows that its words need. Each task improves its own copy of those weights on its block,
-and Spark averages the copies several times per epoch.
+and Spark averages the copies several times per epoch. Whatever exists once per block and word, or per block and
+node, is shuffled in parcels between the blocks and the shards of those tables.
 """
 
 import gc
@@ -11,9 +12,11 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextvars import copy_context
 from dataclasses import astuple, dataclass, replace
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -23,10 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketry.llm.matrices import run_sums, runs
 from basketry.llm.model_files import load_arrays, save_arrays
+from basketry.llm.parcels import PARCELS, opened, parcelled, records_of
 from basketry.llm.rows import free_name, limit_batches, stored_outcome, with_fields
-from basketry.llm.window_network import Architecture, WindowNetwork
-from basketry.llm.word_tree import Branches, Leaves, packed, spellings, unpacked, with_ancestors
+from basketry.llm.window_network import Adagrad, Architecture, WindowNetwork
+from basketry.llm.word_tree import NODES_AT_ONCE, Branches, Leaves, packed, spellings, unpacked, with_ancestors
 from basketry.llm.words import ALPHANUMERIC, PerText, Words, chunks
 from basketry.operators.frames import local_frame
 from basketry.operators.ordering import plan_ordering
@@ -36,10 +41,22 @@ BLOCK_BYTES = 48 << 20
 SMALL_BLOCK_BYTES = 1 << 20
 WEIGHTS_PER_ROW = 1024
 WORDS_PER_TALLY = 2_000_000
+ROWS_PER_SHARD = 500_000
+# Scores do not depend on the batches, so these can be larger than in training.
+SCORED_AT_ONCE = 1 << 14
 
 NODES = "node bigint, prior float, weights binary"
 SCORES = "n_tokens bigint, pseudo_log_likelihood double, pseudo_perplexity double"
 
+TALLY = np.dtype([("word", "<i8"), ("spelling", "<i4"), ("n", "<i8"), ("block", "<i4")])
+WORD = np.dtype([("word", "<i8"), ("n", "<i8"), ("leaf", "<i8")])
+WANTED_NODE = np.dtype([("node", "<i8"), ("block", "<i4")])
+
+
+def _node_copy(width: int) -> np.dtype:
+    """The record of a node on its way to or from a block. Its weights count `n` times; an untrained node has 0."""
+    return np.dtype([("node", "<i8"), ("prior", "<f4"), ("n", "<f4"), ("weights", "<f2", (width,))])
+
 
 @dataclass(frozen=True)
 class Training:
@@ -51,6 +68,15 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Tallies:
+    """The distinct words of each of `n_blocks` blocks: `TALLY` records, addressed by word to as many shards."""
+
+    parcels: DataFrame
+    n_blocks: int
+    text_bytes: int
+
+
 @dataclass(frozen=True)
 class Trunk:
     """What every task holds: the hashes of the `commonest` words, their network, and the count of all other words."""
@@ -61,24 +87,27 @@ class Trunk:
     n_others: int
     seed: int
 
+    @cached_property
+    def _tokens(self) -> pd.Index:
+        return pd.Index(self.commonest)
+
     def branches(self, words: pa.Table, nodes: pa.Table) -> Branches:
         branches = Branches(words, nodes, self.network.shape.embedding_size, self.n_others)
         branches.draw_untrained(self.seed)
         return branches
 
-    def read(self, texts: Sequence[bytes], branches: Branches) -> tuple[Iterator[tuple], PerText]:
+    def read(self, texts: Sequence[bytes], branches: Branches, size: int = 0) -> tuple[Iterator[tuple], PerText]:
         """Batches of tokens with their leaves, and the logarithm of each word's share of its leaf."""
         words = Words(texts, ALPHANUMERIC)
-        hashes, root = words.hashes.view(np.int64), len(self.commonest)
-        tokens = pc.index_in(pa.array(hashes), pa.array(self.commonest)).fill_null(root).to_numpy()
-        others, codes, log_shares = np.flatnonzero(tokens == root), tokens.astype(np.int64), np.zeros(len(tokens))
-        leaves, log_shares[others] = branches.locate(hashes[others], spellings(words)[others])
-        codes[others] |= leaves << 32
-        batches = ((batch & 0xFFFFFFFF, batch >> 32) for batch in self.network.batches(words.per_text(codes)))
+        codes = self._tokens.get_indexer(words.hashes.view(np.int64))
+        others, log_shares = np.flatnonzero(codes < 0), np.zeros(len(codes))
+        leaves, log_shares[others] = branches.locate(words, others)
+        codes[others] = leaves << 32 | len(self.commonest)
+        batches = ((batch & 0xFFFFFFFF, batch >> 32) for batch in self.network.batches(words.per_text(codes), size))
         return batches, words.per_text(log_shares)
 
     def log_probabilities(self, texts: Sequence[bytes], branches: Branches) -> PerText:
-        batches, log_shares = self.read(texts, branches)
+        batches, log_shares = self.read(texts, branches, SCORED_AT_ONCE)
         scores = [
             self.network.log_probabilities(self.weights, tokens, leaves=Leaves(branches, leaves))
             for tokens, leaves in batches
@@ -106,26 +135,70 @@ class LanguageModel:
         """The natural logarithm of each word's probability, given its neighbours within its text. Runs a Spark job."""
         block = local_frame(self.words.sparkSession, [(0, text) for text in texts], "block int, text binary")
         with scratch_scope(block.sparkSession):
-            rows = self.rows_for(_tallies(block, 1)).toArrow()
-        return self.trunk.log_probabilities(texts, self.trunk.branches(*_words_and_nodes(rows)))
-
-    def rows_for(self, tallies: DataFrame) -> DataFrame:
-        """For each block, the rows of its words and their spellings, and those of the nodes that lead to them."""
-
-        def nodes_of(leaves: pa.Table) -> pa.Table:
-            nodes = with_ancestors(leaves["leaf"].to_numpy())
-            return pa.table({"block": pa.repeat(leaves["block"][0], len(nodes)), "node": nodes})
-
-        wanted = tallies.select("block", "word").union(tallies.select("block", "spelling").distinct())
-        words = materialize(wanted.join(self.words.drop("is_word"), "word"))
-        leaves = words.select("block", "leaf").dropna().groupBy("block")
-        nodes = leaves.applyInArrow(nodes_of, "block int, node bigint").join(self.nodes, "node", "left")
-        return words.unionByName(nodes, allowMissingColumns=True)
-
-
-def _words_and_nodes(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
-    words = rows.select(["word", "n", "leaf"]).filter(rows["word"].is_valid())
-    return words, rows.select(["node", "prior", "weights"]).filter(rows["node"].is_valid())
+            tallies = Tallies(_block_counts(block, 1), 1, sum(map(len, texts)))
+            rows = self.with_nodes(self.words_for(tallies, 1), 1).toArrow()
+        return self.trunk.log_probabilities(texts, _branches(self.trunk, [rows]))
+
+    def words_for(self, tallies: Tallies, n_blocks: int) -> DataFrame:
+        """Parcels for each block with the `WORD` records of its words, and of the spellings that they fall back on.
+
+        `n_blocks` must divide the tallies' number of blocks. Those with the same remainder are joined.
+        """
+        n_shards = _n_shards(self.words, tallies.n_blocks)
+
+        def readdress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                wanted = opened(batch["parcel"], TALLY)
+                yield from parcelled(wanted, wanted["word"] % n_shards)
+
+        def look_up(words: pa.Table, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+            known = records_of(WORD, *(words[name].fill_null(0).to_numpy() for name in WORD.names))
+            found = pc.index_in(pa.array(wanted["word"]), words["word"].combine_chunks()).fill_null(-1).to_numpy()
+            pairs = (found.astype(np.int64) * n_blocks + wanted["block"] % n_blocks)[found >= 0]
+            rows, blocks = np.divmod(pd.unique(pairs), n_blocks)
+            return parcelled(known.take(rows), blocks)
+
+        asked = tallies.parcels if n_shards == tallies.n_blocks else tallies.parcels.mapInArrow(readdress, PARCELS)
+        return materialize(_map_shards(self.words.select(*WORD.names), asked, TALLY, n_shards, look_up, PARCELS))
+
+    def with_nodes(self, words: DataFrame, n_blocks: int) -> DataFrame:
+        """For each of some consecutive blocks, its parcels of `words`, and those of the `nodes` that lead to them."""
+        n_shards, width = _n_shards(self.nodes, n_blocks), self.network.shape.embedding_size
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                nodes = with_ancestors(opened(pa.Table.from_batches(batches)["parcel"], WORD)["leaf"])
+                yield from parcelled(records_of(WANTED_NODE, nodes, batches[0]["address"][0].as_py()), nodes % n_shards)
+
+        def look_up(nodes: pa.Table, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+            known = _copies_of(nodes, nodes["weights"].is_valid().to_numpy(), width)
+            found = pd.Index(known["node"]).get_indexer(wanted["node"])
+            copies = np.append(known, np.zeros(1, known.dtype)).take(found)
+            copies["node"] = wanted["node"]
+            return parcelled(copies, wanted["block"])
+
+        asked = _map_partitions(words.repartitionById(n_blocks, "address"), ask, PARCELS)
+        nodes = _map_shards(self.nodes, asked, WANTED_NODE, n_shards, look_up, PARCELS)
+        return words.toDF("block", "words").unionByName(nodes.toDF("block", "nodes"), allowMissingColumns=True)
+
+
+def _copies_of(nodes: pa.Table, n: np.ndarray, width: int) -> np.ndarray:
+    copies = records_of(_node_copy(width), nodes["node"].to_numpy(), nodes["prior"].to_numpy(), n, 0)
+    copies["weights"][nodes["weights"].is_valid().to_numpy()] = unpacked(nodes["weights"], width)
+    return copies
+
+
+def _branches(trunk: Trunk, held: list[pa.Table]) -> Branches:
+    """The branches in a block's parcels. The list is emptied on the way, so that the weights are held only once."""
+    words, nodes = [], []
+    while held:
+        rows = held.pop(0)
+        known = opened(rows["words"], WORD)
+        words.append(pa.table({name: known[name] for name in WORD.names}))
+        copies = opened(rows["nodes"], _node_copy(trunk.network.shape.embedding_size))
+        weights = packed(copies["weights"], copies["n"] > 0)
+        nodes.append(pa.table({"node": copies["node"].copy(), "prior": copies["prior"].copy(), "weights": weights}))
+    return trunk.branches(pa.concat_tables(words), pa.concat_tables(nodes))
 
 
 def _release_memory() -> None:
@@ -144,10 +217,33 @@ def _map_partitions(rows: DataFrame, work: Callable, schema: StructType | str) -
     return rows.mapInArrow(run, schema)
 
 
-def _n_blocks(docs: DataFrame, shares: int = 1) -> int:
-    """Blocks per share: enough to bound their size, and to keep all cores busy unless there is little text."""
-    n_bytes = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shares
-    cores = docs.sparkSession.sparkContext.defaultParallelism
+def _n_shards(table: DataFrame, n_blocks: int) -> int:
+    """Enough shards to bound both their rows of a stored table and the records that the blocks send them."""
+    return max(n_blocks, math.ceil(table.count() / ROWS_PER_SHARD))
+
+
+def _map_shards(
+    table: DataFrame, parcels: DataFrame, layout: np.dtype, n_shards: int, work: Callable, schema: str
+) -> DataFrame:
+    """Deal a table into shards by its first column, and run `work` on each one's rows and the records sent to it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches)
+            batches.clear()
+            rows, records = rows.select(names).filter(rows["parcel"].is_null()), opened(rows["parcel"], layout)
+            _release_memory()
+            yield from work(rows, records)
+
+    names = table.columns
+    addressed = table.withColumn("address", F.pmod(names[0], F.lit(n_shards)).cast("int"))
+    both = addressed.unionByName(parcels, allowMissingColumns=True)
+    return _map_partitions(both.repartitionById(n_shards, "address"), run, schema)
+
+
+def _n_blocks(spark: SparkSession, n_bytes: float) -> int:
+    """Enough blocks to bound their size, and to keep all cores busy unless there is little text."""
+    cores = spark.sparkContext.defaultParallelism
     full = math.ceil(n_bytes / BLOCK_BYTES)
     return max(full, min(cores * math.ceil(full / cores), math.ceil(n_bytes / SMALL_BLOCK_BYTES)))
 
@@ -157,29 +253,51 @@ def _block(docs: DataFrame, n_blocks: int) -> Column:
     return F.pmod(F.xxhash64(*names), F.lit(n_blocks)).cast("int").alias("block")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def tally(parts: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(parts).group_by("word", use_threads=False)
-        totals = grouped.aggregate([("spelling", "min"), ("n", "sum")])
-        return pa.table({"word": totals["word"], "spelling": totals["spelling_min"], "n": totals["n_sum"]})
+def _summed(tallies: np.ndarray) -> np.ndarray:
+    """One of each word's `TALLY` records, with the sum of their counts."""
+    codes, words = pd.factorize(tallies["word"], size_hint=len(tallies) // 4)
+    places, counts = np.empty(len(words), np.intp), np.zeros(len(words), np.int64)
+    places[codes] = np.arange(len(codes))
+    np.add.at(counts, codes, tallies["n"].copy())
+    totals = tallies.take(places)
+    totals["n"] = counts
+    return totals
 
-    pending = []
-    for batch in batches:
-        block = batch["block"][0]
-        for words in (Words(texts, ALPHANUMERIC) for texts in chunks(batch["text"])):
-            hashes = words.hashes.view(np.int64)
-            pending.append(pa.table({"word": hashes, "spelling": spellings(words), "n": np.ones_like(hashes)}))
-            if sum(map(len, pending[1:])) >= WORDS_PER_TALLY:
-                pending = [tally(pending)]
-    if pending:
-        counts = tally(pending)
-        yield from counts.append_column("block", pa.repeat(block, len(counts))).to_batches()
 
+def _block_counts(texts: DataFrame, n_blocks: int) -> DataFrame:
+    """The distinct words of each block, with their spellings and counts. The spellings follow, with a count of 0."""
+
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        return np.frombuffer(b"".join(parts), TALLY)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in batches:
+            block = batch["block"][0].as_py()
+            for words in (Words(chunk, ALPHANUMERIC) for chunk in chunks(batch["text"])):
+                codes, hashes = pd.factorize(words.hashes.view(np.int64))
+                places = np.empty(len(hashes), np.intp)
+                places[codes] = np.arange(len(codes))
+                pending.append(records_of(TALLY, hashes, spellings(words, places), np.bincount(codes), block))
+                if sum(map(len, pending[1:])) >= WORDS_PER_TALLY:
+                    pending = [_summed(merged(pending))]
+        if pending:
+            counts = _summed(merged(pending))
+            counts = _summed(merged([records_of(TALLY, np.unique(counts["spelling"]), 0, 0, block), counts]))
+            yield from parcelled(counts, counts["word"] % n_blocks)
 
-def _tallies(texts: DataFrame, n_blocks: int) -> DataFrame:
-    """The distinct words of each block, with their spellings and counts."""
     blocks = texts.select("block", "text").repartitionById(n_blocks, "block")
-    return materialize(_map_partitions(blocks, _count_words, "word bigint, spelling bigint, n bigint, block int"))
+    return materialize(_map_partitions(blocks, count, PARCELS))
+
+
+def _word_counts(tallies: Tallies) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            totals = _summed(opened(pa.Table.from_batches(batches)["parcel"], TALLY))
+            yield pa.record_batch({name: totals[name][totals["n"] > 0] for name in ("word", "n", "spelling")})
+
+    shards = tallies.parcels.repartitionById(tallies.n_blocks, "address")
+    return _map_partitions(shards, add_up, "word bigint, n bigint, spelling int")
 
 
 def _release_shuffles(spark: SparkSession) -> None:
@@ -197,10 +315,9 @@ def _map_blocks(
         held = []
         for batch in batches:
             n_held = batch["is_text"].false_count
-            held.append(_words_and_nodes(pa.Table.from_batches([batch.slice(0, n_held)])))
+            held.append(pa.Table.from_batches([batch.slice(0, n_held)]))
             if n_held < len(batch):
-                branches = trunk.branches(*map(pa.concat_tables, zip(*held, strict=True)))
-                held.clear()
+                branches = _branches(trunk, held)
                 _release_memory()
                 yield from work(branches, chain([batch.slice(n_held)], batches))
 
@@ -209,9 +326,9 @@ def _map_blocks(
     return _map_partitions(both.repartitionById(n_blocks, "block").sortWithinPartitions("is_text"), run, schema)
 
 
-def _frequency_model(tallies: DataFrame, shape: Architecture, seed: int) -> LanguageModel:
+def _frequency_model(tallies: Tallies, shape: Architecture, seed: int) -> LanguageModel:
     """The untrained model, which knows how common each word is."""
-    counts = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n"), F.min("spelling").alias("spelling")))
+    counts = materialize(_word_counts(tallies))
     top = counts.orderBy(F.desc("n"), "word").limit(shape.n_tokens - 1).toArrow()
     top = top.sort_by([("n", "descending"), ("word", "ascending")])
     n, word, is_other = F.col("n"), F.col("word"), F.lit(True)
@@ -246,83 +363,98 @@ def _untrained_nodes(words: DataFrame, n_leaves: int) -> DataFrame:
     return turns.groupBy(F.shiftright("child", 1).alias("node")).agg(prior, F.lit(None).cast("binary").alias("weights"))
 
 
-def _averaged_nodes(nodes: DataFrame, copies: DataFrame, width: int, n_groups: int) -> DataFrame:
+def _averaged_nodes(nodes: DataFrame, parcels: DataFrame, width: int, n_shards: int) -> DataFrame:
     """Each node's copies averaged by how often they were used. A node without copies stays as it is."""
 
-    def average(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("node")
-        starts = np.flatnonzero(np.diff(rows["node"].to_numpy(), prepend=0))
-        uses = rows["n"].to_numpy().astype(np.float32)[:, None]
-        mean = np.add.reduceat(unpacked(rows["weights"], width) * uses, starts) / np.add.reduceat(uses, starts)
-        return rows.select(["node", "prior"]).take(starts).append_column("weights", packed(mean))
+    def average(before: pa.Table, copies: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(copies["node"], kind="stable")
+        starts, _ = runs(copies["node"][order])
+        changed = pd.Index(copies["node"][order[starts]])
+        yield from before.filter(changed.get_indexer(before["node"].to_numpy()) < 0).to_batches()
+        for some in map(copies.take, np.split(order, starts[::NODES_AT_ONCE])[1:]):
+            firsts, n_copies = runs(some["node"])
+            keys = np.repeat(np.arange(len(firsts)), n_copies)
+            keys, _, sums = run_sums(keys, some["n"], some["weights"].astype(np.float32))
+            rows, mean = firsts[keys], sums / np.add.reduceat(some["n"], firsts)[keys, None]
+            yield pa.record_batch([some["node"][rows], some["prior"][rows], packed(mean)], schema=before.schema)
 
-    groups = copies.select(*nodes.columns, "n", (F.col("node") % n_groups).alias("group")).groupBy("group")
-    return groups.applyInArrow(average, NODES).unionByName(nodes.join(copies.select("node"), "node", "left_anti"))
+    return _map_shards(nodes, parcels, _node_copy(width), n_shards, average, NODES)
 
 
 def _improved(
-    model: LanguageModel, texts: DataFrame, tallies: DataFrame, n_blocks: int, learning_rate: float
+    model: LanguageModel, texts: DataFrame, words: DataFrame, n_blocks: int, learning_rate: float
 ) -> LanguageModel:
     """Run Adagrad over each block, and average the results by their numbers of words."""
-    trunk = model.trunk
+    trunk, width, n_shards = model.trunk, model.network.shape.embedding_size, _n_shards(model.nodes, n_blocks)
+
+    def used(branches: Branches) -> Iterator[pa.Table]:
+        for nodes in branches.used():
+            copies = _copies_of(nodes, nodes["n"].to_numpy(), width)
+            yield from map(pa.table, parcelled(copies, copies["node"] % n_shards))
 
     def train(branches: Branches, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares, n_words = trunk.weights.copy(), np.ones_like(trunk.weights), 0
+        descent, n_words = Adagrad(trunk.weights, learning_rate), 0
+        weights, gradient = descent.weights, descent.gradient
         for chunk in (chunk for batch in batches for chunk in chunks(batch["text"])):
-            stretches, words = trunk.read(chunk, branches)
-            n_words += len(words.values)
+            stretches, log_shares = trunk.read(chunk, branches)
+            n_words += len(log_shares.values)
             for tokens, leaves in stretches:
-                gradient = np.zeros_like(weights)
                 trunk.network.log_probabilities(weights, tokens, gradient, Leaves(branches, leaves, learning_rate))
-                squares += gradient * gradient
-                gradient /= np.sqrt(squares)
-                gradient *= learning_rate
-                weights -= gradient
+                descent.step()
         if n_words:
             starts = np.arange(0, len(weights), WEIGHTS_PER_ROW, dtype=np.int32)
             dense = pa.ListArray.from_arrays([*starts.tolist(), len(weights)], weights)
             network = pa.table({"n": np.full(len(starts), float(n_words)), "start": starts, "dense": dense})
-            for rows in chain(branches.used(), [network]):
+            for rows in chain(used(branches), [network]):
                 yield from pa.concat_tables([columns.empty_table(), rows], promote_options="default").to_batches()
 
-    layout = StructType.fromDDL(f"{NODES}, n double, start int, dense array<float>")
+    layout = StructType.fromDDL(f"{PARCELS}, n double, start int, dense array<float>")
     columns = to_arrow_schema(layout)
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("dense")), F.col("n")), "float32")
     # The copies go when the step ends. Only their average is stored in the caller's scope.
     spark, callers_scope = texts.sparkSession, copy_context()
     with scratch_scope(spark):
-        copies = materialize(_map_blocks(trunk, model.rows_for(tallies), texts, n_blocks, train, layout))
+        copies = materialize(_map_blocks(trunk, model.with_nodes(words, n_blocks), texts, n_blocks, train, layout))
         _release_shuffles(spark)
         stretches = copies.where("start >= 0").repartition("start").groupBy("start")
         averaged = stretches.agg(mean.alias("dense")).toArrow().sort_by("start")
         if not len(averaged):
             return model
-        nodes = _averaged_nodes(model.nodes, copies.where("node > 0"), trunk.network.shape.embedding_size, 4 * n_blocks)
+        nodes = _averaged_nodes(model.nodes, copies.select("address", "parcel").dropna(), width, n_shards)
         weights = averaged["dense"].combine_chunks().flatten().to_numpy()
         return LanguageModel(replace(trunk, weights=weights), model.words, callers_scope.run(materialize, nodes))
 
 
+def tally_words(docs: DataFrame, shares: int = Training.shares) -> Tallies:
+    """Count the words of all texts, block by block. Training on the documents and scoring them both start with this."""
+    limit_batches(docs.sparkSession)
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    n_blocks = _n_blocks(docs.sparkSession, n_bytes / shares) * shares
+    return Tallies(_block_counts(docs.select("text", _block(docs, n_blocks)), n_blocks), n_blocks, n_bytes)
+
+
 def fit_language_model(
-    docs: DataFrame, shape: Architecture | None = None, training: Training | None = None
+    docs: DataFrame, shape: Architecture | None = None, training: Training | None = None, tallies: Tallies | None = None
 ) -> LanguageModel:
     """Train on the whole `text` of every row, repeated rows included. Null and empty texts teach nothing.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. The weights depend a
     little on the order of the rows and the number of cores. Without any words, the model gives every word
-    the probability 1.
+    the probability 1. `tallies` are those of the same documents and shares, if the caller has them.
     """
     spark, training = docs.sparkSession, training or Training()
-    limit_batches(spark)
-    n_blocks = _n_blocks(docs, training.shares)
-    texts = docs.select("text", _block(docs, n_blocks * training.shares))
+    if tallies and tallies.n_blocks % training.shares:
+        raise ValueError(f"the tallies' {tallies.n_blocks} blocks do not make {training.shares} equal shares")
     with scratch_scope(spark):
-        tallies = _tallies(texts, n_blocks * training.shares)
+        tallies = tallies or tally_words(docs, training.shares)
+        n_blocks, texts = tallies.n_blocks // training.shares, docs.select("text", _block(docs, tallies.n_blocks))
         model = _frequency_model(tallies, shape or Architecture(), training.seed)
+        known = model.words_for(tallies, tallies.n_blocks)
         for step in range(training.epochs * training.shares):
             _release_shuffles(spark)
             first, rate = step % training.shares * n_blocks, training.learning_rate / math.sqrt(step + 1)
-            in_share = F.col("block").between(first, first + n_blocks - 1)
-            model = _improved(model, texts.where(in_share), tallies.where(in_share), n_blocks, rate)
+            in_share, for_share = (F.col(name).between(first, first + n_blocks - 1) for name in ("block", "address"))
+            model = _improved(model, texts.where(in_share), known.where(for_share), n_blocks, rate)
         words, nodes = stored_outcome(spark, lambda: model.words), stored_outcome(spark, lambda: model.nodes)
     return LanguageModel(model.trunk, words, nodes)
 
@@ -344,12 +476,13 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(trunk, *(spark.read.parquet(f"{folder}/_tables/{name}") for name in ("words", "nodes")))
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, tallies: Tallies | None = None) -> DataFrame:
     """Add `n_tokens`, `pseudo_log_likelihood` (summed over every word) and `pseudo_perplexity` (lower is likelier).
 
     A null or wordless text has no tokens, a likelihood of 0 and a null perplexity. Each row is scored on its
     own, whatever its id. Other columns pass through, but for the three added. An empty table stays empty.
-    The documents are read more than once, and must be the same each time.
+    The documents are read more than once, and must be the same each time. `tallies` are those of the same documents,
+    if the caller has them.
     """
     spark, trunk, scores = docs.sparkSession, model.trunk, free_name(docs)
 
@@ -363,10 +496,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             added = pa.StructArray.from_arrays([pa.array(n_tokens), pa.array(total), perplexity], names)
             yield pa.record_batch({"row": batch["row"], scores: added})
 
-    limit_batches(spark)
-    n_blocks, text_at = _n_blocks(docs), [name.lower() for name in docs.columns].index("text")
+    tallies = tallies or tally_words(docs, shares=1)
+    # Training may have needed smaller blocks. Joining them sends fewer copies of the weights.
+    fewest = min(_n_blocks(spark, tallies.text_bytes), tallies.n_blocks)
+    n_blocks = next(n for n in range(fewest, tallies.n_blocks + 1) if tallies.n_blocks % n == 0)
+    text_at = [name.lower() for name in docs.columns].index("text")
     _release_shuffles(spark)
-    rows = model.rows_for(_tallies(docs.select("text", _block(docs, n_blocks)), n_blocks))
+    rows = model.with_nodes(model.words_for(tallies, n_blocks), n_blocks)
     _release_shuffles(spark)
     row = docs.schema.toNullable()
     texts = docs.select(F.struct("*").cast(row).alias("row"), _block(docs, n_blocks))

@@ -7,7 +7,7 @@ from basketry.llm.boosting import Forest
 from basketry.llm.bottom_k import Resemblance
 from basketry.llm.decontamination import Decontaminator
 from basketry.llm.exact_dedup import DigestIndex
-from basketry.llm.language_model import fit_language_model, score_documents
+from basketry.llm.language_model import fit_language_model, score_documents, tally_words
 from basketry.llm.license_templates import NAMING_PHRASES, NOTICES
 from basketry.llm.licenses import scan_licenses
 from basketry.llm.near_dedup import near_duplicates
@@ -112,4 +112,5 @@ def packing_plan(spark: SparkSession, data_dir: str, rank_file: str | None = Non
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable each document's words are from their neighbours, under a network trained on all documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return score_documents(docs, fit_language_model(docs)).drop("text")
+    tallies = tally_words(docs)
+    return score_documents(docs, fit_language_model(docs, tallies=tallies), tallies).drop("text")

@@ -12,10 +12,14 @@ from itertools import pairwise
 
 import numpy as np
 
+from basketry.llm.matrices import aligned_zeros, put_rows, scaled_rows, tiles, windows
 from basketry.llm.word_tree import Leaves
 from basketry.llm.words import PerText, bounds_of
 
 INITIAL_SPREAD = 0.1
+# Matrix products are fastest in tiles of about so many values, which stay in the processor's cache.
+VALUES_AT_ONCE = 28_672
+SAFE_TOTAL = 1e25
 
 
 @dataclass(frozen=True)
@@ -39,13 +43,56 @@ class Architecture:
             raise ValueError("the tree reads one hidden unit per embedding value, so there must be as many")
 
 
-def _softmax(weights: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The chosen outputs' log-probabilities, and all outputs' odds (a column per example) with their totals."""
-    odds = weights @ hidden.T
-    odds -= odds.max(axis=0)
-    picked = odds[chosen, np.arange(len(chosen))]
-    totals = np.exp(odds, out=odds).sum(axis=0)
-    return picked - np.log(totals), odds, totals
+class _Softmaxes:
+    """For each of consecutive parts of the examples, a softmax over some of a layer's units.
+
+    A part is its first unit, its number of units and its number of examples. `scores` are the log-probabilities
+    of the `chosen` units. The odds of all parts lie in one array, so that most steps take them at once.
+    """
+
+    def __init__(self, weights: np.ndarray, hidden: np.ndarray, parts: list[tuple[int, int, int]], chosen: np.ndarray):
+        firsts, widths, sizes = np.array(parts).T
+        bounds = bounds_of(np.repeat(widths, sizes))
+        self.weights, self.hidden, self.chosen = weights, hidden, bounds[:-1] + chosen - np.repeat(firsts, sizes)
+        self.odds, self.totals = np.empty(bounds[-1], weights.dtype), np.empty(len(hidden), weights.dtype)
+        self.tiles, start, cell = [], 0, 0
+        for first, width, size in parts:
+            odds = self.odds[cell : cell + size * width].reshape(size, width)
+            for some in tiles(size, math.ceil(VALUES_AT_ONCE / width)):
+                examples = slice(start + some.start, start + some.stop)
+                self.tiles.append((slice(first, first + width), examples, odds[some]))
+            start, cell = start + size, cell + size * width
+        # Subtracting each example's largest output costs two passes, and matters only near the limits of floats.
+        with np.errstate(over="ignore", invalid="ignore"):
+            picked = self._exponentiate(shifted=False)
+        if not 1 / SAFE_TOTAL < self.totals.min() <= self.totals.max() < SAFE_TOTAL:
+            picked = self._exponentiate(shifted=True)
+        self.scores = picked - np.log(self.totals)
+
+    def _exponentiate(self, shifted: bool) -> np.ndarray:
+        """Fill in the odds and their totals, and return the logarithms of the chosen units' odds."""
+        for units, examples, odds in self.tiles:
+            # A contiguous matrix multiplies faster, which repays its copy unless the examples are few.
+            columns = self.weights[units].T
+            self.hidden[examples].dot(columns.copy() if len(odds) > 2 * len(columns) else columns, odds)
+            if shifted:
+                odds -= odds.max(axis=1, keepdims=True)
+        picked, ones = self.odds[self.chosen], np.ones(len(self.weights), self.weights.dtype)
+        np.exp(self.odds, out=self.odds)
+        for units, examples, odds in self.tiles:
+            odds.dot(ones[units], self.totals[examples])
+        return picked
+
+    def backward(self, d_weights: np.ndarray) -> np.ndarray:
+        """Add the gradient of minus the summed scores to `d_weights`, and return that for the hidden units."""
+        self.odds[self.chosen] -= self.totals
+        shares = 1 / self.totals
+        inputs, d_hidden = scaled_rows(shares, self.hidden), np.empty_like(self.hidden)
+        for units, examples, errors in self.tiles:
+            total = d_weights[units]
+            total += errors.T.dot(inputs[examples])
+            errors.dot(self.weights[units], d_hidden[examples])
+        return scaled_rows(shares, d_hidden, out=inputs)
 
 
 class WindowNetwork:
@@ -65,11 +112,11 @@ class WindowNetwork:
             (len(self.class_bounds) - 1, shape.hidden_size),
             (len(counts), shape.hidden_size),
         ]
+        self.stretches = [slice(*ends) for ends in pairwise(bounds_of([*map(math.prod, self.layer_shapes)]).tolist())]
 
     def layers(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of the embeddings and of the hidden, class and token weights. The last hidden unit is a constant 1."""
-        stretches = np.split(weights, bounds_of([math.prod(shape) for shape in self.layer_shapes])[1:-1])
-        return [stretch.reshape(shape) for stretch, shape in zip(stretches, self.layer_shapes, strict=True)]
+        return [weights[some].reshape(shape) for some, shape in zip(self.stretches, self.layer_shapes, strict=True)]
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Weights that predict every token by its frequency alone."""
@@ -81,9 +128,9 @@ class WindowNetwork:
         token_weights[:, -1] = np.log(self.counts)
         return weights
 
-    def batches(self, tokens: PerText) -> Iterator[np.ndarray]:
+    def batches(self, tokens: PerText, size: int = 0) -> Iterator[np.ndarray]:
         """Stretches of the texts, parted by borders, that overlap so that each token is predicted in exactly one."""
-        reach, size = self.shape.reach, self.shape.batch_tokens
+        reach, size = self.shape.reach, size or self.shape.batch_tokens
         stream = np.append(np.full(reach, self.border), tokens.padded(reach, self.border).values)
         for start in range(0, len(stream) - 2 * reach, size):
             yield stream[start : start + size + 2 * reach]
@@ -93,63 +140,88 @@ class WindowNetwork:
     ) -> np.ndarray:
         """Each token's log-probability given its neighbours. The gradient of minus their sum is added to `gradient`."""
         embeddings, mixing, *outputs = self.layers(weights)
-        n_places = len(batch) - 2 * self.shape.reach
+        reach, n_places = self.shape.reach, len(batch) - 2 * self.shape.reach
         embedded = embeddings.take(batch, axis=0)
+        by_token = np.argsort(batch.astype(np.min_scalar_type(self.border)), kind="stable")
+        in_tree = slice(*np.searchsorted(batch[by_token], [self.border - 1, self.border]))
         if leaves:
-            leaves.embed(embedded)
-        context = np.concatenate([embedded[side : side + n_places] for side in self.sides], axis=1)
-
-        targets = batch[self.shape.reach :][:n_places]
-        order = np.argsort(self.class_of[targets], kind="stable")[: np.count_nonzero(targets != self.border)]
-        hidden = np.tanh((context @ mixing).take(order, axis=0))
+            by_token[in_tree] = leaves.in_tree_order(by_token[in_tree])
+            leaves.embed(embedded, by_token[in_tree])
+        order = by_token[: in_tree.stop] - reach
+        order = order[(order >= 0) & (order < n_places)]
+        if not len(order):
+            return np.zeros(0)
+
+        context = windows(embedded, np.stack([order, order + reach + 1], axis=1).ravel(), reach).reshape(len(order), -1)
+        hidden = np.empty((len(order), mixing.shape[1]), weights.dtype)
+        examples = tiles(len(order), math.ceil(VALUES_AT_ONCE / max(mixing.shape)))
+        for some in examples:
+            context[some].dot(mixing, hidden[some])
+        np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1
-        scores = np.zeros(len(order), weights.dtype)
-        if gradient is not None:
-            d_embeddings, d_mixing, *d_outputs = self.layers(gradient)
-            d_hidden = np.zeros_like(hidden)
-
-        for layer, units, examples, chosen in self._choices(targets[order]):
-            picked, errors, totals = _softmax(outputs[layer][units], hidden[examples], chosen)
-            scores[examples] += picked
-            if gradient is not None:
-                errors *= 1 / totals
-                errors[chosen, np.arange(len(chosen))] -= 1
-                d_outputs[layer][units] += errors @ hidden[examples]
-                d_hidden[examples] += errors.T @ outputs[layer][units]
 
+        targets = batch[order + reach]
+        of_class, of_token = self._softmaxes(*outputs, hidden, targets)
+        scores, deeper = of_class.scores + of_token.scores, slice(np.searchsorted(targets, self.border - 1), None)
+        if gradient is not None:
+            d_embeddings, d_mixing, d_classes, d_tokens = self.layers(gradient)
+            d_hidden = of_token.backward(d_tokens)
+            d_hidden += of_class.backward(d_classes)
         if leaves:
-            deeper = np.flatnonzero(targets[order] == self.border - 1)
             d_deeper = None if gradient is None else d_hidden[deeper]
-            scores[deeper] += leaves.log_probabilities(order[deeper] + self.shape.reach, hidden[deeper], d_deeper)
-            if gradient is not None:
-                d_hidden[deeper] = d_deeper
+            scores[deeper] += leaves.log_probabilities(order[deeper] + reach, hidden[deeper], d_deeper)
 
         if gradient is not None:
             d_input = np.zeros((n_places, hidden.shape[1]), weights.dtype)
-            d_input[order] = d_hidden * (1 - hidden * hidden)
-            d_mixing += context.T @ d_input
-            self._add_embedding_gradient(d_embeddings, batch, d_input, mixing, leaves)
+            d_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+            put_rows(d_input, order, d_hidden)
+            for some in examples:
+                d_mixing += context[some].T.dot(d_hidden[some])
+            per_place, tokens = self._embedding_gradients(d_input, mixing), batch
+            if leaves:
+                leaves.learn_embeddings(per_place, by_token[in_tree])
+                in_trunk = np.flatnonzero(leaves.rows == 0)
+                per_place, tokens = per_place.take(in_trunk, axis=0), batch[in_trunk]
+            cells = np.add.outer(tokens * per_place.shape[1], np.arange(per_place.shape[1]))
+            np.add.at(d_embeddings.reshape(-1), cells.ravel(), per_place.ravel())
         in_place = np.zeros(n_places)
         in_place[order] = scores
-        return in_place[targets != self.border]
-
-    def _choices(self, targets: np.ndarray) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
-        """For targets sorted by class, each softmax to take: its layer, units, examples and right answers."""
-        classes = self.class_of[targets]
-        yield 0, slice(None), slice(None), classes
-        members = pairwise(np.searchsorted(classes, np.arange(len(self.class_bounds))).tolist())
-        for (first, last), (start, end) in zip(pairwise(self.class_bounds.tolist()), members, strict=True):
-            if start < end and last - first > 1:
-                yield 1, slice(first, last), slice(start, end), targets[start:end] - first
-
-    def _add_embedding_gradient(
-        self, total: np.ndarray, batch: np.ndarray, d_input: np.ndarray, mixing: np.ndarray, leaves: Leaves | None
-    ):
+        return in_place[batch[reach : reach + n_places] != self.border]
+
+    def _softmaxes(
+        self, class_weights: np.ndarray, token_weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray
+    ) -> Iterator[_Softmaxes]:
+        """For sorted targets, the choice of their classes, and that of the tokens within those."""
+        yield _Softmaxes(class_weights, hidden, [(0, len(class_weights), len(targets))], self.class_of[targets])
+        bounds = self.class_bounds
+        parts = np.stack([bounds[:-1], np.diff(bounds), np.diff(np.searchsorted(targets, bounds))], axis=1)
+        yield _Softmaxes(token_weights, hidden, parts.tolist(), targets)
+
+    def _embedding_gradients(self, d_input: np.ndarray, mixing: np.ndarray) -> np.ndarray:
+        """The gradient for the embedding at each place of a batch."""
         width = self.shape.embedding_size
-        per_place = np.zeros((len(batch), width), total.dtype)
-        for side, block in zip(self.sides, np.split(mixing, len(self.sides)), strict=True):
-            per_place[side : side + len(d_input)] += d_input @ block.T
-        if leaves:
-            leaves.learn_embeddings(per_place)
-            batch, per_place = batch[leaves.rows == 0], per_place[leaves.rows == 0]
-        np.add.at(total.reshape(-1), (batch[:, None] * width + np.arange(width)).ravel(), per_place.ravel())
+        per_place = np.zeros((len(d_input) + 2 * self.shape.reach, width), d_input.dtype)
+        blocks = np.ascontiguousarray(mixing.reshape(len(self.sides), width, -1).transpose(0, 2, 1))
+        for places in tiles(len(d_input), math.ceil(VALUES_AT_ONCE / d_input.shape[1])):
+            for side, part in zip(self.sides, d_input[places] @ blocks, strict=True):
+                per_place[side + places.start : side + places.stop] += part
+        return per_place
+
+
+class Adagrad:
+    """A copy of some weights, which each `step` moves against the `gradient` gathered since the last."""
+
+    def __init__(self, weights: np.ndarray, learning_rate: float):
+        self.weights, self.gradient, squares = (aligned_zeros(weights.shape, weights.dtype) for _ in range(3))
+        self.weights[:], squares[:], self.learning_rate = weights, 1, learning_rate
+        self._tiles = [
+            (self.weights[some], self.gradient[some], squares[some]) for some in tiles(len(weights), VALUES_AT_ONCE)
+        ]
+
+    def step(self) -> None:
+        for weights, gradient, squares in self._tiles:
+            squares += gradient * gradient
+            gradient /= np.sqrt(squares)
+            gradient *= self.learning_rate
+            weights -= gradient
+            gradient.fill(0)

@@ -8,20 +8,25 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+from basketry.llm.matrices import aligned_zeros, put_rows, run_sums, scaled_rows
 from basketry.llm.words import Words, mix
 
 INITIAL_RANGE = 0.2
 UNSEEN_COUNT = 0.5
 # Weights are packed and unpacked in slices, so that a task never holds a second copy of them all.
 NODES_AT_ONCE = 1 << 16
+# What a step reads and writes of a node, besides its weights, lies side by side in memory.
+NODE_STATE = np.dtype([("parent", "i4"), ("prior", "f4"), ("squares", "f4"), ("uses", "f4")])
 
 
-def spellings(words: Words) -> np.ndarray:
+def spellings(words: Words, places: np.ndarray | slice = slice(None)) -> np.ndarray:
     """Each word's first byte and last two as one number, which stands in for a word too rare to be learned."""
-    data, ends = np.frombuffer(words.folded, np.uint8), words.starts + words.lengths
-    return data[words.starts].astype(np.int64) << 16 | data[ends - 2].astype(np.int64) << 8 | data[ends - 1]
+    data, starts = np.frombuffer(words.folded, np.uint8), words.starts[places]
+    ends = starts + words.lengths[places]
+    return data[starts].astype(np.int64) << 16 | data[ends - 2].astype(np.int64) << 8 | data[ends - 1]
 
 
 def with_ancestors(leaves: np.ndarray) -> np.ndarray:
@@ -36,88 +41,101 @@ def with_ancestors(leaves: np.ndarray) -> np.ndarray:
     return distinct(np.sort(np.concatenate(levels)))
 
 
-def packed(weights: np.ndarray) -> pa.Array:
-    """Each row of weights as bytes, in half precision."""
+def packed(weights: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
+    """Each row of weights as bytes, in half precision, or a null where it is not `present`."""
+    validity = None if present is None else pa.py_buffer(np.packbits(present, bitorder="little"))
     data = pa.py_buffer(weights.astype("<f2").tobytes())
-    return pa.Array.from_buffers(pa.binary(2 * weights.shape[1]), len(weights), [None, data]).cast(pa.binary())
+    return pa.Array.from_buffers(pa.binary(2 * weights.shape[1]), len(weights), [validity, data]).cast(pa.binary())
 
 
 def unpacked(weights: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The rows of weights that are not null."""
+    """The rows of weights that are not null, in half precision."""
     rows = weights.drop_null().combine_chunks().cast(pa.binary(2 * width))
     values = np.frombuffer(rows.buffers()[1] or b"", "<f2", len(rows) * width, 2 * width * rows.offset)
-    return values.reshape(-1, width).astype(np.float32)
+    return values.reshape(-1, width)
 
 
 class Branches:
     """Some rows of a model's `words` and `nodes`. Row 0 of the arrays stands for no node."""
 
     def __init__(self, words: pa.Table, nodes: pa.Table, width: int, total: int):
-        words, priors = words.sort_by("word"), nodes.select(["node", "prior"]).sort_by("node")
+        priors = nodes.select(["node", "prior"]).sort_by("node")
         self.nodes = np.append(0, priors["node"].to_numpy())
-        self.priors = np.append(np.float32(0), priors["prior"].fill_null(0).to_numpy())
-        self.parents = np.searchsorted(self.nodes, self.nodes >> 1)
-        self.signs = np.where(self.nodes > 1, 2 * (self.nodes & 1) - 1, 0).astype(np.int8)
-
-        self.words = np.append(words["word"].to_numpy(), np.iinfo(np.int64).max)
+        self._states = np.zeros(len(self.nodes), NODE_STATE)
+        self.parents, self.priors, self.squares, self.uses = (self._states[name] for name in NODE_STATE.names)
+        self.parents[:], self.squares[:] = np.searchsorted(self.nodes, self.nodes >> 1), 1
+        self.priors[1:] = priors["prior"].fill_null(0).to_numpy()
+        # Leaves lie on the last two levels.
+        self.depth = max(int(self.nodes[-1]).bit_length() - 1, 1)
+        self.last_level = np.searchsorted(self.nodes, 1 << self.depth)
+
+        self.words = pd.Index(words["word"].to_numpy(), copy=True)
         self.counts = np.append(words["n"].to_numpy(), UNSEEN_COUNT)
         self.leaves = np.append(np.searchsorted(self.nodes, words["leaf"].fill_null(0).to_numpy()), 0)
         self.leaf_counts = np.ones(len(self.nodes))
         self.leaf_counts[self.leaves] = self.counts
         self.leaf_counts[0] = max(total, UNSEEN_COUNT)
 
-        self.weights = np.zeros((len(self.nodes), width), np.float32)
+        self.weights = aligned_zeros((len(self.nodes), width), np.float32)
         trained = np.zeros(len(self.nodes), bool)
         for start in range(0, len(nodes), NODES_AT_ONCE):
             some = nodes.select(["node", "weights"]).slice(start, NODES_AT_ONCE).drop_null()
             rows = np.searchsorted(self.nodes, some["node"].to_numpy())
             self.weights[rows], trained[rows] = unpacked(some["weights"], width), True
         self._untrained = self.leaves[(self.leaves > 0) & ~trained[self.leaves]]
-        self.squares, self.uses = np.ones(len(self.nodes), np.float32), np.zeros(len(self.nodes))
-        self._slots = np.zeros(len(self.nodes), np.int32)
 
     def draw_untrained(self, seed: int) -> None:
         """Give each new leaf a random embedding, the same in every task."""
         draws = mix(self.nodes[self._untrained].view(np.uint64)) + np.uint64(seed)
-        for column in self.weights.T:
+        drawn = np.empty((self.weights.shape[1], len(draws)), np.float32)
+        for column in drawn:
             draws = mix(draws)
-            column[self._untrained] = INITIAL_RANGE * draws.view(np.int64) / 2.0**63
+            column[:] = INITIAL_RANGE * draws.view(np.int64) / 2.0**63
+        self.weights[self._untrained] = drawn.T
 
     def used(self) -> Iterator[pa.Table]:
         """The nodes that training has touched, each with its number `n` of uses."""
-        touched = np.flatnonzero(self.uses)
+        touched = np.flatnonzero(self.uses[1:]) + 1
         for start in range(0, len(touched), NODES_AT_ONCE):
             rows = touched[start : start + NODES_AT_ONCE]
             columns = [self.nodes[rows], self.priors[rows], packed(self.weights[rows]), self.uses[rows]]
             yield pa.table(columns, ["node", "prior", "weights", "n"])
 
-    def locate(self, hashes: np.ndarray, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's leaf, its own or else its spelling's, and the logarithm of its share of that leaf's count."""
-        found = self._find(hashes)
-        leaves = self.leaves[found]
-        rare = leaves == 0
-        leaves[rare] = self.leaves[self._find(spelled[rare])]
-        return leaves, np.log(self.counts[found] / self.leaf_counts[leaves])
-
-    def _find(self, keys: np.ndarray) -> np.ndarray:
-        distinct, inverse = np.unique(keys, return_inverse=True)
-        places = np.searchsorted(self.words, distinct)
-        return np.where(self.words[places] == distinct, places, -1)[inverse]
+    def locate(self, words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The leaf at each place, the word's own or else its spelling's, and the logarithm of its share of it."""
+        found = self.words.get_indexer(words.hashes.view(np.int64)[places])
+        leaves, log_shares = self.leaves[found], np.zeros(len(places))
+        rare = np.flatnonzero(leaves == 0)
+        leaves[rare] = self.leaves[self.words.get_indexer(spellings(words, places[rare]))]
+        log_shares[rare] = np.log(self.counts[found[rare]] / self.leaf_counts[leaves[rare]])
+        return leaves, log_shares
+
+    def ways(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The forks above the leaves, a row per level, and the signs of the turns taken there, a row per leaf."""
+        is_deep, forks = leaves >= self.last_level, np.empty((self.depth, len(leaves)), np.intp)
+        above = np.where(is_deep, self.parents[leaves], leaves)
+        forks[0] = above * is_deep
+        for level in forks[1:]:
+            level[:], above = self.parents[above], level
+        turns = (self.nodes[leaves] << ~is_deep).astype("<i8")[:, None].view(np.uint8)
+        signs = 2 * np.unpackbits(turns, axis=1, count=self.depth, bitorder="little").view(np.int8) - 1
+        signs[:, 0] *= is_deep
+        signs[leaves == 0] = 0
+        return forks, signs
 
     def descend(self, rows: np.ndarray, errors: np.ndarray, inputs: np.ndarray, learning_rate: float) -> None:
-        """One Adagrad step. `rows[level, example]` has the gradient `errors[level, example] * inputs[example]`."""
-        rows, places = rows.ravel(), np.arange(rows.size)
-        self._slots[rows] = places
-        touched = rows[self._slots[rows] == places]
-        self._slots[touched] = places[: len(touched)]
-        slots = self._slots[rows].astype(np.intp)
-        gradient = np.empty((inputs.shape[1], len(touched)), np.float32)
-        for total, column in zip(gradient, np.ascontiguousarray(inputs.T), strict=True):
-            total[:] = np.bincount(slots, (errors * column).ravel())
-        self.uses[touched] += np.bincount(slots)
-        self.squares[touched] = squares = self.squares[touched] + (gradient * gradient).mean(axis=0)
-        gradient *= learning_rate / np.sqrt(squares)
-        self.weights[touched] = self.weights.take(touched, axis=0) - gradient.T
+        """One Adagrad step. `rows[level, example]` has the gradient `errors[level, example] * inputs[example]`.
+
+        All uses of a node must lie side by side.
+        """
+        touched, uses, gradient = run_sums(rows, errors, inputs)
+        states = self._states.take(touched)
+        states["uses"] += uses
+        states["squares"] += np.einsum("rw,rw->r", gradient, gradient) / gradient.shape[1]
+        self._states.put(touched, states)
+        moved = scaled_rows(-learning_rate / np.sqrt(states["squares"]), gradient)
+        moved += self.weights.take(touched, axis=0, out=gradient, mode="clip")
+        put_rows(self.weights, touched, moved)
 
 
 @dataclass(frozen=True)
@@ -128,26 +146,34 @@ class Leaves:
     rows: np.ndarray
     learning_rate: float = 0.0
 
-    def embed(self, per_place: np.ndarray) -> None:
-        places = np.flatnonzero(self.rows)
-        per_place[places] = self.branches.weights.take(self.rows[places], axis=0)
+    def in_tree_order(self, places: np.ndarray) -> np.ndarray:
+        """The places by their leaves from left to right, so that those below any node lie side by side."""
+        rows, tree = self.rows[places], self.branches
+        return places[np.argsort(rows + len(tree.nodes) * ((rows > 0) & (rows < tree.last_level)))]
+
+    def embed(self, per_place: np.ndarray, places: np.ndarray) -> None:
+        places = places[self.rows[places] > 0]
+        put_rows(per_place, places, self.branches.weights.take(self.rows[places], axis=0))
 
-    def learn_embeddings(self, per_place: np.ndarray) -> None:
-        places = np.flatnonzero(self.rows)
-        self.branches.descend(self.rows[places], np.ones(len(places)), per_place[places], self.learning_rate)
+    def learn_embeddings(self, per_place: np.ndarray, places: np.ndarray) -> None:
+        """Move the embeddings against their gradients at some places, which must be `in_tree_order`."""
+        places = places[self.rows[places] > 0]
+        errors = np.ones(len(places), per_place.dtype)
+        self.branches.descend(self.rows[places], errors, per_place.take(places, axis=0), self.learning_rate)
 
     def log_probabilities(self, places: np.ndarray, hidden: np.ndarray, d_hidden: np.ndarray | None) -> np.ndarray:
-        """The log-probability of the way to each place's leaf. The gradient of minus that is added to `d_hidden`."""
-        tree, path = self.branches, [self.rows[places]]
-        for _ in range(int(tree.nodes[-1]).bit_length() - 1):
-            path.append(tree.parents.take(path[-1]))
-        path, width = np.array(path), tree.weights.shape[1]
-        signs, forks, inputs = tree.signs.take(path[:-1]), path[1:], np.ascontiguousarray(hidden[:, -width:])
-        weights = tree.weights.take(forks, axis=0)
-        odds = signs * (np.einsum("lew,ew->le", weights, inputs) + tree.priors.take(forks))
-        turns = (np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))) * (signs != 0)
+        """The log-probability of the way to each place's leaf. The gradient of minus that is added to `d_hidden`.
+
+        The places must be `in_tree_order`.
+        """
+        tree, width = self.branches, self.branches.weights.shape[1]
+        (forks, signs), inputs = tree.ways(self.rows[places]), np.ascontiguousarray(hidden[:, -width:])
+        rows, signs = forks.T.copy(), signs.astype(np.float32)
+        weights = tree.weights.take(rows, axis=0)
+        odds = signs * ((weights @ inputs[:, :, None])[..., 0] + tree.priors[rows])
+        turns = (np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))) * np.abs(signs)
         if d_hidden is not None:
             errors = signs * (np.exp(turns) - 1)
-            d_hidden[:, -width:] += np.einsum("le,lew->ew", errors, weights)
-            tree.descend(forks, errors, inputs, self.learning_rate)
-        return turns.sum(axis=0)
+            d_hidden[:, -width:] += (errors[:, None] @ weights)[:, 0]
+            tree.descend(forks, errors.T, inputs, self.learning_rate)
+        return np.einsum("el->e", turns)

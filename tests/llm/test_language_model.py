@@ -15,12 +15,14 @@ from basketry.llm.language_model import (
     load_language_model,
     save_language_model,
     score_documents,
+    tally_words,
 )
 from basketry.llm.queries import pseudo_likelihoods
 from basketry.llm.window_network import Architecture, WindowNetwork
-from basketry.llm.word_tree import Branches, packed
+from basketry.llm.word_tree import Branches, Leaves, packed
 from basketry.llm.words import PerText
 from tests.llm.corpora import ODD_DOCUMENTS, alphanumeric_words, documents, write_corpus
+from tests.work import measured
 
 SMALL = Architecture(n_classes=3, embedding_size=3, hidden_size=4, batch_tokens=5)
 NETWORK = WindowNetwork(np.array([40, 9, 8, 3, 2, 1, 1]), SMALL)
@@ -54,6 +56,40 @@ def test_the_gradient_matches_finite_differences():
     assert gradient == pytest.approx(slopes, abs=1e-4)
 
 
+@pytest.mark.parametrize("bias", [-200, 200])
+def test_outputs_beyond_the_range_of_floats_give_the_same_scores(bias):
+    weights, text = WEIGHTS.astype(np.float32), [0, 1, 2, 3, 4, 5, 6]
+    for layer in NETWORK.layers(weights)[2:]:
+        layer[:, -1] += bias
+    assert scores_of(text, weights=weights) == pytest.approx(scores_of(text), abs=1e-3)
+
+
+@pytest.mark.parametrize("n_leaves", [1, 2, 37, 64])
+def test_a_step_of_the_tree_equals_that_of_its_words_one_by_one(n_leaves):
+    draw, ids = np.random.default_rng(0), np.arange(1, 2 * n_leaves)
+    drawn = draw.normal(size=(len(ids), 4)).astype(np.float32)
+    nodes = pa.table({"node": ids, "prior": drawn[:, 0], "weights": packed(drawn[:, 1:])})
+    tree = Branches(pa.table({"word": [7], "n": [3], "leaf": [n_leaves]}), nodes, 3, 3)
+    leaves, before = Leaves(tree, draw.choice([0, *ids[-n_leaves:]], 900), 0.1), tree.weights.copy()
+    places, hidden = leaves.in_tree_order(np.arange(900)), draw.normal(size=(900, 3)).astype(np.float32)
+
+    scores, slopes, gradient, uses = np.zeros(900), np.zeros((900, 3)), np.zeros(before.shape), np.zeros(len(before))
+    for example, node in enumerate(leaves.rows[places]):
+        while node > 1:
+            sign, node = 2 * (node % 2) - 1, node // 2
+            chance = 1 / (1 + math.exp(-sign * (before[node] @ hidden[example] + tree.priors[node])))
+            scores[example] += math.log(chance)
+            slopes[example] += sign * (chance - 1) * before[node]
+            gradient[node] += sign * (chance - 1) * hidden[example]
+            uses[node] += 1
+
+    d_hidden, squares = np.zeros_like(hidden), 1 + (gradient**2).mean(axis=1, keepdims=True)
+    assert leaves.log_probabilities(places, hidden, d_hidden) == pytest.approx(scores, abs=1e-4)
+    assert d_hidden == pytest.approx(slopes, abs=1e-4)
+    assert tree.weights == pytest.approx(before - 0.1 * gradient / np.sqrt(squares), abs=1e-4)
+    assert tree.uses[1:].tolist() == uses[1:].tolist()
+
+
 def test_held_out_text_is_predicted_from_both_sides(spark):
     corpus = documents(spark, [(n, " ".join(paired_words(n))) for n in range(400)]).repartition(3)
     model = fit_language_model(corpus, Architecture(n_classes=6, batch_tokens=128), Training(shares=2))
@@ -107,6 +143,28 @@ def test_the_tree_gives_true_probabilities_in_any_blocks(spark, monkeypatch):
     assert [row.pseudo_log_likelihood for row in scored] == pytest.approx(expected, 1e-5)
 
 
+def test_no_row_is_shuffled_per_block_and_word(spark, monkeypatch):
+    n_blocks, text = 16, " ".join(f"word{n}" for n in range(5000))
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2 * len(text))
+    corpus = documents(spark, [(n, text) for n in range(2 * n_blocks)])
+    with measured(spark) as work:
+        model = fit_language_model(corpus, Architecture(n_tokens=4), Training(shares=1))
+        assert {row.n_tokens for row in score_documents(corpus, model).collect()} == {5000}
+    assert work.rows_shuffled < n_blocks * 5000
+
+
+def test_scores_depend_neither_on_given_tallies_nor_on_shards(spark, monkeypatch):
+    corpus = documents(spark, [(n, " ".join([*paired_words(n), f"rare{n}ly"])) for n in range(12)])
+    tallies = tally_words(corpus, shares=2)
+    with pytest.raises(ValueError, match="equal shares"):
+        fit_language_model(corpus, training=Training(shares=3), tallies=tallies)
+    model = fit_language_model(corpus, Architecture(n_tokens=4), Training(shares=1), tallies)
+    expected = [row.pseudo_log_likelihood for row in sorted(score_documents(corpus, model).collect())]
+    monkeypatch.setattr(language_model, "ROWS_PER_SHARD", 16)
+    scored = sorted(score_documents(corpus, model, tallies).collect())
+    assert [row.pseudo_log_likelihood for row in scored] == pytest.approx(expected, 1e-6)
+
+
 def test_a_task_takes_and_returns_all_weights_without_a_second_copy():
     draw = np.random.default_rng(0)
     ids, weights = draw.permutation(500_000) + 1, draw.random((500_000, 16), np.float32)
